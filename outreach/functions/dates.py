@@ -81,16 +81,32 @@ def period_mask(periods: Sequence[Period], holds: Callable[[Period], Column]) ->
     A mask lets a row answer for many months without being copied for each, and `bit_or` merges
     the masks of a member before any shuffle.
     """
-    if len(periods) > PERIODS_PER_MASK:
-        raise ValueError(f"one mask holds at most {PERIODS_PER_MASK} periods")
+    _check_mask_size(len(periods))
     bits = (F.when(holds(period), 1 << i).otherwise(0) for i, period in enumerate(periods))
     return reduce(Column.bitwiseOR, bits, F.lit(0).cast("bigint"))
 
 
+def reached_mask(day: Column, monthly_dates: Sequence[date]) -> Column:
+    """The period mask of the dates, one in each consecutive month, that are on or before `day`.
+
+    Only the date in the day's own month has to be compared, however many there are.
+    """
+    _check_mask_size(len(monthly_dates))
+    position = month_index(day) - month_index(F.lit(monthly_dates[0]))
+    reached = F.when(day >= F.get(F.lit(list(monthly_dates)), position), 1).otherwise(0) + position
+    count = F.greatest(F.least(reached, F.lit(len(monthly_dates))), F.lit(0))
+    return F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), count))
+
+
 def in_mask(mask: Column | str, position: Column | str) -> Column:
     """Whether a period mask has the bit at `position`. A null mask has none."""
     return F.bit_get(mask, position).eqNullSafe(1)
 
 
+def _check_mask_size(periods: int) -> None:
+    if periods > PERIODS_PER_MASK:
+        raise ValueError(f"one mask holds at most {PERIODS_PER_MASK} periods")
+
+
 def _has_eight_digits(ymd: Column) -> Column:
     return ymd.between(10_000_000, 99_999_999)

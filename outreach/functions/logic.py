@@ -20,6 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def sum_where(condition: Column, count: str) -> Column:
+    """The aggregate that adds up the column `count` where the condition holds; 0 if nowhere."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
+
+
 def labels_where(conditions: dict[str, Column]) -> Column:
     """An array with each label whose condition holds, and null in the place of the others."""
     return F.array(*(F.when(condition, label) for label, condition in conditions.items()))

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from outreach.functions.dates import in_mask, packed_month, period_mask
 from outreach.functions.identifiers import strip_white_space
-from outreach.functions.logic import is_true
+from outreach.functions.logic import any_of, is_true
 from outreach.operators.opt_outs import opt_out_ids
 from outreach.periods import Period
 from outreach.settings import Region, Settings
 
-ELIGIBLE_COLUMNS = ("member_id", "province", "coverage_code", "birth_ymd", "opt_out")
 _RECORD_VALUES = ("province", "birth_ymd")
 
 
@@ -53,10 +52,6 @@ def is_allowed_code(settings: Settings) -> Column:
     return (code >= settings.lowest_code) & ~code.between(*settings.barred_codes)
 
 
-def is_allowed_or_missing_code(settings: Settings) -> Column:
-    return F.col("coverage_code").isNull() | is_allowed_code(settings)
-
-
 def is_in_provinces(region: Region) -> Column:
     return F.col("province").isin(*region.provinces)
 
@@ -66,10 +61,30 @@ def stored_id() -> Column:
     return F.rtrim("member_id").alias("stored_id")
 
 
+def coverage_summary(coverage: DataFrame, settings: Settings) -> DataFrame:
+    """Per stored id: its first allowed code, and where that and its first missing code stand."""
+    allowed_seq = F.when(is_allowed_code(settings), F.col("row_seq"))
+    missing_seq = F.when(F.col("coverage_code").isNull(), F.col("row_seq"))
+    return coverage.groupBy(stored_id()).agg(
+        F.lit(True).alias("has_coverage"),
+        F.min(allowed_seq).alias("allowed_seq"),
+        F.min(missing_seq).alias("missing_seq"),
+        F.min_by("coverage_code", allowed_seq).alias("allowed_code"),
+    )
+
+
+def is_covered(region: Region) -> Column:
+    """Whether a row left-joined to `coverage_summary` has a code that the region accepts."""
+    allowed = F.isnotnull("allowed_seq")
+    if region.keep_missing_code:
+        return allowed | F.isnotnull("missing_seq") | F.isnull("has_coverage")
+    return allowed
+
+
 def eligible_members(
     members: DataFrame, coverage: DataFrame, signals: DataFrame, settings: Settings, period: Period
 ) -> DataFrame:
-    """One row per region and eligible member, with `region` and the ELIGIBLE_COLUMNS.
+    """Per region and eligible member_id: province, coverage_code, birth_ymd and opt_out.
 
     A region that tests the province after merging gets members of all provinces here. All regions
     share one scan and one shuffle of each table.
@@ -120,9 +135,9 @@ def eligible_runs(
         .agg(F.bit_or("current_runs").alias("current_runs"))
     )
     return (
-        per_stored_id.join(_coverage_summary(coverage, settings), "stored_id", "left")
-        .filter(_is_covered(region))
-        .groupBy(_member_id(region))
+        per_stored_id.join(coverage_summary(coverage, settings), "stored_id", "left")
+        .filter(is_covered(region))
+        .groupBy(_member_id(region).alias("member_id"))
         .agg(F.bit_or("current_runs").alias("eligible_runs"))
     )
 
@@ -140,34 +155,25 @@ def _with_current_runs(
     return members.filter(ever_current).withColumn("current_runs", runs)
 
 
-def _coverage_summary(coverage: DataFrame, settings: Settings) -> DataFrame:
-    allowed_seq = F.when(is_allowed_code(settings), F.col("row_seq"))
-    missing_seq = F.when(F.col("coverage_code").isNull(), F.col("row_seq"))
-    return coverage.groupBy(stored_id()).agg(
-        F.lit(True).alias("has_coverage"),
-        F.min(allowed_seq).alias("allowed_seq"),
-        F.min(missing_seq).alias("missing_seq"),
-        F.min_by("coverage_code", allowed_seq).alias("allowed_code"),
-    )
-
-
 def _candidates(
     records: DataFrame, coverage: DataFrame, signals: DataFrame, settings: Settings, *by: str
 ) -> DataFrame:
     """Per region and stored id, the values on offer, each with the position it competes with."""
+    regions = {f"first_{i}": region for i, region in enumerate(settings.regions)}
     firsts = (
-        records.filter(F.col("member_id").isNotNull())
+        records.filter(F.col("member_id").isNotNull() & any_of(map(_counts_in, settings.regions)))
         .groupBy(stored_id(), *by)
-        .agg(*(_first_values(r).alias(f"first_{i}") for i, r in enumerate(settings.regions)))
+        .agg(*(_first_values(region).alias(name) for name, region in regions.items()))
     )
     opted_out = opt_out_ids(signals, settings).select(
         F.col("member_id").alias("stored_id"), F.lit(True).alias("opted_out")
     )
-    offers = (_offer(r, F.col(f"first_{i}")) for i, r in enumerate(settings.regions))
+    offers = {region.name: _offer(region, first) for first, region in regions.items()}
     return (
-        firsts.join(_coverage_summary(coverage, settings), "stored_id", "left")
+        firsts.join(coverage_summary(coverage, settings), "stored_id", "left")
         .join(opted_out, "stored_id", "left")
-        .select(*by, F.inline(F.array(*offers)))
+        .withColumn("region", F.explode(F.lit(settings.region_names)))
+        .select("region", *by, *_by_region(offers))
         .filter("qualifies")
     )
 
@@ -182,22 +188,31 @@ def _first_values(region: Region) -> Column:
     return F.struct(*picks)
 
 
-def _offer(region: Region, first: Column) -> Column:
-    record_seq, code, opted_out = first["record_seq"], F.col("allowed_code"), is_true("opted_out")
+def _offer(region: Region, first: str) -> dict[str, Column]:
+    """A region's columns of a candidate, given the name of its `_first_values`."""
+    picked = ["record_seq", *_RECORD_VALUES, *(f"{name}_seq" for name in _RECORD_VALUES)]
+    offer = {name: F.col(f"{first}.{name}") for name in picked}
+    record_seq, code, opted_out = offer["record_seq"], F.col("allowed_code"), is_true("opted_out")
     whole_record = region.merge == "rank"
     if whole_record and region.keep_missing_code:
         code = F.when(~is_true(F.col("missing_seq") < F.col("allowed_seq")), code)
-    return F.struct(
-        F.lit(region.name).alias("region"),
-        _member_id(region),
-        (record_seq.isNotNull() & _is_covered(region)).alias("qualifies"),
-        record_seq.alias("record_seq"),
-        *(first[c].alias(c) for name in _RECORD_VALUES for c in (name, f"{name}_seq")),
-        code.alias("coverage_code"),
-        (record_seq if whole_record else F.when(code.isNotNull(), record_seq)).alias("code_seq"),
-        opted_out.alias("opted_out"),
-        (F.lit(False) if whole_record else opted_out).alias("opts_all_out"),
-    )
+    return offer | {
+        "member_id": _member_id(region),
+        "qualifies": record_seq.isNotNull() & is_covered(region),
+        "coverage_code": code,
+        "code_seq": record_seq if whole_record else F.when(code.isNotNull(), record_seq),
+        "opted_out": opted_out,
+        "opts_all_out": F.lit(False) if whole_record else opted_out,
+    }
+
+
+def _by_region(offers: dict[str, dict[str, Column]]) -> list[Column]:
+    """Each column as the row's own region defines it. Columns that go unused are pruned."""
+    (_, chosen), *others = offers.items()
+    for region, offer in others:
+        is_own = F.col("region") == region
+        chosen = {name: F.when(is_own, offer[name]).otherwise(chosen[name]) for name in chosen}
+    return [value.alias(name) for name, value in chosen.items()]
 
 
 def _merge(candidates: DataFrame, *by: str) -> DataFrame:
@@ -215,14 +230,6 @@ def _counts_in(region: Region) -> Column:
     return is_in_provinces(region) if region.province_before_merge else F.lit(True)
 
 
-def _is_covered(region: Region) -> Column:
-    allowed = F.isnotnull("allowed_seq")
-    if region.keep_missing_code:
-        return allowed | F.isnotnull("missing_seq") | F.isnull("has_coverage")
-    return allowed
-
-
 def _member_id(region: Region) -> Column:
     """Ranking ignores only spaces around an id, collapsing any white space. Leading zeros stay."""
-    stripped = F.trim("stored_id") if region.merge == "rank" else strip_white_space("stored_id")
-    return stripped.alias("member_id")
+    return F.trim("stored_id") if region.merge == "rank" else strip_white_space("stored_id")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
-from outreach.functions.dates import moment, period_mask
+from outreach.functions.dates import moment, reached_mask
 from outreach.functions.identifiers import with_clean_id, with_id_number
 from outreach.periods import Period
 from outreach.settings import Settings
@@ -51,15 +51,14 @@ def recipient_documents(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def active_runs(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
     """Per recipient, the mask `active_runs` of the run dates on which they were a digital reader.
 
-    Only what had been read before a run date counts for it. `periods` are in order of time.
+    Only what had been read before a run date counts for it. `periods` are consecutive months.
     """
-
-    def read_between(first: Period, last: Period) -> Column:
-        read_at = F.col("read_at")
-        return (read_at >= moment(first.lookback_start)) & (read_at < moment(last.run_date))
-
-    reads = inbox.filter(doc.is_digital_read(settings) & read_between(periods[0], periods[-1]))
-    runs = period_mask(periods, lambda period: read_between(period, period))
+    starts, ends = [p.lookback_start for p in periods], [p.run_date for p in periods]
+    reads = inbox.filter(
+        doc.is_recent_read(settings, periods[0]) & (F.col("read_at") < moment(ends[-1]))
+    )
+    read_day = F.to_date("read_at")
+    runs = reached_mask(read_day, starts) - reached_mask(read_day, ends)
     return (
         with_clean_id(reads, "beneficiary_id")
         .groupBy("member_id")

@@ -57,7 +57,7 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
         documents = checked.filter(condition).distinct()
         return documents.join(union_all(known), "document_id", "left_anti") if known else documents
 
-    sound = new_documents(F.col("outcome") == LOADED).hint("rebalance", "received_month")
+    sound = new_documents(F.col("outcome") == LOADED)
     faulty = new_documents(F.col("outcome") != LOADED)
     run_together(
         spark,

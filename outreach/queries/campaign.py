@@ -155,8 +155,9 @@ def target_population(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
 def contactable_cohort(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Members who are targeted, eligible, in the region and not opted out."""
-    cohort = run.campaign(spark, data_dir).cohort
-    return cohort.select(*MEMBER_KEY, "province", "birth_ymd", "birth_month")
+    listed = targets.regional_targets(POPULATION.read(spark, data_dir), run.settings)
+    matched = targets.match_targets(eligible_members(spark, data_dir, run), listed, run.settings)
+    return matched.filter("in_cohort").select(*MEMBER_KEY, "province", "birth_ymd", "birth_month")
 
 
 def active_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from outreach.queries import (
     audits,
     campaign,
+    exclusions,
     models,
     planning,
     quality,
@@ -18,7 +19,7 @@ from outreach.queries import (
     transfers,
 )
 
-TOPICS = (campaign, transfers, audits, planning, quality, reading, models, streams)
+TOPICS = (campaign, transfers, audits, exclusions, planning, quality, reading, models, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.operators.changes import flattened_ids
+from outreach.operators.targets import target_rejects
 from outreach.queries.campaign import eligible_members
 from outreach.queries.run import SAMPLE_RUN, Run
 from outreach.reports import quality
@@ -54,6 +55,11 @@ def regional_rule_differences(
     return quality.rule_differences(eligible, collapsed=BRUSSELS, ranked=WALLONIE)
 
 
+def target_list_rejects(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """How many entries of each supplied list have no usable id, to send back to its supplier."""
+    return target_rejects(POPULATION.read(spark, data_dir))
+
+
 def target_list_overlap(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """How far the supplied target lists overlap, within and across regions."""
     return quality.list_overlap(POPULATION.read(spark, data_dir))

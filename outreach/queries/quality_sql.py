@@ -73,6 +73,10 @@ FULL JOIN ({ELIGIBLE_MEMBERS_RANKED}) r USING (member_id)
 WHERE c.province IS DISTINCT FROM r.province OR c.birth_ymd IS DISTINCT FROM r.birth_ymd
    OR c.opt_out IS DISTINCT FROM r.opt_out"""
 
+TARGET_LIST_REJECTS = f"""
+SELECT region, source_file, count(*) AS entries, count(*) - count(id) AS rejected
+FROM {rules.ENTRIES} GROUP BY ALL"""
+
 TARGET_LIST_OVERLAP = f"""
 WITH listed AS (
     SELECT *, count(*) OVER (PARTITION BY source_file) AS size

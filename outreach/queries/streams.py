@@ -14,20 +14,20 @@ from outreach.streaming.targeting import OptOutSuppression, TargetRouting, Workb
 def stream_delivery_counts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Daily delivery counts per sender, kept right as log rows arrive late and twice."""
     job = DeliveryCounts(spark, run.folder(spark, "delivery-counts"), run.settings)
-    return replay(job, INBOX, INBOX.read(spark, data_dir))
+    return replay(job, INBOX.read(spark, data_dir))
 
 
 def stream_active_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Each recipient's first and latest digital read, kept up to date from the log stream."""
     job = LatestReads(spark, run.folder(spark, "latest-reads"), run.settings, run.period)
-    return replay(job, INBOX, INBOX.read(spark, data_dir))
+    return replay(job, INBOX.read(spark, data_dir))
 
 
 def stream_unread_reminders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The queue of reminders awaiting a letter, kept current from the log's change feed."""
     job = FollowUpQueue(spark, run.folder(spark, "follow-up-queue"), run.settings)
     job.fill(INBOX.read(spark, data_dir))
-    return replay(job, INBOX_CHANGES, INBOX_CHANGES.read(spark, data_dir))
+    return replay(job, INBOX_CHANGES.read(spark, data_dir))
 
 
 def stream_opt_out_suppression(
@@ -36,17 +36,17 @@ def stream_opt_out_suppression(
     """Suppression entries per region, added as opt-outs arrive."""
     population = POPULATION.read(spark, data_dir)
     job = OptOutSuppression(run.folder(spark, "suppression"), population, run.settings)
-    return replay(job, SIGNALS, SIGNALS.read(spark, data_dir))
+    return replay(job, SIGNALS.read(spark, data_dir))
 
 
 def stream_target_routing(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Invitations by channel, added as target list entries arrive and inviting nobody twice."""
     campaign = run.campaign(spark, data_dir)
     job = TargetRouting(run.folder(spark, "routing"), campaign)
-    return replay(job, POPULATION, campaign.inputs.population)
+    return replay(job, campaign.inputs.population)
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The ledger of target workbooks, each loaded exactly once as it lands."""
     job = WorkbookIntake(spark, run.folder(spark, "intake"))
-    return replay(job, WORKBOOKS, WORKBOOKS.read(spark, data_dir))
+    return replay(job, WORKBOOKS.read(spark, data_dir))

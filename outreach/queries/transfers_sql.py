@@ -2,8 +2,9 @@
 
 from outreach.queries import rules_sql as rules
 
-JDBC_QUERY_SCAN = f"""
+MEMBER_EXTRACT = f"""
 SELECT member_id, province, coverage_code, birth_ymd, opt_out FROM {rules.pairs(rules.THIS_RUN)}"""
+JDBC_QUERY_SCAN = MEMBER_EXTRACT
 
 OBJECT_TEXT_SCAN = """
 SELECT object_key, try(decode(body)) AS text, octet_length(body) AS byte_count FROM text_objects"""

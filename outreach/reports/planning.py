@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions.dates import in_mask, packed_year
 from outreach.functions.identifiers import with_clean_id
-from outreach.functions.logic import any_of, is_true
+from outreach.functions.logic import any_of, is_true, sum_where
 from outreach.operators import routing
 from outreach.operators.eligibility import eligible_runs, is_in_provinces
 from outreach.operators.engagement import active_readers
@@ -66,10 +66,7 @@ def lookback_sensitivity(campaign: Campaign, longest: int = 36) -> DataFrame:
     routed = routing.choose_channel(scenarios, F.col("due"), is_true(F.col("read_day") >= start))
     volumes = {"ebox_send": "ebox", "no_ebox": "no_ebox", "paper_send": "paper"}
     return routed.groupBy("region", "lookback_months").agg(
-        *(
-            F.sum(F.when(F.col(flag), F.col("count")).otherwise(0)).alias(name)
-            for name, flag in volumes.items()
-        )
+        *(sum_where(F.col(flag), "count").alias(name) for name, flag in volumes.items())
     )
 
 

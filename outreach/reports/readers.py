@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outreach.functions import documents as doc
 from outreach.functions.dates import in_mask
 from outreach.functions.identifiers import with_id_text
+from outreach.functions.logic import sum_where
 from outreach.operators.engagement import active_runs, recipient_documents
 from outreach.operators.frames import grid, union_all
 from outreach.operators.ordered import exact_median, streaks
@@ -35,8 +36,10 @@ def engagement_profiles(inbox: DataFrame, settings: Settings) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("read_at").alias("last_read_at"),
     )
-    delays = documents.withColumn("hours", doc.read_delay_seconds().cast("double") / 3600)
-    medians = exact_median(delays, "member_id", "hours").toDF("member_id", "median_delay_hours")
+    delays = documents.withColumn("micros", (doc.read_delay_seconds() * 10**6).cast("bigint"))
+    medians = exact_median(delays, "member_id", "micros").select(
+        "member_id", (F.col("median") / (3600 * 10**6)).alias("median_delay_hours")
+    )
     return with_id_text(totals.join(medians, "member_id", "left"))
 
 
@@ -67,10 +70,5 @@ def readership_trend(
         union_all([patterns, nobody])
         .select("*", run_dates.alias("run", "run_date"))
         .groupBy("run_date")
-        .agg(
-            *(
-                F.sum(F.when(belongs, F.col("count")).otherwise(0)).alias(name)
-                for name, belongs in groups.items()
-            )
-        )
+        .agg(*(sum_where(belongs, "count").alias(name) for name, belongs in groups.items()))
     )

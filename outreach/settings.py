@@ -131,10 +131,14 @@ class Settings:
     def affiliated_statuses(self) -> list[str]:
         return [*self.statuses_before, *self.statuses_through]
 
-    def only(self, *names: str) -> Settings:
-        """The same campaign, limited to the named regions."""
+    def require_regions(self, *names: str) -> None:
+        """Raise unless all the names are regions of this campaign."""
         unknown = sorted(set(names) - set(self.region_names))
         _require(not unknown, f"unknown regions: {', '.join(unknown)}")
+
+    def only(self, *names: str) -> Settings:
+        """The same campaign, limited to the named regions."""
+        self.require_regions(*names)
         return replace(self, regions=tuple(r for r in self.regions if r.name in names))
 
     @classmethod
@@ -147,8 +151,12 @@ class Settings:
     @classmethod
     def from_file(cls, path: str) -> Settings:
         """Settings from a TOML file."""
-        with open(path, "rb") as file:
-            return cls.from_mapping(tomllib.load(file))
+        try:
+            with open(path, "rb") as file:
+                values = tomllib.load(file)
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"cannot read {path}: {error}") from error
+        return cls.from_mapping(values)
 
 
 def _build(kind: type, values: Mapping[str, Any]) -> Any:

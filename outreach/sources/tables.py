@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import join_pieces
+from outreach.session import run_together
 
 
 class SchemaError(ValueError):
@@ -110,14 +112,13 @@ class CampaignInputs:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **given: DataFrame) -> CampaignInputs:
         """Read the tables from `data_dir`, except those that are given as frames."""
-        return cls(
-            *(
-                table.conform(given[table.name])
-                if table.name in given
-                else table.read(spark, data_dir)
-                for table in (MEMBERS, COVERAGE, SIGNALS, POPULATION, INBOX)
-            )
+        loads = (
+            partial(table.conform, given[table.name])
+            if table.name in given
+            else partial(table.read, spark, data_dir)
+            for table in (MEMBERS, COVERAGE, SIGNALS, POPULATION, INBOX)
         )
+        return cls(*run_together(spark, *loads))
 
     @property
     def spark(self) -> SparkSession:

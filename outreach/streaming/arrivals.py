@@ -37,7 +37,7 @@ def workbook_stream(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
     )
 
 
-def replay(job: StreamJob, table: Table, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     """Bring a job up to date from a stored table, and return its result.
 
     The rows are dealt out unchanged over several deliveries, which land in `<job>/landing` one
@@ -52,5 +52,5 @@ def replay(job: StreamJob, table: Table, rows: DataFrame, deliveries: int = 3) -
         waiting = Folder(spark, f"{stage}/waiting")
         for name in waiting.names():
             landing.move_in(waiting / name, uuid.uuid4().hex)
-            job.catch_up(parquet_stream(spark, table, landing.path))
+            job.catch_up(parquet_stream(spark, job.source, landing.path))
     return job.read()

@@ -16,6 +16,7 @@ from outreach.periods import Period
 from outreach.session import run_together
 from outreach.settings import Settings
 from outreach.sinks.batches import BatchTable, KeyedTable
+from outreach.sources.tables import INBOX, INBOX_CHANGES
 from outreach.streaming.job import StreamJob
 
 
@@ -25,6 +26,7 @@ class DeliveryCounts(StreamJob):
     Documents without a day or a sender go to `quarantine`.
     """
 
+    source = INBOX
     _KEY = ("received_day", "org")
     _COUNTS = ("documents", "notified", "reminders")
 
@@ -76,6 +78,7 @@ class DeliveryCounts(StreamJob):
 class LatestReads(StreamJob):
     """Each recipient's first and last digital read, so that monthly runs need not scan the log."""
 
+    source = INBOX
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings, period: Period) -> None:
@@ -107,6 +110,7 @@ class FollowUpQueue(StreamJob):
     change that arrives later has no effect.
     """
 
+    source = INBOX_CHANGES
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:

@@ -5,29 +5,33 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outreach.sinks.folder import Folder
+from outreach.sources.tables import Table
 
 # No row is ever too late, so state is never dropped and has to live outside the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The row count is only a metric, and costs one more lookup for every row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables together in the folder `path`.
+    """A job on a stream of `source` rows, with its checkpoint and tables in the folder `path`.
 
     After a stop, Spark repeats the unfinished batch under the same number. Tables skip a batch
     that they already hold, so nothing is lost or doubled.
     """
 
-    output_mode = "append"
+    source: ClassVar[Table]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark

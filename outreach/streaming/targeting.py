@@ -21,6 +21,7 @@ from outreach.session import materialize, run_together
 from outreach.settings import Settings
 from outreach.sinks.batches import BatchTable
 from outreach.sources import workbooks
+from outreach.sources.tables import POPULATION, SIGNALS, WORKBOOKS
 from outreach.streaming.job import StreamJob
 
 _MEMBER_SCHEMA = "region string, member_id string"
@@ -32,6 +33,8 @@ class OptOutSuppression(StreamJob):
     Opt-outs in force whose id is unusable go to `quarantine`, once per spelling.
     """
 
+    source = SIGNALS
+
     def __init__(self, path: str, population: DataFrame, settings: Settings) -> None:
         super().__init__(population.sparkSession, path)
         self._settings = settings
@@ -67,6 +70,8 @@ class TargetRouting(StreamJob):
     Who would be invited, and by which channel, is worked out once from the campaign's other tables.
     """
 
+    source = POPULATION
+
     def __init__(self, path: str, campaign: Campaign) -> None:
         super().__init__(campaign.inputs.spark, path)
         self._settings = campaign.settings
@@ -98,6 +103,8 @@ class WorkbookIntake(StreamJob):
     Clean ids go to `targets` with their region and file, and unusable files to `quarantine`.
     """
 
+    source = WORKBOOKS
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         file = "file_path string, region string"
