@@ -52,7 +52,8 @@ def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
     One blank example of each label acts as a prior of even odds, which keeps the model defined
     when the data has only one label, or no rows.
     """
-    prior = grid(examples.sparkSession, "label int, features array<double>", (0, 1), [[0.0] * width])
+    blank = [0.0] * width
+    prior = grid(examples.sparkSession, "label int, features array<double>", (0, 1), [blank])
     rows = examples.select("label", "features").unionByName(prior)
     learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=50)
     return learner.fit(rows.withColumn("features", array_to_vector("features")))

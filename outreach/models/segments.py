@@ -21,6 +21,7 @@ FEATURES = ("read_share", "volume", "staleness")
 _HALF_VOLUME = 5
 _HALF_STALENESS = 180
 _POINTS_PER_TASK = 250_000
+_FEWEST_TASKS = 4
 
 
 def reading_features(inbox: DataFrame, settings: Settings, day: date) -> DataFrame:
@@ -40,24 +41,10 @@ def reading_features(inbox: DataFrame, settings: Settings, day: date) -> DataFra
 
 
 def assign_segments(features: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add each recipient's k-means `segment`, numbered from the least to the most reliable readers.
-
-    Recipients with equal features are one weighted point. The points are laid out by their values
-    alone, so that the seeded start, and with it the result, is the same on any cluster.
-    """
+    """Add each recipient's k-means `segment`, numbered from the least reliable readers up."""
     features = materialize(features)
-    points = materialize(features.groupBy(*FEATURES).count())
-    size = points.count()
-    if not size:
-        return features.withColumn("segment", F.lit(0))
-    laid_out = (
-        points.repartition(size // _POINTS_PER_TASK + 1, *FEATURES)
-        .sortWithinPartitions(*FEATURES)
-        .select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")
-    )
-    model = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-5, maxIter=300).fit(laid_out)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*map(_squared_distance, centres))
+    centres = sorted(_centres(materialize(features.groupBy(*FEATURES).count()), segments, seed))
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return features.withColumn("segment", nearest.cast("int"))
 
@@ -68,5 +55,23 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("recipients"), *means)
 
 
+def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+    """The k-means centres of distinct points, each weighted by its `count` of recipients.
+
+    The points are laid out by their values alone, so that the seeded start, and with it the
+    result, is the same on any cluster.
+    """
+    size = points.count()
+    if size <= segments:
+        return [list(point) for point in points.select(*FEATURES).collect()]
+    laid_out = (
+        points.repartition(max(_FEWEST_TASKS, size // _POINTS_PER_TASK), *FEATURES)
+        .sortWithinPartitions(*FEATURES)
+        .select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")
+    )
+    model = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-5, maxIter=300).fit(laid_out)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _squared_distance(centre: list[float]) -> Column:
     return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre, strict=True))

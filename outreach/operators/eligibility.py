@@ -93,32 +93,37 @@ def eligible_members(
     return _merge(_candidates(current, coverage, signals, settings))
 
 
-def eligible_when_due(
+def eligible_by_run(
     members: DataFrame,
     coverage: DataFrame,
     signals: DataFrame,
     settings: Settings,
     periods: Sequence[Period],
+    only_due: bool,
 ) -> DataFrame:
-    """`eligible_members` for many runs at once, limited to the runs in which a member is due.
+    """`eligible_members` for many runs at once, with whether the member `is_due` in each.
 
-    `run` is the position in `periods`. Which record comes first is decided anew for each run, but
-    only for the runs that one of the member's birth dates could make due, so a year of runs costs
-    about as much as one.
+    `run` is the position in `periods`. Which record comes first is decided anew for each run. With
+    `only_due`, that is done just for the runs that one of the member's birth dates could make due,
+    so a year of runs costs about as much as one.
     """
-    candidates = _candidates(
-        _with_current_runs(members, settings, periods), coverage, signals, settings, "current_runs"
-    ).withColumn("birth_month", packed_month(F.col("birth_ymd")))
-    due_runs = period_mask(periods, lambda period: F.col("birth_month") == period.data_month)
+    records = _with_current_runs(members, settings, periods)
+    candidates = _candidates(records, coverage, signals, settings, "current_runs")
+    wanted_runs = F.col("current_runs")
+    if only_due:
+        candidates = candidates.withColumn("birth_month", packed_month(F.col("birth_ymd")))
+        due_runs = period_mask(periods, lambda period: F.col("birth_month") == period.data_month)
+        per_member = Window.partitionBy("region", "member_id")
+        wanted_runs = wanted_runs.bitwiseAND(F.bit_or(due_runs).over(per_member))
     per_run = (
-        candidates.withColumn(
-            "due_runs", F.bit_or(due_runs).over(Window.partitionBy("region", "member_id"))
-        )
-        .select("*", F.posexplode(F.lit([p.data_month for p in periods])).alias("run", "due_month"))
-        .filter(in_mask("current_runs", "run") & in_mask("due_runs", "run"))
+        candidates.withColumn("wanted_runs", wanted_runs)
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(periods) - 1))))
+        .filter(in_mask("wanted_runs", "run"))
     )
-    merged = _merge(per_run, "run", "due_month")
-    return merged.filter(packed_month(F.col("birth_ymd")) == F.col("due_month")).drop("due_month")
+    due_month = F.get(F.lit([period.data_month for period in periods]), "run")
+    is_due = packed_month(F.col("birth_ymd")).eqNullSafe(due_month)
+    merged = _merge(per_run, "run").withColumn("is_due", is_due)
+    return merged.filter("is_due") if only_due else merged
 
 
 def eligible_runs(

@@ -52,7 +52,7 @@ def lives_in_region(settings: Settings) -> Column:
 
 
 def with_cohort_flags(eligible: DataFrame, settings: Settings) -> DataFrame:
-    """Add `birth_month`, and `in_cohort` for those who live in the region and have not opted out."""
+    """Add `birth_month`, and `in_cohort` for residents of the region who have not opted out."""
     return eligible.withColumns(
         {
             "birth_month": packed_month(F.col("birth_ymd")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions.dates import PERIODS_PER_MASK, in_mask
 from outreach.operators import routing
-from outreach.operators.eligibility import eligible_when_due
+from outreach.operators.eligibility import eligible_by_run
 from outreach.operators.engagement import active_runs, unread_by_run
 from outreach.operators.targets import match_targets, regional_targets
 from outreach.periods import Period, months_from
@@ -20,9 +20,12 @@ from outreach.sinks.tables import publish_months, read_published_lists
 from outreach.sources.tables import CampaignInputs
 
 
-def due_by_run(inputs: CampaignInputs, settings: Settings, periods: Sequence[Period]) -> DataFrame:
-    """The cohort members who are due in each of several runs; `run` is the position in periods."""
-    eligible = eligible_when_due(inputs.members, inputs.coverage, inputs.signals, settings, periods)
+def cohort_by_run(
+    inputs: CampaignInputs, settings: Settings, periods: Sequence[Period], only_due: bool
+) -> DataFrame:
+    """The cohort of each of several runs, or just its due members; `run` indexes `periods`."""
+    tables = inputs.members, inputs.coverage, inputs.signals
+    eligible = eligible_by_run(*tables, settings, periods, only_due)
     targets = regional_targets(inputs.population, settings)
     return match_targets(eligible, targets, settings).filter("in_cohort")
 
@@ -34,14 +37,12 @@ def past_send_lists(
 
     All other values are used as they are now, since the other tables keep no history.
     """
-    if settings.follow_up_scope != "all":
-        raise ValueError("past lists can only be rebuilt with the follow-up scope 'all'")
-    due = due_by_run(inputs, settings, periods)
+    members = cohort_by_run(inputs, settings, periods, only_due=settings.follow_up_scope == "all")
     unread = unread_by_run(inputs.inbox, settings, periods)
-    rows = routing.add_follow_ups(due, unread, settings, by=["run"]).join(
+    rows = routing.add_follow_ups(members, unread, settings, by=["run"]).join(
         active_runs(inputs.inbox, settings, periods), "member_id", "left"
     )
-    decisions = routing.choose_channel(rows, F.col("in_cohort"), in_mask("active_runs", "run"))
+    decisions = routing.choose_channel(rows, F.col("is_due"), in_mask("active_runs", "run"))
     months = F.lit([period.campaign_month for period in periods])
     return routing.list_rows(decisions.withColumn("campaign_month", F.get(months, "run")))
 

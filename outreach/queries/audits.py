@@ -21,7 +21,7 @@ def opt_out_breach_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_R
 
 
 def double_send_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """People who would be contacted more than once this month, on two channels or by two regions."""
+    """People who would be contacted more than once this month, by two channels or regions."""
     return audits.double_sends(run.campaign(spark, data_dir))
 
 

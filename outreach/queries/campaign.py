@@ -102,7 +102,8 @@ def campaign_cohort_scoped(spark: SparkSession, data_dir: str, run: Run = SAMPLE
 
 def campaign_backfill(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Rebuild and publish the last twelve months' lists, each with the reading state of its day."""
-    inputs, output = CampaignInputs.read(spark, data_dir), run.folder(spark, "backfill")
+    inputs = CampaignInputs.read(spark, data_dir)
+    output = f"{run.folder(spark, 'backfill')}/send_lists"
     first_month = run.period.shifted(-11).campaign_month
     return run_backfill(inputs, run.settings, output, first_month, run.run_date)
 

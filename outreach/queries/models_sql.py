@@ -6,7 +6,8 @@ ENGAGEMENT_PROJECTION = f"""
 WITH RECURSIVE busy AS (
     SELECT id, (year(received_at) - 2026) * 4 + quarter(received_at) - 1 AS q,
            if(bool_or(is_read = 1), 'reading', 'ignoring') AS state
-    FROM {LOG} WHERE {DIGITAL} AND id IS NOT NULL AND received_at < DATE '2026-04-01' GROUP BY 1, 2),
+    FROM {LOG} WHERE {DIGITAL} AND id IS NOT NULL AND received_at < DATE '2026-04-01'
+    GROUP BY 1, 2),
 timeline AS (
     SELECT id, q, coalesce(state, 'idle') AS state
     FROM (SELECT id, unnest(generate_series(min(q), 0)) AS q FROM busy GROUP BY id)

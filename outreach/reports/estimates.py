@@ -76,7 +76,8 @@ def heavy_recipients(inbox: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy(F.col("candidate").alias("member_id"))
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
-        .filter(F.isnotnull("member_id") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
+        .filter(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+        .dropna(subset="member_id")
         .transform(with_id_text)
     )
 

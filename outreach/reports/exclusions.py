@@ -112,7 +112,7 @@ def code_near_misses(inbox: DataFrame, settings: Settings, period: Period) -> Da
             "org": repaired("org", settings.org),
             "notify_status": repaired("notify_status", settings.notified_status),
             "channel": F.when(is_digital, settings.digital_channel),
-            "doc_name": F.when(doc.is_in_data_month(period) & is_reminder, settings.reminder_prefix),
+            "doc_name": F.when(is_reminder, settings.reminder_prefix),
         }
     )
     return (

@@ -16,7 +16,7 @@ from outreach.operators.engagement import active_readers
 from outreach.operators.frames import grid, union_all
 from outreach.operators.targets import MEMBER_KEY
 from outreach.periods import Period
-from outreach.plans.backfill import due_by_run
+from outreach.plans.backfill import cohort_by_run
 from outreach.plans.campaign import Campaign
 from outreach.settings import Region, Settings
 
@@ -25,11 +25,11 @@ def year_plan(campaign: Campaign, months: int = 12) -> DataFrame:
     """The invitations of this and the following campaigns, if today's digital readers stay so."""
     settings = campaign.settings
     periods = campaign.period.series(0, months - 1)
-    due = routing.mark(due_by_run(campaign.inputs, settings, periods), campaign.active, "active")
+    due = cohort_by_run(campaign.inputs, settings, periods, only_due=True)
     runs = grid(due.sparkSession, "run int, region string", range(months), settings.region_names)
     month = F.get(F.lit([period.campaign_month for period in periods]), "run")
     return (
-        union_all([due, runs])
+        union_all([routing.mark(due, campaign.active, "active"), runs])
         .groupBy(month.alias("campaign_month"), "region")
         .agg(
             F.count("member_id").alias("due"),

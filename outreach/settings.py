@@ -21,6 +21,10 @@ def _require(condition: object, message: str) -> None:
         raise SettingsError(message)
 
 
+def _is_tuple_of(kind: type, values: object) -> bool:
+    return isinstance(values, tuple) and all(isinstance(value, kind) for value in values)
+
+
 @dataclass(frozen=True)
 class Region:
     """An area with send lists and eligibility rules of its own.
@@ -48,7 +52,10 @@ class Region:
             re.fullmatch(r"[^\W_][\w -]*", self.name),
             f"region name {self.name!r} cannot start a file name",
         )
-        _require(self.provinces, f"region {self.name} has no provinces")
+        _require(
+            self.provinces and _is_tuple_of(int, self.provinces),
+            f"the provinces of {self.name} must be a list of numbers",
+        )
         _require(self.merge in ("collapse", "rank"), "merge must be 'collapse' or 'rank'")
 
 
@@ -108,20 +115,23 @@ class Settings:
     barred_codes: tuple[str, str] = ("750", "755")
 
     def __post_init__(self) -> None:
-        for name in ("org", "opt_out_signal", "digital_channel", "reminder_prefix"):
-            value = getattr(self, name)
-            _require(isinstance(value, str) and value, f"{name} must be a non-empty text")
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if field.type == "str":
+                _require(isinstance(value, str) and value, f"{field.name} must be a non-empty text")
+            elif field.type.startswith("tuple[str"):
+                _require(_is_tuple_of(str, value), f"{field.name} must be a list of texts")
         names = self.region_names
         _require(names, "at least one region is required")
         _require(len(set(names)) == len(names), "region names must differ")
-        _require(self.lookback_months > 0, "lookback_months must be positive")
         _require(
-            self.follow_up_scope in ("all", "cohort"), "follow_up_scope must be 'all' or 'cohort'"
+            isinstance(self.lookback_months, int) and self.lookback_months > 0,
+            "lookback_months must be a positive number",
         )
         _require(
-            [type(code) for code in (self.lowest_code, *self.barred_codes)] == [str] * 3,
-            "lowest_code and the two barred_codes must be texts",
+            self.follow_up_scope in ("all", "cohort"), "follow_up_scope must be 'all' or 'cohort'"
         )
+        _require(len(self.barred_codes) == 2, "barred_codes must be a first and a last code")
 
     @property
     def region_names(self) -> list[str]:

@@ -1,0 +1,27 @@
+"""Every query that can be stated in SQL returns what DuckDB does for that statement."""
+
+import pytest
+
+from outreach.queries.catalog import all_queries
+from tests.support.compare import assert_same_table, reference_sql, run_sql
+
+QUERIES = all_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if reference_sql(query)]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = run_sql(data_dir, reference_sql(QUERIES[name]))
+    assert expected.num_rows > 0
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_handles_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir).toArrow()
+    if name in WITH_SQL:
+        assert_same_table(result, run_sql(empty_dir, reference_sql(QUERIES[name])))
+    else:
+        assert result.num_rows == (12 if name == "send_volume_forecast" else 0)
