@@ -76,7 +76,7 @@ def is_timed_read() -> Column:
 
 def read_delay_seconds() -> Column:
     """The exact seconds from delivery to reading, with their fraction."""
-    return (F.col("read_at") - F.col("received_at")).cast("decimal(20, 6)")
+    return (F.col("read_at") - F.col("received_at")).cast("decimal(18, 6)")
 
 
 def is_read_within(days: int) -> Column:

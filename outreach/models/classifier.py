@@ -55,7 +55,7 @@ def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
     blank = [0.0] * width
     prior = grid(examples.sparkSession, "label int, features array<double>", (0, 1), [blank])
     rows = examples.select("label", "features").unionByName(prior)
-    learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4, maxIter=50)
+    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=20)
     return learner.fit(rows.withColumn("features", array_to_vector("features")))
 
 

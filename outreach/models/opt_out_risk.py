@@ -18,7 +18,7 @@ from outreach.operators.routing import mark
 from outreach.session import materialize, run_together
 from outreach.settings import Settings
 
-FOLDS = 3
+FOLDS = 2
 
 
 def score_opt_out_risk(

@@ -40,8 +40,7 @@ def train_and_test(
     folder = Folder(inbox.sparkSession, output)
     with folder.staging() as stage:
         model.save(f"{stage}/{_MODEL}")
-        folder.supersede([_MODEL])
-        folder.move_in(f"{stage}/{_MODEL}", _MODEL)
+        folder.put(f"{stage}/{_MODEL}", _MODEL)
     test_start = period.shifted(-HELD_OUT_MONTHS).campaign_month
     scored = _score(model, examples, test_start, period.run_date - timedelta(days=DAYS_TO_READ))
     write_table(classifier.quality(scored), output, "quality")

@@ -33,6 +33,12 @@ def grid(spark: SparkSession, schema: str, *axes: Iterable) -> DataFrame:
     return literal_rows(spark, product(*axes), schema)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, as text, take at most BROADCAST_BYTES."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.
 
@@ -40,9 +46,7 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     shuffled at all. Otherwise both sides are plain shuffles, which is the shape in which adaptive
     execution splits a hot key over several tasks.
     """
-    stored = materialize(frame)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return broadcast_if_small(materialize(frame))
 
 
 def spread(frame: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from outreach.operators.frames import lookup_table, union_all
+from outreach.operators.frames import broadcast_if_small, lookup_table, union_all
+from outreach.session import materialize
 
 HEAVY_ROWS = 500_000
 
@@ -47,14 +48,13 @@ def exact_median(
     the key's rows as distinct values.
     """
     values = values.select(key, value).dropna(subset=value)
-    sizes = values.groupBy(key).count()
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    if largest > heavy_rows:
+    heavy = materialize(values.groupBy(key).count().filter(F.col("count") > heavy_rows))
+    if largest := heavy.agg(F.max("count")).first()[0]:
         accuracy = math.isqrt(largest)
         margin = min(0.5, 2 / accuracy + 2 / heavy_rows)
         middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("middle")
-        heavy = lookup_table(sizes.filter(F.col("count") > heavy_rows).select(key))
-        brackets = lookup_table(values.join(heavy, key, "left_semi").groupBy(key).agg(middle))
+        heavy_values = values.join(broadcast_if_small(heavy), key, "left_semi")
+        brackets = lookup_table(heavy_values.groupBy(key).agg(middle))
         moved = F.least(F.greatest(value, F.get("middle", 0)), F.get("middle", 1))
         values = values.join(brackets, key, "left").select(key, moved.alias(value))
     through = F.sum("count").over(running([key], value))

@@ -1,4 +1,4 @@
-"""The campaign's rules in DuckDB SQL, as building blocks for the reference statements.
+"""The campaign's rules in DuckDB SQL, as building blocks for the expected results.
 
 They spell the rules out in the most literal way, with the pairs and windows that the Spark code
 avoids, and with the settings of the sample extract.

@@ -23,6 +23,7 @@ def build_session(options: dict[str, str] | None = None) -> SparkSession:
         SparkSession.builder.appName("outreach")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=options or {})
         .getOrCreate()

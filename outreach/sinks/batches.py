@@ -41,6 +41,12 @@ class BatchTable:
     def add(self, rows: DataFrame, label: str) -> None:
         self._commit(rows, "delta", label)
 
+    def add_new(self, rows: DataFrame, label: str, key: Sequence[str] | None = None) -> None:
+        """Add those of some distinct rows whose key, by default the whole row, is not yet there."""
+        stored = self.read()
+        same = [rows[name].eqNullSafe(stored[name]) for name in key or rows.columns]
+        self.add(rows.join(stored, same, "left_anti"), label)
+
     def read(self) -> DataFrame:
         return self._scan(self._batches())
 
@@ -55,7 +61,7 @@ class BatchTable:
         batch = Batch(batches[-1].number + 1 if batches else 0, kind, label)
         with self._folder.staging() as stage:
             rows.write.parquet(f"{stage}/rows")
-            self._folder.move_in(f"{stage}/rows", batch.name)
+            self._folder.put(f"{stage}/rows", batch.name)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         paths = [self._folder / batch.name for batch in batches]

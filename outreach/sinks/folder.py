@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -42,13 +43,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
-    def names(self) -> list[str]:
-        """The visible entries, sorted. A folder that does not exist has none."""
-        path = self._to_path(self.path)
-        if not self._files.exists(path):
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(path))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+    def names(self, depth: int = 1) -> list[str]:
+        """The visible entries `depth` levels down, sorted. A missing folder has none."""
+        found = [""] if self.has("") else []
+        for _ in range(depth):
+            found = [posixpath.join(above, name) for above in found for name in self._list(above)]
+        return sorted(found)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -60,21 +60,16 @@ class Folder:
         finally:
             self._files.delete(self._to_path(path), True)
 
-    def move_in(self, source: str, name: str) -> None:
-        """Give a prepared file or folder its final name, which must be free."""
-        if self.has(name):
-            raise FileExistsError(self / name)
-        self._rename(source, self / name)
+    def put(self, source: str, name: str) -> None:
+        """Give a prepared file or folder its final name, superseding an older output there."""
+        self.supersede([name])
+        self._move(source, self / name)
 
     def supersede(self, names: Sequence[str]) -> None:
         """Move those of the named outputs that exist into the history, in the order given."""
-        present = [name for name in names if self.has(name)]
-        if not present:
-            return
         history = self / f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self._make(history)
-        for name in present:
-            self._rename(self / name, f"{history}/{name}")
+        for name in filter(self.has, names):
+            self._move(self / name, f"{history}/{name}")
 
     def write_csv(self, name: str, rows: Sequence[Mapping[str, object]]) -> None:
         """Write a short report for people to read, such as a region's closing counts."""
@@ -88,13 +83,18 @@ class Folder:
             stream.write(text.getvalue().encode())
         finally:
             stream.close()
-        self.supersede([name])
-        self.move_in(draft, name)
+        self.put(draft, name)
+
+    def _list(self, name: str) -> list[str]:
+        statuses = self._files.listStatus(self._to_path(self / name))
+        entries = (status.getPath().getName() for status in statuses)
+        return [entry for entry in entries if not entry.startswith(("_", "."))]
 
     def _make(self, path: str) -> None:
         if not self._files.mkdirs(self._to_path(path)):
             raise OSError(f"could not create {path}")
 
-    def _rename(self, source: str, target: str) -> None:
+    def _move(self, source: str, target: str) -> None:
+        self._make(target.rpartition("/")[0])
         if not self._files.rename(self._to_path(source), self._to_path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +20,27 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     target = Folder(spark, folder)
     with target.staging() as stage:
         frame.write.parquet(f"{stage}/{name}")
-        target.supersede([name])
-        target.move_in(f"{stage}/{name}", name)
+        target.put(f"{stage}/{name}", name)
     return spark.read.schema(frame.schema).parquet(target / name)
 
 
 def publish_lists(lists: DataFrame, path: str) -> None:
     """Publish the send lists found in `lists`, leaving every other list at `path` as it is."""
-    (
-        _by_list(lists)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*LIST_KEY)
-        .parquet(path)
-    )
+    target = Folder(lists.sparkSession, path)
+    with _staged(lists, target) as staged:
+        for name in staged.names(depth=len(LIST_KEY)):
+            target.put(staged / name, name)
 
 
 def publish_months(lists: DataFrame, path: str, months: Sequence[date]) -> None:
     """Publish whole campaign months, so that a list that has become empty disappears too."""
     target = Folder(lists.sparkSession, path)
-    names = [f"campaign_month={month}" for month in months]
-    with target.staging() as stage:
-        _by_list(lists).write.partitionBy(*LIST_KEY).parquet(f"{stage}/lists")
-        staged = Folder(lists.sparkSession, f"{stage}/lists")
-        for name in names:
-            target.supersede([name])
+    with _staged(lists, target) as staged:
+        for name in (f"campaign_month={month}" for month in months):
             if staged.has(name):
-                target.move_in(staged / name, name)
+                target.put(staged / name, name)
+            else:
+                target.supersede([name])
 
 
 def read_published_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +51,10 @@ def read_published_lists(spark: SparkSession, path: str) -> DataFrame:
     return named.select(*SENT_LISTS.columns)
 
 
-def _by_list(lists: DataFrame) -> DataFrame:
-    """Gather each list into few files. Rebalancing splits a list that is too large for one task."""
-    return lists.select(*SENT_LISTS.columns).hint("rebalance", *LIST_KEY)
+@contextmanager
+def _staged(lists: DataFrame, target: Folder) -> Iterator[Folder]:
+    """Write each list into few files. Rebalancing splits a list that is too large for one task."""
+    gathered = lists.select(*SENT_LISTS.columns).hint("rebalance", *LIST_KEY)
+    with target.staging() as stage:
+        gathered.write.partitionBy(*LIST_KEY).parquet(f"{stage}/lists")
+        yield Folder(lists.sparkSession, f"{stage}/lists")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -53,7 +52,7 @@ def export_lists(
         for number, each in enumerate(lists):
             folder.supersede(older[each.file_name])
             for part, source in sorted(staged[number].items(), reverse=True):
-                folder.move_in(source, _part_name(each.file_name, part))
+                folder.put(source, _part_name(each.file_name, part))
 
 
 def read_exported_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -130,16 +129,16 @@ def _stage_workbooks(ids: DataFrame, stage: str) -> dict[int, dict[int, str]]:
         content = xlsx.write_column(ID_HEADER, members, comment=_LINE_END).removesuffix(_LINE_END)
         return group.select(["list", "part"])[:1].append_column("content", pa.array([content]))
 
-    target = f"{stage}/workbooks"
+    target = Folder(ids.sparkSession, f"{stage}/workbooks")
     (
         ids.groupBy("list", "part")
         .applyInArrow(build, "list int, part int, content binary")
-        .withColumn("content", F.col("content").cast("string"))
-        .write.partitionBy("list", "part")
-        .text(target, compression="none", lineSep=_LINE_END.decode())
+        .select(F.concat_ws("-", "list", "part").alias("file"), F.col("content").cast("string"))
+        .write.partitionBy("file")
+        .text(target.path, compression="none", lineSep=_LINE_END.decode())
     )
     staged = defaultdict(dict)
-    for uri in ids.sparkSession.read.text(target, recursiveFileLookup=True).inputFiles():
-        number, part = re.search(r"/list=(\d+)/part=(\d+)/[^/]+$", uri).groups()
-        staged[int(number)][int(part)] = unquote(uri)
+    for name in target.names(depth=2):
+        number, part = map(int, re.match(r"file=(\d+)-(\d+)/", name).groups())
+        staged[number][part] = target / name
     return staged

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import clean_id
-from outreach.operators.frames import grid, union_all
+from outreach.operators.frames import grid, spread, union_all
 
 LIST_SUFFIX = ".csv"
 FIELD_SEPARATOR = ";"
@@ -41,10 +41,13 @@ def list_lines(objects: DataFrame) -> DataFrame:
     A good line is an id and a language, which may be empty. A list that is not UTF-8 gives a
     single row without a line number.
     """
-    lists = decode_objects(objects.filter(F.col("object_key").endswith(LIST_SUFFIX)))
-    lines = lists.select(
-        "object_key", F.posexplode_outer(F.split("text", r"\r?\n")).alias("position", "line")
-    ).filter("line IS NULL OR (position > 0 AND line != '')")
+    lists = spread(objects.filter(F.col("object_key").endswith(LIST_SUFFIX)), "object_key")
+    each_line = F.posexplode_outer(F.split("text", r"\r?\n")).alias("position", "line")
+    lines = (
+        decode_objects(lists)
+        .select("object_key", each_line)
+        .filter("line IS NULL OR (position > 0 AND line != '')")
+    )
     fields = F.split("line", FIELD_SEPARATOR)
     parsed = lines.select(
         "object_key",

@@ -51,6 +51,6 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         dealt.write.partitionBy("delivery").parquet(f"{stage}/waiting")
         waiting = Folder(spark, f"{stage}/waiting")
         for name in waiting.names():
-            landing.move_in(waiting / name, uuid.uuid4().hex)
+            landing.put(waiting / name, uuid.uuid4().hex)
             job.catch_up(parquet_stream(spark, job.source, landing.path))
     return job.read()

@@ -33,26 +33,26 @@ class DeliveryCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, settings: Settings) -> None:
         super().__init__(spark, path)
         self._settings = settings
-        key = "received_day date, org string"
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._counts = KeyedTable(spark, f"{path}/counts", f"{key}, {counts}", self._KEY)
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", f"document_id bigint, {key}")
+        schema = f"received_day date, org string, {counts}"
+        self._counts = KeyedTable(spark, f"{path}/counts", schema, self._KEY)
+        self.quarantine = BatchTable(spark, f"{path}/quarantine", INBOX.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        is_unusable = F.isnull("received_at") | F.isnull("org")
         return stream.select(
             "document_id",
             F.to_date("received_at").alias("received_day"),
             "org",
             doc.is_notified(self._settings).alias("notified"),
             doc.is_reminder(self._settings).alias("reminder"),
+            F.when(is_unusable, F.struct(*INBOX.columns)).alias("unusable"),
         ).dropDuplicates(["document_id"])
 
     def store(self, batch: DataFrame, label: str) -> None:
-        key = list(self._KEY)
-        usable = F.isnotnull("received_day") & F.isnotnull("org")
         added = (
-            batch.filter(usable)
-            .groupBy(*key)
+            batch.filter("unusable IS NULL")
+            .groupBy(*self._KEY)
             .agg(
                 F.count("*").alias("documents"),
                 F.count_if("notified").alias("notified"),
@@ -62,13 +62,14 @@ class DeliveryCounts(StreamJob):
         # One row per day and sender is small enough to be written whole each time.
         totals = (
             added.unionByName(self._counts.read())
-            .groupBy(*key)
+            .groupBy(*self._KEY)
             .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
         )
+        unusable = batch.filter("unusable IS NOT NULL").select("unusable.*")
         run_together(
             self.spark,
             partial(self._counts.replace, totals, label),
-            partial(self.quarantine.add, batch.filter(~usable).select("document_id", *key), label),
+            partial(self.quarantine.add, unusable, label),
         )
 
     def read(self) -> DataFrame:

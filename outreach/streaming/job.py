@@ -32,6 +32,7 @@ class StreamJob(ABC):
 
     source: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
+    stateful: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -67,12 +68,15 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _process(self, batch: DataFrame, number: int) -> None:
+        label = f"batch{number}"
+        if not self.stateful:
+            self.store(batch, label)
+            return
         # Computing a batch advances the state, so it has to happen in full and only once, however
         # many tables then use the batch or skip it.
         with Folder(self.spark, self.path).staging() as stage:
             batch.write.parquet(f"{stage}/batch")
-            stored = self.spark.read.schema(batch.schema).parquet(f"{stage}/batch")
-            self.store(stored, f"batch{number}")
+            self.store(self.spark.read.schema(batch.schema).parquet(f"{stage}/batch"), label)
 
 
 @contextmanager

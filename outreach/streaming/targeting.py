@@ -1,4 +1,9 @@
-"""Acting on opt-outs, list entries and workbooks as they arrive, instead of once a month."""
+"""Acting on opt-outs, list entries and workbooks as they arrive, instead of once a month.
+
+Suppression and routing need no streaming state: their output table says what is new, and is never
+larger than the fixed table that each batch is joined to anyway. A plain distinct then combines an
+id's repeats before the shuffle, which streaming deduplication does not.
+"""
 
 from __future__ import annotations
 
@@ -34,6 +39,7 @@ class OptOutSuppression(StreamJob):
     """
 
     source = SIGNALS
+    stateful = False
 
     def __init__(self, path: str, population: DataFrame, settings: Settings) -> None:
         super().__init__(population.sparkSession, path)
@@ -48,16 +54,15 @@ class OptOutSuppression(StreamJob):
             stream.filter(is_opt_out_in_force(self._settings))
             .withColumn("member_id", clean_id(strip_commas("target_id")))
             .select("member_id", unusable_text.alias("target_id"))
-            .dropDuplicates()
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        entries = self._targets.join(batch, "member_id", "left_semi").select(*MEMBER_KEY)
-        unusable = batch.filter("member_id IS NULL").select("target_id")
+        entries = self._targets.join(batch.select("member_id").distinct(), "member_id")
+        unusable = batch.filter("member_id IS NULL").select("target_id").distinct()
         run_together(
             self.spark,
-            partial(self._suppressed.add, entries, label),
-            partial(self.quarantine.add, unusable, label),
+            partial(self._suppressed.add_new, entries, label),
+            partial(self.quarantine.add_new, unusable, label),
         )
 
     def read(self) -> DataFrame:
@@ -71,6 +76,7 @@ class TargetRouting(StreamJob):
     """
 
     source = POPULATION
+    stateful = False
 
     def __init__(self, path: str, campaign: Campaign) -> None:
         super().__init__(campaign.inputs.spark, path)
@@ -87,11 +93,11 @@ class TargetRouting(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         entries = with_clean_id(regional_entries(stream, self._settings), "raw_id")
-        invited = entries.select(*MEMBER_KEY).join(self._channels, MEMBER_KEY)
-        return invited.dropDuplicates(MEMBER_KEY)
+        return entries.select(*MEMBER_KEY)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._invitations.add(batch, label)
+        invited = batch.distinct().join(self._channels, MEMBER_KEY)
+        self._invitations.add_new(invited, label, key=MEMBER_KEY)
 
     def read(self) -> DataFrame:
         return self._invitations.read()

@@ -35,7 +35,7 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
-def reference_sql(query):
+def expected_sql(query):
     """The statement that stands beside a query, or None."""
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 

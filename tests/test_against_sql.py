@@ -3,17 +3,17 @@
 import pytest
 
 from outreach.queries.catalog import all_queries
-from tests.support.compare import assert_same_table, reference_sql, run_sql
+from tests.support.compare import assert_same_table, expected_sql, run_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if reference_sql(query)]
+WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, reference_sql(QUERIES[name]))
+    expected = run_sql(data_dir, expected_sql(QUERIES[name]))
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
 
@@ -22,6 +22,6 @@ def test_query_matches_its_sql(spark, request, name, tables):
 def test_query_handles_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir).toArrow()
     if name in WITH_SQL:
-        assert_same_table(result, run_sql(empty_dir, reference_sql(QUERIES[name])))
+        assert_same_table(result, run_sql(empty_dir, expected_sql(QUERIES[name])))
     else:
         assert result.num_rows == (12 if name == "send_volume_forecast" else 0)

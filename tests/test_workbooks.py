@@ -176,16 +176,16 @@ def test_a_long_list_continues_in_numbered_files_that_a_shorter_one_supersedes(s
 
 
 def test_a_half_written_list_is_not_visible(spark, output, monkeypatch):
-    move_in = Folder.move_in
+    put = Folder.put
 
     def stop_at_second_part(folder, source, name):
         if "part2" in name:
             raise InterruptedError
-        move_in(folder, source, name)
+        put(folder, source, name)
 
     export_paper(spark, output, range(100, 125))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move_in", stop_at_second_part)
+        patch.setattr(Folder, "put", stop_at_second_part)
         export_paper(spark, output, range(200, 225))
     assert read_exported_lists(spark, output).isEmpty()
 
