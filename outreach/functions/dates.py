@@ -75,6 +75,11 @@ def with_calendar(run_dates: DataFrame, lookback_months: int) -> DataFrame:
     )
 
 
+def month_of_run(periods: Sequence[Period]) -> Column:
+    """The campaign month of a row whose `run` is a position in `periods`, which are consecutive."""
+    return F.add_months(F.lit(periods[0].campaign_month), F.col("run"))
+
+
 def period_mask(periods: Sequence[Period], holds: Callable[[Period], Column]) -> Column:
     """A number whose bit i is set where the rule holds in `periods[i]`.
 

@@ -7,6 +7,8 @@ bits, has none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,15 @@ def strict_id(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), clean_id(text))
 
 
-def with_clean_id(frame: DataFrame, text: Column | str) -> DataFrame:
-    """The rows that have a clean id, which becomes their `member_id`."""
-    return _with_member_id(frame, clean_id(F.col(text) if isinstance(text, str) else text))
+def with_clean_id(frame: DataFrame, text: Column | str, keep_unusable: bool = False) -> DataFrame:
+    """Make the clean id of `text` the `member_id`. Rows without one are dropped, unless kept."""
+    rows = _with_member_id(frame, clean_id, text)
+    return rows if keep_unusable else rows.filter("member_id IS NOT NULL")
 
 
 def with_id_number(frame: DataFrame, text: Column | str) -> DataFrame:
     """As `with_clean_id`, but `member_id` is a number until `with_id_text` is applied."""
-    return _with_member_id(frame, id_number(F.col(text) if isinstance(text, str) else text))
+    return _with_member_id(frame, id_number, text).filter("member_id IS NOT NULL")
 
 
 def with_id_text(frame: DataFrame) -> DataFrame:
@@ -73,11 +76,12 @@ def with_id_text(frame: DataFrame) -> DataFrame:
     return frame.withColumn("member_id", F.col("member_id").cast("string"))
 
 
-def _with_member_id(frame: DataFrame, member_id: Column) -> DataFrame:
+def _with_member_id(
+    frame: DataFrame, parse: Callable[[Column], Column], text: Column | str
+) -> DataFrame:
+    parsed = parse(F.col(text) if isinstance(text, str) else text)
     # The one-element explode keeps the optimizer from copying the whole parse into every filter.
-    return frame.withColumn("member_id", F.explode(F.array(member_id))).filter(
-        "member_id IS NOT NULL"
-    )
+    return frame.withColumn("member_id", F.explode(F.array(parsed)))
 
 
 def _whole_part(text: Column) -> Column:

@@ -12,7 +12,9 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import reduce
+from string import digits
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from xml.sax.saxutils import escape
 
 from pyspark import cloudpickle
@@ -52,10 +54,12 @@ _FIXED_PARTS = {
     ),
 }
 
-_REFERENCE = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
 # How the format spells an underscore or a control character inside a string.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 SHEET_ROWS = 1_048_576
+_CHUNK_BYTES = 16 * 1024
+# Sheets are so repetitive that higher compression levels gain next to nothing.
+_FAST = 2
 
 
 class UnreadableWorkbook(ValueError):
@@ -70,9 +74,9 @@ def read_first_sheet(content: bytes) -> list[Cell]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _locate_parts(archive)
-            items = _elements(archive, strings_part, "si") if strings_part else ()
+            items = _children(archive, strings_part, "{*}sst") if strings_part else ()
             shared = {index: _string_text(item) for index, item in enumerate(items)}
-            return list(_cells(_elements(archive, sheet_part, "row"), shared))
+            return list(_cells(_children(archive, sheet_part, "*/{*}sheetData"), shared))
     except (MemoryError, RecursionError):
         raise
     except Exception as error:
@@ -91,7 +95,7 @@ def write_column(header: str, values: Iterable[str], comment: bytes = b"") -> by
     with zipfile.ZipFile(buffer, "w") as archive:
         archive.comment = comment
         for name, text in {**_FIXED_PARTS, _SHEET_PART: sheet}.items():
-            archive.writestr(zipfile.ZipInfo(name), _PROLOG + text, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), _PROLOG + text, zipfile.ZIP_DEFLATED, _FAST)
     return buffer.getvalue()
 
 
@@ -117,49 +121,64 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, freeing each after use."""
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Element]:
+    """Stream the children of the element at the path `parent`, holding only a few at a time."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.rpartition("}")[2] == name:
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for element in document.findall(parent):
+                yield from element[:-1]
+                del element[:-1]
+    parser.close()
+    yield from document.findall(f"{parent}/*")
 
 
 def _cells(rows: Iterable[Element], shared: dict[int, str]) -> Iterator[Cell]:
-    row_number = 0
+    """A row or cell that does not state its position follows the one before it."""
+    row_number, columns = 0, {}
     for row in rows:
-        namespace = row.tag.removesuffix("row")
-        row_number, column = int(row.get("r", row_number + 1)), 0
-        if not 1 <= row_number <= SHEET_ROWS:
-            raise ValueError(f"row {row_number} is outside the sheet")
+        row_number, column = int(row.get("r") or row_number + 1), 0
         for cell in row:
             column += 1
             if reference := cell.get("r"):
-                row_number, column = _position(reference)
-            if text := _cell_text(cell, namespace, shared):
+                letters = reference.rstrip(digits)
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                row_number, column = int(reference[len(letters) :]), columns[letters]
+            if not 1 <= row_number <= SHEET_ROWS:
+                raise ValueError(f"row {row_number} is outside the sheet")
+            if text := _cell_text(cell, shared):
                 yield row_number, column, text
 
 
-def _position(reference: str) -> tuple[int, int]:
-    letters, digits = _REFERENCE.fullmatch(reference).groups()
-    column = 0
-    for letter in letters:
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(digits), column
+def _column_number(letters: str) -> int:
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is not a column")
+    return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
-def _cell_text(cell: Element, namespace: str, shared: dict[int, str]) -> str | None:
+def _cell_text(cell: Element, shared: dict[int, str]) -> str | None:
     kind = cell.get("t")
-    if kind == "inlineStr":
-        return "".join(map(_string_text, cell.findall(f"{namespace}is")))
-    value = cell.findtext(f"{namespace}v")
-    return shared[int(value)] if kind == "s" and value else value
+    for content in cell:
+        if kind == "inlineStr":
+            if content.tag.endswith("}is"):
+                return _string_text(content)
+        elif content.tag.endswith("}v") and content.text:
+            return shared[int(content.text)] if kind == "s" else content.text
+    return None
 
 
 def _string_text(item: Element) -> str:
     """Plain text and formatted runs put together, without phonetic hints."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
-    holders = (item, *item.findall(f"{namespace}r"))
-    text = "".join(holder.findtext(f"{namespace}t", "") for holder in holders)
+    text = ""
+    for piece in item:
+        if piece.tag.endswith("}t"):
+            text += piece.text or ""
+        elif piece.tag.endswith("}r"):
+            text += piece.findtext("{*}t", "")
+    if "_x" not in text:
+        return text
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)

@@ -12,9 +12,8 @@ from outreach.functions import documents as doc
 from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.functions.logic import is_true
 from outreach.models import classifier
-from outreach.operators.frames import union_all
+from outreach.operators.frames import mark, union_all
 from outreach.operators.opt_outs import objectors
-from outreach.operators.routing import mark
 from outreach.session import materialize, run_together
 from outreach.settings import Settings
 

@@ -1,13 +1,17 @@
-"""Who can be invited: current affiliation, a usable coverage code, and one row per member.
+"""Who can be invited: a current affiliation, a usable coverage code, and one row per member.
 
-The rules are stated on pairs of an affiliation record and a coverage row, but those pairs are never
-formed. Each table is first reduced to one row per stored id, which Spark does before shuffling, so
-an id with millions of rows on both sides costs no more than any other.
+A member's rows are merged in two steps:
+
+1. Records, coverage and opt-outs match on the *stored id*, which is the id less its trailing
+   spaces. Each table is reduced to one row per stored id before it is shuffled. Records are never
+   paired with coverage rows, so an id with millions of both costs no more than any other.
+2. Stored ids that differ only in the white space around them become one member.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +20,13 @@ from outreach.functions.dates import in_mask, packed_month, period_mask
 from outreach.functions.identifiers import strip_white_space
 from outreach.functions.logic import any_of, is_true
 from outreach.operators.opt_outs import opt_out_ids
+from outreach.operators.regions import is_in_provinces, per_region
 from outreach.periods import Period
 from outreach.settings import Region, Settings
 
 _RECORD_VALUES = ("province", "birth_ymd")
+# Ranking ignores only spaces around an id, collapsing any white space. Leading zeros stay.
+_STRIP_ID = {"rank": F.trim, "collapse": strip_white_space}
 
 
 def lasts_through_month(period: Period) -> Column:
@@ -52,10 +59,6 @@ def is_allowed_code(settings: Settings) -> Column:
     return (code >= settings.lowest_code) & ~code.between(*settings.barred_codes)
 
 
-def is_in_provinces(region: Region) -> Column:
-    return F.col("province").isin(*region.provinces)
-
-
 def stored_id() -> Column:
     """The key on which the member tables match each other: the id less its trailing spaces."""
     return F.rtrim("member_id").alias("stored_id")
@@ -64,7 +67,7 @@ def stored_id() -> Column:
 def coverage_summary(coverage: DataFrame, settings: Settings) -> DataFrame:
     """Per stored id: its first allowed code, and where that and its first missing code stand."""
     allowed_seq = F.when(is_allowed_code(settings), F.col("row_seq"))
-    missing_seq = F.when(F.col("coverage_code").isNull(), F.col("row_seq"))
+    missing_seq = F.when(F.isnull("coverage_code"), F.col("row_seq"))
     return coverage.groupBy(stored_id()).agg(
         F.lit(True).alias("has_coverage"),
         F.min(allowed_seq).alias("allowed_seq"),
@@ -81,19 +84,32 @@ def is_covered(region: Region) -> Column:
     return allowed
 
 
-def eligible_members(
+def is_eligible() -> Column:
+    """Whether a row taken from `member_eligibility` by `per_region` is eligible in its region."""
+    return F.isnotnull("opt_out")
+
+
+def member_eligibility(
     members: DataFrame, coverage: DataFrame, signals: DataFrame, settings: Settings, period: Period
 ) -> DataFrame:
-    """Per region and eligible member_id: province, coverage_code, birth_ymd and opt_out.
+    """One row per member_id that is eligible in some region.
 
-    A region that tests the province after merging gets members of all provinces here. All regions
-    share one scan and one shuffle of each table.
+    `province`, `coverage_code`, `birth_ymd` and `opt_out` are regional columns, which are null for
+    the other regions. A region that tests the province after merging has members of all provinces.
     """
     current = members.filter(is_current(settings, period))
-    return _merge(_candidates(current, coverage, signals, settings))
+    return _merge_stored_ids(_stored_ids(current, coverage, signals, settings), settings)
+
+
+def eligible_members(
+    members: DataFrame, coverage: DataFrame, signals: DataFrame, settings: Settings, period: Period
+) -> DataFrame:
+    """Per region and eligible member_id: province, coverage_code, birth_ymd and opt_out."""
+    eligibility = member_eligibility(members, coverage, signals, settings, period)
+    return per_region(eligibility, settings).filter(is_eligible())
 
 
-def eligible_by_run(
+def eligibility_by_run(
     members: DataFrame,
     coverage: DataFrame,
     signals: DataFrame,
@@ -101,29 +117,24 @@ def eligible_by_run(
     periods: Sequence[Period],
     only_due: bool,
 ) -> DataFrame:
-    """`eligible_members` for many runs at once, with whether the member `is_due` in each.
+    """`member_eligibility` for many runs at once, where `run` is the position in `periods`.
 
-    `run` is the position in `periods`. Which record comes first is decided anew for each run. With
-    `only_due`, that is done just for the runs that one of the member's birth dates could make due,
-    so a year of runs costs about as much as one.
+    Which record comes first is decided anew for each run. With `only_due`, that is done just for
+    the runs in which one of the member's birth dates is due, so a year of runs costs about as much
+    as one.
     """
     records = _with_current_runs(members, settings, periods)
-    candidates = _candidates(records, coverage, signals, settings, "current_runs")
+    stored_ids = _stored_ids(records, coverage, signals, settings, "current_runs")
     wanted_runs = F.col("current_runs")
     if only_due:
-        candidates = candidates.withColumn("birth_month", packed_month(F.col("birth_ymd")))
-        due_runs = period_mask(periods, lambda period: F.col("birth_month") == period.data_month)
-        per_member = Window.partitionBy("region", "member_id")
-        wanted_runs = wanted_runs.bitwiseAND(F.bit_or(due_runs).over(per_member))
+        due_runs = F.bit_or(_due_runs(settings, periods)).over(Window.partitionBy("member_id"))
+        wanted_runs = wanted_runs.bitwiseAND(due_runs)
     per_run = (
-        candidates.withColumn("wanted_runs", wanted_runs)
+        stored_ids.withColumn("wanted_runs", wanted_runs)
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(periods) - 1))))
         .filter(in_mask("wanted_runs", "run"))
     )
-    due_month = F.get(F.lit([period.data_month for period in periods]), "run")
-    is_due = packed_month(F.col("birth_ymd")).eqNullSafe(due_month)
-    merged = _merge(per_run, "run").withColumn("is_due", is_due)
-    return merged.filter("is_due") if only_due else merged
+    return _merge_stored_ids(per_run, settings, "run")
 
 
 def eligible_runs(
@@ -142,7 +153,7 @@ def eligible_runs(
     return (
         per_stored_id.join(coverage_summary(coverage, settings), "stored_id", "left")
         .filter(is_covered(region))
-        .groupBy(_member_id(region).alias("member_id"))
+        .groupBy(_STRIP_ID[region.merge]("stored_id").alias("member_id"))
         .agg(F.bit_or("current_runs").alias("eligible_runs"))
     )
 
@@ -150,91 +161,101 @@ def eligible_runs(
 def _with_current_runs(
     members: DataFrame, settings: Settings, periods: Sequence[Period]
 ) -> DataFrame:
-    """The records that are current in some of the periods, with the mask of those periods."""
-    ever_current = (
-        F.col("member_id").isNotNull()
-        & is_invited_class(settings)
-        & lasts_through_month(min(periods, key=lambda period: period.run_date))
-    )
+    """The records that may be current in some of the periods, with the mask of those periods."""
+    earliest = min(periods, key=lambda period: period.run_date)
+    possible = F.isnotnull("member_id") & is_invited_class(settings) & lasts_through_month(earliest)
     runs = period_mask(periods, lambda p: lasts_through_month(p) & has_status_in_time(settings, p))
-    return members.filter(ever_current).withColumn("current_runs", runs)
+    return members.filter(possible).withColumn("current_runs", runs)
+
+
+def _due_runs(settings: Settings, periods: Sequence[Period]) -> Column:
+    """The mask of the periods in which any region's birth date of a stored id is due."""
+    by_birth_month = [0] * 13
+    for position, period in enumerate(periods):
+        by_birth_month[period.data_month] |= 1 << position
+    masks = F.lit(by_birth_month).cast("array<bigint>")
+    months = (packed_month(F.col(_own(region, "birth_ymd"))) for region in settings.regions)
+    return reduce(Column.bitwiseOR, (F.zeroifnull(F.get(masks, month)) for month in months))
 
 
-def _candidates(
+def _stored_ids(
     records: DataFrame, coverage: DataFrame, signals: DataFrame, settings: Settings, *by: str
 ) -> DataFrame:
-    """Per region and stored id, the values on offer, each with the position it competes with."""
-    regions = {f"first_{i}": region for i, region in enumerate(settings.regions)}
-    firsts = (
-        records.filter(F.col("member_id").isNotNull() & any_of(map(_counts_in, settings.regions)))
+    """Per stored id: its member_id, its coverage and opt-out, and each region's first values.
+
+    Each region also has its own flag `qualifies`. Where regions strip an id differently, it has a
+    row for each result, and each region qualifies only its own.
+    """
+    regions = settings.regions
+    first_values = (
+        records.filter(F.isnotnull("member_id") & any_of(map(_counts_in, regions)))
         .groupBy(stored_id(), *by)
-        .agg(*(_first_values(region).alias(name) for name, region in regions.items()))
+        .agg(*(value for region in regions for value in _first_values(region)))
     )
-    opted_out = opt_out_ids(signals, settings).select(
-        F.col("member_id").alias("stored_id"), F.lit(True).alias("opted_out")
-    )
-    offers = {region.name: _offer(region, first) for first, region in regions.items()}
+    opt_outs = opt_out_ids(signals, settings).toDF("stored_id").withColumn("opt_out", F.lit(1))
+    member_ids = F.array("rank_id", F.nullif("collapse_id", "rank_id"))
+    qualifies = {
+        _own(region, "qualifies"): (F.col("member_id") == F.col(f"{region.merge}_id"))
+        & F.isnotnull(_own(region, "record_seq"))
+        & is_covered(region)
+        for region in regions
+    }
     return (
-        firsts.join(coverage_summary(coverage, settings), "stored_id", "left")
-        .join(opted_out, "stored_id", "left")
-        .withColumn("region", F.explode(F.lit(settings.region_names)))
-        .select("region", *by, *_by_region(offers))
-        .filter("qualifies")
+        first_values.join(coverage_summary(coverage, settings), "stored_id", "left")
+        .join(opt_outs, "stored_id", "left")
+        .withColumns({f"{merge}_id": strip("stored_id") for merge, strip in _STRIP_ID.items()})
+        .withColumn("member_id", F.explode(member_ids))
+        .withColumns(qualifies)
+        .filter(any_of(map(F.col, qualifies)))
     )
 
 
-def _first_values(region: Region) -> Column:
-    """The aggregate that picks a stored id's first record, or its first known value per column."""
+def _first_values(region: Region) -> list[Column]:
+    """Aggregates that pick a stored id's first record, or its first known value of each column.
+
+    Each value comes with the `row_seq` of its record, by which it later competes with those of the
+    member's other stored ids.
+    """
     record_seq = F.when(_counts_in(region), F.col("row_seq"))
-    picks = [F.min(record_seq).alias("record_seq")]
+    picks = {"record_seq": F.min(record_seq)}
     for name in _RECORD_VALUES:
         seq = record_seq if region.merge == "rank" else F.when(F.isnotnull(name), record_seq)
-        picks += [F.min_by(name, seq).alias(name), F.min(seq).alias(f"{name}_seq")]
-    return F.struct(*picks)
-
-
-def _offer(region: Region, first: str) -> dict[str, Column]:
-    """A region's columns of a candidate, given the name of its `_first_values`."""
-    picked = ["record_seq", *_RECORD_VALUES, *(f"{name}_seq" for name in _RECORD_VALUES)]
-    offer = {name: F.col(f"{first}.{name}") for name in picked}
-    record_seq, code, opted_out = offer["record_seq"], F.col("allowed_code"), is_true("opted_out")
-    whole_record = region.merge == "rank"
-    if whole_record and region.keep_missing_code:
-        code = F.when(~is_true(F.col("missing_seq") < F.col("allowed_seq")), code)
-    return offer | {
-        "member_id": _member_id(region),
-        "qualifies": record_seq.isNotNull() & is_covered(region),
-        "coverage_code": code,
-        "code_seq": record_seq if whole_record else F.when(code.isNotNull(), record_seq),
-        "opted_out": opted_out,
-        "opts_all_out": F.lit(False) if whole_record else opted_out,
-    }
+        picks |= {name: F.min_by(name, seq), f"{name}_seq": F.min(seq)}
+    return [value.alias(_own(region, name)) for name, value in picks.items()]
 
 
-def _by_region(offers: dict[str, dict[str, Column]]) -> list[Column]:
-    """Each column as the row's own region defines it. Columns that go unused are pruned."""
-    (_, chosen), *others = offers.items()
-    for region, offer in others:
-        is_own = F.col("region") == region
-        chosen = {name: F.when(is_own, offer[name]).otherwise(chosen[name]) for name in chosen}
-    return [value.alias(name) for name, value in chosen.items()]
+def _merge_stored_ids(stored_ids: DataFrame, settings: Settings, *by: str) -> DataFrame:
+    merged = [_merged_values(region) for region in settings.regions]
+    return stored_ids.groupBy("member_id", *by).agg(
+        *(F.array(*(values[name] for values in merged)).alias(name) for name in merged[0])
+    )
+
 
+def _merged_values(region: Region) -> dict[str, Column]:
+    """Aggregates that give a region's values of a member, from the stored ids that qualify."""
+    qualifies, record_seq = F.col(_own(region, "qualifies")), F.col(_own(region, "record_seq"))
 
-def _merge(candidates: DataFrame, *by: str) -> DataFrame:
-    """Merge the stored ids that differ only in surrounding white space."""
-    opted_out = F.min_by("opted_out", "record_seq") | F.bool_or("opts_all_out")
-    return candidates.groupBy("region", "member_id", *by).agg(
-        F.min_by("province", "province_seq").alias("province"),
-        F.min_by("coverage_code", "code_seq").alias("coverage_code"),
-        F.min_by("birth_ymd", "birth_ymd_seq").alias("birth_ymd"),
-        opted_out.cast("int").alias("opt_out"),
+    def first(value: Column | str, seq: Column) -> Column:
+        return F.min_by(value, F.when(qualifies, seq))
+
+    province, birth_ymd = (
+        first(_own(region, name), F.col(_own(region, f"{name}_seq"))) for name in _RECORD_VALUES
     )
+    code, opt_out = F.col("allowed_code"), F.zeroifnull("opt_out")
+    if region.merge == "rank":
+        if region.keep_missing_code:
+            code = F.when(~is_true(F.col("missing_seq") < F.col("allowed_seq")), code)
+        code, opt_out = first(code, record_seq), first(opt_out, record_seq)
+    else:
+        code = first(code, F.when(code.isNotNull(), record_seq))
+        opt_out = F.max(F.when(qualifies, opt_out))
+    return {"province": province, "coverage_code": code, "birth_ymd": birth_ymd, "opt_out": opt_out}
 
 
-def _counts_in(region: Region) -> Column:
-    return is_in_provinces(region) if region.province_before_merge else F.lit(True)
+def _own(region: Region, name: str) -> str:
+    """The name of a working column that each region has for itself."""
+    return f"{name}_in_{region.name}"
 
 
-def _member_id(region: Region) -> Column:
-    """Ranking ignores only spaces around an id, collapsing any white space. Leading zeros stay."""
-    return F.trim("stored_id") if region.merge == "rank" else strip_white_space("stored_id")
+def _counts_in(region: Region) -> Column:
+    return is_in_provinces(region) if region.province_before_merge else F.lit(True)

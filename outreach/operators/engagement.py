@@ -67,7 +67,7 @@ def active_runs(inbox: DataFrame, settings: Settings, periods: Sequence[Period])
 
 
 def unread_by_run(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
-    """The distinct (run, member_id) whose reminder was still unread on that run's date.
+    """Per run and member_id, the log rows of `unread_reminders` as they were on that run's date.
 
     A reminder that was read only later counts as unread. `periods` are in order of time.
     """
@@ -82,4 +82,5 @@ def unread_by_run(inbox: DataFrame, settings: Settings, periods: Sequence[Period
     unread = reminders.withColumn("run", run).filter(
         F.col("run").isNotNull() & (doc.is_unread() | read_later)
     )
-    return with_clean_id(unread, "beneficiary_id").select("run", "member_id").distinct()
+    recipients = with_clean_id(unread, "beneficiary_id").groupBy("member_id", "run")
+    return recipients.agg(F.count("*").alias("unread_reminders"))

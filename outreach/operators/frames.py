@@ -33,6 +33,12 @@ def grid(spark: SparkSession, schema: str, *axes: Iterable) -> DataFrame:
     return literal_rows(spark, product(*axes), schema)
 
 
+def mark(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a `flag` that says whether a row's member_id is among `ids`, which must be distinct."""
+    found = ids.select("member_id", F.lit(True).alias(flag))
+    return rows.join(found, "member_id", "left").withColumn(flag, F.isnotnull(flag))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its rows, as text, take at most BROADCAST_BYTES."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -49,9 +55,13 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(frame))
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is small on disk but slow to process."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
-        return frame
-    return frame.repartition(cores, key)
+def spread(files: DataFrame) -> DataFrame:
+    """Give every core an equal number of stored files, which are quick to read but slow to parse.
+
+    The scan's own partitions will not do: a table of files has few rows, which often all lie in
+    one row group. A stream is left as its state has partitioned it.
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(cores, files.rdd.getNumPartitions()))

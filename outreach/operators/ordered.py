@@ -16,6 +16,8 @@ from outreach.operators.frames import broadcast_if_small, lookup_table, union_al
 from outreach.session import materialize
 
 HEAVY_ROWS = 500_000
+# The sample that looks for heavy keys draws about this many rows of the lightest one.
+_SAMPLED_PER_HEAVY_KEY = 200
 
 
 def running(partition: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -38,36 +40,33 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, day: str, value
 
 
 def exact_median(
-    values: DataFrame, key: str, value: str, heavy_rows: int = HEAVY_ROWS
+    rows: DataFrame, key: str, value: str, *aggregates: Column, heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
-    """The exact `median` of each key's non-null values. `values` is read several times.
+    """Per key, the given aggregates of other columns and the exact `median` of its non-null values.
 
-    Equal values are counted before they are sorted. For a key with more than `heavy_rows` values,
-    a sketch first finds two values that are certain to enclose the median, and all values outside
-    them are moved onto them. That leaves the median as it is, and only about the square root of
-    the key's rows as distinct values.
+    Spark's median holds a key's distinct values in one task. So for a key with more than
+    `heavy_rows` values, a sketch first finds two that are certain to enclose the median, and all
+    values outside them are moved onto them. That leaves the median as it is, and the distinct
+    values in the order of the square root of the key's rows. `rows` is read up to three times.
     """
-    values = values.select(key, value).dropna(subset=value)
-    heavy = materialize(values.groupBy(key).count().filter(F.col("count") > heavy_rows))
-    if largest := heavy.agg(F.max("count")).first()[0]:
-        accuracy = math.isqrt(largest)
+    values = rows.select(key, value).dropna(subset=value)
+    share = min(1.0, _SAMPLED_PER_HEAVY_KEY / heavy_rows)
+    sizes = values.sample(share, seed=1).groupBy(key).agg((F.count("*") / share).alias("size"))
+    suspects = materialize(sizes.filter(F.col("size") > heavy_rows / 2))
+    if largest := suspects.agg(F.max("size")).first()[0]:
+        accuracy = math.isqrt(int(largest))
         margin = min(0.5, 2 / accuracy + 2 / heavy_rows)
-        middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("middle")
-        heavy_values = values.join(broadcast_if_small(heavy), key, "left_semi")
-        brackets = lookup_table(heavy_values.groupBy(key).agg(middle))
+        middle = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+        brackets = (
+            values.join(broadcast_if_small(suspects), key, "left_semi")
+            .groupBy(key)
+            .agg(F.when(F.count("*") > heavy_rows, middle).alias("middle"))
+        )
         moved = F.least(F.greatest(value, F.get("middle", 0)), F.get("middle", 1))
-        values = values.join(brackets, key, "left").select(key, moved.alias(value))
-    through = F.sum("count").over(running([key], value))
-    total = F.sum("count").over(Window.partitionBy(key))
-    holds_middle = (2 * through >= total) & (2 * (through - F.col("count")) <= total)
-    return (
-        values.groupBy(key, value)
-        .count()
-        .withColumn("holds_middle", holds_middle)
-        .filter("holds_middle")
-        .groupBy(key)
-        .agg(F.avg(value).alias("median"))
-    )
+        rows = rows.join(lookup_table(brackets), key, "left").withColumn(
+            value, F.when(F.isnotnull(value), moved)
+        )
+    return rows.groupBy(key).agg(*aggregates, F.median(value).alias("median"))
 
 
 def streaks(rows: DataFrame, key: str, time: str, tie_break: str, breaks: str) -> DataFrame:

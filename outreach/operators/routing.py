@@ -1,19 +1,21 @@
 """Choosing between the digital mailbox and paper.
 
-Routing gives one *decision* row per region and member, from which lists and counts are both read,
-so that they cannot disagree.
+Routing gives one *decision* row per region and id, from which lists, counts and audits are all
+read, so that they cannot disagree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.logic import is_true, labels_where
+from outreach.functions import documents as doc
+from outreach.functions.identifiers import with_clean_id
+from outreach.functions.logic import is_true, labels_where, sum_where
 from outreach.operators.frames import grid, union_all
-from outreach.operators.targets import MEMBER_KEY
+from outreach.operators.targets import entry_counts, used_entries, with_cohort_flags
 from outreach.periods import Period
 from outreach.settings import Settings
 
@@ -21,66 +23,80 @@ EBOX = "ebox"
 PAPER = "paper"
 CHANNELS = (EBOX, PAPER)
 
+# The closing counts of a region, and the flag of the decisions that each one counts.
+VALIDATION_FLAGS = {
+    "base": "in_cohort",
+    "opted_out": "opted_out",
+    "ebox_send": EBOX,
+    "paper_send": PAPER,
+    "no_ebox": "no_ebox",
+    "not_read": "not_read",
+}
+# What the lists and the closing counts need of the decisions.
+RELEASE_COLUMNS = ("campaign_month", "region", "member_id", "entries", *VALIDATION_FLAGS.values())
+
+
+def mentions(
+    population: DataFrame, inbox: DataFrame, settings: Settings, period: Period
+) -> DataFrame:
+    """What the target lists and the delivery log say about each member_id, from one shuffle.
 
-def is_due(period: Period) -> Column:
-    """Members are invited in the month after their birthday. Never null."""
-    return F.col("birth_month").eqNullSafe(period.data_month)
-
-
-def mark(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
-    """Add a `flag` that says whether a row's member_id is among `ids`, which must be distinct."""
-    found = ids.select("member_id", F.lit(True).alias(flag))
-    return rows.join(found, "member_id", "left").withColumn(flag, is_true(flag))
-
-
-def is_followed_up(unread: Column, settings: Settings) -> Column:
-    """Whether a recipient gets a letter because last month's reminder was left unread.
-
-    With the scope "all" they get one from every region, whatever their eligibility or opt-out.
-    With the scope "cohort" only the members of a region's own cohort do.
+    Counts its regional `entries`, its `recent_reads` and its `unread_reminders`, repeats included,
+    and gives its `last_read_at`. Rows without a clean id are counted under a null member_id.
     """
-    return is_true(unread if settings.follow_up_scope == "all" else unread & F.col("in_cohort"))
+    recipient = F.col("beneficiary_id").alias("raw_id")
+    # Two scans of the log, as each needs other columns and the second only one month.
+    reads = inbox.filter(doc.is_recent_read(settings, period)).select(recipient, "read_at")
+    unread = inbox.filter(doc.is_unread_reminder(settings, period)).select(recipient, "received_at")
+    rows = union_all([used_entries(population, settings), reads, unread])
+    return (
+        with_clean_id(rows, "raw_id", keep_unusable=True)
+        .groupBy("member_id")
+        .agg(
+            entry_counts(settings),
+            F.count("read_at").alias("recent_reads"),
+            F.count("received_at").alias("unread_reminders"),
+            F.max("read_at").alias("last_read_at"),
+        )
+    )
 
 
-def in_every_region(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Repeat rows of the log, which knows no regions, once for each `region`."""
-    return rows.withColumn("region", F.explode(F.lit(settings.region_names)))
+def is_due(campaign_month: Column | date) -> Column:
+    """Members are invited in the month after their birthday. Never null."""
+    return F.col("birth_month").eqNullSafe(F.month(F.add_months(F.lit(campaign_month), -1)))
 
 
-def add_follow_ups(
-    matched: DataFrame, unread: DataFrame, settings: Settings, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the flag `not_read`, and a row for each follow-up that is not a matched member."""
-    owed = in_every_region(unread.select("member_id", *by, F.lit(True).alias("not_read")), settings)
-    how = "full" if settings.follow_up_scope == "all" else "left"
-    rows = matched.join(owed, [*MEMBER_KEY, *by], how)
-    return rows.withColumn("not_read", is_followed_up(F.col("not_read"), settings))
+def decide(members: DataFrame, settings: Settings, campaign_month: Column | date) -> DataFrame:
+    """The decisions for ids that have their `mentions` and their `member_eligibility` columns.
 
+    Adds the `campaign_month`, the flags of `with_cohort_flags` and `choose_channel`, and these:
 
-def choose_channel(rows: DataFrame, invited: Column, active: Column) -> DataFrame:
-    """Add the flags `ebox`, `no_ebox` and `paper`.
+        invited     in the cohort and due
+        not_read    gets a letter for leaving last month's reminder unread
 
-    A digital reader who ignored last month's reminder can be on both channels.
+    With the follow-up scope "all", that letter comes from every region, whatever the recipient's
+    eligibility or opt-out. With "cohort", only the members of a region's own cohort get it.
     """
-    no_ebox = is_true(invited & ~active)
-    return rows.withColumns(
+    in_scope = F.isnotnull("member_id") if settings.follow_up_scope == "all" else F.col("in_cohort")
+    rows = with_cohort_flags(members, settings).withColumns(
         {
-            "ebox": is_true(invited & active),
-            "no_ebox": no_ebox,
-            "paper": no_ebox | F.col("not_read"),
+            "campaign_month": F.lit(campaign_month),
+            "invited": F.col("in_cohort") & is_due(campaign_month),
+            "not_read": in_scope & is_true(F.col("unread_reminders") > 0),
         }
     )
+    return choose_channel(rows, F.col("recent_reads") > 0)
 
 
-def route(
-    matched: DataFrame, active: DataFrame, unread: DataFrame, settings: Settings, period: Period
-) -> DataFrame:
-    """The decision for every matched member and every recipient who is followed up."""
-    members = matched.select(*MEMBER_KEY, "opt_out", "in_cohort", "birth_month")
-    rows = mark(add_follow_ups(members, unread, settings), active, "active")
-    invited = F.col("in_cohort") & is_due(period)
-    return choose_channel(rows, invited, F.col("active")).withColumn(
-        "campaign_month", F.lit(period.campaign_month)
+def choose_channel(rows: DataFrame, reads_digitally: Column) -> DataFrame:
+    """Add the flags `ebox`, `no_ebox` and `paper` to rows that have `invited` and `not_read`.
+
+    A digital reader who ignored last month's reminder can be on both channels.
+    """
+    invited, active = F.col("invited"), is_true(reads_digitally)
+    no_ebox = invited & ~active
+    return rows.withColumns(
+        {EBOX: invited & active, "no_ebox": no_ebox, PAPER: no_ebox | F.col("not_read")}
     )
 
 
@@ -93,21 +109,17 @@ def list_rows(decisions: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def validation_counts(decisions: DataFrame, settings: Settings) -> DataFrame:
-    """The six counts that an operator checks before releasing a region's lists.
+    """Per region, the six counts that an operator checks, and its `rejected_targets`.
 
     `opted_out` is counted before a province test that follows merging, so such a region counts
     the opt-outs on its lists from all provinces.
     """
     regions = grid(decisions.sparkSession, "region string", settings.region_names)
     return (
-        union_all([decisions, regions])
+        union_all([decisions.select(*RELEASE_COLUMNS), regions])
         .groupBy("region")
         .agg(
-            F.count_if("in_cohort").alias("base"),
-            F.count_if(F.col("opt_out") == 1).alias("opted_out"),
-            F.count_if("ebox").alias("ebox_send"),
-            F.count_if("paper").alias("paper_send"),
-            F.count_if("no_ebox").alias("no_ebox"),
-            F.count_if("not_read").alias("not_read"),
+            *(F.count_if(flag).alias(name) for name, flag in VALIDATION_FLAGS.items()),
+            sum_where(F.isnull("member_id"), "entries").alias("rejected_targets"),
         )
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from outreach.functions.dates import packed_month
 from outreach.functions.identifiers import id_number, with_clean_id
-from outreach.functions.logic import any_of, is_true, labels_where
-from outreach.operators.eligibility import is_in_provinces
-from outreach.settings import Settings
+from outreach.functions.logic import any_of, is_true
+from outreach.operators.eligibility import is_eligible
+from outreach.operators.regions import in_own_region, is_in_provinces, per_region, regional
+from outreach.settings import Region, Settings
 
 MEMBER_KEY = ["region", "member_id"]
 
@@ -28,42 +29,49 @@ def target_rejects(population: DataFrame) -> DataFrame:
     )
 
 
-def regional_entries(population: DataFrame, settings: Settings) -> DataFrame:
-    """The list rows that the campaign uses, under the name of each region that uses them."""
-    if not any(region.any_target_list for region in settings.regions):
-        return population.filter(F.col("region").isin(settings.region_names))
-    uses = {
-        region.name: F.lit(True) if region.any_target_list else F.col("region") == region.name
-        for region in settings.regions
-    }
-    return population.withColumn("region", F.explode(labels_where(uses))).dropna(subset="region")
+def is_entry_for(region: Region) -> Column:
+    """Whether a row of the target lists is one that the region uses."""
+    return F.isnotnull("region") if region.any_target_list else F.col("region") == region.name
 
 
-def regional_targets(population: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct (region, member_id) pairs that the campaign is asked to invite."""
-    return target_population(regional_entries(population, settings)).select(*MEMBER_KEY)
+def used_entries(population: DataFrame, settings: Settings) -> DataFrame:
+    """The `raw_id` and `region` of the list rows that some region of the campaign uses."""
+    return population.filter(any_of(map(is_entry_for, settings.regions))).select("raw_id", "region")
 
 
-def lives_in_region(settings: Settings) -> Column:
-    """Whether an eligible row's province is one of its region's. Never null."""
-    return is_true(
-        any_of((F.col("region") == r.name) & is_in_provinces(r) for r in settings.regions)
-    )
+def entry_counts(settings: Settings) -> Column:
+    """The aggregate `entries`: a regional column that counts an id's rows on the target lists."""
+    return regional(settings, lambda region: F.count_if(is_entry_for(region))).alias("entries")
 
 
-def with_cohort_flags(eligible: DataFrame, settings: Settings) -> DataFrame:
-    """Add `birth_month`, and `in_cohort` for residents of the region who have not opted out."""
-    return eligible.withColumns(
-        {
-            "birth_month": packed_month(F.col("birth_ymd")),
-            "in_cohort": lives_in_region(settings) & (F.col("opt_out") == 0),
-        }
-    )
+def targeted_ids(population: DataFrame, settings: Settings) -> DataFrame:
+    """One row per member_id that the campaign is asked to invite, with its regional `entries`."""
+    entries = with_clean_id(used_entries(population, settings), "raw_id")
+    return entries.groupBy("member_id").agg(entry_counts(settings))
+
 
+def with_cohort_flags(members: DataFrame, settings: Settings) -> DataFrame:
+    """A row per region for each id that has its `entries` and its `member_eligibility` columns.
 
-def match_targets(eligible: DataFrame, targets: DataFrame, settings: Settings) -> DataFrame:
-    """The eligible members who are on their region's lists, with their cohort flags.
+    Adds `birth_month` and these flags, which are never null:
 
-    Ids match as text, so a member stored with leading zeros is never found.
+        targeted    on the region's lists
+        matched     targeted and eligible
+        resident    eligible, with one of the region's provinces
+        opted_out   matched, with an opt-out in force
+        in_cohort   matched, resident and not opted out
+
+    Ids match as text, so a member stored with leading zeros is never matched.
     """
-    return with_cohort_flags(eligible.join(targets.select(*MEMBER_KEY), MEMBER_KEY), settings)
+    targeted = is_true(F.col("entries") > 0) & F.isnotnull("member_id")
+    resident = is_true(in_own_region(settings, is_in_provinces))
+    return per_region(members, settings).withColumns(
+        {
+            "birth_month": packed_month(F.col("birth_ymd")),
+            "targeted": targeted,
+            "matched": targeted & is_eligible(),
+            "resident": resident,
+            "opted_out": targeted & F.col("opt_out").eqNullSafe(1),
+            "in_cohort": targeted & resident & F.col("opt_out").eqNullSafe(0),
+        }
+    )

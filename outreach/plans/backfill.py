@@ -9,25 +9,24 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import PERIODS_PER_MASK, in_mask
+from outreach.functions.dates import PERIODS_PER_MASK, month_of_run
 from outreach.operators import routing
-from outreach.operators.eligibility import eligible_by_run
+from outreach.operators.eligibility import eligibility_by_run
 from outreach.operators.engagement import active_runs, unread_by_run
-from outreach.operators.targets import match_targets, regional_targets
+from outreach.operators.targets import targeted_ids
 from outreach.periods import Period, months_from
-from outreach.settings import Settings
+from outreach.settings import Settings, SettingsError
 from outreach.sinks.tables import publish_months, read_published_lists
 from outreach.sources.tables import CampaignInputs
 
 
-def cohort_by_run(
+def targets_by_run(
     inputs: CampaignInputs, settings: Settings, periods: Sequence[Period], only_due: bool
 ) -> DataFrame:
-    """The cohort of each of several runs, or just its due members; `run` indexes `periods`."""
+    """The `eligibility_by_run` of the targeted ids, with their regional `entries`."""
     tables = inputs.members, inputs.coverage, inputs.signals
-    eligible = eligible_by_run(*tables, settings, periods, only_due)
-    targets = regional_targets(inputs.population, settings)
-    return match_targets(eligible, targets, settings).filter("in_cohort")
+    eligibility = eligibility_by_run(*tables, settings, periods, only_due)
+    return eligibility.join(targeted_ids(inputs.population, settings), "member_id")
 
 
 def past_send_lists(
@@ -37,14 +36,13 @@ def past_send_lists(
 
     All other values are used as they are now, since the other tables keep no history.
     """
-    members = cohort_by_run(inputs, settings, periods, only_due=settings.follow_up_scope == "all")
-    unread = unread_by_run(inputs.inbox, settings, periods)
-    rows = routing.add_follow_ups(members, unread, settings, by=["run"]).join(
-        active_runs(inputs.inbox, settings, periods), "member_id", "left"
+    members = (
+        targets_by_run(inputs, settings, periods, only_due=settings.follow_up_scope == "all")
+        .join(active_runs(inputs.inbox, settings, periods), "member_id", "left")
+        .withColumn("recent_reads", F.bit_get("active_runs", "run"))
+        .join(unread_by_run(inputs.inbox, settings, periods), ["member_id", "run"], "full")
     )
-    decisions = routing.choose_channel(rows, F.col("is_due"), in_mask("active_runs", "run"))
-    months = F.lit([period.campaign_month for period in periods])
-    return routing.list_rows(decisions.withColumn("campaign_month", F.get(months, "run")))
+    return routing.list_rows(routing.decide(members, settings, month_of_run(periods)))
 
 
 def run_backfill(
@@ -57,7 +55,7 @@ def run_backfill(
     last = Period(last_run, settings.lookback_months)
     periods = last.series(months_from(last_run, first_month), 0)
     if not periods:
-        raise ValueError("the last run lies before the first month")
+        raise SettingsError("the last run lies before the first month")
     for some in batched(periods, PERIODS_PER_MASK):
         months = [period.campaign_month for period in some]
         publish_months(past_send_lists(inputs, settings, some), output, months)

@@ -8,7 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from outreach.operators import eligibility, engagement, routing, targets
+from outreach.operators import engagement, routing
+from outreach.operators.eligibility import member_eligibility
+from outreach.operators.targets import targeted_ids, with_cohort_flags
 from outreach.periods import Period
 from outreach.settings import Settings
 from outreach.sources.tables import CampaignInputs
@@ -18,9 +20,8 @@ from outreach.sources.tables import CampaignInputs
 class Campaign:
     """The stages of a run as DataFrames, for all regions at once. Nothing is computed or written.
 
-    members, coverage, signals -> eligible -+
-    population ----------------> targets --+-> matched (cohort) -+
-    inbox ---------------------> active, unread -----------------+-> decisions -> send_lists
+    members, coverage, signals -> eligibility -+
+    population, inbox ----------> mentions ----+-> decisions -> send_lists, validation
     """
 
     inputs: CampaignInputs
@@ -32,63 +33,48 @@ class Campaign:
         return Period(self.run_date, self.settings.lookback_months)
 
     @cached_property
-    def eligible(self) -> DataFrame:
-        """Per region, the members who could be invited."""
-        inputs = self.inputs
-        return eligibility.eligible_members(
-            inputs.members, inputs.coverage, inputs.signals, self.settings, self.period
-        )
+    def eligibility(self) -> DataFrame:
+        """One row per member whom some region could invite."""
+        tables = self.inputs.members, self.inputs.coverage, self.inputs.signals
+        return member_eligibility(*tables, self.settings, self.period)
 
     @cached_property
-    def targets(self) -> DataFrame:
-        """Per region, the clean ids of the supplied lists."""
-        return targets.regional_targets(self.inputs.population, self.settings)
+    def mentions(self) -> DataFrame:
+        """One row per id that is targeted, reads digitally or left a reminder unread."""
+        tables = self.inputs.population, self.inputs.inbox
+        return routing.mentions(*tables, self.settings, self.period)
 
     @cached_property
-    def matched(self) -> DataFrame:
-        """The eligible members who are targeted, whether or not they may be contacted."""
-        return targets.match_targets(self.eligible, self.targets, self.settings)
+    def decisions(self) -> DataFrame:
+        """Every region's decision for each id that is targeted or left a reminder unread."""
+        return self.decide(self.mentions.filter("array_max(entries) > 0 OR unread_reminders > 0"))
 
     @cached_property
-    def cohort(self) -> DataFrame:
-        """The matched members who live in the region and have not opted out."""
-        return self.matched.filter("in_cohort")
+    def send_lists(self) -> DataFrame:
+        """One row per campaign_month, region, channel and member_id."""
+        return routing.list_rows(self.decisions)
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        """The six closing counts per region."""
+        return routing.validation_counts(self.decisions, self.settings).drop("rejected_targets")
 
     @cached_property
-    def due(self) -> DataFrame:
-        """The members of the cohort whose invitation falls in this month."""
-        return self.cohort.filter(routing.is_due(self.period))
+    def cohort(self) -> DataFrame:
+        """Per region, the targeted and eligible residents who have not opted out.
 
-    @property
-    def listable(self) -> DataFrame:
-        """The members that the lists depend on: just those due, unless follow-ups need the rest."""
-        return self.due if self.settings.follow_up_scope == "all" else self.cohort
+        Unlike the decisions, this does not read the delivery log.
+        """
+        targeted = targeted_ids(self.inputs.population, self.settings)
+        matched = targeted.join(self.eligibility, "member_id")
+        return with_cohort_flags(matched, self.settings).filter("in_cohort")
 
     @cached_property
     def active(self) -> DataFrame:
         """The recipients who count as digital readers."""
         return engagement.active_readers(self.inputs.inbox, self.settings, self.period)
 
-    @cached_property
-    def unread(self) -> DataFrame:
-        """The recipients who left last month's reminder unread."""
-        return engagement.unread_recipients(self.inputs.inbox, self.settings, self.period)
-
-    @cached_property
-    def decisions(self) -> DataFrame:
-        """The decision for every matched member and every follow-up."""
-        return self.route(self.matched)
-
-    @cached_property
-    def send_lists(self) -> DataFrame:
-        """One row per campaign_month, region, channel and member_id."""
-        return routing.list_rows(self.route(self.listable))
-
-    @cached_property
-    def validation(self) -> DataFrame:
-        """The six closing counts per region."""
-        return routing.validation_counts(self.decisions, self.settings)
-
-    def route(self, members: DataFrame) -> DataFrame:
-        """The decisions for some of the matched members, and for the follow-ups."""
-        return routing.route(members, self.active, self.unread, self.settings, self.period)
+    def decide(self, mentions: DataFrame) -> DataFrame:
+        """The decisions that follow from some or altered rows of `mentions`."""
+        members = mentions.join(self.eligibility, "member_id", "left")
+        return routing.decide(members, self.settings, self.period.campaign_month)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
 from outreach.functions.dates import month_start
-from outreach.functions.identifiers import clean_id
+from outreach.functions.identifiers import with_clean_id
 from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document, without_never
 from outreach.operators.frames import union_all
@@ -21,17 +21,6 @@ from outreach.sources.tables import INBOX
 LOADED = "loaded"
 
 
-def document_outcome() -> Column:
-    """The first fault of a log row that has its `member_id`, or LOADED."""
-    return (
-        F.when(F.col("member_id").isNull(), "bad_id")
-        .when(F.col("received_at").isNull(), "no_received_at")
-        .when(~is_true(doc.is_read() | doc.is_unread()), "bad_flag")
-        .when(doc.is_read() & ~is_true(doc.is_timed_read()), "bad_read_at")
-        .otherwise(LOADED)
-    )
-
-
 def load_archive(inbox: DataFrame, output: str) -> DataFrame:
     """Add the log's new documents to `archive`, by month, or with their fault to `quarantine`.
 
@@ -40,22 +29,20 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
     """
     spark = inbox.sparkSession
     folder = Folder(spark, output)
-    checked = inbox.withColumns(
-        {
-            "member_id": clean_id(F.col("beneficiary_id")),
-            "received_month": month_start("received_at"),
-        }
-    ).withColumn("outcome", document_outcome())
+    schema = _checked(inbox).schema
 
     def stored() -> list[DataFrame]:
         names = filter(folder.has, ("archive", "quarantine"))
-        return [spark.read.schema(checked.schema).parquet(folder / name) for name in names]
+        return [spark.read.schema(schema).parquet(folder / name) for name in names]
 
     known = stored()
 
     def new_documents(condition: Column) -> DataFrame:
-        documents = checked.filter(condition).distinct()
-        return documents.join(union_all(known), "document_id", "left_anti") if known else documents
+        # Checking a row a second time is cheaper than shuffling the columns that the check adds.
+        rows = _checked(inbox).filter(condition).select(*INBOX.columns)
+        if known:
+            rows = rows.join(union_all(known), "document_id", "left_anti")
+        return _checked(rows.distinct())
 
     sound = new_documents(F.col("outcome") == LOADED)
     faulty = new_documents(F.col("outcome") != LOADED)
@@ -67,6 +54,20 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
     return union_all(stored())
 
 
+def _checked(rows: DataFrame) -> DataFrame:
+    """Log rows with their `member_id`, `received_month`, and first fault or LOADED as `outcome`."""
+    outcome = (
+        F.when(F.isnull("member_id"), "bad_id")
+        .when(F.isnull("received_at"), "no_received_at")
+        .when(~is_true(doc.is_read() | doc.is_unread()), "bad_flag")
+        .when(doc.is_read() & ~is_true(doc.is_timed_read()), "bad_read_at")
+        .otherwise(LOADED)
+    )
+    return with_clean_id(rows, "beneficiary_id", keep_unusable=True).withColumns(
+        {"received_month": month_start("received_at"), "outcome": outcome}
+    )
+
+
 class StoredLog:
     """A copy of the delivery log that is fetched once and then kept current from the change feed.
 

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.operators.frames import union_all
-from outreach.operators.routing import list_rows, validation_counts
+from outreach.operators.routing import RELEASE_COLUMNS, list_rows, validation_counts
 from outreach.operators.send_lists import expected_lists
-from outreach.operators.targets import regional_entries, target_rejects
 from outreach.plans.campaign import Campaign
-from outreach.session import materialize, run_together
+from outreach.session import materialize
 from outreach.settings import Settings
 from outreach.sinks.folder import Folder
 from outreach.sinks.workbooks import export_lists
@@ -74,47 +73,49 @@ def run_monthly_batch(
 
 def release_regions(campaign: Campaign, output: str) -> Iterator[RegionResult]:
     """Release one region after the other. A caller that stops iterating stops the batch there."""
-    decisions = _decide_together(campaign)
+    together = _decide_together(campaign)
     for name in campaign.settings.region_names:
-        regional = replace(campaign, settings=campaign.settings.only(name))
         try:
-            own = materialize(regional.decisions) if decisions is None else decisions
-            result = _release(regional, own.filter(F.col("region") == name), output)
+            decided = together or _decide(replace(campaign, settings=campaign.settings.only(name)))
+            result = decided[name]
+            _release(campaign, result, output)
         except Exception as error:
             log.exception("%s failed", name)
             result = RegionResult(name, error=error)
         yield result
 
 
-def _decide_together(campaign: Campaign) -> DataFrame | None:
-    """All regions from one pass over the inputs, or None if each has to be decided on its own."""
+def _decide_together(campaign: Campaign) -> dict[str, RegionResult]:
+    """All regions from one pass over the inputs, or none if each has to be decided on its own."""
     if len(campaign.settings.regions) == 1:
-        return None
+        return {}
     try:
-        return materialize(campaign.decisions)
+        return _decide(campaign)
     except Exception:
         log.exception("the joint pass failed; trying each region on its own")
-        return None
+        return {}
 
 
-def _release(campaign: Campaign, decisions: DataFrame, output: str) -> RegionResult:
-    """Export the two lists of a single-region campaign and write its counts beside them."""
-    spark, settings = campaign.inputs.spark, campaign.settings
-    (region,) = settings.region_names
-    month = campaign.period.campaign_month
-    rows = list_rows(decisions)
-    rejects = target_rejects(regional_entries(campaign.inputs.population, settings))
-    _, validation, (rejected,) = run_together(
-        spark,
-        lambda: export_lists(rows, expected_lists([month], [region]), output),
-        lambda: validation_counts(decisions, settings).drop("region").first(),
-        lambda: rejects.agg(F.sum("rejected")).first(),
-    )
-    counts = {**validation.asDict(), "rejected_targets": rejected or 0}
+def _decide(campaign: Campaign) -> dict[str, RegionResult]:
+    """Compute and store the decisions once, and read each region's lists and counts from them."""
+    decisions = materialize(campaign.decisions.select(*RELEASE_COLUMNS))
+    lists, results = list_rows(decisions), {}
+    for row in validation_counts(decisions, campaign.settings).collect():
+        counts = row.asDict()
+        region = counts.pop("region")
+        results[region] = RegionResult(region, lists.filter(F.col("region") == region), counts)
+    return results
+
+
+def _release(campaign: Campaign, result: RegionResult, output: str) -> None:
+    """Export a region's two lists and write its counts beside them."""
+    region, counts, month = result.region, result.counts, campaign.period.campaign_month
+    longest = max(counts["ebox_send"], counts["paper_send"])
+    export_lists(result.send_lists, expected_lists([month], [region]), output, longest)
     report = [{"region": region, "run_date": campaign.run_date, **counts}]
-    Folder(spark, output).write_csv(f"{region}_Validation_{month:%m_%Y}.csv", report)
+    folder = Folder(campaign.inputs.spark, output)
+    folder.write_csv(f"{region}_Validation_{month:%m_%Y}.csv", report)
     log.info("%s %s", region, ", ".join(f"{name}={count}" for name, count in counts.items()))
-    return RegionResult(region, rows, counts)
 
 
 def _check_files(campaign: Campaign, regions: list[RegionResult], output: str) -> dict[str, bool]:

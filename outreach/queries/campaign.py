@@ -156,9 +156,8 @@ def target_population(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
 def contactable_cohort(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Members who are targeted, eligible, in the region and not opted out."""
-    listed = targets.regional_targets(POPULATION.read(spark, data_dir), run.settings)
-    matched = targets.match_targets(eligible_members(spark, data_dir, run), listed, run.settings)
-    return matched.filter("in_cohort").select(*MEMBER_KEY, "province", "birth_ymd", "birth_month")
+    cohort = run.campaign(spark, data_dir).cohort
+    return cohort.select(*MEMBER_KEY, "province", "birth_ymd", "birth_month")
 
 
 def active_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
@@ -173,12 +172,11 @@ def unread_recipients(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
 def ebox_send_list(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The digital lists, with the read that qualifies each member for the digital channel."""
-    campaign = run.campaign(spark, data_dir)
-    return campaign.due.join(campaign.active, "member_id").select(*MEMBER_KEY, "last_read_at")
+    digital = run.campaign(spark, data_dir).decisions.filter("ebox")
+    return digital.select(*MEMBER_KEY, "last_read_at")
 
 
 def paper_send_list(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The paper lists with the reason for each letter: a first invitation, a follow-up or both."""
-    campaign = run.campaign(spark, data_dir)
-    letters = campaign.route(campaign.listable).filter("paper")
+    letters = run.campaign(spark, data_dir).decisions.filter("paper")
     return letters.select(*MEMBER_KEY, "no_ebox", "not_read")

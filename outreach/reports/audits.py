@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
 from outreach.functions.identifiers import strip_white_space, with_clean_id
-from outreach.functions.logic import is_true
+from outreach.functions.logic import any_of, is_true
 from outreach.operators import routing
 from outreach.operators.changes import as_log_rows, latest_per_document
 from outreach.operators.eligibility import is_current
 from outreach.operators.frames import lookup_table, union_all
 from outreach.operators.opt_outs import objectors
-from outreach.operators.targets import MEMBER_KEY, lives_in_region, with_cohort_flags
+from outreach.operators.targets import MEMBER_KEY, targeted_ids
 from outreach.plans.campaign import Campaign
 from outreach.session import materialize
 
@@ -23,29 +23,23 @@ def decision_trace(campaign: Campaign) -> DataFrame:
 
     `follow_up` says that it gets a letter anyway, for an unread reminder.
     """
-    settings, period = campaign.settings, campaign.period
-    records = campaign.inputs.members.groupBy(
-        strip_white_space("member_id").alias("member_id")
-    ).agg(F.bool_or(is_true(is_current(settings, period))).alias("has_current"))
-    rows = (
-        campaign.targets.join(campaign.eligible, MEMBER_KEY, "left")
-        .transform(with_cohort_flags, settings)
-        .join(records, "member_id", "left")
-        .transform(routing.mark, campaign.active, "active")
-        .transform(routing.mark, campaign.unread, "unread")
-    )
+    has_current = F.bool_or(is_true(is_current(campaign.settings, campaign.period)))
+    records = campaign.inputs.members.groupBy(strip_white_space("member_id").alias("member_id"))
     outcome = (
         F.when(F.isnull("has_current"), "unknown_member")
         .when(~F.col("has_current"), "not_current")
-        .when(F.isnull("opt_out"), "not_eligible")
-        .when(~lives_in_region(settings), "other_province")
-        .when(F.col("opt_out") == 1, "opted_out")
-        .when(~routing.is_due(period), "not_due")
-        .when(F.col("active"), routing.EBOX)
+        .when(~F.col("matched"), "not_eligible")
+        .when(~F.col("resident"), "other_province")
+        .when(F.col("opted_out"), "opted_out")
+        .when(~F.col("invited"), "not_due")
+        .when(F.col(routing.EBOX), routing.EBOX)
         .otherwise(routing.PAPER)
     )
-    follow_up = routing.is_followed_up(F.col("unread"), settings)
-    return rows.select(*MEMBER_KEY, outcome.alias("outcome"), follow_up.alias("follow_up"))
+    return (
+        campaign.decisions.filter("targeted")
+        .join(records.agg(has_current.alias("has_current")), "member_id", "left")
+        .select(*MEMBER_KEY, outcome.alias("outcome"), F.col("not_read").alias("follow_up"))
+    )
 
 
 def opt_out_breaches(campaign: Campaign) -> DataFrame:
@@ -56,8 +50,9 @@ def opt_out_breaches(campaign: Campaign) -> DataFrame:
     """
     refusing = objectors(campaign.inputs.signals, campaign.settings)
     cause = F.when(F.col("in_cohort"), "id_spelling").otherwise("unread_follow_up")
-    breached = campaign.decisions.join(refusing, "member_id", "left_semi")
-    return routing.list_rows(breached, cause.alias("cause")).drop("campaign_month")
+    listed = routing.list_rows(campaign.decisions, cause.alias("cause"))
+    breached = listed.join(refusing, "member_id", "left_semi")
+    return breached.select("region", "channel", "member_id", "cause")
 
 
 def double_sends(campaign: Campaign) -> DataFrame:
@@ -77,7 +72,8 @@ def double_sends(campaign: Campaign) -> DataFrame:
     )
     list_count = (F.count_if(routing.EBOX) + F.count_if(routing.PAPER)).cast("int")
     return (
-        campaign.decisions.groupBy("member_id")
+        campaign.decisions.filter("in_cohort OR not_read")
+        .groupBy("member_id")
         .agg(
             list_count.alias("list_count"),
             *(flag.alias(name) for name, flag in flags.items()),
@@ -109,15 +105,9 @@ def list_corrections(campaign: Campaign, changes: DataFrame) -> DataFrame:
     Only recipients whose reading state the feed has changed are routed, once as they were and
     once as they are.
     """
-    settings, period = campaign.settings, campaign.period
-    states = routing.in_every_region(_changed_reading_states(campaign, changes), settings)
-    rows = states.join(campaign.listable, MEMBER_KEY, "left").withColumns(
-        {
-            "not_read": routing.is_followed_up(F.col("unread"), settings),
-            "campaign_month": F.lit(period.campaign_month),
-        }
-    )
-    decisions = routing.choose_channel(rows, routing.is_due(period), F.col("active"))
+    targeted = targeted_ids(campaign.inputs.population, campaign.settings)
+    states = _changed_reading_states(campaign, changes)
+    decisions = campaign.decide(states.join(targeted, "member_id", "left"))
     correction = F.when(F.col("balance") > 0, "add").otherwise("remove")
     return (
         routing.list_rows(decisions, "sign")
@@ -129,31 +119,37 @@ def list_corrections(campaign: Campaign, changes: DataFrame) -> DataFrame:
 
 
 def _changed_reading_states(campaign: Campaign, changes: DataFrame) -> DataFrame:
-    """`active` and `unread` before (sign -1) and after (sign 1), from one scan of the log."""
-    active = doc.is_recent_read(campaign.settings, campaign.period)
-    unread = doc.is_unread_reminder(campaign.settings, campaign.period)
-
-    def evidence(log: DataFrame, before: bool) -> DataFrame:
-        return with_clean_id(log.filter(active | unread), "beneficiary_id").select(
-            "document_id",
-            "member_id",
-            is_true(active).alias("active"),
-            is_true(unread).alias("unread"),
-            F.lit(before).alias("before"),
-        )
+    """Two rows for each recipient whose state the feed changes: before (`sign` -1) and after (1).
+
+    The state is whether they have any `recent_reads` and `unread_reminders`, as 0 or 1. Both rows
+    come from one scan of the log.
+    """
+    facts = {
+        "recent_reads": doc.is_recent_read(campaign.settings, campaign.period),
+        "unread_reminders": doc.is_unread_reminder(campaign.settings, campaign.period),
+    }
+
+    def evidence(log: DataFrame) -> DataFrame:
+        flags = (holds.alias(name) for name, holds in facts.items())
+        return log.filter(any_of(facts.values())).select("document_id", "beneficiary_id", *flags)
+
+    def state(rows_that_count: Column) -> Column:
+        found = {name: F.bool_or(is_true(rows_that_count & F.col(name))) for name in facts}
+        return F.struct(*(value.cast("int").alias(name) for name, value in found.items()))
 
     changed = lookup_table(changes.select("document_id", F.lit(True).alias("outdated")).distinct())
-    old = evidence(campaign.inputs.inbox, True).join(changed, "document_id", "left")
-    new = evidence(latest_per_document(as_log_rows(changes)).filter("NOT removed"), False)
-    states = (
-        F.struct(*(F.bool_or(counts & F.col(c)).alias(c) for c in ("active", "unread"))).alias(name)
-        for name, counts in (("was", F.col("before")), ("now", ~is_true("outdated")))
-    )
-    both = F.array(*(F.col(c).withField("sign", F.lit(s)) for c, s in (("was", -1), ("now", 1))))
+    old = evidence(campaign.inputs.inbox).join(changed, "document_id", "left")
+    new = evidence(latest_per_document(as_log_rows(changes)).filter("NOT removed"))
+    rows = union_all([old, new.withColumn("from_feed", F.lit(True))])
+    before, after = F.col("before"), F.col("after")
+    both = F.array(before.withField("sign", F.lit(-1)), after.withField("sign", F.lit(1)))
     return (
-        union_all([old, new])
+        with_clean_id(rows, "beneficiary_id")
         .groupBy("member_id")
-        .agg(*states)
-        .filter("was != now")
+        .agg(
+            state(F.isnull("from_feed")).alias("before"),
+            state(F.isnull("outdated")).alias("after"),
+        )
+        .filter(before != after)
         .select("member_id", F.inline(both))
     )

@@ -11,6 +11,7 @@ from outreach.functions.logic import is_true, sum_where
 from outreach.operators import eligibility
 from outreach.operators.frames import grid, union_all
 from outreach.operators.opt_outs import objectors, opt_out_ids
+from outreach.operators.regions import home_region, in_own_region
 from outreach.operators.targets import MEMBER_KEY
 from outreach.periods import Period
 from outreach.plans.campaign import Campaign
@@ -31,13 +32,10 @@ def rule_impact(
         "status": eligibility.has_status_in_time(settings, period),
     }
     rules = [*record_rules, "coverage", "opt_out"]
-    home = F.coalesce(*(F.when(eligibility.is_in_provinces(r), r.name) for r in settings.regions))
-    covered = F.coalesce(
-        *(F.when(F.col("region") == r.name, eligibility.is_covered(r)) for r in settings.regions)
-    )
+    covered = in_own_region(settings, eligibility.is_covered)
     opted_out = opt_out_ids(signals, settings).toDF("opted_out")
     outcomes = (
-        members.withColumn("region", home)
+        members.withColumn("region", home_region(settings))
         .dropna(subset=MEMBER_KEY)
         .groupBy(
             eligibility.stored_id(),

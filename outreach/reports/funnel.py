@@ -5,106 +5,69 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions import documents as doc
-from outreach.functions.identifiers import clean_id
-from outreach.functions.logic import labels_where
+from outreach.functions.logic import sum_where
 from outreach.operators import routing
-from outreach.operators.eligibility import is_current, stored_id
+from outreach.operators.eligibility import is_current, is_eligible, stored_id
 from outreach.operators.frames import grid, union_all
-from outreach.operators.targets import match_targets, regional_entries
+from outreach.operators.regions import per_region
 from outreach.plans.campaign import Campaign
-from outreach.session import materialize_all
-
-STAGES = (
-    "extract",
-    "eligible",
-    "targets",
-    "matched",
-    "cohort",
-    "active",
-    "unread",
-    "ebox",
-    "no_ebox",
-    "paper",
-)
-_COUNTS = ("row_count", "id_count", "bad_rows")
 
 
 def stage_funnel(campaign: Campaign) -> DataFrame:
-    """Per region and stage: its rows, distinct ids, and rows that are unusable.
+    """Per region and stage: its rows, its distinct ids, and its rows that are unusable.
 
-    A row is unusable when it has no id, or in the cohort when it has no birth month. The stages
-    that later ones build on are stored once, so that counting them repeats no scan of the log.
+    A row is unusable when it has no id, or in the cohort when it has no birth month. All stages
+    but the extract are counted in one pass over the decisions for every id of any table.
     """
-    inputs, settings, period = campaign.inputs, campaign.settings, campaign.period
-    eligible, targets, active, unread = materialize_all(
-        campaign.eligible.drop("coverage_code"),
-        _rows_per_id(regional_entries(inputs.population, settings), "raw_id", "region"),
-        _rows_per_id(inputs.inbox.filter(doc.is_recent_read(settings, period)), "beneficiary_id"),
-        _rows_per_id(
-            inputs.inbox.filter(doc.is_unread_reminder(settings, period)), "beneficiary_id"
-        ),
+    settings = campaign.settings
+    everyone = campaign.mentions.join(campaign.eligibility, "member_id", "full")
+    decisions = routing.decide(everyone, settings, campaign.period.campaign_month)
+    stages = F.array(
+        _member_stage("eligible", is_eligible()),
+        _input_stage("targets", "entries"),
+        _member_stage("matched", F.col("matched")),
+        _member_stage("cohort", F.col("in_cohort"), unusable=F.isnull("birth_month")),
+        _input_stage("active", "recent_reads"),
+        _input_stage("unread", "unread_reminders"),
+        *(_member_stage(flag, F.col(flag)) for flag in ("ebox", "no_ebox", "paper")),
+    )
+    regions = grid(campaign.inputs.spark, "region string", settings.region_names)
+    counts = union_all([decisions, regions]).groupBy("region").agg(stages.alias("stages"))
+    extract = _extract_rows(campaign).agg(_input_stage("extract", "rows").alias("counts"))
+    return counts.select("region", F.inline("stages")).unionByName(
+        per_region(extract.select("counts.*"), settings)
     )
-    matched = match_targets(eligible, targets, settings)
-    decisions = routing.route(matched, active.dropna(), unread.dropna(), settings, period)
-    shared = [
-        _count("extract", _extract_rows_per_id(campaign)),
-        _count("active", active),
-        _count("unread", unread),
-    ]
-    counts = [
-        routing.in_every_region(union_all(shared), settings),
-        _count("targets", targets, "region"),
-        _count("eligible", eligible.withColumn("rows", F.lit(1)), "region"),
-        _count_decisions(decisions),
-        grid(inputs.spark, "region string, stage string", settings.region_names, STAGES),
-    ]
-    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
-    return union_all(counts).groupBy("region", "stage").agg(*totals)
-
-
-def _rows_per_id(rows: DataFrame, text: str, *by: str) -> DataFrame:
-    """The number of `rows` per clean id, with those that have none under a null id."""
-    member_id = clean_id(F.col(text)).alias("member_id")
-    return rows.groupBy(*by, member_id).agg(F.count("*").alias("rows"))
 
 
-def _extract_rows_per_id(campaign: Campaign) -> DataFrame:
-    """The size of the join of current records with coverage, by multiplying instead of joining."""
+def _extract_rows(campaign: Campaign) -> DataFrame:
+    """Per id as stored, the `rows` that it has in the member extract, without making them."""
     current = campaign.inputs.members.filter(is_current(campaign.settings, campaign.period))
     records = current.groupBy("member_id").agg(F.count("*").alias("records"))
     codes = campaign.inputs.coverage.groupBy(stored_id()).agg(F.count("*").alias("codes"))
     pairs = F.col("records") * F.coalesce("codes", F.lit(1))
     return (
         records.select("*", stored_id())
-        .join(codes, "stored_id", "left")
+        .join(codes.filter("codes > 1"), "stored_id", "left")
         .select("member_id", pairs.alias("rows"))
     )
 
 
-def _count(stage: str, rows_per_id: DataFrame, *by: str) -> DataFrame:
-    return rows_per_id.groupBy(*by).agg(
-        F.lit(stage).alias("stage"),
-        F.sum("rows").alias("row_count"),
-        F.count("member_id").alias("id_count"),
-        F.sum(F.when(F.isnull("member_id"), F.col("rows"))).alias("bad_rows"),
-    )
+def _input_stage(name: str, rows: str) -> Column:
+    """The counts of a stage in which an id, or the null id, has as many rows as a column says."""
+    ids = F.count_if(F.isnotnull("member_id") & (F.col(rows) > 0))
+    return _stage(name, F.zeroifnull(F.sum(rows)), ids, sum_where(F.isnull("member_id"), rows))
 
 
-def _count_decisions(decisions: DataFrame) -> DataFrame:
-    reached: dict[str, Column] = {
-        "matched": F.isnotnull("in_cohort"),
-        "cohort": F.col("in_cohort"),
-        **{flag: F.col(flag) for flag in ("ebox", "no_ebox", "paper")},
-    }
-    never_due = (F.col("stage") == "cohort") & F.isnull("birth_month")
-    return (
-        decisions.withColumn("stage", F.explode(labels_where(reached)))
-        .dropna(subset="stage")
-        .groupBy("region", "stage")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count("*").alias("id_count"),
-            F.count_if(never_due).alias("bad_rows"),
-        )
+def _member_stage(name: str, reached: Column, unusable: Column | bool = False) -> Column:
+    """The counts of a stage that has one row for each member who reaches it."""
+    members = F.count_if(reached)
+    return _stage(name, members, members, F.count_if(reached & unusable))
+
+
+def _stage(name: str, rows: Column, ids: Column, unusable: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("stage"),
+        rows.alias("row_count"),
+        ids.alias("id_count"),
+        unusable.alias("bad_rows"),
     )

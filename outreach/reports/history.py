@@ -99,12 +99,13 @@ def audit_follow_ups(sent_lists: DataFrame, inbox: DataFrame, settings: Settings
 def contact_frequency(sent_lists: DataFrame) -> DataFrame:
     """How often and how closely together each person has been contacted.
 
-    Contacts are first counted per month, so a person's window is no longer than the calendar.
+    Once repeats are removed, a person has at most one row for each list that was ever sent.
     """
     months = Window.partitionBy("member_id").orderBy("month")
     return (
         send_lists.clean_entries(sent_lists)
         .distinct()
+        .repartition("member_id")
         .groupBy(*_MONTH_AND_ID)
         .agg(F.count("*").alias("sent"), F.count_if(F.col("channel") == PAPER).alias("letters"))
         .withColumn("month", month_index("campaign_month"))

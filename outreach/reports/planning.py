@@ -7,16 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import in_mask, packed_year
+from outreach.functions.dates import in_mask, month_of_run, packed_year
 from outreach.functions.identifiers import with_clean_id
-from outreach.functions.logic import any_of, is_true, sum_where
+from outreach.functions.logic import any_of, sum_where
 from outreach.operators import routing
-from outreach.operators.eligibility import eligible_runs, is_in_provinces
-from outreach.operators.engagement import active_readers
+from outreach.operators.eligibility import eligible_runs
 from outreach.operators.frames import grid, union_all
-from outreach.operators.targets import MEMBER_KEY
+from outreach.operators.regions import home_region
+from outreach.operators.targets import MEMBER_KEY, with_cohort_flags
 from outreach.periods import Period
-from outreach.plans.backfill import cohort_by_run
+from outreach.plans.backfill import targets_by_run
 from outreach.plans.campaign import Campaign
 from outreach.settings import Region, Settings
 
@@ -25,14 +25,19 @@ def year_plan(campaign: Campaign, months: int = 12) -> DataFrame:
     """The invitations of this and the following campaigns, if today's digital readers stay so."""
     settings = campaign.settings
     periods = campaign.period.series(0, months - 1)
-    due = cohort_by_run(campaign.inputs, settings, periods, only_due=True)
+    month = month_of_run(periods)
+    targets = targets_by_run(campaign.inputs, settings, periods, only_due=True)
+    due = (
+        with_cohort_flags(targets.join(campaign.active, "member_id", "left"), settings)
+        .filter(F.col("in_cohort") & routing.is_due(month))
+        .select("run", "region", F.isnotnull("last_read_at").alias("active"))
+    )
     runs = grid(due.sparkSession, "run int, region string", range(months), settings.region_names)
-    month = F.get(F.lit([period.campaign_month for period in periods]), "run")
     return (
-        union_all([routing.mark(due, campaign.active, "active"), runs])
+        union_all([due, runs])
         .groupBy(month.alias("campaign_month"), "region")
         .agg(
-            F.count("member_id").alias("due"),
+            F.count("active").alias("due"),
             F.count_if("active").alias("ebox"),
             F.count_if(~F.col("active")).alias("no_ebox"),
         )
@@ -45,28 +50,23 @@ def lookback_sensitivity(campaign: Campaign, longest: int = 36) -> DataFrame:
     Members are first counted by the day of their last read; only those counts are repeated for
     each lookback.
     """
-    settings = campaign.settings
-    widest = replace(campaign.period, lookback_months=longest)
+    widest = replace(campaign, settings=replace(campaign.settings, lookback_months=longest))
     tallies = (
-        routing.add_follow_ups(campaign.listable, campaign.unread, settings)
-        .join(active_readers(campaign.inputs.inbox, settings, widest), "member_id", "left")
-        .groupBy(
-            "region",
-            "not_read",
-            routing.is_due(widest).alias("due"),
-            F.to_date("last_read_at").alias("read_day"),
-        )
+        widest.decisions.filter("invited OR not_read")
+        .groupBy("region", "invited", "not_read", F.to_date("last_read_at").alias("read_day"))
         .count()
     )
-    regions = grid(tallies.sparkSession, "region string", settings.region_names)
+    regions = grid(tallies.sparkSession, "region string", campaign.settings.region_names)
     scenarios = union_all([tallies, regions]).withColumn(
         "lookback_months", F.explode(F.sequence(F.lit(1), F.lit(longest)))
     )
     start = F.add_months(F.lit(campaign.run_date), -F.col("lookback_months"))
-    routed = routing.choose_channel(scenarios, F.col("due"), is_true(F.col("read_day") >= start))
-    volumes = {"ebox_send": "ebox", "no_ebox": "no_ebox", "paper_send": "paper"}
+    routed = routing.choose_channel(scenarios, F.col("read_day") >= start)
     return routed.groupBy("region", "lookback_months").agg(
-        *(sum_where(F.col(flag), "count").alias(name) for name, flag in volumes.items())
+        *(
+            sum_where(F.col(routing.VALIDATION_FLAGS[name]), "count").alias(name)
+            for name in ("ebox_send", "no_ebox", "paper_send")
+        )
     )
 
 
@@ -75,10 +75,10 @@ def digital_reach_rollup(campaign: Campaign) -> DataFrame:
     levels = ["region", "province", "birth_decade"]
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("cohort_size", "active")]
     finest = (
-        routing.mark(campaign.cohort, campaign.active, "active")
+        campaign.cohort.join(campaign.active, "member_id", "left")
         .withColumn("birth_decade", packed_year(F.col("birth_ymd"), step=10))
         .groupBy(*levels)
-        .agg(F.count("*").alias("cohort_size"), F.count_if("active").alias("active"))
+        .agg(F.count("*").alias("cohort_size"), F.count("last_read_at").alias("active"))
     )
     grain = (
         F.when(F.grouping("region") == 1, "total")
@@ -135,10 +135,9 @@ def target_coverage_gap(
             *(F.bool_or(F.col("region") == name).alias(f"on_list_{i}") for i, name in regions),
         )
     )
-    home = F.coalesce(*(F.when(is_in_provinces(r), r.name) for r in settings.regions))
     on_own_list = any_of((F.col("region") == name) & F.col(f"on_list_{i}") for i, name in regions)
     return (
-        eligible.withColumn("region", home)
+        eligible.withColumn("region", home_region(settings))
         .filter("opt_out = 0 AND region IS NOT NULL")
         .join(listings, "member_id", "left")
         .groupBy("region", "province", packed_year(F.col("birth_ymd")).alias("birth_year"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from outreach.functions import identifiers as ids
 from outreach.functions.dates import is_packed_date
 from outreach.functions.logic import any_of, is_true
-from outreach.operators.eligibility import is_current, is_in_provinces
+from outreach.operators.eligibility import is_current
 from outreach.operators.frames import union_all
+from outreach.operators.regions import is_in_provinces
 from outreach.operators.targets import MEMBER_KEY, target_population
 from outreach.periods import Period
 from outreach.session import materialize, run_together

@@ -29,18 +29,18 @@ def engagement_profiles(inbox: DataFrame, settings: Settings) -> DataFrame:
             doc.is_reminder(settings).alias("reminder"),
         ).drop("document_id")
     )
-    totals = documents.groupBy("member_id").agg(
+    profiles = exact_median(
+        documents.withColumn("micros", (doc.read_delay_seconds() * 10**6).cast("bigint")),
+        "member_id",
+        "micros",
         F.count("*").alias("documents"),
         F.count_if("was_read").alias("read_documents"),
         F.count_if("reminder").alias("reminders"),
         F.min("received_at").alias("first_received_at"),
         F.max("read_at").alias("last_read_at"),
     )
-    delays = documents.withColumn("micros", (doc.read_delay_seconds() * 10**6).cast("bigint"))
-    medians = exact_median(delays, "member_id", "micros").select(
-        "member_id", (F.col("median") / (3600 * 10**6)).alias("median_delay_hours")
-    )
-    return with_id_text(totals.join(medians, "member_id", "left"))
+    hours = F.col("median") / (3600 * 10**6)
+    return with_id_text(profiles.withColumn("median_delay_hours", hours).drop("median"))
 
 
 def unread_streaks(inbox: DataFrame, settings: Settings) -> DataFrame:

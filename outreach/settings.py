@@ -123,7 +123,7 @@ class Settings:
                 _require(_is_tuple_of(str, value), f"{field.name} must be a list of texts")
         names = self.region_names
         _require(names, "at least one region is required")
-        _require(len(set(names)) == len(names), "region names must differ")
+        _require(len({name.lower() for name in names}) == len(names), "region names must differ")
         _require(
             isinstance(self.lookback_months, int) and self.lookback_months > 0,
             "lookback_months must be a positive number",

@@ -55,13 +55,14 @@ class BatchTable:
         return [Batch(int(number), kind, label) for number, kind, label in parts]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        batches = self._batches()
-        if any(batch.label == label for batch in batches):
-            return
-        batch = Batch(batches[-1].number + 1 if batches else 0, kind, label)
+        # Even a repeated batch is computed, as that is what advances the state of a stream.
         with self._folder.staging() as stage:
             rows.write.parquet(f"{stage}/rows")
-            self._folder.put(f"{stage}/rows", batch.name)
+            if not self.has(label):
+                self._folder.put(f"{stage}/rows", Batch(self._next_number(), kind, label).name)
+
+    def _next_number(self) -> int:
+        return max((batch.number + 1 for batch in self._batches()), default=0)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         paths = [self._folder / batch.name for batch in batches]

@@ -28,12 +28,17 @@ _LINE_END = b"\n"
 
 
 def export_lists(
-    rows: DataFrame, lists: Sequence[SendList], path: str, ids_per_file: int = IDS_PER_SHEET
+    rows: DataFrame,
+    lists: Sequence[SendList],
+    path: str,
+    longest: int | None = None,
+    ids_per_file: int = IDS_PER_SHEET,
 ) -> None:
     """Write each of `lists` with its member_ids from `rows`, superseding its older files.
 
-    An empty list gets a file with only the header. `rows` is read more than once, so it should be
-    a stored table. Executors build the workbooks, at most one sheet's worth of ids at a time.
+    An empty list gets a file with only the header. Executors build the workbooks, at most one
+    sheet's worth of ids at a time. `rows` may be read more than once, so it should be a stored
+    table; a caller that knows the size of the `longest` list saves one pass.
     """
     if not lists:
         return
@@ -44,10 +49,13 @@ def export_lists(
         "campaign_month date, region string, channel string, list int",
     )
     ids = rows.join(F.broadcast(numbers), LIST_KEY).select("list", "member_id")
+    if longest is None:
+        longest = ids.groupBy("list").count().agg(F.max("count")).first()[0] or 0
+    parts = _with_parts(ids, longest, ids_per_file)
     first_parts = numbers.select("list", F.lit(1).alias("part"))
     folder = Folder(spark, path)
     with folder.staging() as stage:
-        staged = _stage_workbooks(union_all([_with_parts(ids, ids_per_file), first_parts]), stage)
+        staged = _stage_workbooks(union_all([parts, first_parts]), stage)
         older = _files_by_list(folder)
         for number, each in enumerate(lists):
             folder.supersede(older[each.file_name])
@@ -92,13 +100,12 @@ def _files_by_list(folder: Folder) -> dict[str, list[str]]:
     return found
 
 
-def _with_parts(ids: DataFrame, ids_per_file: int) -> DataFrame:
+def _with_parts(ids: DataFrame, longest: int, ids_per_file: int) -> DataFrame:
     """Add the `part` of its list that each id goes to, filling every file but the last.
 
     Ids are numbered within hash buckets of about one file each, and each bucket starts where the
     ones before it end, so no task ever sorts a whole list.
     """
-    longest = ids.groupBy("list").count().agg(F.max("count")).first()[0] or 0
     if longest <= ids_per_file:
         return ids.withColumn("part", F.lit(1))
     bucket = F.pmod(F.xxhash64("member_id"), F.lit(longest // ids_per_file + 1))

@@ -41,7 +41,7 @@ def list_lines(objects: DataFrame) -> DataFrame:
     A good line is an id and a language, which may be empty. A list that is not UTF-8 gives a
     single row without a line number.
     """
-    lists = spread(objects.filter(F.col("object_key").endswith(LIST_SUFFIX)), "object_key")
+    lists = spread(objects.filter(F.col("object_key").endswith(LIST_SUFFIX)))
     each_line = F.posexplode_outer(F.split("text", r"\r?\n")).alias("position", "line")
     lines = (
         decode_objects(lists)

@@ -75,7 +75,7 @@ def scan_workbooks(workbooks: DataFrame, only_column: str | None = None) -> Data
             yield pa.record_batch(list(zip(*chunk, strict=True)), schema=arrow_schema)
 
     files = workbooks.select("file_path", "region", "content")
-    return spread(files, "file_path").mapInArrow(scan, schema)
+    return spread(files).mapInArrow(scan, schema)
 
 
 def sheet_cells(scanned: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from outreach.functions.dates import moment, month_start
 from outreach.functions.identifiers import clean_id, with_clean_id
 from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document
+from outreach.operators.frames import union_all
 from outreach.periods import Period
 from outreach.session import run_together
 from outreach.settings import Settings
 from outreach.sinks.batches import BatchTable, KeyedTable
 from outreach.sources.tables import INBOX, INBOX_CHANGES
-from outreach.streaming.job import StreamJob
+from outreach.streaming.job import StreamJob, first_arrivals
 
 
 class DeliveryCounts(StreamJob):
@@ -40,37 +41,35 @@ class DeliveryCounts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_unusable = F.isnull("received_at") | F.isnull("org")
-        return stream.select(
+        documents = stream.select(
             "document_id",
             F.to_date("received_at").alias("received_day"),
             "org",
             doc.is_notified(self._settings).alias("notified"),
             doc.is_reminder(self._settings).alias("reminder"),
             F.when(is_unusable, F.struct(*INBOX.columns)).alias("unusable"),
-        ).dropDuplicates(["document_id"])
+        )
+        return first_arrivals(documents, "document_id")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        added = (
-            batch.filter("unusable IS NULL")
-            .groupBy(*self._KEY)
-            .agg(
-                F.count("*").alias("documents"),
-                F.count_if("notified").alias("notified"),
-                F.count_if("reminder").alias("reminders"),
-            )
-        )
-        # One row per day and sender is small enough to be written whole each time.
-        totals = (
-            added.unionByName(self._counts.read())
-            .groupBy(*self._KEY)
-            .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-        )
-        unusable = batch.filter("unusable IS NOT NULL").select("unusable.*")
-        run_together(
-            self.spark,
-            partial(self._counts.replace, totals, label),
-            partial(self.quarantine.add, unusable, label),
+        summary = batch.groupBy(*self._KEY, "unusable").agg(
+            F.count("*").alias("documents"),
+            F.count_if("notified").alias("notified"),
+            F.count_if("reminder").alias("reminders"),
         )
+        with self.held(summary) as added:
+            # One row per day and sender is small enough to be written whole each time.
+            totals = (
+                union_all([added.filter("unusable IS NULL"), self._counts.read()])
+                .groupBy(*self._KEY)
+                .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+            )
+            unusable = added.filter("unusable IS NOT NULL").select("unusable.*")
+            run_together(
+                self.spark,
+                partial(self._counts.replace, totals, label),
+                partial(self.quarantine.add, unusable, label),
+            )
 
     def read(self) -> DataFrame:
         return self._counts.read()

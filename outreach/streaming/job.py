@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +34,6 @@ class StreamJob(ABC):
 
     source: ClassVar[Table]
     output_mode: ClassVar[str] = "append"
-    stateful: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -44,7 +45,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, label: str) -> None:
-        """Add one batch of the transformed stream to the job's tables, under `label`."""
+        """Add one batch of the transformed stream to the job's tables, under `label`.
+
+        Computing a batch advances the stream's state, if it has any. That has to happen in full
+        and only once, so a job with state and several tables reads the batch through `held`.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -58,7 +63,7 @@ class StreamJob(ABC):
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.path}/checkpoint")
-                .foreachBatch(self._process)
+                .foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
                 .trigger(**trigger)
                 .start()
             )
@@ -67,16 +72,26 @@ class StreamJob(ABC):
         """Resume from the checkpoint, process all that has arrived since, and stop."""
         self.start(stream).awaitTermination()
 
-    def _process(self, batch: DataFrame, number: int) -> None:
-        label = f"batch{number}"
-        if not self.stateful:
-            self.store(batch, label)
-            return
-        # Computing a batch advances the state, so it has to happen in full and only once, however
-        # many tables then use the batch or skip it.
+    @contextmanager
+    def held(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute rows once, into a table that lasts while one batch is being stored."""
         with Folder(self.spark, self.path).staging() as stage:
-            batch.write.parquet(f"{stage}/batch")
-            self.store(self.spark.read.schema(batch.schema).parquet(f"{stage}/batch"), label)
+            rows.write.parquet(f"{stage}/rows")
+            yield self.spark.read.schema(rows.schema).parquet(f"{stage}/rows")
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each non-null key in a stream, however much later its repeats come.
+
+    Streaming deduplication shuffles every row. Repeats are therefore first thinned out where they
+    are read, so that a row that is sent over and over does not flood one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 @contextmanager

@@ -12,13 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.functions.identifiers import clean_id, strip_commas, with_clean_id
+from outreach.functions.identifiers import clean_id, strip_commas
 from outreach.operators import routing
 from outreach.operators.opt_outs import is_opt_out_in_force
+from outreach.operators.regions import per_region
 from outreach.operators.targets import (
     MEMBER_KEY,
-    regional_entries,
     target_population,
+    targeted_ids,
+    used_entries,
     with_cohort_flags,
 )
 from outreach.plans.campaign import Campaign
@@ -39,7 +41,6 @@ class OptOutSuppression(StreamJob):
     """
 
     source = SIGNALS
-    stateful = False
 
     def __init__(self, path: str, population: DataFrame, settings: Settings) -> None:
         super().__init__(population.sparkSession, path)
@@ -76,27 +77,26 @@ class TargetRouting(StreamJob):
     """
 
     source = POPULATION
-    stateful = False
 
     def __init__(self, path: str, campaign: Campaign) -> None:
         super().__init__(campaign.inputs.spark, path)
         self._settings = campaign.settings
-        due = with_cohort_flags(campaign.eligible, campaign.settings).filter(
-            F.col("in_cohort") & routing.is_due(campaign.period)
-        )
-        channel = F.when(F.col("active"), routing.EBOX).otherwise(routing.PAPER).alias("channel")
+        members = campaign.eligibility.join(campaign.active, "member_id", "left")
+        as_if_targeted = with_cohort_flags(members.withColumn("entries", F.lit(1)), self._settings)
+        invited = F.col("in_cohort") & routing.is_due(campaign.period.campaign_month)
+        channel = F.when(F.isnull("last_read_at"), routing.PAPER).otherwise(routing.EBOX)
         self._channels = materialize(
-            routing.mark(due, campaign.active, "active").select(*MEMBER_KEY, channel)
+            as_if_targeted.filter(invited).select(*MEMBER_KEY, channel.alias("channel"))
         )
         schema = f"{_MEMBER_SCHEMA}, channel string"
         self._invitations = BatchTable(self.spark, f"{path}/invitations", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        entries = with_clean_id(regional_entries(stream, self._settings), "raw_id")
-        return entries.select(*MEMBER_KEY)
+        return used_entries(stream, self._settings)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        invited = batch.distinct().join(self._channels, MEMBER_KEY)
+        listed = per_region(targeted_ids(batch, self._settings), self._settings)
+        invited = self._channels.join(listed.filter("entries > 0"), MEMBER_KEY, "left_semi")
         self._invitations.add_new(invited, label, key=MEMBER_KEY)
 
     def read(self) -> DataFrame:
@@ -125,14 +125,15 @@ class WorkbookIntake(StreamJob):
         return workbooks.scan_workbooks(stream.dropDuplicates(["file_path"]), workbooks.ID_HEADER)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        ids = workbooks.id_entries(batch).select("file_path", *MEMBER_KEY).dropna().distinct()
-        run_together(
-            self.spark,
-            partial(self.targets.add, ids, label),
-            partial(self.quarantine.add, workbooks.unusable_files(batch), label),
-        )
-        # The ledger comes last, so that a file it calls loaded has all its ids stored.
-        self._ledger.add(workbooks.file_ledger(batch), label)
+        with self.held(batch) as scanned:
+            ids = workbooks.id_entries(scanned).select("file_path", *MEMBER_KEY).dropna().distinct()
+            run_together(
+                self.spark,
+                partial(self.targets.add, ids, label),
+                partial(self.quarantine.add, workbooks.unusable_files(scanned), label),
+            )
+            # The ledger comes last, so that a file it calls loaded has all its ids stored.
+            self._ledger.add(workbooks.file_ledger(scanned), label)
 
     def read(self) -> DataFrame:
         return self._ledger.read()

@@ -6,9 +6,10 @@ from collections import defaultdict
 from itertools import combinations, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from outreach.operators import frames
-from outreach.operators.frames import literal_rows, lookup_table
+from outreach.operators.frames import literal_rows, lookup_table, spread
 from outreach.operators.ordered import as_of_join, exact_median, streaks
 from outreach.reports.quality import list_overlap
 from tests.support.compare import rows
@@ -55,9 +56,11 @@ def test_medians_stay_exact_for_heavy_keys(spark, distinct_values):
     rng = random.Random(6)
     sizes = [1, 2, 3, 100, 101, 102, 5000, 20001]
     records = [(k, rng.randrange(distinct_values)) for k in sizes for _ in range(k)]
-    table = literal_rows(spark, [*records, (1, None), (0, None)], "key int, value bigint")
+    nulls = [(0, None), (1, None), *[(5000, None)] * 3000]
+    table = literal_rows(spark, records + nulls, "key int, value bigint")
     expected = [(key, statistics.median(v for (v,) in values)) for key, values in by_key(records)]
-    assert rows(exact_median(table.repartition(5), "key", "value", heavy_rows=100)) == expected
+    medians = exact_median(table.repartition(5), "key", "value", heavy_rows=100)
+    assert rows(medians) == [(0, None), *expected]
 
 
 def test_as_of_join_takes_the_version_of_the_same_day_and_keeps_every_event(spark):
@@ -89,3 +92,11 @@ def test_a_lookup_is_broadcast_only_when_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 5000)
     assert is_broadcast(lookup_table(spark.range(10)))
     assert not is_broadcast(lookup_table(spark.range(10_000)))
+
+
+def test_files_in_one_row_group_are_spread_over_all_cores(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.range(2000, numPartitions=1).write.parquet(output)
+    shares = spread(session.read.parquet(output)).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in shares.collect()) <= 500

@@ -47,11 +47,22 @@ def test_all_regions_share_one_scan_of_each_member_table(plan):
 
 
 def test_every_input_is_aggregated_before_it_is_shuffled(plan):
-    steps = re.findall(r"Exchange|HashAggregate|FileScan", plan(campaign.validation_summary))
-    above_scans = [steps[i - 1] for i, step in enumerate(steps) if step == "FileScan"]
+    ancestors, above_scans = [], []
+    for indent, step in re.findall(r"^([ :+-]*)(\w+)", plan(campaign.validation_summary), re.M):
+        ancestors = [(depth, name) for depth, name in ancestors if depth < len(indent)]
+        if step == "FileScan":
+            above_scans.append(ancestors[-1][1])
+        elif step in ("Exchange", "HashAggregate"):
+            ancestors.append((len(indent), step))
     assert above_scans == ["HashAggregate"] * 6
 
 
+def test_no_join_of_the_monthly_plan_needs_a_shuffle_of_its_own(plan):
+    text = plan(campaign.paper_send_list)
+    below_exchanges = re.findall(r"Exchange .*\n[ :+-]*(\w+)", text)
+    assert below_exchanges == ["HashAggregate"] * 5
+
+
 def test_filters_and_columns_reach_the_scan_of_the_log(plan):
     readers = plan(campaign.active_readers)
     assert "EqualTo(org,ORG1)" in readers
