@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outreach.models.reminder_reading import score_with_saved_model
 from outreach.plans import target_lists
 from outreach.plans.backfill import run_backfill
+from outreach.plans.delivery_log import StoredLog
 from outreach.plans.monthly import run_monthly_batch
 from outreach.queries.catalog import all_queries
 from outreach.queries.run import Run
@@ -23,6 +25,7 @@ from outreach.sources import tables
 from outreach.sources.jdbc import Database
 from outreach.sources.member_database import CONNECTIONS, read_delivery_log, read_member_tables
 from outreach.sources.objects import read_objects
+from outreach.sources.tables import CampaignInputs
 from outreach.sources.workbooks import read_workbook_files
 from outreach.streaming.arrivals import parquet_stream, workbook_stream
 from outreach.streaming.delivery_log import DeliveryCounts, FollowUpQueue, LatestReads
@@ -55,27 +58,37 @@ def _campaign(args: argparse.Namespace) -> int:
     if not args.data and not (args.from_database and args.workbooks):
         raise SettingsError("--data is required unless --from-database and --workbooks are given")
     settings = run.settings.only(*args.region) if args.region else run.settings
-    spark = build_session()
+    run.settings.require_regions(*(region for region, _ in args.workbooks or ()))
+    inputs = _campaign_inputs(build_session(), args, run)
+    result = run_monthly_batch(inputs, settings, args.output, run.run_date, args.publish)
+    return 0 if result.succeeded else 1
+
+
+def _campaign_inputs(spark: SparkSession, args: argparse.Namespace, run: Run) -> CampaignInputs:
+    """The tables in --data, except those for which an option names another source."""
     given: dict[str, DataFrame] = {}
     if args.from_database:
         database = Database.from_environment()
         given |= read_member_tables(spark, database, run.period, args.connections)._asdict()
         given["inbox"] = read_delivery_log(spark, database, run.period, args.connections)
+    elif args.readers:
+        readers = LatestReads(spark, args.readers, run.settings, run.period)
+        given["inbox"] = readers.condense(tables.INBOX.read(spark, args.data))
+    elif args.stored_log:
+        given["inbox"] = StoredLog(spark, args.stored_log).read()
     if args.workbooks:
         paths = defaultdict(list)
         for region, path in args.workbooks:
             paths[region].append(path)
-        run.settings.require_regions(*paths)
         entries = target_lists.load_workbook_targets(read_workbook_files(spark, paths), args.output)
         given["population"] = target_lists.as_population(entries)
-    inputs = tables.CampaignInputs.read(spark, args.data, **given)
-    return 0 if run_monthly_batch(inputs, settings, args.output, run.run_date).succeeded else 1
+    return CampaignInputs.read(spark, args.data, **given)
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Rebuild the lists of every month from --first-month through that of the run date."""
     run = _run(args)
-    inputs = tables.CampaignInputs.read(build_session(), args.data)
+    inputs = CampaignInputs.read(build_session(), args.data)
     run_backfill(inputs, run.settings, args.output, args.first_month, run.run_date)
 
 
@@ -87,7 +100,10 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(args: argparse.Namespace) -> None:
-    """Show the named queries."""
+    """Show the named queries, or describe one of them in full."""
+    if args.name:
+        print(inspect.getdoc(all_queries()[args.name]))
+        return
     for name, query in all_queries().items():
         print(f"{name:30}{query.__doc__.splitlines()[0]}")
 
@@ -189,14 +205,18 @@ def _parser() -> argparse.ArgumentParser:
     sub = add_run("campaign", _campaign, needs_data=False)
     sub.add_argument("--region", action="append", help="only this region; may be repeated")
     sub.add_argument("--workbooks", help="targets from .xlsx files; may be repeated", **workbooks)
-    sub.add_argument("--from-database", action="store_true", help="members and log from DB_URL")
+    sub.add_argument("--publish", metavar="URI", help="also add the lists to the table there")
+    source = sub.add_mutually_exclusive_group()
+    source.add_argument("--from-database", action="store_true", help="members and log from DB_URL")
+    source.add_argument("--stored-log", metavar="DIR", help="the log that inbox_change_merge keeps")
+    source.add_argument("--readers", metavar="DIR", help="the output of the stream latest-reads")
     sub.add_argument("--connections", **connections)
 
     sub = add_run("backfill", _backfill)
     sub.add_argument("--first-month", type=_month, required=True, metavar="YYYY-MM")
 
     add_run("query", _query).add_argument("name", choices=all_queries(), metavar="name")
-    add("list", _list)
+    add("list", _list).add_argument("name", nargs="?", choices=all_queries(), metavar="name")
 
     sub = add("fetch", _fetch)
     sub.add_argument("database", choices=_DATABASES)

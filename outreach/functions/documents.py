@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import moment
+from outreach.functions.dates import moment, month_start
 from outreach.periods import Period
 from outreach.settings import Settings
 
 # The log writes a day in year 9999 where it has no time of reading.
 NEVER = date(9999, 1, 1)
+# A reminder has done its work if it is read within this many days.
+DAYS_TO_READ = 30
 
 
 def is_from(settings: Settings) -> Column:
@@ -69,6 +71,11 @@ def is_unread_reminder(settings: Settings, period: Period) -> Column:
     return is_notified_reminder(settings) & is_unread() & is_in_data_month(period)
 
 
+def follow_up_month() -> Column:
+    """The campaign month that sends a letter if the document stays unread: the one after it."""
+    return F.add_months(month_start("received_at"), 1)
+
+
 def is_timed_read() -> Column:
     """Read at a known time that is not before its delivery, so that it has a delay."""
     return is_read_before(NEVER) & (F.col("read_at") >= F.col("received_at"))

@@ -20,7 +20,6 @@ from outreach.settings import Settings
 from outreach.sinks.folder import Folder
 from outreach.sinks.tables import write_table
 
-DAYS_TO_READ = 30
 HELD_OUT_MONTHS = 6
 _MODEL = "model"
 
@@ -42,7 +41,8 @@ def train_and_test(
         model.save(f"{stage}/{_MODEL}")
         folder.put(f"{stage}/{_MODEL}", _MODEL)
     test_start = period.shifted(-HELD_OUT_MONTHS).campaign_month
-    scored = _score(model, examples, test_start, period.run_date - timedelta(days=DAYS_TO_READ))
+    test_end = period.run_date - timedelta(days=doc.DAYS_TO_READ)
+    scored = _score(model, examples, test_start, test_end)
     write_table(classifier.quality(scored), output, "quality")
     return scored
 
@@ -85,7 +85,7 @@ def _examples(
             F.to_date("received_at").alias("day"),
             F.when(doc.is_timed_read(), F.to_date("read_at")).alias("read_day"),
             is_true(doc.is_notified_reminder(settings)).alias("reminder"),
-            is_true(doc.is_read_within(DAYS_TO_READ)).cast("int").alias("label"),
+            is_true(doc.is_read_within(doc.DAYS_TO_READ)).cast("int").alias("label"),
         )
     )
     known = _history(documents).join(classifier.member_traits(members), "member_id", "left")

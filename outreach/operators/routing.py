@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
@@ -108,6 +108,24 @@ def list_rows(decisions: DataFrame, *columns: Column | str) -> DataFrame:
     ).filter("channel IS NOT NULL")
 
 
+def single_contacts(decisions: DataFrame, objectors: DataFrame) -> DataFrame:
+    """The send lists without any of the `objectors`, and with everybody else on them just once.
+
+    A person stays with the region that invites them, else with one whose cohort they are in, else
+    with the first by name. Paper wins over digital, as they have just ignored a digital reminder.
+    """
+    best_first = Window.partitionBy("member_id").orderBy(
+        F.desc("invited"), F.desc("in_cohort"), "region", F.col("channel") != PAPER
+    )
+    return (
+        list_rows(decisions, "invited", "in_cohort")
+        .join(objectors, "member_id", "left_anti")
+        .withColumn("choice", F.row_number().over(best_first))
+        .filter("choice = 1")
+        .select("campaign_month", "region", "channel", "member_id")
+    )
+
+
 def validation_counts(decisions: DataFrame, settings: Settings) -> DataFrame:
     """Per region, the six counts that an operator checks, and its `rejected_targets`.
 

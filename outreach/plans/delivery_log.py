@@ -14,6 +14,7 @@ from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document, without_never
 from outreach.operators.frames import union_all
 from outreach.session import run_together
+from outreach.settings import SettingsError
 from outreach.sinks.batches import KeyedTable
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import INBOX
@@ -76,6 +77,7 @@ class StoredLog:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
         schema = f"{INBOX.schema}, change_seq bigint, deleted boolean"
         self._table = KeyedTable(spark, path, schema, key=["document_id"])
 
@@ -103,4 +105,6 @@ class StoredLog:
 
     def read(self) -> DataFrame:
         """The current log, one row per document."""
+        if not self._table.exists():
+            raise SettingsError(f"{self._path} holds no delivery log")
         return self._table.read().filter(~is_true("deleted")).select(*INBOX.columns)

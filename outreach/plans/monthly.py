@@ -20,6 +20,7 @@ from outreach.plans.campaign import Campaign
 from outreach.session import materialize
 from outreach.settings import Settings
 from outreach.sinks.folder import Folder
+from outreach.sinks.tables import publish_lists
 from outreach.sinks.workbooks import export_lists
 from outreach.sources.tables import CampaignInputs
 
@@ -60,25 +61,32 @@ class BatchResult:
 
 
 def run_monthly_batch(
-    inputs: CampaignInputs, settings: Settings, output: str, run_date: date | None = None
+    inputs: CampaignInputs,
+    settings: Settings,
+    output: str,
+    run_date: date | None = None,
+    history: str | None = None,
 ) -> BatchResult:
     """Release the lists of every region into `output`, for today unless a run date is given.
 
-    A region that fails is reported in the result and does not stop the others.
+    They are also published in the table of sent lists at `history`, if that is given. A region
+    that fails is reported in the result and does not stop the others.
     """
     campaign = Campaign(inputs, settings, run_date or date.today())
-    regions = list(release_regions(campaign, output))
+    regions = list(release_regions(campaign, output, history))
     return BatchResult(regions, _check_files(campaign, regions, output))
 
 
-def release_regions(campaign: Campaign, output: str) -> Iterator[RegionResult]:
+def release_regions(
+    campaign: Campaign, output: str, history: str | None = None
+) -> Iterator[RegionResult]:
     """Release one region after the other. A caller that stops iterating stops the batch there."""
     together = _decide_together(campaign)
     for name in campaign.settings.region_names:
         try:
             decided = together or _decide(replace(campaign, settings=campaign.settings.only(name)))
             result = decided[name]
-            _release(campaign, result, output)
+            _release(campaign, result, output, history)
         except Exception as error:
             log.exception("%s failed", name)
             result = RegionResult(name, error=error)
@@ -107,11 +115,14 @@ def _decide(campaign: Campaign) -> dict[str, RegionResult]:
     return results
 
 
-def _release(campaign: Campaign, result: RegionResult, output: str) -> None:
+def _release(campaign: Campaign, result: RegionResult, output: str, history: str | None) -> None:
     """Export a region's two lists and write its counts beside them."""
     region, counts, month = result.region, result.counts, campaign.period.campaign_month
+    lists = expected_lists([month], [region])
     longest = max(counts["ebox_send"], counts["paper_send"])
-    export_lists(result.send_lists, expected_lists([month], [region]), output, longest)
+    export_lists(result.send_lists, lists, output, longest)
+    if history:
+        publish_lists(result.send_lists, history, lists)
     report = [{"region": region, "run_date": campaign.run_date, **counts}]
     folder = Folder(campaign.inputs.spark, output)
     folder.write_csv(f"{region}_Validation_{month:%m_%Y}.csv", report)

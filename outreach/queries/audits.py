@@ -11,33 +11,55 @@ from outreach.sources.tables import INBOX, INBOX_CHANGES, SENT_LISTS
 
 
 def target_decision_trace(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """For every targeted id, why it does or does not get this month's invitation."""
+    """Answer "why did I get no invitation?" for any id on the target lists.
+
+    One row per region and member_id. `outcome` is the first rule that stopped it, or else its
+    channel, and `follow_up` says that it gets a letter regardless.
+    """
     return audits.decision_trace(run.campaign(spark, data_dir))
 
 
 def opt_out_breach_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """People on this month's lists although their opt-out is in force, and how they got there."""
+    """The rows of this month's lists that go against somebody's opt-out.
+
+    One row per region, channel and member_id. The `cause` is a follow-up letter, or an opt-out
+    whose id was spelled in a way that the campaign does not match.
+    """
     return audits.opt_out_breaches(run.campaign(spark, data_dir))
 
 
 def double_send_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """People who would be contacted more than once this month, by two channels or regions."""
+    """The people who are on more than one of this month's lists.
+
+    One row per member_id, with list_count, a flag for each list, and the home_region.
+    """
     return audits.double_sends(run.campaign(spark, data_dir))
 
 
 def send_list_review_sample(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """A repeatable random sample of 50 ids from each of the month's lists, to check by hand."""
+    """Fifty random ids from each of the month's lists for a manual check, the same every time.
+
+    One row per region, channel and member_id, with the list_size and the weight by which a finding
+    scales up to the list.
+    """
     return audits.review_sample(run.campaign(spark, data_dir).send_lists, size=50, seed=1)
 
 
 def send_list_corrections(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """What the mailing house must add or pull after late changes in the delivery log."""
+    """The amendments for the mailing house when the log changes after the lists went out.
+
+    One row per region, channel and member_id, with the correction "add" or "remove".
+    """
     changes = INBOX_CHANGES.read(spark, data_dir)
     return audits.list_corrections(run.campaign(spark, data_dir), changes)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Which lists of this month and the two years before exist, and how many rows they hold."""
+    """Check the history of sent lists for gaps, over this month and the two years before.
+
+    One row per expected campaign_month, region and channel, with its file_name, whether it is
+    present, and its row_count and id_count.
+    """
     months = [period.campaign_month for period in run.period.series(-24, 0)]
     expected = expected_lists(months, run.settings.region_names)
     return history.reconcile_exports(SENT_LISTS.read(spark, data_dir), expected)
@@ -46,22 +68,38 @@ def export_reconciliation(spark: SparkSession, data_dir: str, run: Run = SAMPLE_
 def ebox_delivery_reconciliation(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Past digital lists against the log: who was listed but got nothing, and the reverse."""
+    """Check whether the digital lists of past months really led to reminders in the log.
+
+    One row per campaign_month and member_id that is in either, with its documents and the outcome:
+    delivered, not_notified, missing or unlisted.
+    """
     sent, inbox = SENT_LISTS.read(spark, data_dir), INBOX.read(spark, data_dir)
     return history.reconcile_deliveries(sent, inbox, run.settings)
 
 
 def paper_followup_audit(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Per past campaign, whether unread reminders were followed by a letter, and by only one."""
+    """Check whether past campaigns sent the follow-up letters that they owed.
+
+    One row per campaign_month: the ids owed a letter, split into missed, followed_once and
+    followed_twice.
+    """
     sent, inbox = SENT_LISTS.read(spark, data_dir), INBOX.read(spark, data_dir)
     return history.audit_follow_ups(sent, inbox, run.settings)
 
 
 def contact_frequency(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How often and how closely together each person has been contacted, to spot over-mailing."""
+    """Each person's mailing history in figures, to find those who hear from the campaign too often.
+
+    One row per member_id, with contacts, paper_contacts, last_month, peak_12_months and the
+    shortest_gap in months.
+    """
     return history.contact_frequency(SENT_LISTS.read(spark, data_dir))
 
 
 def list_volume_drift(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Monthly lists that are missing, cut short or doubled, judged by their recent history."""
+    """Spot past lists of an implausible size, which points to a failed or repeated export.
+
+    One row per campaign_month, region and channel, with its row_count, the usual size over the half
+    year before, and whether it is flagged.
+    """
     return history.volume_drift(SENT_LISTS.read(spark, data_dir))

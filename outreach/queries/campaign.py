@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import with_calendar
-from outreach.operators import eligibility, engagement, opt_outs, targets
+from outreach.operators import eligibility, engagement, opt_outs, routing, targets
 from outreach.operators.targets import MEMBER_KEY
 from outreach.plans import target_lists
 from outreach.plans.backfill import run_backfill
@@ -28,6 +28,8 @@ from outreach.sources.tables import (
     WORKBOOKS,
     CampaignInputs,
 )
+from outreach.streaming.arrivals import replay
+from outreach.streaming.delivery_log import LatestReads
 
 # A second campaign on the sample extract: another sender's invoices, in an area of its own.
 INVOICE_RUN = Run(
@@ -52,39 +54,77 @@ INVOICE_RUN = Run(
 
 
 def campaign_all_regions(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Run the whole monthly batch: every region's workbooks and counts, and the file check."""
+    """Run the monthly batch for every region, from the five input tables to the workbooks.
+
+    Writes a digital and a paper workbook and a CSV of closing counts per region, then a CSV that
+    says which workbooks are there. Returns the exported rows: campaign_month, region, channel,
+    member_id.
+    """
     inputs, output = CampaignInputs.read(spark, data_dir), run.folder(spark, "campaign")
     return run_monthly_batch(inputs, run.settings, output, run.run_date).send_lists()
 
 
 def campaign_brussels(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Run the monthly batch for Brussels alone."""
+    """Run the monthly batch for Brussels alone.
+
+    Brussels invites members without a coverage code too, and tests the province after merging a
+    member's records. Outputs and result are those of `campaign_all_regions`.
+    """
     return campaign_all_regions(spark, data_dir, run.with_regions(BRUSSELS))
 
 
 def campaign_wallonie(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Run the monthly batch for Wallonie alone."""
+    """Run the monthly batch for Wallonie alone.
+
+    Wallonie requires a coverage code, and keeps a member's first record in its own provinces.
+    Outputs and result are those of `campaign_all_regions`.
+    """
     return campaign_all_regions(spark, data_dir, run.with_regions(WALLONIE))
 
 
 def campaign_custom_preset(spark: SparkSession, data_dir: str, run: Run = INVOICE_RUN) -> DataFrame:
-    """Run the monthly batch for another area, sender and kind of document, by settings alone."""
+    """Run a different campaign with the same code: by default, another sender's invoices.
+
+    Area, sender, opt-out signal, document prefix and lookback all come from the run's settings.
+    Outputs and result are those of `campaign_all_regions`.
+    """
     return campaign_all_regions(spark, data_dir, run)
 
 
 def campaign_from_workbooks(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Run the monthly batch on target workbooks as delivered, setting unusable files aside."""
+    """Run the monthly batch with the targets read straight from the delivered .xlsx files.
+
+    A file that is damaged or has no id column is listed in `quarantined_files` and adds nobody. The
+    other outputs and the result are those of `campaign_all_regions`.
+    """
     output = run.folder(spark, "campaign")
     entries = target_lists.load_workbook_targets(WORKBOOKS.read(spark, data_dir), output)
     inputs = CampaignInputs.read(spark, data_dir, population=target_lists.as_population(entries))
     return run_monthly_batch(inputs, run.settings, output, run.run_date).send_lists()
 
 
+def campaign_from_reader_table(
+    spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
+) -> DataFrame:
+    """Run the monthly batch on the reader table that the stream keeps, not on the whole lookback.
+
+    The table in `latest_reads` is first brought up to date. The batch then needs only last month of
+    the log, and gives the outputs and result of `campaign_all_regions`.
+    """
+    output = run.folder(spark, "campaign")
+    readers = LatestReads(spark, f"{output}/latest_reads", run.settings, run.period)
+    replay(readers, data_dir)
+    recent = readers.condense(INBOX.read(spark, data_dir))
+    inputs = CampaignInputs.read(spark, data_dir, inbox=recent)
+    return run_monthly_batch(inputs, run.settings, output, run.run_date).send_lists()
+
+
 def campaign_restart(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Rehearse the recovery of a stopped batch, and return what the output folder then holds.
 
     The folder first gets last month's lists and an early run of this month. The real run is then
-    stopped after its first region and started again.
+    stopped after its first region and started again. Last month must be untouched, and nothing of
+    the early run left.
     """
     campaign, output = run.campaign(spark, data_dir), run.folder(spark, "campaign")
     for earlier in (run.period.shifted(-1).run_date, run.period.campaign_month):
@@ -95,13 +135,32 @@ def campaign_restart(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
 
 def campaign_cohort_scoped(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The month's lists with follow-ups limited to each region's cohort, honouring opt-outs."""
+    """The month's lists if follow-up letters went only to each region's own cohort.
+
+    This keeps letters from people who opted out or live elsewhere. One row per campaign_month,
+    region, channel and member_id; nothing is exported.
+    """
     scoped = replace(run, settings=replace(run.settings, follow_up_scope="cohort"))
     return scoped.campaign(spark, data_dir).send_lists
 
 
+def campaign_single_contact(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """The month's lists without any objector, and with everybody else contacted exactly once.
+
+    Unlike the cohort scope, this keeps the follow-ups of outsiders. One row per member_id, with its
+    campaign_month, region and channel; nothing is exported.
+    """
+    campaign = run.campaign(spark, data_dir)
+    objectors = opt_outs.objectors(campaign.inputs.signals, run.settings)
+    return routing.single_contacts(campaign.decisions, objectors)
+
+
 def campaign_backfill(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Rebuild and publish the last twelve months' lists, each with the reading state of its day."""
+    """Rebuild the last twelve months' lists as the log would have given them at the time.
+
+    Reads after a month's run date are ignored for that month. The lists are published in
+    `send_lists`, replacing just those months, and returned as stored.
+    """
     inputs = CampaignInputs.read(spark, data_dir)
     output = f"{run.folder(spark, 'backfill')}/send_lists"
     first_month = run.period.shifted(-11).campaign_month
@@ -109,28 +168,46 @@ def campaign_backfill(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
 
 def validation_summary(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The six closing counts that an operator checks before releasing a region's lists."""
+    """The figures to sign off before a region's lists go out, without exporting anything.
+
+    One row per region: the cohort (`base`), `opted_out`, the list sizes `ebox_send` and
+    `paper_send`, and the two reasons for paper, `no_ebox` and `not_read`.
+    """
     return run.campaign(spark, data_dir).validation
 
 
 def stage_funnel(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Rows, distinct ids and unusable rows after each stage of the monthly job."""
+    """Trace a surprising list size back to the stage of the monthly job that caused it.
+
+    One row per region and stage, from the member extract to the paper list, with its row_count,
+    id_count and bad_rows.
+    """
     return funnel.stage_funnel(run.campaign(spark, data_dir))
 
 
 def campaign_calendar(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The period boundaries of a campaign run on each day on which documents were delivered."""
+    """The date bounds that a run would use on each day on which documents were delivered.
+
+    One row per run_date, with the bounds for affiliations, reads and unread reminders, the birth
+    month that is due, and the suffix of the file names.
+    """
     days = INBOX.read(spark, data_dir).select(F.to_date("received_at").alias("run_date"))
     return with_calendar(days.dropna().distinct(), run.settings.lookback_months)
 
 
 def opt_out_ids(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The suppression list: ids with an opt-out from this campaign in force."""
+    """The ids that have refused this campaign, spelled as the campaign matches them.
+
+    One row per member_id. Only commas and trailing spaces are removed.
+    """
     return opt_outs.opt_out_ids(SIGNALS.read(spark, data_dir), run.settings)
 
 
 def eligible_members(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The members who could be invited, under each region's own rules."""
+    """The members who could be invited, under each region's own rules.
+
+    One row per region and member_id, with province, coverage_code, birth_ymd and opt_out.
+    """
     tables = (table.read(spark, data_dir) for table in (MEMBERS, COVERAGE, SIGNALS))
     return eligibility.eligible_members(*tables, run.settings, run.period)
 
@@ -138,45 +215,75 @@ def eligible_members(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 def eligible_members_collapsed(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Eligible members of all provinces by the Brussels rules, which merge column by column."""
+    """Who could be invited under the Brussels rules, whatever their province.
+
+    One row per member_id, with the first known province, coverage_code and birth_ymd, which may
+    come from different records, and opt_out.
+    """
     return eligible_members(spark, data_dir, run.with_regions(BRUSSELS)).drop("region")
 
 
 def eligible_members_ranked(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Eligible members of Wallonie by its rules, which need a code and keep one whole record."""
+    """Who could be invited in Wallonie, where a coverage code is a must.
+
+    One row per member_id, with the province, coverage_code, birth_ymd and opt_out of their first
+    qualifying record.
+    """
     return eligible_members(spark, data_dir, run.with_regions(WALLONIE)).drop("region")
 
 
 def target_population(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """One clean, distinct target list per region. Rejects are counted in `target_rejects`."""
+    """All supplied lists of a region merged into one, with each id cleaned and listed once.
+
+    One row per region and member_id, with its entry_count. Entries without a usable id are counted
+    per file in `target_rejects`.
+    """
     population = POPULATION.read(spark, data_dir)
     write_table(targets.target_rejects(population), run.folder(spark, "targets"), "target_rejects")
     return targets.target_population(population)
 
 
 def contactable_cohort(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Members who are targeted, eligible, in the region and not opted out."""
+    """Everyone whom a region would invite in the course of a year, as things stand today.
+
+    These are the eligible residents on its lists who have not opted out. One row per region and
+    member_id, with province, birth_ymd and the birth_month that decides when.
+    """
     cohort = run.campaign(spark, data_dir).cohort
     return cohort.select(*MEMBER_KEY, "province", "birth_ymd", "birth_month")
 
 
 def active_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients who read a digital document within the lookback, and so are reminded digitally."""
+    """The recipients who still use their digital mailbox, and so need no letter.
+
+    One row per member_id with a digital read in the lookback, and its last_read_at.
+    """
     return engagement.active_readers(INBOX.read(spark, data_dir), run.settings, run.period)
 
 
 def unread_recipients(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients who were notified of a reminder last month and left it unread."""
+    """The recipients who are owed a letter for ignoring last month's reminder.
+
+    Only reminders that they were notified of count. One row per member_id, with the number of
+    unread_documents.
+    """
     return engagement.unread_recipients(INBOX.read(spark, data_dir), run.settings, run.period)
 
 
 def ebox_send_list(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The digital lists, with the read that qualifies each member for the digital channel."""
+    """The digital lists, with the read that qualifies each member for that channel.
+
+    One row per region and member_id, with last_read_at.
+    """
     digital = run.campaign(spark, data_dir).decisions.filter("ebox")
     return digital.select(*MEMBER_KEY, "last_read_at")
 
 
 def paper_send_list(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The paper lists with the reason for each letter: a first invitation, a follow-up or both."""
+    """The paper lists with why each letter is sent, so that the printer can pick its text.
+
+    One row per region and member_id. `no_ebox` marks a first invitation and `not_read` a follow-up;
+    a letter can be both.
+    """
     letters = run.campaign(spark, data_dir).decisions.filter("paper")
     return letters.select(*MEMBER_KEY, "no_ebox", "not_read")

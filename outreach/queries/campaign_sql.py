@@ -6,9 +6,18 @@ from outreach.queries.rules_sql import ENTRIES, LOG, REGIONS, THIS_RUN, count_if
 CAMPAIGN_ALL_REGIONS = f"{stages()} SELECT DATE '2026-05-01' AS campaign_month, * FROM lists"
 CAMPAIGN_BRUSSELS = f"{CAMPAIGN_ALL_REGIONS} WHERE region = 'Brussels'"
 CAMPAIGN_WALLONIE = f"{CAMPAIGN_ALL_REGIONS} WHERE region = 'Wallonie'"
+CAMPAIGN_FROM_READER_TABLE = CAMPAIGN_ALL_REGIONS
 
 CAMPAIGN_COHORT_SCOPED = f"{CAMPAIGN_ALL_REGIONS} SEMI JOIN cohort USING (region, member_id)"
 
+CAMPAIGN_SINGLE_CONTACT = f"""{stages()}
+SELECT DATE '2026-05-01' AS campaign_month,
+       coalesce((SELECT min(region) FROM due WHERE due.member_id = l.member_id),
+                (SELECT min(region) FROM cohort WHERE cohort.member_id = l.member_id),
+                'Brussels') AS region,
+       if(bool_or(channel = 'paper'), 'paper', 'ebox') AS channel, member_id
+FROM lists l WHERE member_id NOT IN ({rules.OBJECTORS}) GROUP BY member_id"""
+
 _JANUARY = "DATE '2026-01-31'"
 _OTHER_ELIGIBLE = rules.ranked(
     rules.pairs(f"(SELECT {_JANUARY} AS run_date)", signal="NOMAIL"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from outreach.queries import (
     audits,
     campaign,
+    effects,
     exclusions,
     models,
     planning,
@@ -19,7 +20,18 @@ from outreach.queries import (
     transfers,
 )
 
-TOPICS = (campaign, transfers, audits, exclusions, planning, quality, reading, models, streams)
+TOPICS = (
+    campaign,
+    transfers,
+    audits,
+    exclusions,
+    effects,
+    planning,
+    quality,
+    reading,
+    models,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -10,32 +10,53 @@ from outreach.sources.tables import COVERAGE, INBOX, MEMBERS, SENT_LISTS, SIGNAL
 
 
 def eligibility_rule_impact(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How many of each region's records each rule excludes, and how many it alone excludes."""
+    """What each eligibility rule costs in members, for deciding whether to relax it.
+
+    One row per region and rule: the region's records, those failing the rule, and those
+    failing_alone.
+    """
     tables = (table.read(spark, data_dir) for table in (MEMBERS, COVERAGE, SIGNALS))
     return exclusions.rule_impact(*tables, run.settings, run.period)
 
 
 def coverage_code_profile(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Every coverage code with its verdict, to find malformed ones that pass or bar by accident."""
+    """Every coverage code in use, to find malformed ones that pass or bar by accident.
+
+    One row per coverage_code, with its verdict, whether it is well_formed, its row_count and its
+    members.
+    """
     return exclusions.coverage_code_profile(COVERAGE.read(spark, data_dir), run.settings)
 
 
 def log_code_near_misses(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients who miss the digital channel or a follow-up through a misspelled log code."""
+    """The recipients whose channel would change if the log's codes were read leniently.
+
+    One row per member_id, flagged as a missed_reader, a missed_follow_up or both.
+    """
     return exclusions.code_near_misses(INBOX.read(spark, data_dir), run.settings, run.period)
 
 
 def unnotified_recipients(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients who were never told of last month's reminder, and so get no letter either."""
+    """The recipients who were never told of last month's reminder, and so get no letter either.
+
+    One row per member_id, with its reminders and last_received_at.
+    """
     return exclusions.unnotified_recipients(INBOX.read(spark, data_dir), run.settings, run.period)
 
 
 def unrecognised_opt_outs(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Members who will be invited although they opted out, because of how their id was spelled."""
+    """The members who will be invited although they opted out, because of an id's spelling.
+
+    One row per region and member_id, with the birth_month by which it has to be put right.
+    """
     return exclusions.unrecognised_opt_outs(run.campaign(spark, data_dir))
 
 
 def uninvited_members(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Members of the cohort who have gone a whole year without an invitation."""
+    """The members of the cohort who have gone a whole year without an invitation.
+
+    One row per region and member_id, with birth_month, the last_month of any contact, and whether
+    they are never_due.
+    """
     sent = SENT_LISTS.read(spark, data_dir)
     return exclusions.uninvited_members(run.campaign(spark, data_dir), sent)

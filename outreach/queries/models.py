@@ -16,14 +16,22 @@ from outreach.sources.tables import INBOX, MEMBERS, SENT_LISTS, SIGNALS
 
 
 def reader_propensity_index(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Each recipient's willingness to read, corrected by the `kind_effects` written beside it."""
+    """Score how readily each recipient reads, allowing for the mix of mail that they get.
+
+    One row per member_id, with documents and a read_index that is 1 for an average reader. The
+    appeal of each kind of document is written to `kind_effects`.
+    """
     effects = fit_read_effects(INBOX.read(spark, data_dir), run.settings)
     write_table(effects.kinds, run.folder(spark, "propensity"), "kind_effects")
     return effects.recipients
 
 
 def reader_segments(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients in four segments by how they read, with a `segment_summary` written beside."""
+    """Cluster the recipients into four kinds of reader, to address each in its own way.
+
+    One row per member_id, with read_share, volume, staleness and segment. The segments' sizes and
+    means are written to `segment_summary`.
+    """
     features = segments.reading_features(INBOX.read(spark, data_dir), run.settings, run.run_date)
     segmented = segments.assign_segments(features)
     summary = segments.segment_summary(segmented)
@@ -32,18 +40,30 @@ def reader_segments(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -
 
 
 def engagement_projection(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How many recipients will be reading, ignoring or idle in each of the next eight quarters."""
+    """Where the readership will stand in two years if people go on changing as they have.
+
+    One row per quarters_ahead, 0 to 8, and state (reading, ignoring or idle), with the expected
+    recipients.
+    """
     return project_engagement(INBOX.read(spark, data_dir), run.settings, run.run_date)
 
 
 def reminder_read_model(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Learn and save who reads a reminder within 30 days, and score recent reminders as a test."""
+    """Train a model of whether a reminder gets read in time, and test it on recent months.
+
+    Saves the `model` and its `quality`. Returns one row per held-out document_id, with member_id,
+    the true label and the score.
+    """
     inbox, members = INBOX.read(spark, data_dir), MEMBERS.read(spark, data_dir)
     return train_and_test(inbox, members, run.settings, run.period, run.folder(spark, "read-model"))
 
 
 def opt_out_risk_model(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Each member's held-out chance of opting out, with the scores' `quality` written beside."""
+    """Score each member's risk of refusing the campaign, by a model that never saw their answer.
+
+    One row per member_id, with the true label and the score. How well the two agree is written to
+    `quality`.
+    """
     tables = (table.read(spark, data_dir) for table in (MEMBERS, SIGNALS, INBOX))
     scored = score_opt_out_risk(*tables, run.settings, run.run_date)
     write_table(classifier.quality(scored), run.folder(spark, "opt-out-model"), "quality")
@@ -51,6 +71,10 @@ def opt_out_risk_model(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 
 
 def send_volume_forecast(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The last three campaigns' list sizes as forecast beforehand, beside what they really were."""
+    """Test a three-month forecast of the list sizes against the last three campaigns.
+
+    One row per campaign_month, region and channel, with the actual size and the forecast made
+    without those months.
+    """
     last_known = run.period.shifted(-4).campaign_month
     return forecast_volumes(SENT_LISTS.read(spark, data_dir), run.settings, last_known)

@@ -12,32 +12,54 @@ from outreach.sources.tables import COVERAGE, MEMBERS, POPULATION
 
 
 def campaign_year_plan(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Digital and paper invitations of the next twelve campaigns, for print and postage."""
+    """The invitations to budget for in this and the next eleven campaigns.
+
+    One row per campaign_month and region: the members due, split into ebox and no_ebox by who reads
+    digitally today. Follow-ups come on top.
+    """
     return planning.year_plan(run.campaign(spark, data_dir))
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How this month's digital and paper volumes would shift with a lookback of 1 to 36 months."""
+    """What this month's lists would hold with any lookback from 1 to 36 months.
+
+    One row per region and lookback_months, with ebox_send, no_ebox and paper_send.
+    """
     return planning.lookback_sensitivity(run.campaign(spark, data_dir))
 
 
 def cohort_channel_rollup(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Digital reach of the cohort by region, province and decade of birth, with subtotals."""
+    """Where and at what age the cohort reads digitally.
+
+    One row per region, province and birth_decade, and subtotals named by `grain`, each with
+    cohort_size, active and active_share.
+    """
     return planning.digital_reach_rollup(run.campaign(spark, data_dir))
 
 
 def eligibility_changes(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Who enters or leaves eligibility, in any province, in each of the next twelve months."""
+    """The members whom a recorded start or end date moves in or out within the year.
+
+    One row per member_id and campaign_month, with the movement "enters" or "leaves". All provinces
+    count, under the Brussels rules.
+    """
     members, coverage = MEMBERS.read(spark, data_dir), COVERAGE.read(spark, data_dir)
     return planning.eligibility_changes(members, coverage, run.settings, BRUSSELS, run.period)
 
 
 def target_coverage_gap(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The provinces and birth years in which eligible members are missing from the target lists."""
+    """Where the suppliers' lists overlook members who could be invited.
+
+    One row per region, province and birth_year: the eligible, split into listed, listed_elsewhere
+    and unlisted.
+    """
     eligible = eligible_members_collapsed(spark, data_dir, run)
     return planning.target_coverage_gap(eligible, POPULATION.read(spark, data_dir), run.settings)
 
 
 def lapsing_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Digital readers who fall back to paper at their next invitation unless they read first."""
+    """The members worth nudging, as their last read expires before their next invitation.
+
+    One row per region and member_id, with last_read_at and the date of that next_run.
+    """
     return planning.lapsing_readers(run.campaign(spark, data_dir))

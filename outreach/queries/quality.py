@@ -14,22 +14,36 @@ from outreach.sources.tables import INBOX, INBOX_CHANGES, MEMBERS, POPULATION, C
 
 
 def id_canonicalize(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Every spelling of a member id in the log and the target lists, with its clean id."""
+    """A dictionary of the id spellings in the log and the target lists.
+
+    One row per raw_id, with its clean_id, the strict_id that accepts whole numbers only, and its
+    row_count.
+    """
     return quality.id_spellings(INBOX.read(spark, data_dir), POPULATION.read(spark, data_dir))
 
 
 def id_flatten(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The ids that the change feed delivers as lists of pieces, as plain and clean ids."""
+    """Put together the recipient ids that the change feed delivers in pieces.
+
+    One row per change_seq, with the joined flat_id and the clean member_id.
+    """
     return flattened_ids(INBOX_CHANGES.read(spark, data_dir))
 
 
 def id_quality_report(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How ids are spelled in each source, how many are unusable and how many are of no member."""
+    """Which source sends the worst ids, and in what way.
+
+    One row per source and form (plain, repaired, rejected or missing), with row_count, text_count
+    and the unknown_rows that belong to no member.
+    """
     return quality.id_quality(CampaignInputs.read(spark, data_dir))
 
 
 def padded_id_misses(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Targeted members who are silently lost to leading zeros or another odd stored spelling."""
+    """The targeted members who are never invited because of how their own record spells the id.
+
+    One row per region and member_id, with the stored_id to correct and its record_count.
+    """
     members, population = MEMBERS.read(spark, data_dir), POPULATION.read(spark, data_dir)
     return quality.padded_id_misses(members, population, run.settings, run.period)
 
@@ -37,29 +51,47 @@ def padded_id_misses(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 def member_record_validation(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Set aside the records with unusable ids, codes or packed dates, and list their problems."""
+    """Screen the affiliation records for values that no rule can use.
+
+    Writes `sound_records` and `quarantined_records`. Returns one row per row_seq and problem, with
+    the value found.
+    """
     members = MEMBERS.read(spark, data_dir)
     return quality.validate_member_records(members, run.settings, run.folder(spark, "members"))
 
 
 def member_record_conflicts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Members whose current records disagree, so that record order decides their invitation."""
+    """The members whose region or month depends on which of their records comes first.
+
+    One row per member_id, with record_count, its provinces, its number of birth_dates, and whether
+    both_regions claim it.
+    """
     return quality.record_conflicts(MEMBERS.read(spark, data_dir), run.settings, run.period)
 
 
 def regional_rule_differences(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """The members of Wallonie who would be treated differently under the Brussels rules."""
+    """What would change for Wallonie if it adopted the Brussels rules.
+
+    One row per affected member_id, with the kind of difference and the province and birth date
+    under each set of rules.
+    """
     eligible = eligible_members(spark, data_dir, run.with_regions(BRUSSELS, WALLONIE))
     return quality.rule_differences(eligible, collapsed=BRUSSELS, ranked=WALLONIE)
 
 
 def target_list_rejects(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How many entries of each supplied list have no usable id, to send back to its supplier."""
+    """How many entries of each supplied list have no usable id, to send back to its supplier.
+
+    One row per region and source_file, with entries and rejected.
+    """
     return target_rejects(POPULATION.read(spark, data_dir))
 
 
 def target_list_overlap(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """How far the supplied target lists overlap, within and across regions."""
+    """Which supplied lists name the same people, as a sign of a repeated or misfiled delivery.
+
+    One row per file_a and file_b that share an id, with both sizes, shared_ids and jaccard.
+    """
     return quality.list_overlap(POPULATION.read(spark, data_dir))

@@ -13,49 +13,81 @@ from outreach.sources.tables import INBOX, MEMBERS, POPULATION
 def reminder_status_at_receipt(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Each reminder with the affiliation in force when it arrived, to find people who had left."""
+    """Look up each reminder's recipient as of its day, to find mail to former members.
+
+    One row per document_id, with member_id, the row_seq and status of the record then in force, and
+    whether they were affiliated.
+    """
     inbox, members = INBOX.read(spark, data_dir), MEMBERS.read(spark, data_dir)
     return delivery.status_at_receipt(inbox, members, run.settings)
 
 
 def document_read_rates(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Monthly read rates of reminders beside every other kind of digital document."""
+    """How well reminders are read, compared with the sender's other digital mail.
+
+    One row per received_month and kind: its documents, how many were notified, read, and read
+    within 7 and 30 days, and the read_rate.
+    """
     return delivery.read_rates(INBOX.read(spark, data_dir), run.settings)
 
 
 def read_delay_curve(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The share of reminders still unread after each day, to judge when paper should follow."""
+    """How long it is worth waiting for a reminder to be read before a letter follows.
+
+    One row per delay_days, with the reminders at_risk, the read_documents of that day, and the
+    unread_share that is left.
+    """
     return delivery.read_delay_curve(INBOX.read(spark, data_dir), run.settings, run.run_date)
 
 
 def notification_failure_spikes(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """The days on which notifications failed unusually often."""
+    """Detect outages of the notification service, after which reminders go unnoticed.
+
+    One row per received_day, with documents, failed, failed_reminders, the usual_rate of the four
+    weeks before, and whether it is a spike.
+    """
     return delivery.failure_spikes(INBOX.read(spark, data_dir), run.settings)
 
 
 def member_engagement_profile(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """One row of reading behaviour per recipient, for channel decisions and further study."""
+    """Sum up each recipient's use of the digital mailbox.
+
+    One row per member_id, with documents, read_documents, reminders, first_received_at,
+    last_read_at and the exact median_delay_hours.
+    """
     return readers.engagement_profiles(INBOX.read(spark, data_dir), run.settings)
 
 
 def unread_streaks(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Recipients who ignore document after document, even if one old read keeps them digital."""
+    """Runs of unread documents, which expose readers who have in fact stopped reading.
+
+    One row per member_id, with its streaks, the longest and its longest_start, and the length of
+    the one that is ongoing.
+    """
     return readers.unread_streaks(INBOX.read(spark, data_dir), run.settings)
 
 
 def active_reader_trend(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The exact digital readership at each run date of three years, with gains and losses."""
+    """How the digital readership has grown over three years of monthly runs.
+
+    One row per run_date, with the exact number of active readers and those gained and lost since
+    the run before.
+    """
     return readers.readership_trend(INBOX.read(spark, data_dir), run.settings, run.period)
 
 
 def approx_active_reader_trend(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Every sender's rolling readership, estimated from stored monthly `reader_sketches`."""
+    """The readership of every sender over time, cheaply and to within about one percent.
+
+    Stores `reader_sketches`, one per org and month, and merges them into one row per org and
+    window_end with its readers.
+    """
     sketches = estimates.monthly_reader_sketches(INBOX.read(spark, data_dir), run.settings)
     stored = write_table(sketches, run.folder(spark, "sketches"), "reader_sketches")
     return estimates.rolling_readership(stored, run.period)
@@ -64,18 +96,27 @@ def approx_active_reader_trend(
 def approx_read_delay_quantiles(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """About how long recipients take to read each kind of digital document."""
+    """Typical and worst waiting times until a digital document is read.
+
+    One row per kind, with its documents and the estimates p50_seconds, p90_seconds and p99_seconds.
+    """
     return estimates.read_delay_quantiles(INBOX.read(spark, data_dir), run.settings)
 
 
 def approx_heavy_recipients(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The collective mailboxes that hold 0.1% of the log or more and distort its statistics."""
+    """The shared mailboxes, known by holding 0.1% of the log or more, that skew any average.
+
+    One row per member_id, with its estimated_rows and the log's total_rows.
+    """
     return estimates.heavy_recipients(INBOX.read(spark, data_dir))
 
 
 def approx_list_digital_reach(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """About how much of each supplied target list can be reached digitally."""
+    """A first look at a supplied list: how many of its people would need no letter.
+
+    One row per region and source_file, with estimates of the ids listed and reachable.
+    """
     population, inbox = POPULATION.read(spark, data_dir), INBOX.read(spark, data_dir)
     return estimates.list_digital_reach(population, inbox, run.settings, run.period)

@@ -5,48 +5,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.queries.run import SAMPLE_RUN, Run
-from outreach.sources.tables import INBOX, INBOX_CHANGES, POPULATION, SIGNALS, WORKBOOKS
+from outreach.sources.tables import INBOX, POPULATION
 from outreach.streaming.arrivals import replay
 from outreach.streaming.delivery_log import DeliveryCounts, FollowUpQueue, LatestReads
 from outreach.streaming.targeting import OptOutSuppression, TargetRouting, WorkbookIntake
 
 
 def stream_delivery_counts(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Daily delivery counts per sender, kept right as log rows arrive late and twice."""
+    """Count deliveries from the log stream, each document once however late or often it comes.
+
+    Returns the job's table: one row per received_day and org, with documents, notified and
+    reminders.
+    """
     job = DeliveryCounts(spark, run.folder(spark, "delivery-counts"), run.settings)
-    return replay(job, INBOX.read(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_active_readers(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Each recipient's first and latest digital read, kept up to date from the log stream."""
+    """Follow the log stream to know at any time who reads digitally.
+
+    Returns the job's table: one row per member_id, with first_read_at, last_read_at and whether
+    they are active.
+    """
     job = LatestReads(spark, run.folder(spark, "latest-reads"), run.settings, run.period)
-    return replay(job, INBOX.read(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_unread_reminders(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The queue of reminders awaiting a letter, kept current from the log's change feed."""
+    """Follow the change feed to know at any time which reminders still need a letter.
+
+    Returns the job's queue: one row per document_id, with member_id and followup_month.
+    """
     job = FollowUpQueue(spark, run.folder(spark, "follow-up-queue"), run.settings)
     job.fill(INBOX.read(spark, data_dir))
-    return replay(job, INBOX_CHANGES.read(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_opt_out_suppression(
     spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN
 ) -> DataFrame:
-    """Suppression entries per region, added as opt-outs arrive."""
+    """Follow the signals, so that a targeted member's opt-out takes effect at once.
+
+    Returns the job's table: one row per region and member_id to suppress.
+    """
     population = POPULATION.read(spark, data_dir)
     job = OptOutSuppression(run.folder(spark, "suppression"), population, run.settings)
-    return replay(job, SIGNALS.read(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_target_routing(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """Invitations by channel, added as target list entries arrive and inviting nobody twice."""
-    campaign = run.campaign(spark, data_dir)
-    job = TargetRouting(run.folder(spark, "routing"), campaign)
-    return replay(job, campaign.inputs.population)
+    """Follow the target lists, and invite a due member as soon as one names them.
+
+    Returns the job's invitations: one row per region and member_id, with the channel.
+    """
+    job = TargetRouting(run.folder(spark, "routing"), run.campaign(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """The ledger of target workbooks, each loaded exactly once as it lands."""
+    """Follow the arriving workbooks, loading the ids of each file a single time.
+
+    Returns the job's ledger: one row per file_path, with region, outcome, entries, rejected and
+    id_count.
+    """
     job = WorkbookIntake(spark, run.folder(spark, "intake"))
-    return replay(job, WORKBOOKS.read(spark, data_dir))
+    return replay(job, data_dir)

@@ -69,12 +69,11 @@ def reconcile_deliveries(sent_lists: DataFrame, inbox: DataFrame, settings: Sett
 
 def audit_follow_ups(sent_lists: DataFrame, inbox: DataFrame, settings: Settings) -> DataFrame:
     """Per past campaign: the ids `owed` a letter, and how many got none, one or several."""
-    following_month = F.add_months(month_start("received_at"), 1)
     data_end = F.col("campaign_month").cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     unread = inbox.filter(doc.is_notified_reminder(settings) & doc.is_unread())
     owed = (
         with_clean_id(unread, "beneficiary_id")
-        .withColumn("campaign_month", following_month)
+        .withColumn("campaign_month", doc.follow_up_month())
         .filter(F.col("received_at") <= data_end)
         .select(*_MONTH_AND_ID, F.lit(True).alias("owed"))
     )

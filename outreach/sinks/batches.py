@@ -35,6 +35,9 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self._schema = schema
 
+    def exists(self) -> bool:
+        return bool(self._batches())
+
     def has(self, label: str) -> bool:
         return any(batch.label == label for batch in self._batches())
 
@@ -82,7 +85,7 @@ class KeyedTable(BatchTable):
 
     def fill(self, rows: DataFrame) -> None:
         """Give a new table its first rows, one per key. An existing table is left as it is."""
-        if not self._batches():
+        if not self.exists():
             self.replace(rows, "initial")
 
     def replace(self, rows: DataFrame, label: str) -> None:

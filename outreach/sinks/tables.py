@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.operators.send_lists import LIST_KEY
+from outreach.operators.send_lists import LIST_KEY, SendList
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import SENT_LISTS
 
@@ -24,23 +24,22 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(target / name)
 
 
-def publish_lists(lists: DataFrame, path: str) -> None:
-    """Publish the send lists found in `lists`, leaving every other list at `path` as it is."""
-    target = Folder(lists.sparkSession, path)
-    with _staged(lists, target) as staged:
-        for name in staged.names(depth=len(LIST_KEY)):
-            target.put(staged / name, name)
+def publish_lists(rows: DataFrame, path: str, expected: Sequence[SendList] = ()) -> None:
+    """Publish the send lists found in `rows`, leaving every other list at `path` as it is.
+
+    An `expected` list that has no rows has become empty, so its older version is withdrawn.
+    """
+    target = Folder(rows.sparkSession, path)
+    emptied = ["/".join(map("{}={}".format, LIST_KEY, each)) for each in expected]
+    with _staged(rows, target) as staged:
+        _swap_in(staged, target, {*staged.names(depth=len(LIST_KEY)), *emptied})
 
 
-def publish_months(lists: DataFrame, path: str, months: Sequence[date]) -> None:
+def publish_months(rows: DataFrame, path: str, months: Sequence[date]) -> None:
     """Publish whole campaign months, so that a list that has become empty disappears too."""
-    target = Folder(lists.sparkSession, path)
-    with _staged(lists, target) as staged:
-        for name in (f"campaign_month={month}" for month in months):
-            if staged.has(name):
-                target.put(staged / name, name)
-            else:
-                target.supersede([name])
+    target = Folder(rows.sparkSession, path)
+    with _staged(rows, target) as staged:
+        _swap_in(staged, target, {f"campaign_month={month}" for month in months})
 
 
 def read_published_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -58,3 +57,12 @@ def _staged(lists: DataFrame, target: Folder) -> Iterator[Folder]:
     with target.staging() as stage:
         gathered.write.partitionBy(*LIST_KEY).parquet(f"{stage}/lists")
         yield Folder(lists.sparkSession, f"{stage}/lists")
+
+
+def _swap_in(staged: Folder, target: Folder, partitions: set[str]) -> None:
+    """Replace the named partitions by their staged versions, or by nothing where there is none."""
+    for name in sorted(partitions):
+        if staged.has(name):
+            target.put(staged / name, name)
+        else:
+            target.supersede([name])

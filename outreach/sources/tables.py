@@ -27,9 +27,12 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def path(self, data_dir: str) -> str:
+        """Where the table is stored, as one file or as a folder of them."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table from `<data_dir>/<name>.parquet`, which may be a file or a folder."""
-        return self.conform(spark.read.parquet(f"{data_dir}/{self.name}.parquet"))
+        return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def conform(self, frame: DataFrame) -> DataFrame:
         """Exactly the declared columns of `frame`, whatever the case of their names there.

@@ -2,55 +2,74 @@
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from outreach.operators.frames import union_all
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import Table
-from outreach.sources.workbooks import as_workbooks
+from outreach.sources.workbooks import WORKBOOK_NAMES, as_workbooks
 from outreach.streaming.job import StreamJob
 
-# A backlog is worked off in batches of this size, which also bounds what one key can bring at once.
+# A backlog is worked off in batches of at most this size.
 BYTES_PER_BATCH = 16 * 1024**3
 
+# By default Spark skips a file that is a week older than the newest it has seen, but a file that
+# is moved or copied into a folder often keeps its date.
+_ANY_AGE = "36500d"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def parquet_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The rows of the Parquet files that land anywhere under `folder`, with a declared schema."""
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _file_reader(spark).schema(table.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def workbook_stream(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The .xlsx files that land in each region's folder, as (file_path, region, content)."""
-    options = {"pathGlobFilter": "*.xlsx", "maxBytesPerTrigger": BYTES_PER_BATCH}
+    """The .xlsx files that land in each region's folder, as (file_path, region, content).
+
+    A checkpoint knows its sources by position, so the regions are always taken in order of name.
+    """
+    reader = _file_reader(spark).schema(_BINARY_FILE_SCHEMA).format("binaryFile")
     return union_all(
-        as_workbooks(
-            spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options), region
-        )
-        for region, folder in folders.items()
+        as_workbooks(reader.load(folder, pathGlobFilter=WORKBOOK_NAMES), region)
+        for region, folder in sorted(folders.items())
     )
 
 
-def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Bring a job up to date from a stored table, and return its result.
+def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Bring a job up to date from its source table in `data_dir`, and return the job's result.
 
-    The rows are dealt out unchanged over several deliveries, which land in `<job>/landing` one
-    after the other. The job stops after each and resumes from its checkpoint for the next, and can
-    later go on with whatever else lands there.
+    A table of at least `batches` files is streamed from where it lies. Any other is first cut into
+    that many deliveries to `<job>/landing`; the job stops after each one and resumes from its
+    checkpoint for the next.
     """
-    spark = job.spark
-    landing = Folder(spark, f"{job.path}/landing")
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    with landing.staging() as stage:
-        dealt.write.partitionBy("delivery").parquet(f"{stage}/waiting")
-        waiting = Folder(spark, f"{stage}/waiting")
-        for name in waiting.names():
-            landing.put(waiting / name, uuid.uuid4().hex)
-            job.catch_up(parquet_stream(spark, job.source, landing.path))
+    path = job.source.path(data_dir)
+    stored = job.spark.read.parquet(path)
+    if len(stored.inputFiles()) >= batches:
+        batch_bytes = min(BYTES_PER_BATCH, Folder(job.spark, path).size() // batches)
+        stream = _file_reader(job.spark, batch_bytes).schema(stored.schema).parquet(path)
+        job.catch_up(job.source.conform(stream))
+    else:
+        _deliver_in_turn(job, job.source.conform(stored), batches)
     return job.read()
+
+
+def _deliver_in_turn(job: StreamJob, rows: DataFrame, deliveries: int) -> None:
+    landing = Folder(job.spark, f"{job.path}/landing")
+    rows_per_file = math.ceil(rows.count() / deliveries)
+    with landing.staging() as stage:
+        waiting = Folder(job.spark, f"{stage}/waiting")
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path)
+        names = waiting.names()
+        for turn in range(min(deliveries, len(names))):
+            for name in names[turn::deliveries]:
+                landing.put(waiting / name, name)
+            job.catch_up(parquet_stream(job.spark, job.source, landing.path))
+
+
+def _file_reader(spark: SparkSession, batch_bytes: int = BYTES_PER_BATCH) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
-from outreach.functions.dates import moment, month_start
+from outreach.functions.dates import moment
 from outreach.functions.identifiers import clean_id, with_clean_id
 from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document
 from outreach.operators.frames import union_all
 from outreach.periods import Period
 from outreach.session import run_together
-from outreach.settings import Settings
+from outreach.settings import Settings, SettingsError
 from outreach.sinks.batches import BatchTable, KeyedTable
 from outreach.sources.tables import INBOX, INBOX_CHANGES
 from outreach.streaming.job import StreamJob, first_arrivals
@@ -102,6 +102,25 @@ class LatestReads(StreamJob):
         is_recent = F.col("last_read_at") >= moment(self._period.lookback_start)
         return self._readers.read().withColumn("active", is_recent)
 
+    def condense(self, inbox: DataFrame) -> DataFrame:
+        """A far shorter log that gives the job's period the same send lists as `inbox`.
+
+        It has each reader's last read from this table, and from `inbox` only last month's unread
+        reminders. A monthly run on it scans one month of the log instead of the whole lookback.
+        """
+        if not self._readers.exists():
+            raise SettingsError(f"{self.path} holds no reader table")
+        last_reads = self._readers.read().select(
+            F.col("member_id").alias("beneficiary_id"),
+            F.lit(self._settings.org).alias("org"),
+            F.lit(1).alias("is_read"),
+            F.lit(self._settings.digital_channel).alias("channel"),
+            F.col("last_read_at").alias("read_at"),
+        )
+        unread = inbox.filter(doc.is_unread_reminder(self._settings, self._period))
+        # As a constant, the flag lets the optimizer see that these rows hold no reads.
+        return union_all([unread.withColumn("is_read", F.lit(0)), last_reads])
+
 
 class FollowUpQueue(StreamJob):
     """The reminders that await a paper follow-up, kept current from the log's change feed.
@@ -146,5 +165,5 @@ class FollowUpQueue(StreamJob):
         return [
             F.col("document_id"),
             clean_id(F.col("beneficiary_id")).alias("member_id"),
-            F.add_months(month_start("received_at"), 1).alias("followup_month"),
+            doc.follow_up_month().alias("followup_month"),
         ]

@@ -8,7 +8,7 @@ from outreach.queries.catalog import all_queries
 from outreach.sinks.tables import read_published_lists
 from outreach.sinks.workbooks import read_exported_lists
 from outreach.sources.embedded import embedded_database
-from outreach.sources.tables import CampaignInputs
+from outreach.sources.tables import INBOX, CampaignInputs
 from outreach.streaming.delivery_log import FollowUpQueue
 from outreach.streaming.targeting import WorkbookIntake
 from tests.support.cases import CASES, EXPECTED_COUNTS, EXPECTED_LISTS
@@ -34,6 +34,10 @@ def member_database(spark, cases_dir, monkeypatch):
         yield
 
 
+def exported(spark, output):
+    return rows(read_exported_lists(spark, output).select("region", "channel", "member_id"))
+
+
 def test_campaign_from_a_database_and_workbooks(spark, outreach, output, member_database, tmp_path):
     ids = list(CASES)
     (tmp_path / "south").mkdir()
@@ -46,8 +50,37 @@ def test_campaign_from_a_database_and_workbooks(spark, outreach, output, member_
     ]
 
     assert outreach("campaign", *RUN, "--from-database", *files) == 0
-    exported = read_exported_lists(spark, output).select("region", "channel", "member_id")
-    assert rows(exported) == EXPECTED_LISTS
+    assert exported(spark, output) == EXPECTED_LISTS
+
+
+def test_campaign_from_the_reader_table_of_the_stream(spark, outreach, output, cases_dir, tmp_path):
+    landing, readers = str(tmp_path / "landing"), str(tmp_path / "readers")
+    campaign = ["campaign", *RUN, "--data", cases_dir, "--readers", readers]
+    with pytest.raises(SystemExit):
+        outreach(*campaign)
+
+    INBOX.read(spark, cases_dir).write.parquet(landing)
+    cli.main(["stream", "latest-reads", *map(str, RUN), "--landing", landing, "--output", readers])
+    assert outreach(*campaign) == 0
+    assert exported(spark, output) == EXPECTED_LISTS
+
+
+def test_campaign_from_the_stored_log(spark, outreach, output, cases_dir):
+    campaign = ["campaign", *RUN, "--data", cases_dir, "--stored-log", f"{output}/delivery_log"]
+    with pytest.raises(SystemExit):
+        outreach(*campaign)
+
+    assert outreach("query", "inbox_change_merge", *RUN, "--data", cases_dir) == 0
+    assert outreach(*campaign) == 0
+    assert exported(spark, output) == EXPECTED_LISTS
+
+
+def test_each_region_adds_its_lists_to_the_history(spark, outreach, cases_dir, tmp_path):
+    history = str(tmp_path / "sent")
+    campaign = ["campaign", *RUN, "--data", cases_dir, "--publish", history]
+    for region in SETTINGS.region_names:
+        assert outreach(*campaign, "--region", region) == 0
+    assert rows(read_published_lists(spark, history).drop("campaign_month")) == EXPECTED_LISTS
 
 
 def test_nothing_starts_without_a_required_setting(outreach, output, cases_dir, tmp_path, capsys):
@@ -76,6 +109,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
 
 
+def test_list_describes_one_query_in_full(capsys):
+    assert cli.main(["list", "active_readers"]) == 0
+    assert "last_read_at" in capsys.readouterr().out
+
+
 def test_fetch(spark, outreach, output, member_database):
     sql = "SELECT row_seq, member_id FROM members WHERE province = 4"
     assert outreach("fetch", "members", "--sql", sql, "--name=some", "--split-column=row_seq") == 0

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from outreach.operators.frames import literal_rows
+from outreach.operators.send_lists import SendList
 from outreach.plans.delivery_log import StoredLog, load_archive
 from outreach.plans.target_lists import StoredTargets
 from outreach.reports.quality import validate_member_records
@@ -51,6 +52,9 @@ def test_publishing_a_list_leaves_the_files_of_the_others(spark, output):
     assert rows(read_published_lists(spark, output)) == [(*ebox, "1"), (*paper, "3")]
     assert set(ebox_folder.iterdir()) == before
 
+    publish_lists(newer.limit(0), output, expected=[SendList(*paper)])
+    assert rows(read_published_lists(spark, output)) == [(*ebox, "1")]
+
 
 def test_a_keyed_table_applies_each_batch_once_and_compacts(spark, output, monkeypatch):
     def batch(*values):

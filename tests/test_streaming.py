@@ -1,13 +1,19 @@
+import os
+from dataclasses import replace
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from outreach.queries import streams, streams_sql
 from outreach.queries.run import SAMPLE_RUN
 from outreach.sinks.batches import BatchTable
+from outreach.sources.tables import INBOX
 from outreach.streaming.arrivals import parquet_stream, workbook_stream
 from outreach.streaming.delivery_log import DeliveryCounts, FollowUpQueue, LatestReads
 from outreach.streaming.targeting import OptOutSuppression, TargetRouting, WorkbookIntake
-from tests.support.compare import rows
+from tests.support.compare import assert_same_table, rows, run_sql
 from tests.support.tables import PERIOD, SETTINGS, arrow_table, at, change, document, frame
 from tests.support.workbooks import workbook
 
@@ -144,3 +150,33 @@ def test_workbook_files_are_loaded_once_across_a_stop(spark, tmp_path, output, m
     assert [row[2] for row in rows(job.targets.read())] == ["1", "2", "3"]
     assert [row[0][-6:] for row in rows(job.quarantine.read())] == ["c.xlsx"]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_file_is_loaded_whatever_its_date_and_the_order_of_regions(spark, tmp_path, output):
+    folders = {region: tmp_path / region for region in SETTINGS.region_names}
+    for folder in folders.values():
+        folder.mkdir()
+        (folder / "new.xlsx").write_bytes(workbook("EXID", "1"))
+    job = WorkbookIntake(spark, output)
+    job.catch_up(workbook_stream(spark, {region: str(folders[region]) for region in folders}))
+
+    old = folders["Wallonie"] / "OLD.XLSX"
+    old.write_bytes(workbook("EXID", "2"))
+    os.utime(old, (at("2020-01-01").timestamp(),) * 2)
+    job.catch_up(workbook_stream(spark, {r: str(folders[r]) for r in reversed(folders)}))
+
+    loaded = rows(job.targets.read().select("region", "member_id"))
+    assert loaded == [("Brussels", "1"), ("Wallonie", "1"), ("Wallonie", "2")]
+
+
+@pytest.mark.parametrize("in_place", [False, True], ids=["one file", "partitioned"])
+def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path, output, in_place):
+    data_dir = str(tmp_path) if in_place else awkward_dir
+    if in_place:
+        INBOX.read(spark, awkward_dir).write.parquet(INBOX.path(data_dir), partitionBy="is_read")
+
+    counts = streams.stream_delivery_counts(spark, data_dir, replace(SAMPLE_RUN, output=output))
+
+    assert_same_table(counts.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_DELIVERY_COUNTS))
+    assert len(list(Path(output).glob("checkpoint/commits/[0-9]*"))) >= 3
+    assert Path(output, "landing").exists() != in_place

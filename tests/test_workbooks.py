@@ -58,6 +58,15 @@ def test_cells_keep_their_place_and_spelling():
     ]
 
 
+def test_a_sheet_of_many_chunks_keeps_every_cell():
+    texts = [f"{number} é" * (number % 7 + 1) for number in range(5000)]
+    content = workbook_of(
+        "".join(f'<row><c t="s"><v>{index}</v></c></row>' for index in range(len(texts))),
+        "".join(f"<si><t>{text}</t></si>" for text in texts),
+    )
+    assert xlsx.read_first_sheet(content) == [(row, 1, t) for row, t in enumerate(texts, start=1)]
+
+
 # All of these are deliberately corrupted for the test.
 @pytest.mark.parametrize(
     "content",
