@@ -22,10 +22,8 @@ _PADDING = r"\p{IsWhite_Space}*+"
 _ALREADY_CLEAN = r"\A[1-9][0-9]{0,17}+\z"
 _SHORT_INTEGER = r"\A *+[0-9]{1,18}+ *+\z"
 _INTEGER = rf"\A{_PADDING}[+-]?[0-9]++{_PADDING}\z"
-_DECIMAL = (
-    rf"\A{_PADDING}([+-]?)(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?{_PADDING}\z"
-)
-_DIGITS_BEYOND_64_BITS = 20
+_DECIMAL = rf"\A{_PADDING}[+-]?([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?{_PADDING}\z"
+_THROUGH_20TH_DIGIT = r"\A(?<before>[^1-9eE]*+(?:[0-9]\.?+){19})[0-9]"
 
 
 def strip_white_space(text: Column | str) -> Column:
@@ -85,10 +83,13 @@ def _with_member_id(
 
 
 def _whole_part(text: Column) -> Column:
-    """Shift the decimal point in the digits themselves, as floats and decimals would both round."""
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, i) for i in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    # An exponent may be absent or of any length; with '.0' appended it is always a valid double.
-    width = F.length(digits) - F.length(fraction) + F.concat(exponent, F.lit(".0")).cast("double")
-    bounded = F.greatest(F.least(width, F.lit(_DIGITS_BEYOND_64_BITS)), F.lit(0)).cast("int")
-    return F.concat(sign, F.lit("0"), F.rpad(digits, bounded, "0")).try_cast("bigint")
+    """The exact whole part of a decimal number of any length, or null beyond 64 bits.
+
+    The cast to a decimal rounds, so a long run of nines could carry into the whole part. An id has
+    at most 19 digits, and zeroing the 20th significant one breaks that run without touching them.
+    A double only sorts out the exponents that are too extreme for a decimal.
+    """
+    number = strip_white_space(text)
+    magnitude = F.abs(number.cast("double"))
+    decimal = F.regexp_replace(number, _THROUGH_20TH_DIGIT, "${before}0").cast("decimal(38, 19)")
+    return F.when(magnitude < 0.5, 0).when(magnitude < 1e19, decimal.try_cast("bigint"))

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
-from outreach.functions.identifiers import with_id_text
+from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.functions.logic import is_true
 from outreach.models import classifier
 from outreach.operators.engagement import recipient_documents
-from outreach.operators.frames import union_all
 from outreach.periods import Period
 from outreach.session import materialize
 from outreach.settings import Settings
@@ -79,44 +78,41 @@ def _examples(
     inbox: DataFrame, members: DataFrame, settings: Settings, features: list[Column]
 ) -> DataFrame:
     """Every notified reminder with its label and what was known before the day it arrived."""
-    documents = materialize(
-        recipient_documents(
-            inbox.filter(F.isnotnull("received_at")),
-            F.to_date("received_at").alias("day"),
-            F.when(doc.is_timed_read(), F.to_date("read_at")).alias("read_day"),
-            is_true(doc.is_notified_reminder(settings)).alias("reminder"),
-            is_true(doc.is_read_within(doc.DAYS_TO_READ)).cast("int").alias("label"),
-        )
+    dated = inbox.filter(F.isnotnull("received_at"))
+    reminders = recipient_documents(
+        dated.filter(doc.is_notified_reminder(settings)),
+        F.to_date("received_at").alias("day"),
+        is_true(doc.is_read_within(doc.DAYS_TO_READ)).cast("int").alias("label"),
     )
-    known = _history(documents).join(classifier.member_traits(members), "member_id", "left")
-    return (
-        documents.filter("reminder")
-        .join(known, ["member_id", "day"])
-        .select("document_id", "member_id", "day", "label", classifier.feature_array(features))
+    known = _history(dated, settings).join(classifier.member_traits(members), "member_id", "left")
+    return reminders.join(known, ["member_id", "day"]).select(
+        "document_id", "member_id", "day", "label", classifier.feature_array(features)
     )
 
 
-def _history(documents: DataFrame) -> DataFrame:
+def _history(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Per recipient and day with a reminder, what they had received and read on earlier days.
 
     Events are first counted per day, so even a collective mailbox has a window no longer than the
-    calendar. A read never precedes its document's day, so no reminder sees its own.
+    calendar. A read never precedes its document's day, so no reminder sees its own. The log's few
+    repeated rows hardly move a feature, and are not worth a shuffle to remove.
     """
-    receipts = documents.select("member_id", "day", "reminder", F.lit(False).alias("is_read"))
-    reads = documents.filter(F.isnotnull("read_day")).select(
-        "member_id", F.col("read_day").alias("day"), "reminder", F.lit(True).alias("is_read")
+    days = F.array(F.to_date("received_at"), F.when(doc.is_timed_read(), F.to_date("read_at")))
+    receipts_and_reads = (
+        with_id_number(inbox, "beneficiary_id")
+        .withColumn("reminder", is_true(doc.is_notified_reminder(settings)))
+        .select("member_id", "reminder", F.posexplode(days).alias("is_read", "day"))
+        .dropna(subset="day")
     )
-    is_read, reminder = F.col("is_read"), F.col("reminder")
+    is_read, reminder = doc.is_read(), F.col("reminder")
     events = {
         "received": ~is_read,
         "read": is_read,
         "reminders": reminder & ~is_read,
         "reminders_read": reminder & is_read,
     }
-    daily = (
-        union_all([receipts, reads])
-        .groupBy("member_id", "day")
-        .agg(*(F.count_if(event).alias(name) for name, event in events.items()))
+    daily = receipts_and_reads.groupBy("member_id", "day").agg(
+        *(F.count_if(event).alias(name) for name, event in events.items())
     )
     by_day = Window.partitionBy("member_id").orderBy("day")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Per-key results that depend on order, computed without sorting any whole key in one task.
+"""Results that depend on order, computed without sorting any whole key in one task.
 
 A collective mailbox can hold a third of the delivery log, which rules out a plain window per
 recipient.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from outreach.operators.frames import broadcast_if_small, lookup_table, union_all
 from outreach.session import materialize
 
+# A key with more rows than this is not left to a single task.
 HEAVY_ROWS = 500_000
 # The sample that looks for heavy keys draws about this many rows of the lightest one.
 _SAMPLED_PER_HEAVY_KEY = 200
@@ -26,6 +27,38 @@ def running(partition: Sequence[str], *order: Column | str) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def heavy_keys(rows: DataFrame, key: str, heavy_rows: int) -> DataFrame:
+    """A stored table of the keys that may have more than `heavy_rows`, with their likely `size`.
+
+    It comes from a sample, so it may decide how work is divided but never what the result is.
+    """
+    share = min(1.0, _SAMPLED_PER_HEAVY_KEY / heavy_rows)
+    drawn = rows.select(key).sample(share, seed=1)
+    sizes = drawn.groupBy(key).agg((F.count("*") / share).alias("size"))
+    return materialize(sizes.filter(F.col("size") > heavy_rows / 2))
+
+
+def without_floods(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Reduce a row that is repeated very often to one, given that rows with one `key` are copies.
+
+    All other rows stay as and where they are. Afterwards no key is too heavy to be shuffled by.
+    """
+    floods = heavy_keys(rows, key, heavy_rows)
+    if floods.isEmpty():
+        return rows
+    floods = broadcast_if_small(floods)
+    combined = rows.join(floods, key, "left_semi").distinct()
+    return rows.join(floods, key, "left_anti").unionByName(combined)
+
+
+def sorted_distinct(rows: DataFrame, *order: str) -> DataFrame:
+    """One row for each value of the `order` columns, sorted by them, from a single shuffle.
+
+    Equal rows meet in one task, so pass the rows through `without_floods` first.
+    """
+    return rows.repartitionByRange(*order).dropDuplicates(list(order)).sortWithinPartitions(*order)
+
+
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each event the `value` of its key's latest version on or before its day, or null.
 
@@ -50,9 +83,7 @@ def exact_median(
     values in the order of the square root of the key's rows. `rows` is read up to three times.
     """
     values = rows.select(key, value).dropna(subset=value)
-    share = min(1.0, _SAMPLED_PER_HEAVY_KEY / heavy_rows)
-    sizes = values.sample(share, seed=1).groupBy(key).agg((F.count("*") / share).alias("size"))
-    suspects = materialize(sizes.filter(F.col("size") > heavy_rows / 2))
+    suspects = heavy_keys(values, key, heavy_rows)
     if largest := suspects.agg(F.max("size")).first()[0]:
         accuracy = math.isqrt(int(largest))
         margin = min(0.5, 2 / accuracy + 2 / heavy_rows)
@@ -76,49 +107,72 @@ def streaks(rows: DataFrame, key: str, time: str, tie_break: str, breaks: str) -
     (the earliest among equals), and the length of the one that is `ongoing` at the key's last row.
 
     Range partitioning cuts the ordered rows into slices of equal size, so a heavy key spans many.
-    Each slice hands on at most three pieces per key: the runs at its two ends, which may continue
-    next door, and a summary of all runs in between.
+    Runs are found within each slice, and only a few rows per slice are then stitched together.
     """
-    sliced = rows.repartitionByRange(key, time, tie_break).withColumn(
-        "slice", F.spark_partition_id()
-    )
-    in_slice = [key, "slice"]
-    breaks_so_far = F.count_if(breaks).over(running(in_slice, time, tie_break))
-    runs = (
-        sliced.withColumn("run", breaks_so_far)
-        .withColumn("slice_breaks", F.max("run").over(Window.partitionBy(*in_slice)))
-        .groupBy(*in_slice, "slice_breaks", "run")
+    in_order = rows.repartitionByRange(key, time, tie_break)
+    sliced = in_order.withColumn("slice", F.spark_partition_id())
+    pieces = _three_pieces(_runs_within_slices(sliced, key, time, tie_break, breaks), key)
+    return (
+        _stitched(pieces, key)
+        .groupBy(key)
         .agg(
-            F.count_if(~F.col(breaks)).alias("length"),
-            F.min(F.when(~F.col(breaks), F.col(time))).alias("start"),
+            F.sum("streaks").alias("streaks"),
+            F.max("length").alias("longest"),
+            _start_of_longest().alias("longest_start"),
+            F.max_by("length", "run").alias("ongoing"),
         )
+        .filter("streaks > 0")
     )
-    rank = F.struct((-F.col("length")).alias("shortness"), "start")
-    inner = (F.col("run") > 0) & (F.col("run") < F.col("slice_breaks"))
-    pieces = (
-        runs.groupBy(
-            *in_slice, "slice_breaks", F.when(inner, 1).otherwise(F.col("run")).alias("run")
+
+
+def _runs_within_slices(
+    sliced: DataFrame, key: str, time: str, tie_break: str, breaks: str
+) -> DataFrame:
+    """The `length`, which may be 0, and the `start` of each `run`.
+
+    A run is numbered by the breaks before it, from 0 to the key's `slice_breaks` in that slice.
+    """
+    in_slice, continues = [key, "slice"], ~F.col(breaks)
+    return (
+        sliced.withColumn("run", F.count_if(breaks).over(running(in_slice, time, tie_break)))
+        .groupBy(*in_slice, "run")
+        .agg(
+            F.count_if(continues).alias("length"),
+            F.min(F.when(continues, F.col(time))).alias("start"),
         )
-        .agg(F.count_if(F.col("length") > 0).alias("streaks"), F.min(rank).alias("best"))
-        .withColumn("own_breaks", F.when(F.col("run") == F.col("slice_breaks"), F.col("run")))
+        .withColumn("slice_breaks", F.max("run").over(Window.partitionBy(*in_slice)))
+        .filter("length > 0 OR run = slice_breaks")
+    )
+
+
+def _three_pieces(runs: DataFrame, key: str) -> DataFrame:
+    """Keep a slice's first and last run, which may go on next door, and fold the others into one.
+
+    The folded row stands for as many `streaks` as it took in, and is the longest of them.
+    """
+    is_inner = (F.col("run") > 0) & (F.col("run") < F.col("slice_breaks"))
+    piece = F.when(is_inner, 1).otherwise(F.col("run")).alias("run")
+    return runs.groupBy(key, "slice", "slice_breaks", piece).agg(
+        F.count_if(F.col("length") > 0).alias("streaks"),
+        F.max("length").alias("length"),
+        _start_of_longest().alias("start"),
     )
+
+
+def _stitched(pieces: DataFrame, key: str) -> DataFrame:
+    """Number the runs through all of a key's slices, and join the pieces that share a number."""
+    own_breaks = F.when(F.col("run") == F.col("slice_breaks"), F.col("slice_breaks"))
     earlier = Window.partitionBy(key).orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
-    joined = (
-        pieces.withColumn("run", F.col("run") + F.zeroifnull(F.sum("own_breaks").over(earlier)))
+    return (
+        pieces.withColumn("run", F.col("run") + F.zeroifnull(F.sum(own_breaks).over(earlier)))
         .groupBy(key, "run")
         .agg(
             F.max("streaks").alias("streaks"),
-            (-F.sum("best.shortness")).alias("length"),
-            F.min("best.start").alias("start"),
+            F.sum("length").alias("length"),
+            F.min("start").alias("start"),
         )
     )
-    return (
-        joined.groupBy(key)
-        .agg(
-            F.sum("streaks").alias("streaks"),
-            F.max("length").alias("longest"),
-            F.min(rank)["start"].alias("longest_start"),
-            F.max_by("length", "run").alias("ongoing"),
-        )
-        .filter("streaks > 0")
-    )
+
+
+def _start_of_longest() -> Column:
+    return F.min(F.struct(-F.col("length"), "start"))["start"]

@@ -13,6 +13,7 @@ from outreach.functions.identifiers import with_clean_id
 from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document, without_never
 from outreach.operators.frames import union_all
+from outreach.operators.ordered import sorted_distinct, without_floods
 from outreach.session import run_together
 from outreach.settings import SettingsError
 from outreach.sinks.batches import KeyedTable
@@ -30,23 +31,22 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
     """
     spark = inbox.sparkSession
     folder = Folder(spark, output)
-    schema = _checked(inbox).schema
+    checked = _checked(without_floods(inbox, "document_id"))
 
     def stored() -> list[DataFrame]:
         names = filter(folder.has, ("archive", "quarantine"))
-        return [spark.read.schema(schema).parquet(folder / name) for name in names]
+        return [spark.read.schema(checked.schema).parquet(folder / name) for name in names]
 
     known = stored()
 
     def new_documents(condition: Column) -> DataFrame:
-        # Checking a row a second time is cheaper than shuffling the columns that the check adds.
-        rows = _checked(inbox).filter(condition).select(*INBOX.columns)
-        if known:
-            rows = rows.join(union_all(known), "document_id", "left_anti")
-        return _checked(rows.distinct())
-
-    sound = new_documents(F.col("outcome") == LOADED)
-    faulty = new_documents(F.col("outcome") != LOADED)
+        rows = checked.filter(condition)
+        return rows.join(union_all(known), "document_id", "left_anti") if known else rows
+
+    # In order of time, a task writes to one or two months instead of a small file to each.
+    by_time = ("received_month", "received_at", "document_id")
+    sound = sorted_distinct(new_documents(F.col("outcome") == LOADED), *by_time)
+    faulty = new_documents(F.col("outcome") != LOADED).distinct()
     run_together(
         spark,
         lambda: sound.write.parquet(folder / "archive", "append", partitionBy="received_month"),
@@ -82,8 +82,10 @@ class StoredLog:
         self._table = KeyedTable(spark, path, schema, key=["document_id"])
 
     def fill(self, inbox: DataFrame) -> None:
-        """Store the log, unless that was done before."""
-        self._table.fill(without_never(inbox).distinct())
+        """Store the log, unless that was done before, in an order that lets scans skip months."""
+        if not self._table.exists():
+            rows = without_never(without_floods(inbox, "document_id"))
+            self._table.fill(sorted_distinct(rows, "received_at", "document_id"))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes that are repeated or outdated are ignored."""

@@ -21,8 +21,7 @@ FROM lists l WHERE member_id NOT IN ({rules.OBJECTORS}) GROUP BY member_id"""
 _JANUARY = "DATE '2026-01-31'"
 _OTHER_ELIGIBLE = rules.ranked(
     rules.pairs(f"(SELECT {_JANUARY} AS run_date)", signal="NOMAIL"),
-    provinces="(3, 5, 6, 10)",
-    code=f"coverage_code IS NULL OR {rules.ALLOWED_CODE}",
+    "province IN (3, 5, 6, 10)",
 )
 CAMPAIGN_CUSTOM_PRESET = f"""
 WITH log AS (SELECT * FROM {LOG} WHERE id IS NOT NULL),
@@ -69,7 +68,8 @@ ELIGIBLE_MEMBERS = f"SELECT * EXCLUDE (run_date) FROM {rules.eligible(THIS_RUN)}
 ELIGIBLE_MEMBERS_COLLAPSED = (
     f"SELECT * EXCLUDE (run_date) FROM {rules.collapsed(rules.pairs(THIS_RUN))}"
 )
-ELIGIBLE_MEMBERS_RANKED = f"SELECT * EXCLUDE (run_date) FROM {rules.ranked(rules.pairs(THIS_RUN))}"
+ELIGIBLE_MEMBERS_RANKED = f"""
+SELECT * EXCLUDE (run_date) FROM {rules.ranked(rules.pairs(THIS_RUN), rules.COUNTS_IN_WALLONIE)}"""
 
 TARGET_POPULATION = f"""
 SELECT region, id AS member_id, count(*) AS entry_count

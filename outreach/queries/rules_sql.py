@@ -17,6 +17,7 @@ KNOWN_READ = "is_read = 1 AND read_at < TIMESTAMP '9999-01-01'"
 TIMED_READ = f"{KNOWN_READ} AND read_at >= received_at"
 KIND = "coalesce(split_part(doc_name, '_', 1), '')"
 ALLOWED_CODE = "coverage_code >= '000' AND coverage_code NOT BETWEEN '750' AND '755'"
+COUNTS_IN_WALLONIE = f"province IN {WALLONIE_PROVINCES} AND coverage_code IS NOT NULL"
 BIRTH_MONTH = "TRY_CAST(substr(birth_ymd::VARCHAR, 5, 2) AS INTEGER)"
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
@@ -120,10 +121,11 @@ FROM {record_pairs} WHERE member_id IS NOT NULL AND (coverage_code IS NULL OR {A
 GROUP BY 1, 2)"""
 
 
-def ranked(record_pairs: str, provinces: str = WALLONIE_PROVINCES, code: str = ALLOWED_CODE) -> str:
+def ranked(record_pairs: str, condition: str = "true") -> str:
     return f"""(
 SELECT run_date, trim(p.member_id, ' ') AS member_id, province, coverage_code, birth_ymd, opt_out
-FROM {record_pairs} p WHERE p.member_id IS NOT NULL AND province IN {provinces} AND ({code})
+FROM {record_pairs} p
+WHERE p.member_id IS NOT NULL AND (coverage_code IS NULL OR {ALLOWED_CODE}) AND {condition}
 QUALIFY row_number() OVER (
     PARTITION BY run_date, trim(p.member_id, ' ') ORDER BY row_seq, code_seq) = 1)"""
 
@@ -132,7 +134,7 @@ def eligible(runs: str) -> str:
     return f"""(
 WITH record_pairs AS {pairs(runs)}
 SELECT 'Brussels' AS region, * FROM {collapsed("record_pairs")}
-UNION ALL SELECT 'Wallonie', * FROM {ranked("record_pairs")})"""
+UNION ALL SELECT 'Wallonie', * FROM {ranked("record_pairs", COUNTS_IN_WALLONIE)})"""
 
 
 def cohort(runs: str) -> str:

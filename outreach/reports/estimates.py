@@ -68,7 +68,9 @@ def heavy_recipients(inbox: DataFrame, one_in: int = 1000) -> DataFrame:
     second scan counts just those, so the ordinary recipients are never shuffled.
     """
     ids = with_id_number(inbox, "beneficiary_id").select("member_id")
-    (candidates,) = ids.freqItems(["member_id"], support=1 / (2 * one_in)).first()
+    # One task merges the summaries, so there is one per core rather than one per file.
+    per_core = ids.coalesce(inbox.sparkSession.sparkContext.defaultParallelism)
+    (candidates,) = per_core.freqItems(["member_id"], support=1 / (2 * one_in)).first()
     known = grid(inbox.sparkSession, "candidate bigint", candidates or [])
     return (
         ids.join(F.broadcast(known), F.col("member_id") == F.col("candidate"), "left")

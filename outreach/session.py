@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -69,8 +68,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """`materialize` several independent frames at the same time."""
-    return run_together(frames[0].sparkSession, *(partial(materialize, f) for f in frames))

@@ -4,11 +4,19 @@ from outreach.session import build_session
 
 
 def local_session():
-    """A small local session, in a zone with summer time to show that no result depends on it."""
+    """A small local session that, like a cluster, tries a failed task again.
+
+    Its zone has summer time, to show that no result depends on it.
+    """
     return build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # The tables are tiny, so quick compilation and small memory pages pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Europe/Brussels",
             "spark.sql.codegen.cache.maxEntries": "5000",

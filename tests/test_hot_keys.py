@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from outreach.operators import frames
 from outreach.operators.frames import literal_rows, lookup_table, spread
-from outreach.operators.ordered import as_of_join, exact_median, streaks
+from outreach.operators.ordered import (
+    as_of_join,
+    exact_median,
+    sorted_distinct,
+    streaks,
+    without_floods,
+)
 from outreach.reports.quality import list_overlap
 from tests.support.compare import rows
 from tests.support.tables import frame
@@ -63,6 +69,16 @@ def test_medians_stay_exact_for_heavy_keys(spark, distinct_values):
     assert rows(medians) == [(0, None), *expected]
 
 
+def test_a_flood_of_copies_is_combined_before_the_rows_are_sorted(finely_split):
+    records = [(key, key % 50 or None) for key in [*range(300), *range(100), *[7] * 5000]]
+    table = literal_rows(finely_split, records, "key int, time int")
+
+    calmed = without_floods(table, "key", heavy_rows=1000)
+    assert calmed.count() == 399
+    expected = rows(table.select("time", "key").distinct())
+    assert sorted_distinct(calmed, "time", "key").select("time", "key").collect() == expected
+
+
 def test_as_of_join_takes_the_version_of_the_same_day_and_keeps_every_event(spark):
     events = literal_rows(spark, [(1, 4), (1, 5), (1, 5), (1, 9), (2, 9)], "key int, day int")
     history = [(1, 5, "a"), (1, 7, "b"), (3, 1, "c")]

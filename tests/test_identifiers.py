@@ -25,6 +25,10 @@ SPELLINGS = {
     "1.23e2": ("123", None),
     "12345E-2": ("123", None),
     "0." + "9" * 60: ("0", None),
+    "7." + "9" * 20: ("7", None),
+    "9" * 3000 + "e-2990": ("9" * 10, None),
+    "-9223372036854775808." + "9" * 30: ("-9223372036854775808", None),
+    "1e-999999999": ("0", None),
     "0" * 500 + "7": ("7", "7"),
     "0." + "0" * 300 + "7e301": ("7", None),
     "0e" + "9" * 400: ("0", None),
@@ -36,6 +40,7 @@ SPELLINGS = {
 NOT_IDS = [
     *(None, "", " ", ".", "-", "e3", "1e", "1.2.3", "1 2", "1,234", "123d", "NaN", "inf", "0x1F"),
     *("9223372036854775808", "1e19", "1e" + "9" * 400, "\x00123", "\N{FULLWIDTH DIGIT ONE}"),
+    *("1e2147483647", "9" * 19 + ".9", "9999999999999998000"),
 ]
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from outreach.functions import xlsx
@@ -184,6 +185,25 @@ def test_a_long_list_continues_in_numbered_files_that_a_shorter_one_supersedes(s
     assert len(list(Path(output).glob("_superseded/*/[!.]*.xlsx"))) == 4
 
 
+def test_a_task_that_fails_while_writing_leaves_no_extra_file(spark, output, monkeypatch):
+    write_column, built = xlsx.write_column, []
+
+    def fail_on_third_file(*args, **kwargs):
+        built.append(args)
+        if len(built) == 3 and TaskContext.get().attemptNumber() == 0:
+            Path(f"{output}.failed").touch()
+            raise ConnectionResetError
+        return write_column(*args, **kwargs)
+
+    monkeypatch.setattr(xlsx, "write_column", fail_on_third_file)
+    export_paper(spark, output, range(100, 195))
+
+    assert Path(f"{output}.failed").exists()
+    assert sorted(file_sizes(output).values()) == [0, 5, *[10] * 9]
+    exported = rows(read_exported_lists(spark, output).select("member_id"))
+    assert exported == [(str(i),) for i in range(100, 195)]
+
+
 def test_a_half_written_list_is_not_visible(spark, output, monkeypatch):
     put = Folder.put
 
