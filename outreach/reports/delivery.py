@@ -12,7 +12,7 @@ from outreach.functions.dates import moment, month_start, packed
 from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.functions.logic import is_true
 from outreach.operators.eligibility import is_invited_class
-from outreach.operators.engagement import distinct_documents, recipient_documents
+from outreach.operators.engagement import count_documents, recipient_documents
 from outreach.operators.ordered import as_of_join, running
 from outreach.session import materialize
 from outreach.settings import Settings
@@ -44,23 +44,15 @@ def status_at_receipt(inbox: DataFrame, members: DataFrame, settings: Settings)
 
 def read_rates(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Per month and kind of digital document: how many were notified, read, and read quickly."""
-    flags = {
-        "notified": doc.is_notified(settings),
-        "read_documents": doc.is_read(),
-        "read_in_7_days": doc.is_read_within(7),
-        "read_in_30_days": doc.is_read_within(30),
-    }
-    documents = distinct_documents(
+    counts = count_documents(
         inbox.filter(doc.is_digital(settings) & F.isnotnull("received_at")),
-        month_start("received_at").alias("received_month"),
-        doc.document_kind().alias("kind"),
-        *(flag.alias(name) for name, flag in flags.items()),
-    )
-    return (
-        documents.groupBy("received_month", "kind")
-        .agg(F.count("*").alias("documents"), *(F.count_if(name).alias(name) for name in flags))
-        .withColumn("read_rate", F.col("read_documents") / F.col("documents"))
+        {"received_month": month_start("received_at"), "kind": doc.document_kind()},
+        notified=doc.is_notified(settings),
+        read_documents=doc.is_read(),
+        read_in_7_days=doc.is_read_within(7),
+        read_in_30_days=doc.is_read_within(30),
     )
+    return counts.withColumn("read_rate", F.col("read_documents") / F.col("documents"))
 
 
 def read_delay_curve(inbox: DataFrame, settings: Settings, cutoff: date) -> DataFrame:
@@ -76,13 +68,11 @@ def read_delay_curve(inbox: DataFrame, settings: Settings, cutoff: date) -> Data
     )
     was_read = doc.is_read_before(cutoff)
     waited = F.when(was_read, F.col("read_at")).otherwise(moment(cutoff)) - F.col("received_at")
-    delay_days = F.extract(F.lit("DAY"), waited).alias("delay_days")
+    delay = {"delay_days": F.extract(F.lit("DAY"), waited)}
     stays_unread = 1 - F.col("read_documents") / F.col("at_risk")
     return (
-        distinct_documents(observed, delay_days, was_read.alias("was_read"))
-        .groupBy("delay_days")
-        .agg(F.count("*").alias("ended"), F.count_if("was_read").alias("read_documents"))
-        .withColumn("at_risk", F.sum("ended").over(running([], F.desc("delay_days"))))
+        count_documents(observed, delay, read_documents=was_read)
+        .withColumn("at_risk", F.sum("documents").over(running([], F.desc("delay_days"))))
         .filter("read_documents > 0")
         .withColumn("unread_share", F.product(stays_unread).over(running([], "delay_days")))
         .select("delay_days", "at_risk", "read_documents", "unread_share")
@@ -98,16 +88,11 @@ def failure_spikes(
     runs over one row per day.
     """
     failed = F.col("notify_status") == settings.failed_status
-    documents = distinct_documents(
+    daily = count_documents(
         inbox.filter(doc.is_from(settings) & F.isnotnull("received_at")),
-        F.to_date("received_at").alias("received_day"),
-        failed.alias("failed"),
-        (failed & doc.is_unread() & doc.is_reminder(settings)).alias("failed_reminder"),
-    )
-    daily = documents.groupBy("received_day").agg(
-        F.count("*").alias("documents"),
-        F.count_if("failed").alias("failed"),
-        F.count_if("failed_reminder").alias("failed_reminders"),
+        {"received_day": F.to_date("received_at")},
+        failed=failed,
+        failed_reminders=failed & doc.is_unread() & doc.is_reminder(settings),
     )
     recent = Window.orderBy(F.unix_date("received_day")).rangeBetween(-days, -1)
     usual_failed, usual_documents = (F.sum(name).over(recent) for name in ("failed", "documents"))

@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 
 from outreach.functions import xlsx
 from outreach.operators.frames import literal_rows, union_all
-from outreach.operators.send_lists import FILE_NAME, LIST_KEY, SendList, list_named
+from outreach.operators.routing import CHANNELS
+from outreach.operators.send_lists import (
+    FILE_NAME,
+    LIST_KEY,
+    SendList,
+    by_calendar_month,
+    clean_entries,
+    expected_lists,
+    list_named,
+)
+from outreach.session import materialize
 from outreach.sinks.folder import Folder
 from outreach.sources.workbooks import ID_HEADER, LOADED, as_workbooks, scan_workbooks
 
@@ -37,8 +47,8 @@ def export_lists(
     """Write each of `lists` with its member_ids from `rows`, superseding its older files.
 
     An empty list gets a file with only the header. Executors build the workbooks, at most one
-    sheet's worth of ids at a time. `rows` may be read more than once, so it should be a stored
-    table; a caller that knows the size of the `longest` list saves one pass.
+    sheet's worth of ids at a time. A caller that knows a size which the `longest` list does not
+    exceed saves a pass over `rows`.
     """
     if not lists:
         return
@@ -63,6 +73,14 @@ def export_lists(
                 folder.put(source, _part_name(each.file_name, part))
 
 
+def export_history(sent_lists: DataFrame, regions: Sequence[str], path: str) -> None:
+    """Export the regions' distinct clean ids, with all their lists for each month that occurs."""
+    sent = sent_lists.filter(F.col("region").isin(*regions) & F.col("channel").isin(*CHANNELS))
+    sizes = by_calendar_month(sent).groupBy(*LIST_KEY).count()
+    months, longest = sizes.agg(F.collect_set("campaign_month"), F.max("count")).first()
+    export_lists(clean_entries(sent).distinct(), expected_lists(months, regions), path, longest)
+
+
 def read_exported_lists(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all finished lists at `path`, each with the `file_name` of its list's first file.
 
@@ -109,7 +127,7 @@ def _with_parts(ids: DataFrame, longest: int, ids_per_file: int) -> DataFrame:
     if longest <= ids_per_file:
         return ids.withColumn("part", F.lit(1))
     bucket = F.pmod(F.xxhash64("member_id"), F.lit(longest // ids_per_file + 1))
-    bucketed = ids.withColumn("bucket", bucket)
+    bucketed = materialize(ids.withColumn("bucket", bucket))
     starts, filled = [], Counter()
     for number, index, size in sorted(bucketed.groupBy("list", "bucket").count().collect()):
         starts.append((number, index, filled[number]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ _STATE_DEFAULTS = {
     # The row count is only a metric, and costs one more lookup for every row written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The defaults pass through the session, so jobs that share one have to start in turn.
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -58,7 +61,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream every `interval`, such as "5 minutes", or once through if None."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, _STATE_DEFAULTS):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)

@@ -1,5 +1,7 @@
 """Every query that can be stated in SQL returns what DuckDB does for that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from outreach.queries.catalog import all_queries
@@ -9,18 +11,34 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The queries of all selected tests. Planning takes most of their time, so several overlap."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            futures[name, tables] = pool.submit(run, name, request.getfixturevalue(tables))
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, expected_sql(QUERIES[name]))
+def test_query_matches_its_sql(started, request, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), expected_sql(QUERIES[name]))
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+    assert_same_table(started[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_query_handles_empty_tables(started, empty_dir, name, tables):
+    result = started[name, tables].result()
     if name in WITH_SQL:
         assert_same_table(result, run_sql(empty_dir, expected_sql(QUERIES[name])))
     else:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outreach.operators import frames
+from outreach.operators.engagement import count_documents
 from outreach.operators.frames import literal_rows, lookup_table, spread
 from outreach.operators.ordered import (
     as_of_join,
@@ -79,6 +80,14 @@ def test_a_flood_of_copies_is_combined_before_the_rows_are_sorted(finely_split):
     assert sorted_distinct(calmed, "time", "key").select("time", "key").collect() == expected
 
 
+def test_documents_are_counted_once_whatever_their_ids(spark):
+    ids = [*range(-70, 200), -(2**63), 2**63 - 1, 2**32, 2**32 + 32]
+    log = literal_rows(spark, [(i,) for i in ids + ids[::3]], "document_id bigint").repartition(3)
+    number = F.col("document_id")
+    counts = count_documents(log, {"negative": number < 0}, even=number % 2 == 0)
+    assert rows(counts) == [(False, 203, 102), (True, 71, 36)]
+
+
 def test_as_of_join_takes_the_version_of_the_same_day_and_keeps_every_event(spark):
     events = literal_rows(spark, [(1, 4), (1, 5), (1, 5), (1, 9), (2, 9)], "key int, day int")
     history = [(1, 5, "a"), (1, 7, "b"), (3, 1, "c")]
