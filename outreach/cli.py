@@ -136,8 +136,11 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _intake(args: argparse.Namespace) -> None:
     """Load the target workbooks that land in each region's folder, each exactly once."""
+    folders = dict(args.workbooks)
+    if len(folders) < len(args.workbooks):
+        raise SettingsError("intake watches one folder per region")
     spark = build_session()
-    stream = workbook_stream(spark, dict(args.workbooks))
+    stream = workbook_stream(spark, folders)
     WorkbookIntake(spark, args.output).start(stream, args.interval).awaitTermination()
 
 

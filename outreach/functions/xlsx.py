@@ -11,7 +11,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from string import digits
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
@@ -66,17 +66,19 @@ class UnreadableWorkbook(ValueError):
     """The bytes are not a complete .xlsx workbook."""
 
 
-def read_first_sheet(content: bytes) -> list[Cell]:
+def read_first_sheet(content: bytes, keep: Callable[[Cell], bool] | None = None) -> list[Cell]:
     """The non-empty cells of the first sheet as (row, column, text), counted from 1.
 
-    Numbers keep the spelling they have in the file, so long ids lose no digits.
+    Numbers keep the spelling they have in the file, so long ids lose no digits. Cells that `keep`
+    turns down are dropped as they are read, and take no memory.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _locate_parts(archive)
             items = _children(archive, strings_part, "{*}sst") if strings_part else ()
             shared = {index: _string_text(item) for index, item in enumerate(items)}
-            return list(_cells(_children(archive, sheet_part, "*/{*}sheetData"), shared))
+            rows = _children(archive, sheet_part, "*/{*}sheetData")
+            return list(filter(keep, _cells(rows, shared)))
     except (MemoryError, RecursionError):
         raise
     except Exception as error:
@@ -143,11 +145,11 @@ def _cells(rows: Iterable[Element], shared: dict[int, str]) -> Iterator[Cell]:
         row_number, column = int(row.get("r") or row_number + 1), 0
         for cell in row:
             column += 1
-            if reference := cell.get("r"):
-                letters = reference.rstrip(digits)
+            if address := cell.get("r"):
+                letters = address.rstrip(digits)
                 if letters not in columns:
                     columns[letters] = _column_number(letters)
-                row_number, column = int(reference[len(letters) :]), columns[letters]
+                row_number, column = int(address[len(letters) :]), columns[letters]
             if not 1 <= row_number <= SHEET_ROWS:
                 raise ValueError(f"row {row_number} is outside the sheet")
             if text := _cell_text(cell, shared):

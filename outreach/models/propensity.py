@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from outreach.functions import documents as doc
 from outreach.functions.identifiers import with_id_text
 from outreach.operators.engagement import recipient_documents
-from outreach.operators.frames import literal_rows, lookup_table
+from outreach.operators.frames import broadcast_if_small, literal_rows, lookup_table
 from outreach.session import materialize
 from outreach.settings import Settings
 
@@ -63,7 +63,7 @@ def fit_read_effects(
     kinds = _solve_directly(cells) if kind_count <= direct_kinds else _solve_iteratively(cells)
     effect = F.sum(F.col("r") - F.col("n") * F.col("effect")) / (F.sum("n") + PENALTY)
     recipients = (
-        cells.join(kinds, "kind")
+        cells.join(broadcast_if_small(kinds), "kind")
         .groupBy("member_id")
         .agg(F.sum("n").alias("documents"), (1 + effect).alias("read_index"))
     )
@@ -106,7 +106,7 @@ def _solve_directly(cells: DataFrame) -> DataFrame:
         np.array([k.total for k in kinds]) - sums[:, size],
     )
     rows = zip((k.kind for k in kinds), effects.tolist(), strict=True)
-    return F.broadcast(literal_rows(spark, rows, "kind string, effect double"))
+    return literal_rows(spark, rows, "kind string, effect double")
 
 
 def _solve_iteratively(cells: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
     error = first_error = total(state, residual**2 / weight)
     for _ in range(_MAX_STEPS):
         if error <= _TOLERANCE**2 * max(first_error, 1.0):
-            return lookup_table(state.select("kind", "effect"))
+            return materialize(state.select("kind", "effect"))
         pushed = cells.join(lookup_table(state.select("kind", direction)), "kind")
         state = materialize(state.join(absorbed(pushed, F.col("n") * direction), "kind"))
         image = weight * direction - F.col("absorbed")

@@ -108,8 +108,9 @@ def streaks(rows: DataFrame, key: str, time: str, tie_break: str, breaks: str) -
 
     Range partitioning cuts the ordered rows into slices of equal size, so a heavy key spans many.
     Runs are found within each slice, and only a few rows per slice are then stitched together.
+    Equal rows count once; they meet in one task, so pass the rows through `without_floods` first.
     """
-    in_order = rows.repartitionByRange(key, time, tie_break)
+    in_order = rows.repartitionByRange(key, time, tie_break).distinct()
     sliced = in_order.withColumn("slice", F.spark_partition_id())
     pieces = _three_pieces(_runs_within_slices(sliced, key, time, tie_break, breaks), key)
     return (

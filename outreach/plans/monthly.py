@@ -127,6 +127,8 @@ def _release(campaign: Campaign, result: RegionResult, output: str, history: str
     folder = Folder(campaign.inputs.spark, output)
     folder.write_csv(f"{region}_Validation_{month:%m_%Y}.csv", report)
     log.info("%s %s", region, ", ".join(f"{name}={count}" for name, count in counts.items()))
+    if not counts["base"]:
+        log.warning("%s has nobody in its cohort; check its target lists", region)
 
 
 def _check_files(campaign: Campaign, regions: list[RegionResult], output: str) -> dict[str, bool]:

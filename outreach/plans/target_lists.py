@@ -34,11 +34,13 @@ def load_workbook_targets(files: DataFrame, output: str) -> DataFrame:
     """
     scanned = materialize(workbooks.scan_workbooks(files, workbooks.ID_HEADER))
     entries = workbooks.id_entries(scanned)
-    run_together(
+    quarantined, _ = run_together(
         files.sparkSession,
         partial(write_table, workbooks.unusable_files(scanned), output, "quarantined_files"),
         partial(write_table, entries.filter("member_id IS NULL"), output, "rejected_entries"),
     )
+    if not quarantined.isEmpty():
+        log.warning("some workbooks are unusable; see %s/quarantined_files", output)
     return entries
 
 

@@ -9,8 +9,9 @@ from outreach.functions import documents as doc
 from outreach.functions.dates import month_start
 from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.operators.engagement import distinct_documents
-from outreach.operators.frames import grid, lookup_table, mark
+from outreach.operators.frames import broadcast_if_small, grid, lookup_table, mark
 from outreach.periods import Period
+from outreach.session import materialize
 from outreach.settings import Settings
 
 # 2^14 registers or ids per summary give a standard error of 0.8%.
@@ -102,11 +103,12 @@ def list_digital_reach(
     theta = F.least(F.lit(1.0), sketch_size / F.approx_count_distinct("member_id"))
     thresholds = lookup_table(entries.groupBy(*key).agg(theta.alias("theta")))
     unit_hash = F.xxhash64("member_id") / 2.0**64 + 0.5
-    sketches = lookup_table(
+    sketches = materialize(
         entries.join(thresholds, key).filter(unit_hash <= F.col("theta")).distinct()
     )
     reads = with_id_number(inbox.filter(doc.is_recent_read(settings, period)), "beneficiary_id")
-    readers = reads.join(sketches, "member_id", "left_semi").select("member_id").distinct()
+    sampled = broadcast_if_small(sketches.select("member_id"))
+    readers = reads.join(sampled, "member_id", "left_semi").select("member_id").distinct()
     counts = {"listed": F.count("*"), "reachable": F.count_if("active")}
     return (
         mark(sketches, readers, "active")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
 from outreach.functions.dates import in_mask
-from outreach.functions.identifiers import with_id_text
+from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.functions.logic import sum_where
 from outreach.operators.engagement import active_runs, recipient_documents
 from outreach.operators.frames import grid, union_all
-from outreach.operators.ordered import exact_median, streaks
+from outreach.operators.ordered import exact_median, streaks, without_floods
 from outreach.periods import Period
 from outreach.session import materialize
 from outreach.settings import Settings
@@ -46,10 +46,9 @@ def engagement_profiles(inbox: DataFrame, settings: Settings) -> DataFrame:
 def unread_streaks(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Per recipient who ever left a digital document unread, the runs of such documents."""
     usable = doc.is_digital(settings) & F.col("is_read").isin(0, 1) & F.isnotnull("received_at")
-    documents = recipient_documents(
-        inbox.filter(usable), "received_at", doc.is_read().alias("was_read")
-    )
-    return with_id_text(streaks(documents, "member_id", "received_at", "document_id", "was_read"))
+    rows = with_id_number(without_floods(inbox, "document_id").filter(usable), "beneficiary_id")
+    documents = rows.select("member_id", "received_at", "document_id", doc.is_read().alias("read"))
+    return with_id_text(streaks(documents, "member_id", "received_at", "document_id", "read"))
 
 
 def readership_trend(

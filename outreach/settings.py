@@ -57,6 +57,8 @@ class Region:
             f"the provinces of {self.name} must be a list of numbers",
         )
         _require(self.merge in ("collapse", "rank"), "merge must be 'collapse' or 'rank'")
+        for name in (field.name for field in fields(self) if field.type == "bool"):
+            _require(isinstance(getattr(self, name), bool), f"{name} must be true or false")
 
 
 BRUSSELS = Region(

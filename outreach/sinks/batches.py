@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outreach.operators.frames import literal_rows, union_all
 from outreach.sinks.folder import Folder
 
 REMOVED = "removed"
@@ -68,6 +68,8 @@ class BatchTable:
         return max((batch.number + 1 for batch in self._batches()), default=0)
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
+        if not batches:
+            return literal_rows(self._spark, [], self._schema)
         paths = [self._folder / batch.name for batch in batches]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
@@ -125,7 +127,7 @@ class KeyedTable(BatchTable):
         numbered = (self._scan([d]).withColumn("batch", F.lit(d.number)) for d in deltas)
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch"))
         return (
-            reduce(DataFrame.unionByName, numbered)
+            union_all(numbered)
             .withColumn("age", F.row_number().over(newest_first))
             .filter("age = 1")
             .drop("batch", "age")

@@ -8,7 +8,7 @@ list is finished exactly when that file is present.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outreach.functions import xlsx
-from outreach.operators.frames import literal_rows, union_all
+from outreach.operators.frames import literal_rows, lookup_table, union_all
+from outreach.operators.ordered import running
 from outreach.operators.routing import CHANNELS
 from outreach.operators.send_lists import (
     FILE_NAME,
@@ -128,14 +129,11 @@ def _with_parts(ids: DataFrame, longest: int, ids_per_file: int) -> DataFrame:
         return ids.withColumn("part", F.lit(1))
     bucket = F.pmod(F.xxhash64("member_id"), F.lit(longest // ids_per_file + 1))
     bucketed = materialize(ids.withColumn("bucket", bucket))
-    starts, filled = [], Counter()
-    for number, index, size in sorted(bucketed.groupBy("list", "bucket").count().collect()):
-        starts.append((number, index, filled[number]))
-        filled[number] += size
-    offsets = literal_rows(ids.sparkSession, starts, "list int, bucket bigint, start bigint")
+    start = F.sum("count").over(running(["list"], "bucket")) - F.col("count")
+    starts = bucketed.groupBy("list", "bucket").count().withColumn("start", start)
     rank = F.row_number().over(Window.partitionBy("list", "bucket").orderBy("member_id"))
     return (
-        bucketed.join(F.broadcast(offsets), ["list", "bucket"])
+        bucketed.join(lookup_table(starts), ["list", "bucket"])
         .withColumn("part", F.ceil((F.col("start") + rank) / ids_per_file).cast("int"))
         .select("list", "part", "member_id")
     )

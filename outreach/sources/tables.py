@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import join_pieces
@@ -35,24 +35,29 @@ class Table:
         return self.conform(spark.read.parquet(self.path(data_dir)))
 
     def conform(self, frame: DataFrame) -> DataFrame:
-        """Exactly the declared columns of `frame`, whatever the case of their names there.
-
-        A text that arrives as a list of pieces, as some database drivers deliver ids, is joined.
-        """
+        """Exactly the declared columns of `frame`, whatever the case of their names there."""
         found = {name.lower(): (name, kind) for name, kind in frame.dtypes}
         missing = [name for name in self.columns if name not in found]
         if missing:
             raise SchemaError(f"{self.name} lacks the columns: {', '.join(missing)}")
         if frame.dtypes == list(self.columns.items()):
             return frame
-        columns = []
-        for name, kind in self.columns.items():
-            stored_name, stored_kind = found[name]
-            column = F.col(stored_name)
-            if kind == "string" and stored_kind.startswith("array"):
-                column = join_pieces(column)
-            columns.append(column.cast(kind).alias(name))
-        return frame.select(*columns)
+        return frame.select(
+            *(_convert(*found[name], kind).alias(name) for name, kind in self.columns.items())
+        )
+
+
+def _convert(name: str, stored_kind: str, kind: str) -> Column:
+    """A column in its declared type.
+
+    A text that arrives as a list of pieces, as some databases deliver ids, is joined. A province,
+    flag or packed date that arrives as text and is no number becomes null, which fails every rule.
+    """
+    if kind == "string" and stored_kind.startswith("array"):
+        return join_pieces(name)
+    if kind == "int" and stored_kind == "string":
+        return F.col(name).try_cast("double").try_cast(kind)
+    return F.col(name).cast(kind)
 
 
 _DOCUMENT_STATE = {

@@ -55,19 +55,25 @@ def scan_workbooks(workbooks: DataFrame, only_column: str | None = None) -> Data
         def verdict(outcome: str, reason: str | None = None) -> tuple:
             return file_path, region, outcome, reason, None, None, None, None
 
+        def may_be_wanted(cell: xlsx.Cell) -> bool:
+            row, column, text = cell
+            if row == 1:
+                names[column] = text.upper()
+            return row > 1 and only_column in (None, names.get(column, only_column))
+
+        names: dict[int, str] = {}
         try:
-            cells = xlsx.read_first_sheet(content)
+            cells = xlsx.read_first_sheet(content, may_be_wanted)
         except xlsx.UnreadableWorkbook as error:
             yield verdict(UNREADABLE, str(error))
             return
-        names = {column: text.upper() for row, column, text in cells if row == 1}
         wanted = min((c for c, name in names.items() if name == only_column), default=None)
         if only_column and wanted is None:
             yield verdict(NO_ID_COLUMN, f"row 1 of the first sheet has no {only_column}")
             return
         yield verdict(LOADED)
         for row, column, text in cells:
-            if row > 1 and wanted in (None, column):
+            if wanted in (None, column):
                 yield file_path, region, None, None, row, column, names.get(column), text
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

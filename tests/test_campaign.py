@@ -59,6 +59,12 @@ def test_inputs_may_use_any_case_and_deliver_ids_in_pieces(inputs):
     assert rows(INBOX.conform(shouted)) == rows(inputs.inbox)
 
 
+def test_a_number_stored_as_text_is_read_leniently(inputs):
+    texts = F.explode(F.lit(["10", " 4 ", "5.0", "n/a", "NaN", "1e99"]))
+    provinces = MEMBERS.conform(inputs.members.limit(1).withColumn("province", texts))
+    assert [row.province for row in provinces.collect()] == [10, 4, 5, None, None, None]
+
+
 def test_a_missing_column_is_an_error(inputs):
     with pytest.raises(SchemaError, match="members lacks the columns: province"):
         MEMBERS.conform(inputs.members.drop("province"))

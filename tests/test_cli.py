@@ -143,3 +143,9 @@ def test_intake(spark, outreach, output, tmp_path):
     (tmp_path / "landing" / "a.xlsx").write_bytes(workbook("EXID", "7"))
     assert outreach("intake", f"--workbooks=Brussels={tmp_path}/landing") == 0
     assert rows(WorkbookIntake(spark, output).read())[0][1:] == ("Brussels", "loaded", 1, 0, 1)
+
+
+def test_intake_refuses_two_folders_for_one_region(outreach, capsys):
+    with pytest.raises(SystemExit):
+        outreach("intake", "--workbooks=Brussels=a", "--workbooks=Brussels=b")
+    assert "one folder per region" in capsys.readouterr().err

@@ -54,7 +54,8 @@ def test_streaks_continue_across_slices(finely_split, break_share):
             longest = max(runs, key=len)
             ongoing = 0 if events[-1][2] else len(runs[-1])
             expected.append((key, len(runs), len(longest), longest[0][0], ongoing))
-    table = literal_rows(finely_split, records, "key int, time int, tie int, breaks boolean")
+    repeated = records + records[::4]
+    table = literal_rows(finely_split, repeated, "key int, time int, tie int, breaks boolean")
     assert rows(streaks(table, "key", "time", "tie", "breaks")) == expected
 
 

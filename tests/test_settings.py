@@ -39,6 +39,8 @@ def test_a_missing_or_blank_setting_is_refused(name):
         {"regions": [asdict(BRUSSELS) | {"name": "../North"}]},
         {"regions": [asdict(BRUSSELS) | {"merge": "first"}]},
         {"regions": [asdict(BRUSSELS) | {"provinces": 10}]},
+        {"regions": [asdict(BRUSSELS) | {"keep_missing_code": "no"}]},
+        {"regions": [asdict(BRUSSELS), asdict(BRUSSELS) | {"name": "BRUSSELS"}]},
     ],
 )
 def test_a_wrong_setting_is_refused(wrong):
