@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.models.reminder_reading import score_with_saved_model
@@ -50,6 +51,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except (SettingsError, tables.SchemaError) as error:
         parser.exit(2, f"outreach: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"outreach: {error.getMessageParameters()['path']} does not exist\n")
 
 
 def _campaign(args: argparse.Namespace) -> int:

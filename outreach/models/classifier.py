@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +60,13 @@ def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """Replace `features` by `score`, the predicted chance of label 1."""
-    predicted = model.transform(examples.withColumn("features", array_to_vector("features")))
-    kept = (name for name in examples.columns if name != "features")
-    return predicted.select(*kept, vector_to_array("probability")[1].alias("score"))
+    """Replace `features` by `score`, the predicted chance of label 1.
+
+    As a plain expression this is compiled with the scan, which the model's `transform` is not.
+    """
+    terms = (F.get("features", i) * weight for i, weight in enumerate(model.coefficients.tolist()))
+    margin = sum(terms, F.lit(model.intercept))
+    return examples.withColumn("score", 1 / (1 + F.exp(-margin))).drop("features")
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from outreach.sinks.folder import Folder
 from outreach.sources.tables import INBOX
 
 LOADED = "loaded"
+_TIME_ORDER = ("received_at", "document_id")
 
 
 def load_archive(inbox: DataFrame, output: str) -> DataFrame:
@@ -44,8 +45,7 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
         return rows.join(union_all(known), "document_id", "left_anti") if known else rows
 
     # In order of time, a task writes to one or two months instead of a small file to each.
-    by_time = ("received_month", "received_at", "document_id")
-    sound = sorted_distinct(new_documents(F.col("outcome") == LOADED), *by_time)
+    sound = sorted_distinct(new_documents(F.col("outcome") == LOADED), *_TIME_ORDER)
     faulty = new_documents(F.col("outcome") != LOADED).distinct()
     run_together(
         spark,
@@ -85,7 +85,7 @@ class StoredLog:
         """Store the log, unless that was done before, in an order that lets scans skip months."""
         if not self._table.exists():
             rows = without_never(without_floods(inbox, "document_id"))
-            self._table.fill(sorted_distinct(rows, "received_at", "document_id"))
+            self._table.fill(sorted_distinct(rows, *_TIME_ORDER))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes that are repeated or outdated are ignored."""

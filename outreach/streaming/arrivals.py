@@ -20,6 +20,8 @@ BYTES_PER_BATCH = 16 * 1024**3
 # By default Spark skips a file that is a week older than the newest it has seen, but a file that
 # is moved or copied into a folder often keeps its date.
 _ANY_AGE = "36500d"
+# Small enough for a delivery to be read by several tasks.
+_ROWS_PER_FILE = 250_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -60,7 +62,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
 
 def _deliver_in_turn(job: StreamJob, rows: DataFrame, deliveries: int) -> None:
     landing = Folder(job.spark, f"{job.path}/landing")
-    rows_per_file = math.ceil(rows.count() / deliveries)
+    rows_per_file = min(math.ceil(rows.count() / deliveries), _ROWS_PER_FILE)
     with landing.staging() as stage:
         waiting = Folder(job.spark, f"{stage}/waiting")
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path)

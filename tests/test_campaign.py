@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from outreach.operators.opt_outs import objectors
+from outreach.operators.routing import single_contacts
 from outreach.operators.send_lists import SendList
 from outreach.plans import monthly
 from outreach.plans.backfill import past_send_lists, run_backfill
@@ -16,7 +18,7 @@ from outreach.sinks.tables import read_published_lists
 from outreach.sources.tables import INBOX, MEMBERS, CampaignInputs, SchemaError
 from tests.support.cases import EXPECTED_COUNTS, EXPECTED_LISTS
 from tests.support.compare import rows
-from tests.support.tables import PERIOD, RUN_DATE, SETTINGS
+from tests.support.tables import PERIOD, RUN_DATE, SETTINGS, document, frame, member
 from tests.support.workbooks import id_column
 
 MAY = date(2026, 5, 1)
@@ -52,6 +54,33 @@ def test_the_cohort_scope_spares_objectors_and_outsiders(inputs):
     }
 
 
+def test_a_single_contact_goes_to_the_own_region_and_never_to_an_objector(spark):
+    people = [member("1"), member("2", province=4), member("3", province=4, birth_ymd=19600810)]
+    inputs = CampaignInputs(
+        frame(spark, "members", [*people, member("4")]),
+        frame(spark, "coverage", [{"member_id": key, "coverage_code": "110"} for key in "23"]),
+        frame(spark, "signals", [{"target_id": "04", "signal_id": "OPTOUT", "inactive": 0}]),
+        frame(
+            spark,
+            "population",
+            [{"raw_id": key, "region": name} for key in "1234" for name in SETTINGS.region_names],
+        ),
+        frame(
+            spark,
+            "inbox",
+            [document(int(key), key, read="2026-04-11") for key in "12"]
+            + [document(10 + int(key), key) for key in "2345"],
+        ),
+    )
+    decisions = Campaign(inputs, SETTINGS, RUN_DATE).decisions
+    assert rows(single_contacts(decisions, objectors(inputs.signals, SETTINGS))) == [
+        (MAY, "Brussels", "ebox", "1"),
+        (MAY, "Brussels", "paper", "5"),
+        (MAY, "Wallonie", "paper", "2"),
+        (MAY, "Wallonie", "paper", "3"),
+    ]
+
+
 def test_inputs_may_use_any_case_and_deliver_ids_in_pieces(inputs):
     pieces = inputs.inbox.withColumn("beneficiary_id", F.split("beneficiary_id", ""))
     shouted = pieces.toDF(*map(str.upper, pieces.columns)).withColumn("EXTRA", F.lit(1))

@@ -93,6 +93,13 @@ def test_nothing_starts_without_a_required_setting(outreach, output, cases_dir,
     assert not Path(output).exists()
 
 
+def test_a_missing_input_table_is_named(outreach, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        outreach("campaign", *RUN, "--data", tmp_path)
+    assert stop.value.code == 2
+    assert "members.parquet does not exist" in capsys.readouterr().err
+
+
 def test_backfill(spark, outreach, output, cases_dir):
     assert outreach("backfill", *RUN, "--data", cases_dir, "--first-month", "2025-05") == 0
     months = read_published_lists(spark, output).select("campaign_month").distinct()

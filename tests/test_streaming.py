@@ -10,7 +10,7 @@ from outreach.queries import streams, streams_sql
 from outreach.queries.run import SAMPLE_RUN
 from outreach.sinks.batches import BatchTable
 from outreach.sources.tables import INBOX
-from outreach.streaming.arrivals import parquet_stream, workbook_stream
+from outreach.streaming.arrivals import parquet_stream, replay, workbook_stream
 from outreach.streaming.delivery_log import DeliveryCounts, FollowUpQueue, LatestReads
 from outreach.streaming.targeting import OptOutSuppression, TargetRouting, WorkbookIntake
 from tests.support.compare import assert_same_table, rows, run_sql
@@ -72,6 +72,19 @@ def test_a_late_old_read_never_moves_the_last_read_back(spark, output, run_with_
     ]
 
 
+def test_a_run_on_the_reader_table_scans_only_last_month_of_the_log(spark, cases_dir, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    readers = LatestReads(session, output, SETTINGS, PERIOD)
+    replay(readers, cases_dir, batches=2)
+    condensed = readers.condense(INBOX.read(session, cases_dir))
+
+    mentions = SAMPLE_RUN.campaign(session, cases_dir, inbox=condensed).mentions
+    steps = mentions._jdf.queryExecution().executedPlan().toString().splitlines()
+    (scan,) = (step for step in steps if "inbox.parquet" in step)
+    assert "GreaterThanOrEqual(received_at,2026-04-01T00:00)" in scan
+
+
 def test_a_late_older_change_never_revives_a_queue_entry(spark, output, run_with_stop):
     def make_job():
         queue = FollowUpQueue(spark, output, SETTINGS)
