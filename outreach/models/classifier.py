@@ -64,7 +64,8 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
     As a plain expression this is compiled with the scan, which the model's `transform` is not.
     """
-    terms = (F.get("features", i) * weight for i, weight in enumerate(model.coefficients.tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.get("features", position) * weight for position, weight in enumerate(weights))
     margin = sum(terms, F.lit(model.intercept))
     return examples.withColumn("score", 1 / (1 + F.exp(-margin))).drop("features")
 
