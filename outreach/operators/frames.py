@@ -40,7 +40,12 @@ def mark(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, as text, take at most BROADCAST_BYTES."""
+    """Mark a stored table for broadcast if its rows, as text, take at most BROADCAST_BYTES.
+
+    A table whose files alone are larger than that is ruled out without being read.
+    """
+    if int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()) > BROADCAST_BYTES:
+        return stored
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
+from typing import Any, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from outreach.sinks.folder import Folder
+from outreach.sinks.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -51,16 +52,54 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/outreach/{purpose}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """Working tables on shared storage, which survive the loss of executors.
+
+    They are removed on leaving a `with` block or by `close`, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = TemporaryFolder(spark, f"{shared_root(spark).rstrip('/')}/outreach")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.close()
+
+    def new_path(self) -> str:
+        return self._folder / uuid.uuid4().hex
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once. Parquet keeps column pruning and gives the planner true sizes."""
+        path = self.new_path()
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def close(self) -> None:
+        self._folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once for several uses, as a table that survives the loss of executors.
+    """Store a frame until the application ends, for results that the caller may read at any time.
 
-    Parquet keeps column pruning and gives the planner true sizes. The table is removed when the
-    application ends.
+    Tables that only lead up to a result belong in a `Scratch` block.
     """
-    spark = frame.sparkSession
-    scratch = Folder.temporary(spark, f"{shared_root(spark).rstrip('/')}/outreach")
-    frame.write.parquet(scratch / "rows")
-    return spark.read.schema(frame.schema).parquet(scratch / "rows")
+    return Scratch(frame.sparkSession).store(frame)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the session leaves open, for the queries that start inside the block."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

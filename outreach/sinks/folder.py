@@ -29,13 +29,10 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(settings)
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
-        """A newly made subfolder of `parent` that is removed when the application ends."""
-        folder = cls(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-        folder._make(folder.path)
-        folder._files.deleteOnExit(folder._to_path(folder.path))
-        return folder
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it names the same place on every machine."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -102,3 +99,16 @@ class Folder:
         self._make(target.rpartition("/")[0])
         if not self._files.rename(self._to_path(source), self._to_path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder of `parent` that lasts until `remove` or the application's end."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._make(self.path)
+        self._files.deleteOnExit(self._to_path(self.path))
+
+    def remove(self) -> None:
+        self._files.delete(self._to_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._to_path(self.path))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from outreach.session import session_defaults
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import Table
 
@@ -61,7 +62,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process the stream every `interval`, such as "5 minutes", or once through if None."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _STARTING, _defaults(self.spark, _STATE_DEFAULTS):
+        with _STARTING, session_defaults(self.spark, _STATE_DEFAULTS):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -95,16 +96,3 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open, for a query to copy as it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
