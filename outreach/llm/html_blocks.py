@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # What an element says of its contents. LAYOUT is furniture too, unless it wraps the article.
@@ -47,20 +47,29 @@ _MAIN_WORDS = frozenset("content main".split())
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read very long numbers. Eight digits are already beyond all characters.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]+)")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element. `zone` is the strongest marking of it and its ancestors, made by `owner`."""
+    """An element. `zone` is the strongest marking of it and its ancestors, made by `owner`.
+
+    Elements are numbered in page order, and `last` is the number of the last one inside.
+    """
 
     tag: str
     parent: Element | None
     zone: int = PLAIN
+    classes: str | None = None
+    number: int = 0
+    last: int = 0
     owner: Element | None = None
     container: Element | None = None
     is_unseen: bool = False
     in_link: bool = False
     wraps_article: bool = False
+    children: list[Element] = field(default_factory=list)
 
 
 @dataclass
@@ -73,7 +82,7 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and spaces collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(lambda match: f"&#{match[1][:8]}", html))
     return reader.finish()
 
 
@@ -95,6 +104,8 @@ class _BlockReader(HTMLParser):
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()
         self._end_block()
+        for element in reversed(self._elements):
+            element.parent.last = max(element.parent.last, element.last)
         for element in self._elements:
             parent = element.parent
             if element.zone <= parent.zone or (element.zone == LAYOUT and element.wraps_article):
@@ -115,7 +126,8 @@ class _BlockReader(HTMLParser):
                 self._parts.append(" ")
             return
         parent, attributes = self._current, dict(attrs)
-        element = Element(tag, parent, _marking(tag, attributes))
+        element = Element(tag, parent, _marking(tag, attributes), attributes.get("class"))
+        element.number = element.last = len(self._elements) + 1
         element.container = element if is_block else parent.container
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element.is_unseen = (
@@ -123,6 +135,7 @@ class _BlockReader(HTMLParser):
             or _is_unseen(tag, attributes)
             or (not is_block and element.zone >= LAYOUT)
         )
+        parent.children.append(element)
         self._elements.append(element)
         self._open[tag] += 1
         self._current = element

@@ -1,30 +1,24 @@
 """The main text of web pages, by block rules in two passes (after Pomikálek, 2011).
 
 The first pass judges each block alone, by its link density, length and stop-word density, and by
-whether the markup calls its place furniture. The second gives each undecided block a label from
-its nearest decided neighbours.
+whether the markup places it in furniture or away from the article. The second gives each undecided
+block a label from its nearest decided neighbours.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.llm.documents import STOP_WORDS
-from outreach.llm.html_blocks import (
-    ARTICLE,
-    HEADINGS,
-    LAYOUT,
-    MAIN,
-    Block,
-    Element,
-    page_blocks,
-)
+from outreach.llm.html_blocks import ARTICLE, HEADINGS, LAYOUT, MAIN, Block, Element, page_blocks
 from outreach.llm.tasks import Columns, map_blocks
 
 BAD, SHORT, NEAR_GOOD, GOOD = range(4)
@@ -73,6 +67,10 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
         blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
     if GOOD not in labels:
         labels = _promote_best(blocks, labels, SHORT if marked else NEAR_GOOD)
+    if GOOD in labels:
+        strays = _other_articles(blocks) if marked == ARTICLE else _stray_blocks(blocks, labels)
+        for position in strays:
+            labels[position] = BAD
     is_good = inherit(blocks, labels)
     return " ".join(block.text for block, good in zip(blocks, is_good, strict=True) if good)
 
@@ -144,6 +142,43 @@ def _promote_best(blocks: list[Block], labels: list[int], least: int) -> list[in
     return [GOOD if i == best else label for i, label in enumerate(labels)]
 
 
+def _other_articles(blocks: list[Block]) -> list[int]:
+    """The blocks of teasers and comments: `article` elements beside the one that has the title."""
+    owners = [_place(block).owner for block in blocks]
+    titled = {owner for owner, b in zip(owners, blocks, strict=True) if b.element.tag == "h1"}
+    if not any(owner.tag == "article" for owner in titled):
+        return []
+    return [i for i, owner in enumerate(owners) if owner.tag == "article" and owner not in titled]
+
+
+def _stray_blocks(blocks: list[Block], labels: list[int]) -> list[int]:
+    """Where the markup names no article, the blocks outside the part that has most of the prose.
+
+    That part is the smallest element around the title, or else around the longest run of sibling
+    paragraphs, that has a third of the good text. Siblings of the same kind continue it.
+    """
+    good = [block for block, label in zip(blocks, labels, strict=True) if label == GOOD]
+    good.sort(key=lambda block: block.element.number)
+    numbers = [block.element.number for block in good]
+    before = [0, *accumulate(len(block.text) for block in good)]
+    by_parent = Counter()
+    for block in good:
+        by_parent[block.element.parent or block.element] += len(block.text)
+
+    def prose_in(part: Element) -> int:
+        return before[bisect_right(numbers, part.last)] - before[bisect_left(numbers, part.number)]
+
+    titles = (b.element for b, label in zip(blocks, labels, strict=True) if label != BAD)
+    part = next((t.parent for t in titles if t.tag == "h1"), max(by_parent, key=by_parent.get))
+    while 3 * prose_in(part) < before[-1]:
+        part = part.parent
+    parts = [part]
+    if part.parent and (part.classes or part.tag == "section"):
+        parts = [e for e in part.parent.children if (e.tag, e.classes) == (part.tag, part.classes)]
+    inside = {number for each in parts for number in range(each.number, each.last + 1)}
+    return [i for i, block in enumerate(blocks) if block.element.number not in inside]
+
+
 def _nearest_decided(labels: list[int], order: Iterable[int]) -> dict[int, int | None]:
     nearest, last = {}, None
     for position in order:
