@@ -20,7 +20,7 @@ _BELIEF = {
 }
 _BELIEVED_GOOD = 0.8
 _BELIEF_ROWS = 20
-_BELIEF_SHARE = 0.02
+BELIEF_SHARE = 0.02
 
 _TOLERANCE = 1e-7
 _MAX_STEPS = 10_000
@@ -34,15 +34,18 @@ class LabelModel:
     chances: Sequence[Mapping[int, Mapping[int, float]]]
 
     @classmethod
-    def fit(cls, patterns: Mapping[tuple[int, ...], int], rules: int) -> LabelModel:
+    def fit(
+        cls, patterns: Mapping[tuple[int, ...], int], rules: int, belief_share: float = BELIEF_SHARE
+    ) -> LabelModel:
         """Expectation-maximisation on the number of documents with each pattern of votes."""
         patterns = dict(sorted(patterns.items()))
+        belief = _BELIEF_ROWS + belief_share * sum(patterns.values())
         model, last = cls(_BELIEVED_GOOD, [_BELIEF] * rules), None
         for _ in range(_MAX_STEPS):
             good = {votes: model.posterior(votes) for votes in patterns}
             if last is not None and all(abs(good[v] - last[v]) < _TOLERANCE for v in patterns):
                 return model
-            model, last = cls._estimate(patterns, good, rules), good
+            model, last = cls._estimate(patterns, good, rules, belief), good
         raise RuntimeError(f"the label model has not converged in {_MAX_STEPS} steps")
 
     def accuracy(self, rule: int) -> float:
@@ -72,10 +75,9 @@ class LabelModel:
 
     @classmethod
     def _estimate(
-        cls, patterns: Mapping[tuple, int], good: Mapping[tuple, float], rules: int
+        cls, patterns: Mapping[tuple, int], good: Mapping[tuple, float], rules: int, belief: float
     ) -> LabelModel:
         rows = sum(patterns.values())
-        belief = _BELIEF_ROWS + _BELIEF_SHARE * rows
         expected = {
             GOOD: {votes: count * good[votes] for votes, count in patterns.items()},
             BAD: {votes: count * (1 - good[votes]) for votes, count in patterns.items()},
