@@ -43,23 +43,27 @@ def distinct_documents(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("document_id", *columns).distinct()
 
 
-def count_documents(rows: DataFrame, keys: dict[str, Column], **conditions: Column) -> DataFrame:
-    """Per group, the exact number of distinct `documents`, and of those that meet each condition.
+def document_bits(rows: DataFrame, keys: dict[str, Column], **conditions: Column) -> DataFrame:
+    """Per group and `word` of 64 consecutive ids: a bit for each of its `documents`.
 
-    A document sets one bit in a word that 64 consecutive ids share, and its repeats set the same
-    bit. The log numbers documents as they come, so far fewer words than documents are shuffled.
+    Each condition has the bits of the documents that meet it. Repeats set the same bit, and the log
+    numbers documents as they come, so far fewer words than rows are shuffled.
     """
     bit = F.expr("shiftleft(1L, int(document_id & 63))")
     bits = {"documents": bit} | {name: F.when(holds, bit) for name, holds in conditions.items()}
     return (
         rows.withColumns(keys)
-        .groupBy(*keys, F.shiftright("document_id", 6))
+        .groupBy(*keys, F.shiftright("document_id", 6).alias("word"))
         .agg(*(F.bit_or(value).alias(name) for name, value in bits.items()))
-        .groupBy(*keys)
-        .agg(*(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in bits))
     )
 
 
+def count_documents(rows: DataFrame, keys: dict[str, Column], **conditions: Column) -> DataFrame:
+    """Per group, the exact number of distinct `documents`, and of those meeting each condition."""
+    counts = (F.zeroifnull(F.sum(F.bit_count(n))).alias(n) for n in ("documents", *conditions))
+    return document_bits(rows, keys, **conditions).groupBy(*keys).agg(*counts)
+
+
 def recipient_documents(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """`distinct_documents` that have a clean id, with that id as a numeric `member_id`."""
     return distinct_documents(with_id_number(rows, "beneficiary_id"), "member_id", *columns)

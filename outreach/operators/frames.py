@@ -64,9 +64,7 @@ def spread(files: DataFrame) -> DataFrame:
     """Give every core an equal number of stored files, which are quick to read but slow to parse.
 
     The scan's own partitions will not do: a table of files has few rows, which often all lie in
-    one row group. A stream is left as its state has partitioned it.
+    one row group.
     """
-    if files.isStreaming:
-        return files
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(max(cores, files.rdd.getNumPartitions()))

@@ -28,7 +28,11 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """Rows that are only ever added. A batch whose label is already there is skipped."""
+    """Rows that are only ever added. A batch whose label is already there is skipped.
+
+    Adding a batch costs only as much as the batch. Readers take the last snapshot and the batches
+    since, and a new snapshot is written before those become many.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -42,30 +46,47 @@ class BatchTable:
         return any(batch.label == label for batch in self._batches())
 
     def add(self, rows: DataFrame, label: str) -> None:
-        self._commit(rows, "delta", label)
+        self._add(rows, label, self._batches())
 
     def add_new(self, rows: DataFrame, label: str, key: Sequence[str] | None = None) -> None:
         """Add those of some distinct rows whose key, by default the whole row, is not yet there."""
-        stored = self.read()
+        batches = self._batches()
+        stored = self._read(batches)
         same = [rows[name].eqNullSafe(stored[name]) for name in key or rows.columns]
-        self.add(rows.join(stored, same, "left_anti"), label)
+        self._add(rows.join(stored, same, "left_anti"), label, batches)
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot, after which reading is a plain scan."""
+        self._compact(self._batches(), fewest_deltas=1)
 
     def read(self) -> DataFrame:
-        return self._scan(self._batches())
+        return self._read(self._batches())
 
     def _batches(self) -> list[Batch]:
         parts = (name.split("-", 2) for name in self._folder.names())
         return [Batch(int(number), kind, label) for number, kind, label in parts]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _read(self, batches: list[Batch]) -> DataFrame:
+        snapshot, deltas = _current(batches)
+        return self._scan(snapshot + deltas)
+
+    def _add(self, rows: DataFrame, label: str, batches: list[Batch]) -> None:
+        self._compact(self._commit(rows, "delta", label, batches), BATCHES_PER_SNAPSHOT)
+
+    def _compact(self, batches: list[Batch], fewest_deltas: int) -> None:
+        if len(_current(batches)[1]) >= fewest_deltas:
+            self._commit(self._read(batches), "snapshot", f"through-{batches[-1].number}", batches)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, batches: list[Batch]) -> list[Batch]:
+        """Append a batch to those given, unless its label is among them, and return them all."""
+        batch = Batch(batches[-1].number + 1 if batches else 0, kind, label)
         # Even a repeated batch is computed, as that is what advances the state of a stream.
         with self._folder.staging() as stage:
             rows.write.parquet(f"{stage}/rows")
-            if not self.has(label):
-                self._folder.put(f"{stage}/rows", Batch(self._next_number(), kind, label).name)
-
-    def _next_number(self) -> int:
-        return max((batch.number + 1 for batch in self._batches()), default=0)
+            if any(each.label == label for each in batches):
+                return batches
+            self._folder.put(f"{stage}/rows", batch.name)
+        return [*batches, batch]
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
@@ -77,8 +98,7 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """One row per key, where the latest batch wins and a true `removed` column drops the key.
 
-    Adding a batch costs only as much as the batch. Readers apply the batches since the last
-    snapshot, and a new snapshot is written before those become many.
+    A batch holds at most one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
@@ -92,22 +112,10 @@ class KeyedTable(BatchTable):
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows`, one per key, the whole table."""
-        self._commit(rows, "snapshot", label)
+        self._commit(rows, "snapshot", label, self._batches())
 
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Insert, replace or remove rows. A batch holds at most one row per key."""
-        super().add(rows, label)
-        if len(self._current()[1]) >= BATCHES_PER_SNAPSHOT:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which reading is a plain scan."""
-        _, deltas = self._current()
-        if deltas:
-            self.replace(self.read(), f"through-{deltas[-1].number}")
-
-    def read(self) -> DataFrame:
-        snapshot, deltas = self._current()
+    def _read(self, batches: list[Batch]) -> DataFrame:
+        snapshot, deltas = _current(batches)
         rows = self._scan(snapshot)
         if deltas:
             untouched = rows.join(self._scan(deltas).select(*self._key), self._key, "left_anti")
@@ -115,12 +123,6 @@ class KeyedTable(BatchTable):
             rows = kept.unionByName(untouched) if snapshot else kept
         return rows.drop(REMOVED)
 
-    def _current(self) -> tuple[list[Batch], list[Batch]]:
-        """The last snapshot, if there is one, and the deltas after it."""
-        batches = self._batches()
-        snapshot = [batch for batch in batches if batch.kind == "snapshot"][-1:]
-        return snapshot, [batch for batch in batches if not snapshot or batch > snapshot[0]]
-
     def _latest(self, deltas: Sequence[Batch]) -> DataFrame:
         if len(deltas) == 1:
             return self._scan(deltas)
@@ -132,3 +134,9 @@ class KeyedTable(BatchTable):
             .filter("age = 1")
             .drop("batch", "age")
         )
+
+
+def _current(batches: list[Batch]) -> tuple[list[Batch], list[Batch]]:
+    """The last snapshot, if there is one, and the deltas after it."""
+    snapshot = [batch for batch in batches if batch.kind == "snapshot"][-1:]
+    return snapshot, [batch for batch in batches if not snapshot or batch > snapshot[0]]

@@ -40,9 +40,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
-    def size(self) -> int:
-        """The bytes of all files under the folder."""
-        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+    def exists(self) -> bool:
+        """Whether there is a folder at the path, rather than a file or nothing."""
+        return self._files.isDirectory(self._to_path(self.path))
 
     def names(self, depth: int = 1) -> list[str]:
         """The visible entries `depth` levels down, sorted. A missing folder has none."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,12 +31,15 @@ from outreach.operators.send_lists import (
 )
 from outreach.session import materialize
 from outreach.sinks.folder import Folder
+from outreach.sources.files import read_files
 from outreach.sources.workbooks import ID_HEADER, LOADED, as_workbooks, scan_workbooks
 
 IDS_PER_SHEET = xlsx.SHEET_ROWS - 1
 
 _CONTINUATION = r"_part[0-9]+(?=\.xlsx$)"
 _LINE_END = b"\n"
+# In an object store a rename is a copy, so several lists are moved into place at a time.
+_PARALLEL_RENAMES = 8
 
 
 def export_lists(
@@ -68,11 +72,15 @@ def export_lists(
     with folder.staging() as stage:
         staged = _stage_workbooks(union_all([parts, first_parts]), stage)
         older = _files_by_list(folder)
-        for number, each in enumerate(lists):
+
+        def swap_in(number: int, each: SendList) -> None:
             folder.supersede(older[each.file_name])
             for part, source in sorted(staged[number].items(), reverse=True):
                 folder.put(source, _part_name(each.file_name, part))
 
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            list(pool.map(swap_in, range(len(lists)), lists))
+
 
 def export_history(sent_lists: DataFrame, regions: Sequence[str], path: str) -> None:
     """Export the regions' distinct clean ids, with all their lists for each month that occurs."""
@@ -94,7 +102,7 @@ def read_exported_lists(spark: SparkSession, path: str) -> DataFrame:
         if first in names
         for name in names
     ]
-    scanned = scan_workbooks(as_workbooks(spark.read.load(finished, "binaryFile"), ""), ID_HEADER)
+    scanned = scan_workbooks(as_workbooks(read_files(spark, finished), ""), ID_HEADER)
     damage = F.raise_error(F.concat_ws(": ", "file_path", "reason"))
     is_entry = F.when(F.col("outcome") != LOADED, damage).otherwise(F.col("outcome").isNull())
     file_name = F.regexp_replace(F.substring_index("file_path", "/", -1), _CONTINUATION, "")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import clean_id
-from outreach.operators.frames import grid, spread, union_all
+from outreach.operators.frames import spread
+from outreach.sources.files import read_files
 
 LIST_SUFFIX = ".csv"
 FIELD_SEPARATOR = ";"
@@ -18,12 +19,7 @@ def read_objects(spark: SparkSession, uri: str) -> DataFrame:
     The key is the object's full path. As everywhere in Spark, names that start with '_' or '.'
     are hidden.
     """
-    files = spark.read.load(uri, "binaryFile", recursiveFileLookup=True)
-    stored = files.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("body"))
-    # Spark lists empty objects but does not scan them, so their rows come from its listing.
-    listed = grid(spark, "uri string", files.inputFiles()).withColumn("body", F.lit(b""))
-    stored, listed = (rows.select(_object_key("uri"), "body") for rows in (stored, listed))
-    return union_all([stored, listed.join(stored, "object_key", "left_anti")])
+    return read_files(spark, uri, recursiveFileLookup=True).toDF("object_key", "body")
 
 
 def decode_objects(objects: DataFrame) -> DataFrame:
@@ -62,9 +58,3 @@ def list_lines(objects: DataFrame) -> DataFrame:
         .when(F.col("member_id").isNull(), "bad_id")
     )
     return parsed.withColumn("problem", problem)
-
-
-def _object_key(uri: str) -> Column:
-    """A file URI without percent escapes, and with one spelling of an empty authority."""
-    normal = F.regexp_replace(uri, r"^(\w+):///", "$1:/")
-    return F.url_decode(F.replace(normal, F.lit("+"), F.lit("%2B"))).alias("object_key")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from outreach.functions import xlsx
 from outreach.functions.identifiers import clean_id
 from outreach.operators.frames import spread, union_all
+from outreach.sources.files import read_files
 
 WORKBOOK_NAMES = "*.[xX][lL][sS][xX]"
 ID_HEADER = "EXID"
@@ -31,7 +32,7 @@ _ROWS_PER_BATCH = 20_000
 def read_workbook_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
     """The .xlsx files at each region's paths, folders or globs: (file_path, region, content)."""
     return union_all(
-        as_workbooks(spark.read.load(path, "binaryFile", pathGlobFilter=WORKBOOK_NAMES), region)
+        as_workbooks(read_files(spark, path, pathGlobFilter=WORKBOOK_NAMES), region)
         for region, path in paths.items()
     )
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from outreach.operators.frames import union_all
+from outreach.sinks.batches import BatchTable
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import Table
 from outreach.sources.workbooks import WORKBOOK_NAMES, as_workbooks
@@ -22,7 +25,9 @@ BYTES_PER_BATCH = 16 * 1024**3
 _ANY_AGE = "36500d"
 # Small enough for a delivery to be read by several tasks.
 _ROWS_PER_FILE = 250_000
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_VERSION = "path string, modificationTime timestamp, length bigint"
+_BINARY_FILE_SCHEMA = f"{_FILE_VERSION}, content binary"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def parquet_stream(spark: SparkSession, table: Table, folder: str) -> DataFrame:
@@ -45,18 +50,24 @@ def workbook_stream(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     """Bring a job up to date from its source table in `data_dir`, and return the job's result.
 
-    A table of at least `batches` files is streamed from where it lies. Any other is first cut into
-    that many deliveries to `<job>/landing`; the job stops after each one and resumes from its
-    checkpoint for the next.
+    Only files that the job has not taken in with this size and date are read. Their rows are cut
+    into `batches` deliveries to `<job>/landing`; the job stops after each one and resumes from its
+    checkpoint for the next. Every job ignores repeated rows, so a rewritten file adds just what is
+    new in it, and a stopped replay is simply started again. As in any stream, a row that later
+    leaves the table is not taken back.
     """
-    path = job.source.path(data_dir)
-    stored = job.spark.read.parquet(path)
-    if len(stored.inputFiles()) >= batches:
-        batch_bytes = min(BYTES_PER_BATCH, Folder(job.spark, path).size() // batches)
-        stream = _file_reader(job.spark, batch_bytes).schema(stored.schema).parquet(path)
-        job.catch_up(job.source.conform(stream))
-    else:
-        _deliver_in_turn(job, job.source.conform(stored), batches)
+    spark, path = job.spark, job.source.path(data_dir)
+    taken = BatchTable(spark, f"{job.path}/source_files", _FILE_VERSION)
+    known = taken.read()
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    new = listing.select(*known.columns).subtract(known).toArrow()
+    if new.num_rows:
+        # The folder names of a partitioned table hold columns, which only its base path reveals.
+        options = {"basePath": path} if Folder(spark, path).exists() else {}
+        files = (_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in new["path"].to_pylist())
+        rows = spark.read.options(**options).parquet(*files)
+        _deliver_in_turn(job, job.source.conform(rows), batches)
+        taken.add(spark.createDataFrame(new), uuid.uuid4().hex)
     return job.read()
 
 
@@ -73,5 +84,5 @@ def _deliver_in_turn(job: StreamJob, rows: DataFrame, deliveries: int) -> None:
             job.catch_up(parquet_stream(job.spark, job.source, landing.path))
 
 
-def _file_reader(spark: SparkSession, batch_bytes: int = BYTES_PER_BATCH) -> DataStreamReader:
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge=_ANY_AGE)

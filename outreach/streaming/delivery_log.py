@@ -12,19 +12,21 @@ from outreach.functions.dates import moment
 from outreach.functions.identifiers import clean_id, with_clean_id
 from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document
+from outreach.operators.engagement import active_readers, document_bits
 from outreach.operators.frames import union_all
 from outreach.periods import Period
 from outreach.session import run_together
 from outreach.settings import Settings, SettingsError
 from outreach.sinks.batches import BatchTable, KeyedTable
 from outreach.sources.tables import INBOX, INBOX_CHANGES
-from outreach.streaming.job import StreamJob, first_arrivals
+from outreach.streaming.job import StreamJob
 
 
 class DeliveryCounts(StreamJob):
     """Daily documents per sender, from log rows that may arrive late and twice.
 
-    Documents without a day or a sender go to `quarantine`.
+    Documents without a day or a sender go to `quarantine`. Each counted document is remembered as
+    one bit, and a batch writes only the days that it changes.
     """
 
     source = INBOX
@@ -37,43 +39,55 @@ class DeliveryCounts(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         schema = f"received_day date, org string, {counts}"
         self._counts = KeyedTable(spark, f"{path}/counts", schema, self._KEY)
+        self._seen = BatchTable(spark, f"{path}/seen", "word bigint, documents bigint")
         self.quarantine = BatchTable(spark, f"{path}/quarantine", INBOX.schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_unusable = F.isnull("received_at") | F.isnull("org")
-        documents = stream.select(
-            "document_id",
-            F.to_date("received_at").alias("received_day"),
-            "org",
-            doc.is_notified(self._settings).alias("notified"),
-            doc.is_reminder(self._settings).alias("reminder"),
-            F.when(is_unusable, F.struct(*INBOX.columns)).alias("unusable"),
-        )
-        return first_arrivals(documents, "document_id")
+        return stream.withColumn("usable", F.isnotnull("received_at") & F.isnotnull("org"))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        summary = batch.groupBy(*self._KEY, "unusable").agg(
-            F.count("*").alias("documents"),
-            F.count_if("notified").alias("notified"),
-            F.count_if("reminder").alias("reminders"),
+        unusable = batch.filter("NOT usable").drop("usable").distinct()
+        run_together(
+            self.spark,
+            partial(self._count, batch.filter("usable"), label),
+            partial(self.quarantine.add_new, unusable, label, ["document_id"]),
         )
-        with self.held(summary) as added:
-            # One row per day and sender is small enough to be written whole each time.
-            totals = (
-                union_all([added.filter("unusable IS NULL"), self._counts.read()])
-                .groupBy(*self._KEY)
-                .agg(*(F.sum(name).alias(name) for name in self._COUNTS))
-            )
-            unusable = added.filter("unusable IS NOT NULL").select("unusable.*")
-            run_together(
-                self.spark,
-                partial(self._counts.replace, totals, label),
-                partial(self.quarantine.add, unusable, label),
-            )
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _count(self, rows: DataFrame, label: str) -> None:
+        arrived = document_bits(
+            rows,
+            {"received_day": F.to_date("received_at"), "org": F.col("org")},
+            notified=doc.is_notified(self._settings),
+            reminders=doc.is_reminder(self._settings),
+        )
+        with self.held(arrived) as words:
+            new = self._unseen(words)
+            added = new.withColumns({name: F.bit_count(name) for name in self._COUNTS})
+            totals = (
+                union_all([added, self._counts.read()])
+                .groupBy(*self._KEY)
+                .agg(F.count("word"), *(F.zeroifnull(F.sum(name)) for name in self._COUNTS))
+                .toDF(*self._KEY, "changes", *self._COUNTS)
+            )
+            # The counts come first: after a stop in between, they skip the repeated batch.
+            self._counts.add(totals.filter("changes > 0").drop("changes"), label)
+            self._seen.add(new.select("word", "documents"), label)
+
+    def _unseen(self, words: DataFrame) -> DataFrame:
+        """The words without the bits of documents that were counted before."""
+        in_range = F.col("word").between(*words.agg(F.min("word"), F.max("word")).first())
+        seen = self._seen.read().filter(in_range).join(words, "word", "left_semi")
+        seen = seen.groupBy("word").agg(F.bit_or("documents").alias("seen"))
+        unseen = F.bitwise_not(F.zeroifnull("seen"))
+        return (
+            words.join(seen, "word", "left")
+            .withColumns({name: F.col(name).bitwiseAND(unseen) for name in self._COUNTS})
+            .filter("documents != 0")
+        )
+
 
 class LatestReads(StreamJob):
     """Each recipient's first and last digital read, so that monthly runs need not scan the log."""
@@ -107,9 +121,17 @@ class LatestReads(StreamJob):
 
         It has each reader's last read from this table, and from `inbox` only last month's unread
         reminders. A monthly run on it scans one month of the log instead of the whole lookback.
+
+        A table that has fallen behind would move readers to paper, so it is refused if it lacks any
+        read of a document delivered since the start of last month.
         """
         if not self._readers.exists():
             raise SettingsError(f"{self.path} holds no reader table")
+        recent = inbox.filter(F.col("received_at") >= moment(self._period.data_start))
+        logged = active_readers(recent, self._settings, self._period).toDF("member_id", "logged_at")
+        both = logged.join(self._readers.read(), "member_id", "left")
+        if missing := both.filter("last_read_at IS NULL OR last_read_at < logged_at").count():
+            raise SettingsError(f"{self.path} is behind the log for {missing} readers")
         last_reads = self._readers.read().select(
             F.col("member_id").alias("beneficiary_id"),
             F.lit(self._settings.org).alias("org"),

@@ -8,8 +8,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,17 +80,3 @@ class StreamJob(ABC):
         with Folder(self.spark, self.path).staging() as stage:
             rows.write.parquet(f"{stage}/rows")
             yield self.spark.read.schema(rows.schema).parquet(f"{stage}/rows")
-
-
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each non-null key in a stream, however much later its repeats come.
-
-    Streaming deduplication shuffles every row. Repeats are therefore first thinned out where they
-    are read, so that a row that is sent over and over does not flood one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -7,13 +7,16 @@ id's repeats before the shuffle, which streaming deduplication does not.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import clean_id, strip_commas
 from outreach.operators import routing
+from outreach.operators.frames import broadcast_if_small, union_all
 from outreach.operators.opt_outs import is_opt_out_in_force
 from outreach.operators.regions import per_region
 from outreach.operators.targets import (
@@ -24,10 +27,11 @@ from outreach.operators.targets import (
     with_cohort_flags,
 )
 from outreach.plans.campaign import Campaign
-from outreach.session import materialize, run_together
+from outreach.session import Scratch, materialize, run_together
 from outreach.settings import Settings
 from outreach.sinks.batches import BatchTable
 from outreach.sources import workbooks
+from outreach.sources.files import empty_files
 from outreach.sources.tables import POPULATION, SIGNALS, WORKBOOKS
 from outreach.streaming.job import StreamJob
 
@@ -106,13 +110,18 @@ class TargetRouting(StreamJob):
 class WorkbookIntake(StreamJob):
     """Loads each arriving workbook once, and keeps a ledger of what every file held.
 
-    Clean ids go to `targets` with their region and file, and unusable files to `quarantine`.
+    Clean ids go to `targets` with their region and file, and unusable files to `quarantine`. A
+    stream of files passes over those without bytes, so these are looked for in each region's folder
+    of `folders`.
     """
 
     source = WORKBOOKS
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, folders: Mapping[str, str] | None = None
+    ) -> None:
         super().__init__(spark, path)
+        self._folders = folders or {}
         file = "file_path string, region string"
         counts = "entries bigint, rejected bigint, id_count bigint"
         self._ledger = BatchTable(spark, f"{path}/ledger", f"{file}, outcome string, {counts}")
@@ -122,10 +131,15 @@ class WorkbookIntake(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return workbooks.scan_workbooks(stream.dropDuplicates(["file_path"]), workbooks.ID_HEADER)
+        return stream
 
     def store(self, batch: DataFrame, label: str) -> None:
-        with self.held(batch) as scanned:
+        files = union_all([batch, *starmap(self._empty_files, self._folders.items())])
+        known = self._ledger.read().select("file_path").join(files, "file_path", "left_semi")
+        with Scratch(self.spark) as scratch:
+            new = files.join(broadcast_if_small(scratch.store(known)), "file_path", "left_anti")
+            # The distinct covers a file that arrives twice in one batch.
+            scanned = scratch.store(workbooks.scan_workbooks(new, workbooks.ID_HEADER).distinct())
             ids = workbooks.id_entries(scanned).select("file_path", *MEMBER_KEY).dropna().distinct()
             run_together(
                 self.spark,
@@ -137,3 +151,7 @@ class WorkbookIntake(StreamJob):
 
     def read(self) -> DataFrame:
         return self._ledger.read()
+
+    def _empty_files(self, region: str, folder: str) -> DataFrame:
+        listed = self.spark.read.load(folder, "binaryFile", pathGlobFilter=workbooks.WORKBOOK_NAMES)
+        return workbooks.as_workbooks(empty_files(listed), region)

@@ -21,7 +21,9 @@ def test_a_bucket_is_read_whole_including_empty_objects(spark, tmp_path):
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_bytes(body)
     expected = [(f"file:{tmp_path}/{key}", body) for key, body in OBJECTS.items()]
-    assert rows(read_objects(spark, str(tmp_path))) == expected
+    objects = read_objects(spark, str(tmp_path))
+    assert rows(objects) == expected
+    assert "LocalRelation" not in objects._jdf.queryExecution().analyzed().toString()
 
 
 def test_texts_round_trip_and_undecodable_objects_are_reported(spark, output):

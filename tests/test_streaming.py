@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from outreach.queries import streams, streams_sql
 from outreach.queries.run import SAMPLE_RUN
+from outreach.settings import SettingsError
+from outreach.sinks import batches
 from outreach.sinks.batches import BatchTable
 from outreach.sources.tables import INBOX
 from outreach.streaming.arrivals import parquet_stream, replay, workbook_stream
@@ -182,14 +184,97 @@ def test_a_file_is_loaded_whatever_its_date_and_the_order_of_regions(spark, tmp_
     assert loaded == [("Brussels", "1"), ("Wallonie", "1"), ("Wallonie", "2")]
 
 
-@pytest.mark.parametrize("in_place", [False, True], ids=["one file", "partitioned"])
-def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path, output, in_place):
-    data_dir = str(tmp_path) if in_place else awkward_dir
-    if in_place:
+def write_log(data_dir, log, files):
+    folder = data_dir / "inbox.parquet"
+    folder.mkdir(exist_ok=True)
+    for number in range(files):
+        pq.write_table(arrow_table("inbox", log[number::files]), folder / f"[{number}].parquet")
+
+
+def finished_batches(output):
+    return len(list(Path(output).glob("checkpoint/commits/[0-9]*")))
+
+
+@pytest.mark.parametrize("partitioned", [False, True], ids=["one file", "partitioned"])
+def test_a_replay_takes_several_batches(spark, awkward_dir, tmp_path, output, partitioned):
+    data_dir = str(tmp_path) if partitioned else awkward_dir
+    if partitioned:
         INBOX.read(spark, awkward_dir).write.parquet(INBOX.path(data_dir), partitionBy="is_read")
 
     counts = streams.stream_delivery_counts(spark, data_dir, replace(SAMPLE_RUN, output=output))
 
     assert_same_table(counts.toArrow(), run_sql(awkward_dir, streams_sql.STREAM_DELIVERY_COUNTS))
-    assert len(list(Path(output).glob("checkpoint/commits/[0-9]*"))) >= 3
-    assert Path(output, "landing").exists() != in_place
+    assert finished_batches(output) == 3
+
+
+@pytest.mark.parametrize("files", [1, 2, 3, 8])
+def test_a_replay_takes_in_rewritten_files_and_skips_the_others(spark, tmp_path, output, files):
+    def readers():
+        return replay(LatestReads(spark, output, SETTINGS, PERIOD), str(tmp_path), 2).count()
+
+    log = [document(i, str(i), read="2026-04-11") for i in range(48)]
+    write_log(tmp_path, log[:16], files)
+    assert readers() == readers() == 16
+    assert finished_batches(output) == 2
+    assert spark.read.parquet(f"{output}/landing").count() == 16
+
+    write_log(tmp_path, log, files)
+    assert readers() == 48
+
+
+def test_a_stopped_replay_loses_and_doubles_nothing(spark, tmp_path, output, monkeypatch):
+    add = BatchTable.add
+
+    def stop_between_tables(table, batch, label):
+        if label == "batch1" and "word" in batch.columns:
+            raise InterruptedError
+        add(table, batch, label)
+
+    write_log(tmp_path, [document(i, "7") for i in range(100)], files=3)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchTable, "add", stop_between_tables)
+        replay(DeliveryCounts(spark, output, SETTINGS), str(tmp_path))
+    counts = replay(DeliveryCounts(spark, output, SETTINGS), str(tmp_path), batches=1)
+    assert rows(counts) == [(at("2026-04-10").date(), "ORG1", 100, 100, 100)]
+
+
+def test_a_flood_of_one_row_is_counted_once_and_changes_only_its_day(spark, output):
+    job = DeliveryCounts(spark, output, SETTINGS)
+    earlier = frame(spark, "inbox", [document(1, "7", received="2026-04-09")])
+    flood = frame(spark, "inbox", [document(2, "7")] * 50_000)
+    for number, batch in enumerate([earlier, flood]):
+        job.store(job.transform(batch), f"batch{number}")
+    assert [row[2] for row in rows(job.read())] == [1, 1]
+    assert spark.read.parquet(f"{output}/counts/*batch1").count() == 1
+
+
+def test_a_reader_table_that_is_behind_the_log_is_refused(spark, tmp_path, output):
+    log = [document(1, "7", read="2026-04-11"), document(2, "8", read="2026-05-01")]
+    write_log(tmp_path, log[:1], files=1)
+    readers = LatestReads(spark, output, SETTINGS, PERIOD)
+    replay(readers, str(tmp_path))
+    readers.condense(frame(spark, "inbox", log[:1]))
+    with pytest.raises(SettingsError, match="behind the log for 1 readers"):
+        readers.condense(frame(spark, "inbox", log))
+
+
+def test_an_empty_file_that_lands_is_quarantined_once(spark, tmp_path, output):
+    folders = {"Brussels": str(tmp_path / "in box")}
+    Path(folders["Brussels"]).mkdir()
+    job = WorkbookIntake(spark, output, folders)
+    for name, content in (("empty.xlsx", b""), ("full.xlsx", workbook("EXID", "1"))):
+        Path(folders["Brussels"], name).write_bytes(content)
+        job.catch_up(workbook_stream(spark, folders))
+        assert [row[0] for row in rows(job.quarantine.read())] == [
+            f"file:{tmp_path}/in box/empty.xlsx"
+        ]
+    assert [row[2] for row in rows(job.read())] == ["unreadable", "loaded"]
+
+
+def test_a_growing_table_is_read_from_a_bounded_number_of_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 3)
+    table = BatchTable(spark, output, "id bigint")
+    for number in [*range(7), 1]:
+        table.add_new(spark.range(number, number + 2), f"batch{number}")
+    assert rows(table.read()) == [(number,) for number in range(8)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
