@@ -1 +1,5 @@
 """Statistical models of reading, opting out and list volumes."""
+
+
+class ConvergenceError(ArithmeticError):
+    """A fit has used up its steps without settling, so its result cannot be trusted."""

@@ -11,10 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.identifiers import with_id_number
+from outreach.models import ConvergenceError
 from outreach.operators.frames import grid
 from outreach.operators.ordered import running
 from outreach.settings import PROVINCES
 
+MAX_STEPS = 1000
+
+_TOLERANCE = 1e-6
 _TYPICAL_AGE = 60
 _OLDEST_AGE = 120
 _SCORE_DECIMALS = 4
@@ -46,17 +50,22 @@ def feature_array(features: Sequence[Column]) -> Column:
     return F.array(*(F.zeroifnull(each.cast("double")) for each in features)).alias("features")
 
 
-def fit(examples: DataFrame, width: int) -> LogisticRegressionModel:
+def fit(examples: DataFrame, width: int, max_steps: int = MAX_STEPS) -> LogisticRegressionModel:
     """A logistic regression of `label` on `features`, which are `width` numbers.
 
     One blank example of each label acts as a prior of even odds, which keeps the model defined
-    when the data has only one label, or no rows.
+    when the data has only one label, or no rows. A fit that has not settled in `max_steps` raises.
     """
     blank = [0.0] * width
     prior = grid(examples.sparkSession, "label int, features array<double>", (0, 1), [blank])
     rows = examples.select("label", "features").unionByName(prior)
-    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=20)
-    return learner.fit(rows.withColumn("features", array_to_vector("features")))
+    learner = LogisticRegression(
+        family="binomial", regParam=1e-4, tol=_TOLERANCE, maxIter=max_steps
+    )
+    model = learner.fit(rows.withColumn("features", array_to_vector("features")))
+    if model.summary.totalIterations >= max_steps:
+        raise ConvergenceError(f"the logistic regression did not settle within {max_steps} steps")
+    return model
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:

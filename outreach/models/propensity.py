@@ -12,25 +12,22 @@ where n counts documents and r sums `is_read - mean`, by recipient i and by kind
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
 from outreach.functions.identifiers import with_id_text
+from outreach.models import ConvergenceError
 from outreach.operators.engagement import recipient_documents
-from outreach.operators.frames import broadcast_if_small, literal_rows, lookup_table
-from outreach.session import materialize
+from outreach.operators.frames import union_all
+from outreach.session import Scratch, materialize
 from outreach.settings import Settings
 
 PENALTY = 5.0
-DIRECT_KINDS = 512
+MAX_STEPS = 1000
 _TOLERANCE = 1e-10
-_MAX_STEPS = 1000
 
 
 class ReadEffects(NamedTuple):
@@ -41,13 +38,9 @@ class ReadEffects(NamedTuple):
 
 
 def fit_read_effects(
-    inbox: DataFrame, settings: Settings, direct_kinds: int = DIRECT_KINDS
+    inbox: DataFrame, settings: Settings, max_steps: int = MAX_STEPS
 ) -> ReadEffects:
-    """Fit the model. A `read_index` of 1 is an average reader.
-
-    Up to `direct_kinds` equations are summed in one pass and solved directly. With more, conjugate
-    gradients reach the same solution without ever collecting the kinds.
-    """
+    """Fit the model, or raise if that takes over `max_steps`. A `read_index` of 1 is average."""
     documents = recipient_documents(
         inbox.filter(doc.is_digital(settings) & F.col("is_read").isin(0, 1)),
         doc.document_kind().alias("kind"),
@@ -58,88 +51,74 @@ def fit_read_effects(
             F.count("*").alias("n"), F.sum("is_read").alias("reads")
         )
     )
-    mean, kind_count = counts.agg(F.sum("reads") / F.sum("n"), F.count_distinct("kind")).first()
+    (mean,) = counts.agg(F.sum("reads") / F.sum("n")).first()
     cells = counts.withColumn("r", F.col("reads") - F.col("n") * (mean or 0.0))
-    kinds = _solve_directly(cells) if kind_count <= direct_kinds else _solve_iteratively(cells)
+    has_rows = mean is not None
+    kinds = _solve(cells, max_steps) if has_rows else cells.selectExpr("kind", "r AS effect")
     effect = F.sum(F.col("r") - F.col("n") * F.col("effect")) / (F.sum("n") + PENALTY)
     recipients = (
-        cells.join(broadcast_if_small(kinds), "kind")
+        cells.join(kinds, "kind")
         .groupBy("member_id")
         .agg(F.sum("n").alias("documents"), (1 + effect).alias("read_index"))
     )
     return ReadEffects(with_id_text(recipients), kinds)
 
 
-def _totals(cells: DataFrame, key: str, *more: Column) -> DataFrame:
-    return cells.groupBy(key).agg(
-        (F.sum("n") + PENALTY).alias("weight"), F.sum("r").alias("total"), *more
-    )
-
-
-def _solve_directly(cells: DataFrame) -> DataFrame:
-    spark = cells.sparkSession
-    kinds: list[Row] = sorted(_totals(cells, "kind").collect())
-    size = len(kinds)
-    slots = literal_rows(spark, enumerate(k.kind for k in kinds), "slot int, kind string")
-    profiles = _totals(
-        cells.join(F.broadcast(slots), "kind"),
-        "member_id",
-        F.collect_list(F.struct("slot", "n")).alias("sent"),
-    )
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's share of both sums over recipients, with the right side as the last column."""
-        sums = np.zeros((size, size + 1))
-        for batch in batches:
-            sent, owners = batch["sent"].flatten(), batch["sent"].value_parent_indices()
-            rows = np.zeros((len(batch), size + 1))
-            rows[owners.to_numpy(), sent.field("slot").to_numpy()] = sent.field("n").to_numpy()
-            rows[:, size] = batch["total"].to_numpy()
-            sums += (rows[:, :size].T / batch["weight"].to_numpy()) @ rows
-        yield pa.record_batch({"entry": np.arange(sums.size), "value": sums.ravel()})
-
-    entries = profiles.drop("member_id").mapInArrow(partial_sums, "entry bigint, value double")
-    summed = entries.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    sums = summed.sort_by("entry")["value"].to_numpy().reshape(size, size + 1)
-    effects = np.linalg.solve(
-        np.diag([k.weight for k in kinds]) - sums[:, :size],
-        np.array([k.total for k in kinds]) - sums[:, size],
-    )
-    rows = zip((k.kind for k in kinds), effects.tolist(), strict=True)
-    return literal_rows(spark, rows, "kind string, effect double")
-
+def _solve(cells: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, preconditioned by each kind's weight, with all vectors in one table.
 
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by each kind's weight, with all vectors as tables."""
-
-    def absorbed(amounts: DataFrame, amount: Column) -> DataFrame:
-        """Per kind, how much of the cells' amounts the recipients' own effects take up."""
-        shares = amounts.groupBy("member_id").agg(
-            (F.sum(amount) / (F.sum("n") + PENALTY)).alias("share")
-        )
-        spread = cells.join(lookup_table(shares), "member_id").groupBy("kind")
-        return spread.agg(F.sum(F.col("n") * F.col("share")).alias("absorbed"))
-
-    def total(frame: DataFrame, value: Column) -> float:
-        return frame.agg(F.sum(value)).first()[0]
-
-    residual, direction, weight = F.col("residual"), F.col("direction"), F.col("weight")
-    state = materialize(
-        _totals(cells, "kind")
-        .join(absorbed(cells, F.col("r")), "kind")
-        .select("kind", weight, (F.col("total") - F.col("absorbed")).alias("residual"))
-    ).withColumns({"effect": F.lit(0.0), "direction": residual / weight})
-    error = first_error = total(state, residual**2 / weight)
-    for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE**2 * max(first_error, 1.0):
-            return materialize(state.select("kind", "effect"))
-        pushed = cells.join(lookup_table(state.select("kind", direction)), "kind")
-        state = materialize(state.join(absorbed(pushed, F.col("n") * direction), "kind"))
-        image = weight * direction - F.col("absorbed")
-        step = error / total(state, direction * image)
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).drop("absorbed")
-        last_error, error = error, total(state, residual**2 / weight)
-        state = state.withColumn("direction", residual / weight + error / last_error * direction)
-    raise ArithmeticError(f"the kinds' effects did not settle within {_MAX_STEPS} steps")
+    In the form of Chronopoulos and Gear, a step needs both its sums at the same moment. So it is a
+    single query, which writes the next table and observes those sums on the way.
+    """
+    spark, weight = cells.sparkSession, F.col("weight")
+    residual, image = F.col("residual"), F.col("image")
+    start = _unexplained(cells, F.col("r")).groupBy("kind")
+    start = start.agg((F.sum("n") + PENALTY).alias("weight"), F.sum("left").alias("residual"))
+    scratch = Scratch(spark)
+    zeros = dict.fromkeys(("effect", "direction", "direction_image"), F.lit(0.0))
+    state, errors, step = scratch.store(start).withColumns(zeros), [], 1.0
+    try:
+        for _ in range(max_steps):
+            sums, products = Observation(), (residual * residual, residual * image)
+            state = _with_image(state, cells).observe(
+                sums, *(F.sum(p / weight).alias(f"sum{i}") for i, p in enumerate(products))
+            )
+            with scratch:
+                scratch = Scratch(spark)
+                state = scratch.store(state)
+            error, curvature = sums.get["sum0"], sums.get["sum1"]
+            keep = error / errors[-1] if errors else 0.0
+            errors.append(error)
+            if error <= _TOLERANCE**2 * max(errors[0], 1.0):
+                return materialize(state.select("kind", "effect"))
+            step = error / (curvature - keep * error / step)
+            direction = residual / weight + keep * F.col("direction")
+            direction_image = image + keep * F.col("direction_image")
+            state = state.select(
+                "kind",
+                weight,
+                (residual - step * direction_image).alias("residual"),
+                (F.col("effect") + step * direction).alias("effect"),
+                direction.alias("direction"),
+                direction_image.alias("direction_image"),
+            )
+    finally:
+        scratch.close()
+    raise ConvergenceError(f"the kinds' effects did not settle within {max_steps} steps")
+
+
+def _unexplained(cells: DataFrame, amount: Column) -> DataFrame:
+    """What is `left` of each cell's amount once its recipient's own effect has taken its share."""
+    recipient = Window.partitionBy("member_id")
+    amounts = cells.select("member_id", "kind", "n", amount.alias("amount"))
+    share = F.sum("amount").over(recipient) / (F.sum("n").over(recipient) + PENALTY)
+    return amounts.select("kind", "n", (F.col("amount") - F.col("n") * share).alias("left"))
+
+
+def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the `image`: the left side of the equations for the effects `residual / weight`."""
+    trial = F.col("residual") / F.col("weight")
+    left = _unexplained(cells.join(state, "kind"), F.col("n") * trial).drop("n")
+    sums = (F.sum(name).alias(name) for name in [*state.columns[1:], "left"])
+    merged = union_all([state, left]).groupBy("kind").agg(*sums)
+    return merged.withColumn("image", F.col("left") + PENALTY * trial).drop("left")

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
 from outreach.functions.identifiers import with_id_text
+from outreach.models import ConvergenceError
 from outreach.operators.engagement import recipient_documents
-from outreach.session import materialize
+from outreach.session import Scratch, materialize
 from outreach.settings import Settings
 
 FEATURES = ("read_share", "volume", "staleness")
+MAX_STEPS = 1000
 
 # The number of documents, and of days without a read, at which a feature reaches one half.
 _HALF_VOLUME = 5
@@ -40,10 +42,17 @@ def reading_features(inbox: DataFrame, settings: Settings, day: date) -> DataFra
     return with_id_text(features)
 
 
-def assign_segments(features: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
-    """Add each recipient's k-means `segment`, numbered from the least reliable readers up."""
+def assign_segments(
+    features: DataFrame, segments: int = 4, seed: int = 1, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Add each recipient's k-means `segment`, numbered from the least reliable readers up.
+
+    Raises if the centres still move after `max_steps`.
+    """
     features = materialize(features)
-    centres = sorted(_centres(materialize(features.groupBy(*FEATURES).count()), segments, seed))
+    with Scratch(features.sparkSession) as scratch:
+        points = scratch.store(features.groupBy(*FEATURES).count())
+        centres = sorted(_centres(points, segments, seed, max_steps))
     distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return features.withColumn("segment", nearest.cast("int"))
@@ -55,7 +64,7 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("recipients"), *means)
 
 
-def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int, seed: int, max_steps: int) -> list[list[float]]:
     """The k-means centres of distinct points, each weighted by its `count` of recipients.
 
     The points are laid out by their values alone, so that the seeded start, and with it the
@@ -69,7 +78,10 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
         .sortWithinPartitions(*FEATURES)
         .select(array_to_vector(F.array(*FEATURES)).alias("features"), "count")
     )
-    model = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-5, maxIter=300).fit(laid_out)
+    learner = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-5, maxIter=max_steps)
+    model = learner.fit(laid_out)
+    if model.summary.numIter >= max_steps:
+        raise ConvergenceError(f"the segments did not settle within {max_steps} steps")
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

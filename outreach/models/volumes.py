@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import month_index
@@ -14,20 +14,26 @@ from outreach.operators.send_lists import LIST_KEY, clean_entries, expected_list
 from outreach.periods import add_months
 from outreach.settings import Settings
 
-_TREND_LISTS = 24
-_FEWEST_FOR_TREND = 6
+HALF_LIFE_MONTHS = 24
+
 _NEIGHBOURS = 3
 _DAMAGE = 0.25
+# Keeps the slope defined, and flat, when there is only one month to learn from.
+_RIDGE = 1e-9
 
 
 def forecast_volumes(
-    sent_lists: DataFrame, settings: Settings, last_known: date, months: int = 3
+    sent_lists: DataFrame,
+    settings: Settings,
+    last_known: date,
+    months: int = 3,
+    half_life: float = HALF_LIFE_MONTHS,
 ) -> DataFrame:
     """The `forecast` of each list for the months after `last_known`, beside its `actual` size.
 
     Only lists through the month `last_known` are learned from. Missing ones are left out, and so
-    are those more than a quarter off the median of their neighbours. A straight line through the
-    last two years of the rest is continued, or their mean if they are too few for a line.
+    are those more than a quarter off the median of their neighbours. A straight line through all
+    the rest is continued, in which a month's weight halves with every `half_life` months of age.
     """
     first = add_months(last_known.replace(day=1), 1)
     wanted = expected_lists((add_months(first, i) for i in range(months)), settings.region_names)
@@ -44,17 +50,20 @@ def forecast_volumes(
     usual = median_of(
         F.collect_list(known).over(newest_first.rowsBetween(-_NEIGHBOURS, _NEIGHBOURS))
     )
-    is_recent = F.row_number().over(newest_first) <= months + _TREND_LISTS
-    sound = F.when(is_recent & (F.abs(known - usual) <= usual * _DAMAGE), known)
-    intercept, slope = (f("sound", "month").over(series) for f in (F.regr_intercept, F.regr_slope))
-    line = F.when(
-        F.count("sound").over(series) >= _FEWEST_FOR_TREND, intercept + slope * F.col("month")
-    )
-    level = F.coalesce(F.avg("sound").over(series), F.max(known).over(series))
-    forecast = F.greatest(F.coalesce(line, level), F.lit(0.0))
+    weight = F.when(F.abs(known - usual) <= usual * _DAMAGE, 2 ** (F.col("month") / half_life))
+
+    def mean(value: Column) -> Column:
+        total = F.sum(value * F.col("weight")).over(series)
+        return F.try_divide(total, F.sum("weight").over(series))
+
+    elapsed, level = F.col("elapsed"), F.col("level")
+    slope = mean(elapsed * (F.col("actual") - level)) / (mean(elapsed * elapsed) + _RIDGE)
+    forecast = F.coalesce(level + slope * elapsed, F.max(known).over(series))
     return (
-        sizes.withColumn("sound", sound)
-        .withColumn("forecast", forecast)
+        sizes.withColumn("weight", weight)
+        .withColumn("elapsed", F.col("month") - mean(F.col("month")))
+        .withColumn("level", mean(F.col("actual")))
+        .withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
         .filter("wanted > 0")
         .select(*LIST_KEY, "actual", "forecast")
     )

@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from outreach.models import segments
+from outreach import session
+from outreach.models import ConvergenceError, classifier, segments
 from outreach.models.propensity import PENALTY, fit_read_effects
 from outreach.models.reminder_reading import score_with_saved_model
 from outreach.models.volumes import forecast_volumes
@@ -17,7 +18,7 @@ from outreach.queries import rules_sql as rules
 from outreach.queries.run import SAMPLE_RUN
 from outreach.sources.tables import INBOX, MEMBERS, SENT_LISTS
 from tests.support.compare import assert_same_table, rows, run_sql
-from tests.support.tables import RUN_DATE, SETTINGS, document, frame
+from tests.support.tables import RUN_DATE, SETTINGS, document, frame, write_tables
 
 TEST_MONTHS = date(2025, 11, 1), date(2026, 4, 15)
 
@@ -35,19 +36,31 @@ def assert_quality_is_reported(spark, output, scored):
     assert quality.brier_score == pytest.approx(((scored.score - scored.label) ** 2).mean())
 
 
-@pytest.mark.parametrize("direct_kinds", [100, 0], ids=["direct", "iterative"])
-def test_read_effects_solve_the_ridge_regression(spark, awkward_dir, direct_kinds):
+@pytest.fixture
+def many_kinds_dir(tmp_path):
+    log = [
+        document(i, str(i * i % 97), "2026-04-11" if i % 7 < 3 else None, doc_name=f"K{i % 2000}")
+        for i in range(5000)
+    ]
+    return write_tables(tmp_path / "tables", inbox=log)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "many_kinds_dir"])
+def test_read_effects_solve_the_ridge_regression(spark, request, tables, tmp_path, monkeypatch):
+    data_dir = request.getfixturevalue(tables)
+    monkeypatch.setattr(session, "shared_root", lambda spark: str(tmp_path))
     usable = f"{rules.DIGITAL} AND is_read IN (0, 1) AND id IS NOT NULL"
     sql = f"SELECT id, {rules.KIND} AS kind, is_read FROM {rules.DOCUMENTS} WHERE {usable}"
-    documents = run_sql(awkward_dir, sql).to_pandas()
+    documents = run_sql(data_dir, sql).to_pandas()
     design = pd.get_dummies(documents[["id", "kind"]], dtype=float)
     solution = np.linalg.solve(
         design.T @ design + PENALTY * np.eye(design.shape[1]),
         design.T @ (documents.is_read - documents.is_read.mean()),
     )
 
-    fitted = fit_read_effects(INBOX.read(spark, awkward_dir), SETTINGS, direct_kinds)
+    fitted = fit_read_effects(INBOX.read(spark, data_dir), SETTINGS)
 
+    assert len(list(tmp_path.glob("outreach/*"))) == 2
     recipients = rows(fitted.recipients)
     effects = {f"id_{key}": index - 1 for key, _, index in recipients}
     effects |= {f"kind_{kind}": effect for kind, effect in rows(fitted.kinds)}
@@ -173,3 +186,36 @@ def test_the_forecast_follows_a_trend_through_damaged_lists(spark):
     sent = literal_rows(spark, history, SENT_LISTS.schema)
     result = rows(forecast_volumes(sent, SETTINGS.only("Brussels"), date(2025, 12, 1), months=2))
     assert [row[-1] for row in result] == pytest.approx([124, 0, 126, 0])
+
+
+def forecast_after(spark, sizes):
+    history = [
+        (add_months(date(2026, 1, 1), month - len(sizes)), "Brussels", "ebox", str(member_id))
+        for month, size in enumerate(sizes)
+        for member_id in range(size)
+    ]
+    sent = literal_rows(spark, history, SENT_LISTS.schema)
+    return rows(forecast_volumes(sent, SETTINGS.only("Brussels"), date(2025, 12, 1), 1))[0][-1]
+
+
+@pytest.mark.parametrize("sizes", [[90] * 16 + [100] * 24, [100, 104, 110]], ids=["long", "short"])
+def test_the_forecast_is_one_weighted_line_through_all_months(spark, sizes):
+    months = np.arange(-len(sizes), 0)
+    _, intercept = np.polyfit(months, sizes, 1, w=np.sqrt(2.0 ** (months / 24)))
+    assert forecast_after(spark, sizes) == pytest.approx(intercept)
+    assert intercept > sizes[-1] + 1
+
+
+def test_a_single_month_is_forecast_to_stay(spark):
+    assert forecast_after(spark, [70]) == pytest.approx(70)
+
+
+def test_a_fit_that_has_not_settled_raises(spark, awkward_dir):
+    inbox = INBOX.read(spark, awkward_dir)
+    examples = spark.range(200).selectExpr("int(id % 7 < id % 5) label", "array(id % 7D) features")
+    with pytest.raises(ConvergenceError):
+        classifier.fit(examples, width=1, max_steps=1)
+    with pytest.raises(ConvergenceError):
+        segments.assign_segments(segments.reading_features(inbox, SETTINGS, RUN_DATE), max_steps=1)
+    with pytest.raises(ConvergenceError):
+        fit_read_effects(inbox, SETTINGS, max_steps=1)
