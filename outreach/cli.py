@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _campaign(args: argparse.Namespace) -> int:
-    """Run the monthly batch: send lists as workbooks, closing counts and the file check."""
+    """Run the monthly batch: send lists as workbooks, their counts and the file check."""
     run = _run(args)
     if not args.data and not (args.from_database and args.workbooks):
         raise SettingsError("--data is required unless --from-database and --workbooks are given")
@@ -73,9 +73,9 @@ def _campaign_inputs(spark: SparkSession, args: argparse.Namespace, run: Run) ->
     """The tables in --data, except those for which an option names another source."""
     given: dict[str, DataFrame] = {}
     if args.from_database:
-        database = Database.from_environment()
-        given |= read_member_tables(spark, database, run.period, args.connections)._asdict()
-        given["inbox"] = read_delivery_log(spark, database, run.period, args.connections)
+        source = spark, Database.from_environment(), run.settings, run.period, args.connections
+        given |= read_member_tables(*source)._asdict()
+        given["inbox"] = read_delivery_log(*source)
     elif args.readers:
         readers = LatestReads(spark, args.readers, run.settings, run.period)
         given["inbox"] = readers.condense(tables.INBOX.read(spark, args.data))
@@ -146,7 +146,7 @@ def _intake(args: argparse.Namespace) -> None:
         raise SettingsError("intake watches one folder per region")
     spark = build_session()
     stream = workbook_stream(spark, folders)
-    WorkbookIntake(spark, args.output).start(stream, args.interval).awaitTermination()
+    WorkbookIntake(spark, args.output, folders).start(stream, args.interval).awaitTermination()
 
 
 def _score(args: argparse.Namespace) -> None:
