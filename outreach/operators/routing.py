@@ -126,18 +126,19 @@ def single_contacts(decisions: DataFrame, objectors: DataFrame) -> DataFrame:
     )
 
 
-def validation_counts(decisions: DataFrame, settings: Settings) -> DataFrame:
-    """Per region, the six counts that an operator checks, and its `rejected_targets`.
+def validation_counts(decisions: DataFrame, settings: Settings, *more: Column) -> DataFrame:
+    """Per region, the six counts that an operator checks, its `rejected_targets`, and any `more`.
 
     `opted_out` is counted before a province test that follows merging, so such a region counts
     the opt-outs on its lists from all provinces.
     """
     regions = grid(decisions.sparkSession, "region string", settings.region_names)
     return (
-        union_all([decisions.select(*RELEASE_COLUMNS), regions])
+        union_all([decisions, regions])
         .groupBy("region")
         .agg(
             *(F.count_if(flag).alias(name) for name, flag in VALIDATION_FLAGS.items()),
             sum_where(F.isnull("member_id"), "entries").alias("rejected_targets"),
+            *more,
         )
     )

@@ -49,6 +49,12 @@ class Campaign:
         """Every region's decision for each id that is targeted or left a reminder unread."""
         return self.decide(self.mentions.filter("array_max(entries) > 0 OR unread_reminders > 0"))
 
+    @cached_property
+    def all_decisions(self) -> DataFrame:
+        """The `decisions` with every other eligible or mentioned id, which stage counts need."""
+        everyone = self.mentions.join(self.eligibility, "member_id", "full")
+        return routing.decide(everyone, self.settings, self.period.campaign_month)
+
     @cached_property
     def send_lists(self) -> DataFrame:
         """One row per campaign_month, region, channel and member_id."""

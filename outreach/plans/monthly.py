@@ -10,14 +10,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outreach.functions.dates import month_index
 from outreach.operators.frames import union_all
 from outreach.operators.routing import RELEASE_COLUMNS, list_rows, validation_counts
 from outreach.operators.send_lists import expected_lists
 from outreach.plans.campaign import Campaign
-from outreach.session import materialize
+from outreach.reports import funnel
+from outreach.session import materialize, run_together
 from outreach.settings import Settings
 from outreach.sinks.folder import Folder
 from outreach.sinks.tables import publish_lists
@@ -34,6 +36,7 @@ class RegionResult:
     region: str
     send_lists: DataFrame | None = None
     counts: dict[str, int] = field(default_factory=dict)
+    stages: list[dict] = field(default_factory=list)
     error: Exception | None = None
 
 
@@ -93,6 +96,16 @@ def release_regions(
         yield result
 
 
+def read_run_ledger(spark: SparkSession, output: str) -> DataFrame:
+    """The stage counts of every run in `output`, with the `id_change` since the month before."""
+    schema = f"campaign_month date, region string, {funnel.STAGE_COLUMNS}"
+    files = f"{output}/*_Stages_??_????.csv"
+    counts = spark.read.csv(files, schema, header=True, escape='"', mode="FAILFAST")
+    by_month = Window.partitionBy("region", "stage").orderBy(month_index("campaign_month"))
+    before = F.max("id_count").over(by_month.rangeBetween(-1, -1))
+    return counts.withColumn("id_change", F.col("id_count") - before)
+
+
 def _decide_together(campaign: Campaign) -> dict[str, RegionResult]:
     """All regions from one pass over the inputs, or none if each has to be decided on its own."""
     if len(campaign.settings.regions) == 1:
@@ -106,12 +119,20 @@ def _decide_together(campaign: Campaign) -> dict[str, RegionResult]:
 
 def _decide(campaign: Campaign) -> dict[str, RegionResult]:
     """Compute and store the decisions once, and read each region's lists and counts from them."""
-    decisions = materialize(campaign.decisions.select(*RELEASE_COLUMNS))
+    columns = *RELEASE_COLUMNS, *funnel.COUNTED_COLUMNS
+    # A flag and a month need only a byte each.
+    narrow = {name: F.col(name).cast("tinyint") for name in ("opt_out", "birth_month")}
+    decisions, extract = run_together(
+        campaign.inputs.spark,
+        lambda: materialize(campaign.all_decisions.select(*columns).withColumns(narrow)),
+        lambda: funnel.extract_counts(campaign).collect(),
+    )
     lists, results = list_rows(decisions), {}
-    for row in validation_counts(decisions, campaign.settings).collect():
+    for row in validation_counts(decisions, campaign.settings, funnel.stage_counts()).collect():
         counts = row.asDict()
-        region = counts.pop("region")
-        results[region] = RegionResult(region, lists.filter(F.col("region") == region), counts)
+        region, stages = counts.pop("region"), [s.asDict() for s in extract + counts.pop("stages")]
+        own_lists = lists.filter(F.col("region") == region)
+        results[region] = RegionResult(region, own_lists, counts, stages)
     return results
 
 
@@ -126,6 +147,8 @@ def _release(campaign: Campaign, result: RegionResult, output: str, history: str
     report = [{"region": region, "run_date": campaign.run_date, **counts}]
     folder = Folder(campaign.inputs.spark, output)
     folder.write_csv(f"{region}_Validation_{month:%m_%Y}.csv", report)
+    stages = [{"campaign_month": month, "region": region, **stage} for stage in result.stages]
+    folder.write_csv(f"{region}_Stages_{month:%m_%Y}.csv", stages)
     log.info("%s %s", region, ", ".join(f"{name}={count}" for name, count in counts.items()))
     if not counts["base"]:
         log.warning("%s has nobody in its cohort; check its target lists", region)

@@ -13,7 +13,7 @@ from outreach.operators import eligibility, engagement, opt_outs, routing, targe
 from outreach.operators.targets import MEMBER_KEY
 from outreach.plans import target_lists
 from outreach.plans.backfill import run_backfill
-from outreach.plans.monthly import release_regions, run_monthly_batch
+from outreach.plans.monthly import read_run_ledger, release_regions, run_monthly_batch
 from outreach.queries.run import SAMPLE_RUN, Run
 from outreach.reports import funnel
 from outreach.settings import BRUSSELS, WALLONIE, Settings
@@ -56,9 +56,9 @@ INVOICE_RUN = Run(
 def campaign_all_regions(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """Run the monthly batch for every region, from the five input tables to the workbooks.
 
-    Writes a digital and a paper workbook and a CSV of closing counts per region, then a CSV that
-    says which workbooks are there. Returns the exported rows: campaign_month, region, channel,
-    member_id.
+    Writes a digital and a paper workbook and CSVs of closing and stage counts per region, then a
+    CSV that says which workbooks are there. Returns the exported rows: campaign_month, region,
+    channel, member_id.
     """
     inputs, output = CampaignInputs.read(spark, data_dir), run.folder(spark, "campaign")
     return run_monthly_batch(inputs, run.settings, output, run.run_date).send_lists()
@@ -108,8 +108,9 @@ def campaign_from_reader_table(
 ) -> DataFrame:
     """Run the monthly batch on the reader table that the stream keeps, not on the whole lookback.
 
-    The table in `latest_reads` is first brought up to date. The batch then needs only last month of
-    the log, and gives the outputs and result of `campaign_all_regions`.
+    The table in `latest_reads` first takes in the log's new files, which on the first run are all.
+    The batch then needs only the log since last month, and gives the outputs and result of
+    `campaign_all_regions`.
     """
     output = run.folder(spark, "campaign")
     readers = LatestReads(spark, f"{output}/latest_reads", run.settings, run.period)
@@ -134,6 +135,19 @@ def campaign_restart(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
     return read_exported_lists(spark, output).drop("file_name")
 
 
+def campaign_run_ledger(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
+    """Run two monthly batches in a row, and compare the stage counts that each of them recorded.
+
+    Last month's takes its targets from the stored lists, and this month's from the delivered
+    workbooks. One row per campaign_month, region and stage, with row_count, id_count, bad_rows and
+    the id_change since the month before.
+    """
+    run = replace(run, output=run.folder(spark, "campaign"))
+    campaign_all_regions(spark, data_dir, replace(run, run_date=run.period.shifted(-1).run_date))
+    campaign_from_workbooks(spark, data_dir, run)
+    return read_run_ledger(spark, run.output)
+
+
 def campaign_cohort_scoped(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
     """The month's lists if follow-up letters went only to each region's own cohort.
 

@@ -6,23 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.logic import sum_where
-from outreach.operators import routing
 from outreach.operators.eligibility import is_current, is_eligible, stored_id
 from outreach.operators.frames import grid, union_all
 from outreach.operators.regions import per_region
 from outreach.plans.campaign import Campaign
 
+STAGE_COLUMNS = "stage string, row_count bigint, id_count bigint, bad_rows bigint"
+# What `stage_counts` needs of the decisions besides the columns of a release.
+COUNTED_COLUMNS = ("opt_out", "matched", "birth_month", "recent_reads", "unread_reminders")
+
 
 def stage_funnel(campaign: Campaign) -> DataFrame:
     """Per region and stage: its rows, its distinct ids, and its rows that are unusable.
 
-    A row is unusable when it has no id, or in the cohort when it has no birth month. All stages
-    but the extract are counted in one pass over the decisions for every id of any table.
+    A row is unusable when it has no id, or in the cohort when it has no birth month.
     """
-    settings = campaign.settings
-    everyone = campaign.mentions.join(campaign.eligibility, "member_id", "full")
-    decisions = routing.decide(everyone, settings, campaign.period.campaign_month)
-    stages = F.array(
+    regions = grid(campaign.inputs.spark, "region string", campaign.settings.region_names)
+    counts = union_all([campaign.all_decisions, regions]).groupBy("region").agg(stage_counts())
+    extract = per_region(extract_counts(campaign), campaign.settings)
+    return counts.select("region", F.inline("stages")).unionByName(extract)
+
+
+def stage_counts() -> Column:
+    """The aggregate `stages` of a region's `all_decisions`: every stage but the extract."""
+    return F.array(
         _member_stage("eligible", is_eligible()),
         _input_stage("targets", "entries"),
         _member_stage("matched", F.col("matched")),
@@ -30,13 +37,13 @@ def stage_funnel(campaign: Campaign) -> DataFrame:
         _input_stage("active", "recent_reads"),
         _input_stage("unread", "unread_reminders"),
         *(_member_stage(flag, F.col(flag)) for flag in ("ebox", "no_ebox", "paper")),
-    )
-    regions = grid(campaign.inputs.spark, "region string", settings.region_names)
-    counts = union_all([decisions, regions]).groupBy("region").agg(stages.alias("stages"))
-    extract = _extract_rows(campaign).agg(_input_stage("extract", "rows").alias("counts"))
-    return counts.select("region", F.inline("stages")).unionByName(
-        per_region(extract.select("counts.*"), settings)
-    )
+    ).alias("stages")
+
+
+def extract_counts(campaign: Campaign) -> DataFrame:
+    """The one row of the stage "extract", which is the same for all regions."""
+    counts = _extract_rows(campaign).agg(_input_stage("extract", "rows").alias("counts"))
+    return counts.select("counts.*")
 
 
 def _extract_rows(campaign: Campaign) -> DataFrame:

@@ -51,12 +51,14 @@ def _convert(name: str, stored_kind: str, kind: str) -> Column:
     """A column in its declared type.
 
     A text that arrives as a list of pieces, as some databases deliver ids, is joined. A province,
-    flag or packed date that arrives as text and is no number becomes null, which fails every rule.
+    flag or packed date that arrives as text and is no whole decimal number becomes null, which
+    fails every rule.
     """
     if kind == "string" and stored_kind.startswith("array"):
         return join_pieces(name)
     if kind == "int" and stored_kind == "string":
-        return F.col(name).try_cast("double").try_cast(kind)
+        number = F.col(name).try_cast("decimal(38, 18)")
+        return F.when(number == F.floor(number), number.try_cast(kind))
     return F.col(name).cast(kind)
 
 
@@ -105,6 +107,9 @@ SENT_LISTS = Table(
     "sent_lists",
     {"campaign_month": "date", "region": "string", "channel": "string", "member_id": "string"},
 )
+SCREENINGS = Table(
+    "screenings", {"report_id": "bigint", "member_id": "string", "test_date": "date"}
+)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from tests.support.compare import assert_same_table, expected_sql, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+FIXED_ROWS = {"send_volume_forecast": 12, "campaign_run_ledger": 40}
 
 
 @pytest.fixture(scope="module")
@@ -42,4 +43,4 @@ def test_query_handles_empty_tables(started, empty_dir, name, tables):
     if name in WITH_SQL:
         assert_same_table(result, run_sql(empty_dir, expected_sql(QUERIES[name])))
     else:
-        assert result.num_rows == (12 if name == "send_volume_forecast" else 0)
+        assert result.num_rows == FIXED_ROWS.get(name, 0)

@@ -14,6 +14,7 @@ from outreach.plans.backfill import past_send_lists, run_backfill
 from outreach.plans.campaign import Campaign
 from outreach.plans.monthly import run_monthly_batch
 from outreach.reports.audits import review_sample
+from outreach.reports.funnel import stage_funnel
 from outreach.sinks.tables import read_published_lists
 from outreach.sources.tables import INBOX, MEMBERS, CampaignInputs, SchemaError
 from tests.support.cases import EXPECTED_COUNTS, EXPECTED_LISTS
@@ -94,6 +95,12 @@ def test_a_number_stored_as_text_is_read_leniently(inputs):
     assert [row.province for row in provinces.collect()] == [10, 4, 5, None, None, None]
 
 
+def test_text_that_is_no_whole_decimal_number_matches_no_code(inputs):
+    texts = F.explode(F.lit(["10d", "10f", "10.7", "0.9", "0x1.4p3", "1e1"]))
+    provinces = MEMBERS.conform(inputs.members.limit(1).withColumn("province", texts))
+    assert [row.province for row in provinces.collect()] == [None] * 5 + [10]
+
+
 def test_a_missing_column_is_an_error(inputs):
     with pytest.raises(SchemaError, match="members lacks the columns: province"):
         MEMBERS.conform(inputs.members.drop("province"))
@@ -121,6 +128,29 @@ def test_the_batch_exports_lists_counts_and_a_file_check(inputs, output):
     assert [line["status"] for line in checked] == ["present"] * 4
 
 
+def test_each_run_records_its_stage_counts_from_one_pass_over_the_log(spark, inputs, output):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    april = Campaign(inputs, SETTINGS, date(2026, 4, 15))
+    for run_date in (RUN_DATE, april.run_date):
+        run_monthly_batch(inputs, SETTINGS, output, run_date)
+    watched = replace(inputs, inbox=inputs.inbox.mapInArrow(count, inputs.inbox.schema))
+    run_monthly_batch(watched, SETTINGS, output, RUN_DATE)
+
+    # One scan for the reads and one for the unread reminders.
+    assert scanned.value == 2 * inputs.inbox.count()
+    before, now = (rows(stage_funnel(c)) for c in (april, replace(april, run_date=RUN_DATE)))
+    assert rows(monthly.read_run_ledger(spark, output)) == [
+        *((date(2026, 4, 1), *row, None) for row in before),
+        *((MAY, *row, row[3] - old[3]) for old, row in zip(before, now, strict=True)),
+    ]
+
+
 def test_the_run_date_defaults_to_today(inputs, output):
     result = run_monthly_batch(inputs, SETTINGS.only("Brussels"), output)
     assert result.files[f"Brussels_eBox_Send_{date.today():%m_%Y}.xlsx"]

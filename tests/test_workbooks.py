@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from outreach.functions import xlsx
 from outreach.operators.frames import literal_rows
 from outreach.operators.send_lists import SendList
-from outreach.queries.campaign import campaign_from_workbooks
+from outreach.plans.target_lists import load_workbook_targets
+from outreach.queries.campaign import campaign_from_workbooks, campaign_run_ledger
 from outreach.queries.campaign_sql import CAMPAIGN_ALL_REGIONS
 from outreach.queries.run import SAMPLE_RUN
 from outreach.queries.streams import stream_workbook_intake
@@ -19,6 +20,7 @@ from outreach.queries.transfers import target_list_refresh, workbook_multi_scan,
 from outreach.sinks.folder import Folder
 from outreach.sinks.workbooks import export_lists, read_exported_lists
 from outreach.sources.tables import SENT_LISTS
+from outreach.sources.workbooks import read_workbook_files
 from tests.support.compare import assert_same_table, plain_clean_id, rows, run_sql
 from tests.support.tables import stored_rows, write_tables
 from tests.support.workbooks import first_sheet, id_column, workbook, workbook_of
@@ -228,3 +230,26 @@ def test_a_damaged_export_is_an_error(spark, tmp_path):
     (tmp_path / PAPER.file_name).write_bytes(workbook("EXID", "1")[:-30])
     with pytest.raises(PySparkException, match="Paper_Send"):
         read_exported_lists(spark, str(tmp_path)).collect()
+
+
+def test_a_delivered_file_without_bytes_is_quarantined(spark, tmp_path, output):
+    (tmp_path / "empty.xlsx").touch()
+    (tmp_path / "full.xlsx").write_bytes(workbook("EXID", "1"))
+    entries = load_workbook_targets(read_workbook_files(spark, {"Brussels": str(tmp_path)}), output)
+    assert entries.count() == 1
+    (quarantined,) = rows(spark.read.parquet(f"{output}/quarantined_files"))
+    assert quarantined[:3] == (f"file:{tmp_path}/empty.xlsx", "Brussels", "unreadable")
+
+
+def test_an_export_without_bytes_is_an_error(spark, tmp_path):
+    (tmp_path / EBOX.file_name).touch()
+    with pytest.raises(PySparkException, match="BadZipFile"):
+        read_exported_lists(spark, str(tmp_path)).collect()
+
+
+def test_the_run_ledger_counts_the_entries_of_the_workbooks(spark, awkward_dir):
+    ledger = campaign_run_ledger(spark, awkward_dir).filter("stage = 'targets'")
+    april, _, may, _ = rows(ledger)
+    ids = [key for region, key, _ in entries(awkward_dir) if region == "Brussels"]
+    distinct = len(set(ids) - {None})
+    assert may[3:] == (len(ids), distinct, ids.count(None), distinct - april[4])
