@@ -33,6 +33,11 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def run_date_in(day: Column | str, run_date: date) -> Column:
+    """The day in a date's month on which a monthly job that ran on `run_date` would run."""
+    return F.least(F.date_add(month_start(day), run_date.day - 1), F.last_day(day))
+
+
 def packed(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day).cast("bigint") * 10000 + F.month(day) * 100 + F.dayofmonth(day)
@@ -80,6 +85,12 @@ def month_of_run(periods: Sequence[Period]) -> Column:
     return F.add_months(F.lit(periods[0].campaign_month), F.col("run"))
 
 
+def mask_chunks(periods: Sequence[Period], overlap: int = 0) -> list[Sequence[Period]]:
+    """The periods in stretches that fit a mask, each sharing `overlap` with the one before."""
+    starts = range(0, len(periods) - overlap, PERIODS_PER_MASK - overlap)
+    return [periods[start : start + PERIODS_PER_MASK] for start in starts]
+
+
 def period_mask(periods: Sequence[Period], holds: Callable[[Period], Column]) -> Column:
     """A number whose bit i is set where the rule holds in `periods[i]`.
 

@@ -100,18 +100,35 @@ def exact_median(
     return rows.groupBy(key).agg(*aggregates, F.median(value).alias("median"))
 
 
-def streaks(rows: DataFrame, key: str, time: str, tie_break: str, breaks: str) -> DataFrame:
+def streaks(
+    rows: DataFrame, key: str, time: str, tie_break: str, breaks: str, heavy_rows: int = HEAVY_ROWS
+) -> DataFrame:
     """The runs of consecutive rows that no row with a true `breaks` interrupts, per key.
 
     Gives the number of `streaks`, the `longest`, the time of its first row as `longest_start`
     (the earliest among equals), and the length of the one that is `ongoing` at the key's last row.
+    Rows with one `tie_break` are copies and count once.
 
-    Range partitioning cuts the ordered rows into slices of equal size, so a heavy key spans many.
-    Runs are found within each slice, and only a few rows per slice are then stitched together.
-    Equal rows count once; they meet in one task, so pass the rows through `without_floods` first.
+    An ordinary key is a single slice, so one shuffle by key serves all steps. Range partitioning
+    cuts the rows of heavy keys into slices of equal size. Runs are found within each slice, and
+    only a few rows per slice are then stitched together.
     """
-    in_order = rows.repartitionByRange(key, time, tie_break).distinct()
-    sliced = in_order.withColumn("slice", F.spark_partition_id())
+    columns = key, time, tie_break, breaks
+
+    def whole(light: DataFrame) -> DataFrame:
+        return _streaks(light.repartition(key).distinct().withColumn("slice", F.lit(0)), *columns)
+
+    heavy = heavy_keys(rows, key, heavy_rows)
+    if heavy.isEmpty():
+        return whole(rows)
+    heavy = broadcast_if_small(heavy)
+    in_order = without_floods(rows.join(heavy, key, "left_semi"), tie_break, heavy_rows)
+    in_order = in_order.repartitionByRange(key, time, tie_break).distinct()
+    sliced = _streaks(in_order.withColumn("slice", F.spark_partition_id()), *columns)
+    return whole(rows.join(heavy, key, "left_anti")).unionByName(sliced)
+
+
+def _streaks(sliced: DataFrame, key: str, time: str, tie_break: str, breaks: str) -> DataFrame:
     pieces = _three_pieces(_runs_within_slices(sliced, key, time, tie_break, breaks), key)
     return (
         _stitched(pieces, key)

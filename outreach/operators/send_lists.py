@@ -7,10 +7,10 @@ from datetime import date
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import month_start
+from outreach.functions.dates import month_index, month_start
 from outreach.functions.identifiers import with_clean_id
 from outreach.operators.frames import literal_rows, lookup_table
 from outreach.operators.routing import CHANNELS, EBOX, PAPER
@@ -69,6 +69,15 @@ def clean_entries(sent_lists: DataFrame) -> DataFrame:
     return with_clean_id(by_calendar_month(sent_lists), "member_id")
 
 
+def follows_digital(is_digital: Column) -> Column:
+    """Whether the member_id had a digital row the month before, making a letter a follow-up.
+
+    Remove repeated rows first, so that a member's window is no longer than the calendar.
+    """
+    by_month = Window.partitionBy("member_id").orderBy(month_index("campaign_month"))
+    return F.count_if(is_digital).over(by_month.rangeBetween(-1, -1)) > 0
+
+
 def list_sizes(sent_lists: DataFrame) -> DataFrame:
     """Per list: all its rows, those that have an id, and its distinct ids as stored."""
     return sent_lists.groupBy(*LIST_KEY).agg(

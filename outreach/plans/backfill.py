@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import PERIODS_PER_MASK, month_of_run
+from outreach.functions.dates import mask_chunks, month_of_run
 from outreach.operators import routing
 from outreach.operators.eligibility import eligibility_by_run
 from outreach.operators.engagement import active_runs, unread_by_run
@@ -56,7 +55,7 @@ def run_backfill(
     periods = last.series(months_from(last_run, first_month), 0)
     if not periods:
         raise SettingsError("the last run lies before the first month")
-    for some in batched(periods, PERIODS_PER_MASK):
+    for some in mask_chunks(periods):
         months = [period.campaign_month for period in some]
         publish_months(past_send_lists(inputs, settings, some), output, months)
     rebuilt = F.col("campaign_month").between(periods[0].campaign_month, periods[-1].campaign_month)

@@ -16,6 +16,7 @@ from outreach.queries import (
     planning,
     quality,
     reading,
+    screening,
     streams,
     transfers,
 )
@@ -26,6 +27,7 @@ TOPICS = (
     audits,
     exclusions,
     effects,
+    screening,
     planning,
     quality,
     reading,

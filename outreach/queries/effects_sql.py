@@ -20,11 +20,11 @@ WITH sent AS {SENT},
 months AS (SELECT DISTINCT campaign_month FROM sent WHERE campaign_month < DATE '2026-05-01'),
 waiting AS (
     SELECT campaign_month, id,
-           bool_or(is_read = 1 AND {rules.month_of("read_at")} = campaign_month) AS read_late
+           bool_or(is_read = 1 AND read_at < campaign_month + 14 + 30) AS read_late
     FROM months JOIN {rules.LOG}
       ON {rules.month_of("received_at")} = campaign_month - INTERVAL 1 MONTH
     WHERE {REMINDER} AND {NOTIFIED} AND id IS NOT NULL
-      AND (is_read = 0 OR {KNOWN_READ} AND read_at >= campaign_month)
+      AND (is_read = 0 OR {KNOWN_READ} AND read_at >= campaign_month + 14)
     GROUP BY ALL),
 letters AS (SELECT DISTINCT campaign_month, id FROM sent WHERE channel = 'paper')
 SELECT campaign_month, letters.id IS NOT NULL AS lettered, count(*) AS recipients,
@@ -33,7 +33,7 @@ FROM waiting LEFT JOIN letters USING (campaign_month, id) GROUP BY 1, 2"""
 
 CHANNEL_SWITCHES = f"""
 WITH contacts AS (SELECT campaign_month, region, id, bool_or(channel = 'ebox') AS digital
-                  FROM {SENT} WHERE channel IN ('ebox', 'paper') GROUP BY ALL)
+                  FROM {rules.INVITATIONS} GROUP BY ALL)
 SELECT n.campaign_month, n.region,
        {count_if("b.digital AND n.digital")} AS stayed_digital,
        {count_if("NOT b.digital AND n.digital")} AS to_digital,

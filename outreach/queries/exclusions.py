@@ -10,7 +10,7 @@ from outreach.sources.tables import COVERAGE, INBOX, MEMBERS, SENT_LISTS, SIGNAL
 
 
 def eligibility_rule_impact(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN) -> DataFrame:
-    """What each eligibility rule costs in members, for deciding whether to relax it.
+    """How many records each eligibility rule excludes, for deciding whether to relax it.
 
     One row per region and rule: the region's records, those failing the rule, and those
     failing_alone.

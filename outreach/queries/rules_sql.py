@@ -62,6 +62,11 @@ SENT = with_id(
     f"(SELECT * REPLACE ({month_of('campaign_month')} AS campaign_month) FROM sent_lists)",
     "member_id",
 )
+INVITATIONS = f"""(
+WITH listed AS (SELECT * FROM {SENT} WHERE id IS NOT NULL)
+SELECT * FROM listed l WHERE channel = 'ebox' OR channel = 'paper' AND NOT EXISTS (
+    FROM listed d WHERE d.id = l.id AND d.channel = 'ebox'
+     AND d.campaign_month = l.campaign_month - INTERVAL 1 MONTH))"""
 OBJECTORS = f"""
 SELECT id FROM {with_id("signals", "replace(target_id, ',', '')")}
 WHERE signal_id = 'OPTOUT' AND inactive = 0 AND id IS NOT NULL"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
-from outreach.functions.dates import moment, month_index
+from outreach.functions.dates import moment, month_index, run_date_in
 from outreach.functions.identifiers import with_clean_id, with_id_number
 from outreach.functions.logic import is_true
 from outreach.operators import send_lists
@@ -57,23 +57,26 @@ def follow_up_effect(
 ) -> DataFrame:
     """Per past campaign, whether a letter made people open the reminder that they had ignored.
 
-    `recipients` had not read the month before's reminder when the campaign month began, and
-    `late_readers` read it in the course of that month. Those who were not `lettered` are the
-    comparison, though not a random one. Only months that are over are reported.
+    `recipients` had a reminder of the month before that was still unread on the campaign's run
+    date, when letters are decided. `late_readers` read one in the DAYS_TO_READ that followed, and a
+    campaign is only reported once those are over. People who were not `lettered` are the
+    comparison, though not a random one.
     """
     month = F.col("campaign_month")
-    read_since = doc.is_read_before(doc.NEVER) & (F.col("read_at") >= month)
+    run_date = run_date_in(month, today)
+    deadline = F.date_add(run_date, doc.DAYS_TO_READ)
+    read_since = doc.is_read_before(doc.NEVER) & (F.col("read_at") >= run_date)
     ignored = (
         inbox.filter(doc.is_notified_reminder(settings))
         .withColumn("campaign_month", doc.follow_up_month())
         .filter(doc.is_unread() | read_since)
     )
-    read_late = is_true(read_since & (F.col("read_at") < F.add_months(month, 1)))
+    read_late = is_true(read_since & (F.col("read_at") < deadline))
     waiting = with_clean_id(ignored, "beneficiary_id").select(
         month, "member_id", read_late.alias("read_late")
     )
     letters = send_lists.clean_entries(sent_lists.filter(F.col("channel") == PAPER))
-    finished = send_lists.sent_months(sent_lists).filter(month < today.replace(day=1))
+    finished = send_lists.sent_months(sent_lists).filter(deadline <= today)
     return (
         union_all([waiting, letters])
         .groupBy(month, "member_id")
@@ -87,9 +90,10 @@ def follow_up_effect(
 
 
 def channel_switches(sent_lists: DataFrame) -> DataFrame:
-    """Per campaign and region, how the people also contacted a year before have changed channel.
+    """Per campaign and region, how the people also invited a year before have changed channel.
 
-    Someone on both of a month's lists counts as digital, since their letter was a follow-up.
+    A letter in the month after a digital reminder, from any region, is a follow-up and no
+    invitation. Someone on both of a month's lists counts as digital.
     """
     digital = F.col("channel") == EBOX
     now, before = F.col("now"), F.col("before")
@@ -99,16 +103,15 @@ def channel_switches(sent_lists: DataFrame) -> DataFrame:
         "to_paper": before & ~now,
         "stayed_paper": ~before & ~now,
     }
+    by_month = Window.partitionBy("member_id", "region").orderBy(month_index("campaign_month"))
     return (
         send_lists.clean_entries(sent_lists.filter(F.col("channel").isin(*CHANNELS)))
-        .withColumn("age", F.explode(F.lit([0, 12])))
-        .withColumn("campaign_month", F.add_months("campaign_month", F.col("age")))
         .groupBy("campaign_month", "region", "member_id")
-        .agg(
-            F.bool_or(F.when(F.col("age") == 0, digital)).alias("now"),
-            F.bool_or(F.when(F.col("age") > 0, digital)).alias("before"),
-        )
-        .dropna(subset=["now", "before"])
+        .agg(F.bool_or(digital).alias("now"))
+        .withColumn("invited", now | ~send_lists.follows_digital(now))
+        .filter("invited")
+        .withColumn("before", F.bool_or(now).over(by_month.rangeBetween(-12, -12)))
+        .dropna(subset="before")
         .groupBy("campaign_month", "region")
         .agg(*(F.count_if(move).alias(name) for name, move in moves.items()))
     )

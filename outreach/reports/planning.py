@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import in_mask, month_of_run, packed_year
+from outreach.functions.dates import in_mask, mask_chunks, month_of_run, packed_year
 from outreach.functions.identifiers import with_clean_id
 from outreach.functions.logic import any_of, sum_where
 from outreach.operators import routing
@@ -23,19 +24,22 @@ from outreach.settings import Region, Settings
 
 def year_plan(campaign: Campaign, months: int = 12) -> DataFrame:
     """The invitations of this and the following campaigns, if today's digital readers stay so."""
-    settings = campaign.settings
-    periods = campaign.period.series(0, months - 1)
-    month = month_of_run(periods)
-    targets = targets_by_run(campaign.inputs, settings, periods, only_due=True)
-    due = (
-        with_cohort_flags(targets.join(campaign.active, "member_id", "left"), settings)
-        .filter(F.col("in_cohort") & routing.is_due(month))
-        .select("run", "region", F.isnotnull("last_read_at").alias("active"))
-    )
-    runs = grid(due.sparkSession, "run int, region string", range(months), settings.region_names)
+    settings, periods = campaign.settings, campaign.period.series(0, months - 1)
+
+    def due_in(some: Sequence[Period]) -> DataFrame:
+        month = month_of_run(some).alias("campaign_month")
+        targets = targets_by_run(campaign.inputs, settings, some, only_due=True)
+        return (
+            with_cohort_flags(targets.join(campaign.active, "member_id", "left"), settings)
+            .filter(F.col("in_cohort") & routing.is_due(month))
+            .select(month, "region", F.isnotnull("last_read_at").alias("active"))
+        )
+
+    axes = [period.campaign_month for period in periods], settings.region_names
+    runs = grid(campaign.inputs.spark, "campaign_month date, region string", *axes)
     return (
-        union_all([due, runs])
-        .groupBy(month.alias("campaign_month"), "region")
+        union_all([*map(due_in, mask_chunks(periods)), runs])
+        .groupBy("campaign_month", "region")
         .agg(
             F.count("active").alias("due"),
             F.count_if("active").alias("ebox"),
@@ -104,19 +108,19 @@ def eligibility_changes(
     months: int = 12,
 ) -> DataFrame:
     """Who "enters" or "leaves" eligibility in this and the following months, by dates on record."""
-    periods = period.series(-1, months - 1)
-    campaign_months = F.lit([each.campaign_month for each in periods[1:]])
     before, now = in_mask("eligible_runs", "run"), in_mask("eligible_runs", F.col("run") + 1)
-    return (
-        eligible_runs(members, coverage, settings, region, periods)
-        .select("*", F.posexplode(campaign_months).alias("run", "campaign_month"))
-        .filter(before != now)
-        .select(
-            "member_id",
-            "campaign_month",
-            F.when(now, "enters").otherwise("leaves").alias("movement"),
+    movement = F.when(now, "enters").otherwise("leaves")
+
+    def changes_in(periods: Sequence[Period]) -> DataFrame:
+        campaign_months = F.lit([each.campaign_month for each in periods[1:]])
+        return (
+            eligible_runs(members, coverage, settings, region, periods)
+            .select("*", F.posexplode(campaign_months).alias("run", "campaign_month"))
+            .filter(before != now)
+            .select("member_id", "campaign_month", movement.alias("movement"))
         )
-    )
+
+    return union_all(map(changes_in, mask_chunks(period.series(-1, months - 1), overlap=1)))
 
 
 def target_coverage_gap(

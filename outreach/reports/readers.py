@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
-from outreach.functions.dates import in_mask
+from outreach.functions.dates import in_mask, mask_chunks
 from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.functions.logic import sum_where
 from outreach.operators.engagement import active_runs, recipient_documents
 from outreach.operators.frames import grid, union_all
-from outreach.operators.ordered import exact_median, streaks, without_floods
+from outreach.operators.ordered import exact_median, streaks
 from outreach.periods import Period
 from outreach.session import materialize
 from outreach.settings import Settings
@@ -46,7 +48,7 @@ def engagement_profiles(inbox: DataFrame, settings: Settings) -> DataFrame:
 def unread_streaks(inbox: DataFrame, settings: Settings) -> DataFrame:
     """Per recipient who ever left a digital document unread, the runs of such documents."""
     usable = doc.is_digital(settings) & F.col("is_read").isin(0, 1) & F.isnotnull("received_at")
-    rows = with_id_number(without_floods(inbox, "document_id").filter(usable), "beneficiary_id")
+    rows = with_id_number(inbox.filter(usable), "beneficiary_id")
     documents = rows.select("member_id", "received_at", "document_id", doc.is_read().alias("read"))
     return with_id_text(streaks(documents, "member_id", "received_at", "document_id", "read"))
 
@@ -57,17 +59,19 @@ def readership_trend(
     """The exact digital readership at each of the last run dates, with readers gained and lost.
 
     Readers are counted by the pattern of runs in which they were active, so the log is shuffled
-    once rather than once per month.
+    once per five years rather than once per month.
     """
-    periods = period.series(-months, 0)
-    patterns = active_runs(inbox, settings, periods).groupBy("active_runs").count()
     nobody = grid(inbox.sparkSession, "count bigint", [0])
-    run_dates = F.posexplode(F.lit([each.run_date for each in periods[1:]]))
+
+    def patterns_in(periods: Sequence[Period]) -> DataFrame:
+        patterns = active_runs(inbox, settings, periods).groupBy("active_runs").count()
+        run_dates = F.posexplode(F.lit([each.run_date for each in periods[1:]]))
+        return union_all([patterns, nobody]).select("*", run_dates.alias("run", "run_date"))
+
     before, now = in_mask("active_runs", "run"), in_mask("active_runs", F.col("run") + 1)
     groups = {"active": now, "gained": now & ~before, "lost": before & ~now}
     return (
-        union_all([patterns, nobody])
-        .select("*", run_dates.alias("run", "run_date"))
+        union_all(map(patterns_in, mask_chunks(period.series(-months, 0), overlap=1)))
         .groupBy("run_date")
         .agg(*(sum_where(belongs, "count").alias(name) for name, belongs in groups.items()))
     )

@@ -126,6 +126,12 @@ def awkward_tables(seed, people=150):
             "member_id": spelled(_TYPED_FORMS),
         }
 
+    def screening(index):
+        day = date(pick([2024, 2025, 2025, 2026]), pick([4, 5, 10, 11, 12]), pick([14, 15]))
+        odd_days = date(1900, 1, 1), date(9999, 12, 31), None
+        tested = {"member_id": spelled(_TYPED_FORMS), "test_date": mostly(day, *odd_days)}
+        return {"report_id": index, **tested}
+
     def file(index):
         header = mostly(["Name", "ExId", "EXID"], ["exid"], ["EXID "], [None, "Note"])
         body = ([spelled(_TYPED_FORMS) for _ in range(3)] for _ in range(rng.randrange(30)))
@@ -158,4 +164,5 @@ def awkward_tables(seed, people=150):
         "sent_lists": with_repeats([sent() for _ in range(people * 2)]),
         "workbooks": [file(index) for index in range(24)],
         "text_objects": [stored_object(index) for index in range(30)],
+        "screenings": [screening(index) for index in range(people * 3)],
     }
