@@ -14,7 +14,7 @@ from outreach.functions.logic import is_true
 from outreach.operators.changes import as_log_rows, latest_per_document, without_never
 from outreach.operators.frames import union_all
 from outreach.operators.ordered import sorted_distinct, without_floods
-from outreach.session import run_together
+from outreach.session import Scratch, run_together
 from outreach.settings import SettingsError
 from outreach.sinks.batches import KeyedTable
 from outreach.sinks.folder import Folder
@@ -38,21 +38,29 @@ def load_archive(inbox: DataFrame, output: str) -> DataFrame:
         names = filter(folder.has, ("archive", "quarantine"))
         return [spark.read.schema(checked.schema).parquet(folder / name) for name in names]
 
-    known = stored()
+    with Scratch(spark) as scratch:
+        known = stored()
+        new = scratch.store(new_documents(checked, union_all(known))) if known else checked
+        # In order of time, a task writes to one or two months instead of a small file to each.
+        sound = sorted_distinct(new.filter(F.col("outcome") == LOADED), *_TIME_ORDER)
+        faulty = new.filter(F.col("outcome") != LOADED).distinct()
+        run_together(
+            spark,
+            lambda: sound.write.parquet(folder / "archive", "append", partitionBy="received_month"),
+            lambda: faulty.write.parquet(folder / "quarantine", "append"),
+        )
+    return union_all(stored())
 
-    def new_documents(condition: Column) -> DataFrame:
-        rows = checked.filter(condition)
-        return rows.join(union_all(known), "document_id", "left_anti") if known else rows
 
-    # In order of time, a task writes to one or two months instead of a small file to each.
-    sound = sorted_distinct(new_documents(F.col("outcome") == LOADED), *_TIME_ORDER)
-    faulty = new_documents(F.col("outcome") != LOADED).distinct()
-    run_together(
-        spark,
-        lambda: sound.write.parquet(folder / "archive", "append", partitionBy="received_month"),
-        lambda: faulty.write.parquet(folder / "quarantine", "append"),
-    )
-    return union_all(stored())
+def new_documents(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived rows whose document is not yet stored.
+
+    A document never changes its month, so only the stored months that the load touches are read.
+    """
+    month = F.col("received_month")
+    months = [row[0] for row in arrived.select(month).dropna().distinct().collect()]
+    nearby = stored.filter(month.isin(months) | month.isNull())
+    return arrived.join(nearby, "document_id", "left_anti")
 
 
 def _checked(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quick estimates from summaries of bounded size, in place of a shuffle of every recipient."""
+"""Quick figures on the delivery log, mostly from summaries of bounded size."""
 
 from __future__ import annotations
 
@@ -65,19 +65,16 @@ def read_delay_quantiles(inbox: DataFrame, settings: Settings) -> DataFrame:
 def heavy_recipients(inbox: DataFrame, one_in: int = 1000) -> DataFrame:
     """The ids that hold at least one in `one_in` of the log's rows that have a clean id.
 
-    A frequent-items summary names at most twice `one_in` candidates and misses no such id. A
-    second scan counts just those, so the ordinary recipients are never shuffled.
+    One scan counts every id, and all of them together under a null id. No more than `one_in` ids
+    can qualify, so only the largest counts are brought together.
     """
-    ids = with_id_number(inbox, "beneficiary_id").select("member_id")
-    # One task merges the summaries, so there is one per core rather than one per file.
-    per_core = ids.coalesce(inbox.sparkSession.sparkContext.defaultParallelism)
-    (candidates,) = per_core.freqItems(["member_id"], support=1 / (2 * one_in)).first()
-    known = grid(inbox.sparkSession, "candidate bigint", candidates or [])
+    ids = with_id_number(inbox, "beneficiary_id")
     return (
-        ids.join(F.broadcast(known), F.col("member_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("member_id"))
+        ids.rollup("member_id")
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        .orderBy(F.desc("estimated_rows"), F.asc_nulls_first("member_id"))
+        .limit(one_in + 1)
+        .withColumn("total_rows", F.max("estimated_rows").over(Window.partitionBy()))
         .filter(F.col("estimated_rows") * one_in >= F.col("total_rows"))
         .dropna(subset="member_id")
         .transform(with_id_text)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions import documents as doc
+from outreach.functions.dates import moment
 from outreach.functions.identifiers import strip_white_space, with_clean_id
 from outreach.functions.logic import is_true, sum_where
 from outreach.operators import eligibility
@@ -23,8 +24,9 @@ def rule_impact(
 ) -> DataFrame:
     """Per region and rule: the records of its provinces that are `failing` it, and only it.
 
-    `failing_alone` is what dropping the rule would gain. Records are counted by id and by the
-    rules they pass before anything is joined.
+    `failing_alone` counts the records that would pass without the rule. That is an upper limit on
+    the members gained, since a member can have several records, or be eligible through another.
+    Records are counted by id and by the rules they pass before anything is joined.
     """
     record_rules = {
         "member_class": eligibility.is_invited_class(settings),
@@ -105,7 +107,9 @@ def code_near_misses(inbox: DataFrame, settings: Settings, period: Period) -> Da
     is_reminder = loose("doc_name").startswith(settings.reminder_prefix.upper())
     active = is_true(doc.is_recent_read(settings, period))
     unread = is_true(doc.is_unread_reminder(settings, period))
-    lenient = inbox.withColumns({"active": active, "unread": unread}).withColumns(
+    is_recent = doc.is_read_before(doc.NEVER) & (F.col("read_at") >= moment(period.lookback_start))
+    in_time = inbox.filter(is_recent | (doc.is_unread() & doc.is_in_data_month(period)))
+    lenient = in_time.withColumns({"active": active, "unread": unread}).withColumns(
         {
             "org": repaired("org", settings.org),
             "notify_status": repaired("notify_status", settings.notified_status),

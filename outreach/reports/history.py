@@ -13,7 +13,7 @@ from outreach.functions.identifiers import with_clean_id
 from outreach.functions.logic import is_true, median_of
 from outreach.operators import send_lists
 from outreach.operators.engagement import distinct_documents
-from outreach.operators.frames import union_all
+from outreach.operators.frames import lookup_table, union_all
 from outreach.operators.routing import EBOX, PAPER
 from outreach.operators.send_lists import LIST_KEY, SendList
 from outreach.session import materialize
@@ -49,7 +49,7 @@ def reconcile_deliveries(sent_lists: DataFrame, inbox: DataFrame, settings: Sett
     reminders = distinct_documents(
         with_clean_id(of_campaign, "beneficiary_id")
         .withColumn("campaign_month", month_start("received_at"))
-        .join(F.broadcast(send_lists.sent_months(sent_lists)), "campaign_month", "left_semi"),
+        .join(lookup_table(send_lists.sent_months(sent_lists)), "campaign_month", "left_semi"),
         *_MONTH_AND_ID,
         doc.is_notified(settings).alias("notified"),
     )

@@ -2,8 +2,10 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +21,10 @@ from outreach.operators.ordered import (
     without_floods,
 )
 from outreach.reports.quality import list_overlap
+from outreach.session import Scratch
+from outreach.sources.member_database import MemberTables, member_extract
 from tests.support.compare import rows
-from tests.support.tables import frame
+from tests.support.tables import PERIOD, SETTINGS, frame, member
 
 
 @pytest.fixture
@@ -40,7 +44,8 @@ def by_key(records):
 
 
 @pytest.mark.parametrize("break_share", [0, 0.01, 0.4, 0.97])
-def test_streaks_continue_across_slices(finely_split, break_share):
+@pytest.mark.parametrize("heavy_rows", [100, 10_000], ids=["two heavy keys", "none"])
+def test_streaks_continue_across_slices(finely_split, break_share, heavy_rows):
     rng = random.Random(5)
     records = [
         (rng.choice([0, 50, rng.randrange(100)]), rng.randrange(60), i, rng.random() < break_share)
@@ -56,7 +61,7 @@ def test_streaks_continue_across_slices(finely_split, break_share):
             expected.append((key, len(runs), len(longest), longest[0][0], ongoing))
     repeated = records + records[::4]
     table = literal_rows(finely_split, repeated, "key int, time int, tie int, breaks boolean")
-    assert rows(streaks(table, "key", "time", "tie", "breaks")) == expected
+    assert rows(streaks(table, "key", "time", "tie", "breaks", heavy_rows)) == expected
 
 
 @pytest.mark.parametrize("distinct_values", [2, 10**9])
@@ -126,3 +131,31 @@ def test_files_in_one_row_group_are_spread_over_all_cores(spark, output):
     session.range(2000, numPartitions=1).write.parquet(output)
     shares = spread(session.read.parquet(output)).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in shares.collect()) <= 500
+
+
+def test_a_hot_coverage_id_is_spread_over_several_tasks(finely_split):
+    finely_split.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    finely_split.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    finely_split.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    coverage = finely_split.range(0, 40_000, numPartitions=8).selectExpr(
+        "id AS row_seq", "'7' AS member_id", "string(id) AS coverage_code"
+    )
+    members = frame(finely_split, "members", [member("7"), member("8")])
+    tables = MemberTables(members, coverage, frame(finely_split, "signals", []))
+    extract = member_extract(tables, SETTINGS, PERIOD)
+    tasks = Counter(row[0] for row in extract.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 40_001 and max(tasks.values()) <= 10_000
+
+
+def test_a_table_with_large_files_is_not_read_to_be_measured(spark, output, monkeypatch):
+    spark.range(10_000).write.parquet(output)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 5000)
+    unreadable = spark.read.parquet(output).filter(F.isnull(F.assert_true(F.col("id") < 0)))
+    assert frames.broadcast_if_small(unreadable) is unreadable
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch(spark) as scratch:
+        (file,) = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from outreach.plans.delivery_log import load_archive, new_documents
 from outreach.queries import audits, campaign, exclusions, models, planning, quality, reading
+from tests.support.tables import document, frame
 
 LAZY_QUERIES = [
     campaign.campaign_cohort_scoped,
@@ -69,3 +71,26 @@ def test_filters_and_columns_reach_the_scan_of_the_log(plan):
     assert "GreaterThanOrEqual(read_at,2024-11-15T00:00)" in readers
     assert "doc_name" not in readers
     assert "StringStartsWith(doc_name,REMIND)" in plan(campaign.unread_recipients)
+
+
+def test_date_bounds_reach_the_scan_for_near_misses(plan):
+    (pushed,) = re.findall("PushedFilters: (.*)", plan(exclusions.log_code_near_misses))
+    assert "GreaterThanOrEqual(read_at,2024-11-15T00:00)" in pushed
+    assert "GreaterThanOrEqual(received_at,2026-04-01T00:00)" in pushed
+
+
+@pytest.mark.parametrize("query", [reading.approx_heavy_recipients, reading.unread_streaks])
+def test_one_scan_at_full_width_and_one_shuffle(plan, query):
+    steps = re.findall("FileScan|Exchange|Coalesce", plan(query))
+    assert steps == ["Exchange", "FileScan"]
+
+
+def test_a_later_load_reads_only_its_own_months_of_the_archive(spark, plan, output):
+    log = [document(1, "7", received="2026-03-05"), document(2, "7", received="2026-04-05")]
+    load_archive(frame(spark, "inbox", log), output)
+
+    def later_load(session, _):
+        arrived = session.sql("SELECT 3 AS document_id, DATE '2026-04-01' AS received_month")
+        return new_documents(arrived, session.read.parquet(f"{output}/archive"))
+
+    assert re.search(r"PartitionFilters: \[[^\]]*received_month#\d+ = 2026-04-01", plan(later_load))
