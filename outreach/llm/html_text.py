@@ -23,6 +23,8 @@ from outreach.llm.tasks import Columns, map_blocks
 
 BAD, SHORT, NEAR_GOOD, GOOD = range(4)
 
+_PAGE_TAGS = ("", "html", "body")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -65,12 +67,10 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     if marked:
         inside = [i for i, block in enumerate(blocks) if _place(block).zone == marked]
         blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
+    for position in _other_articles(blocks) if marked == ARTICLE else _stray_blocks(blocks, labels):
+        labels[position] = BAD
     if GOOD not in labels:
         labels = _promote_best(blocks, labels, SHORT if marked else NEAR_GOOD)
-    if GOOD in labels:
-        strays = _other_articles(blocks) if marked == ARTICLE else _stray_blocks(blocks, labels)
-        for position in strays:
-            labels[position] = BAD
     is_good = inherit(blocks, labels)
     return " ".join(block.text for block, good in zip(blocks, is_good, strict=True) if good)
 
@@ -155,21 +155,25 @@ def _stray_blocks(blocks: list[Block], labels: list[int]) -> list[int]:
     """Where the markup names no article, the blocks outside the part that has most of the prose.
 
     That part is the smallest element around the title, or else around the longest run of sibling
-    paragraphs, that has a third of the good text. Siblings of the same kind continue it.
+    paragraphs, that has a third of the prose. Siblings of the same kind continue it.
     """
-    good = [block for block, label in zip(blocks, labels, strict=True) if label == GOOD]
-    good.sort(key=lambda block: block.element.number)
-    numbers = [block.element.number for block in good]
-    before = [0, *accumulate(len(block.text) for block in good)]
+    prose = [block for block, label in zip(blocks, labels, strict=True) if label >= NEAR_GOOD]
+    if not prose:
+        return []
+    prose.sort(key=lambda block: block.element.number)
+    numbers = [block.element.number for block in prose]
+    before = [0, *accumulate(len(block.text) for block in prose)]
     by_parent = Counter()
-    for block in good:
+    for block in prose:
         by_parent[block.element.parent or block.element] += len(block.text)
 
     def prose_in(part: Element) -> int:
         return before[bisect_right(numbers, part.last)] - before[bisect_left(numbers, part.number)]
 
-    titles = (b.element for b, label in zip(blocks, labels, strict=True) if label != BAD)
-    part = next((t.parent for t in titles if t.tag == "h1"), max(by_parent, key=by_parent.get))
+    # A first-level heading without prose nearby is the name of the site.
+    titles = [block.element.parent for block in blocks if block.element.tag == "h1"]
+    around = [*titles, *(t.parent for t in titles if t.parent and t.parent.tag not in _PAGE_TAGS)]
+    part = next(filter(prose_in, around), max(by_parent, key=by_parent.get))
     while 3 * prose_in(part) < before[-1]:
         part = part.parent
     parts = [part]
@@ -196,7 +200,7 @@ def _belongs_with(block: Block, label: int, good: Block) -> bool:
     own, container = block.element, good.element.parent
     if own is good.element:
         return True
-    if container is None or container.tag in ("", "html", "body"):
+    if container is None or container.tag in _PAGE_TAGS:
         is_alike = own.parent is container and own.tag == good.element.tag
         return is_alike and (own.tag == "p" or label == NEAR_GOOD)
     for _ in range(3):
