@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.llm import parcels
-from outreach.llm.arrays import mix, offsets, owners, sort_order
-from outreach.llm.lexicon import Lexicon, WordCounts, split_into_blocks
+from outreach.llm.arrays import mix, offsets, owners, run_starts, sort_order
+from outreach.llm.lexicon import (
+    Lexicon,
+    WordCounts,
+    block_count,
+    end_id,
+    map_answered_blocks,
+    store_blocks,
+)
 from outreach.llm.ngram_trie import Smoothing, Trie, build_trie, unseen_charges
 from outreach.llm.parcels import PARCELS, SHARD_ENTRIES, pack, unpack
 from outreach.llm.shard_files import ShardFiles
-from outreach.llm.tasks import Columns, Record, Stages, map_blocks, map_groups
-from outreach.operators.frames import literal_rows, union_all
+from outreach.llm.tasks import BLOCK_ROWS, Columns, Record, Stages, map_blocks
+from outreach.operators.frames import literal_rows
 from outreach.sinks.folder import Folder
 
 DEFAULT_SMOOTHING = Smoothing()
@@ -88,7 +94,7 @@ class LanguageModel:
         """
         with Stages(docs.sparkSession) as stages:
             with Stages(docs.sparkSession) as splitting:
-                blocks = splitting.store(split_into_blocks(docs, F.lit(False)))
+                blocks = store_blocks(docs, F.lit(False), splitting)
                 encoded = stages.store(self.lexicon.encode(blocks))
             return _score(self, encoded).drop("learned")
 
@@ -123,10 +129,10 @@ def _learn(
     """The model of the learned rows, and all rows in its word ids, stored in `stages`."""
     spark = docs.sparkSession
     with Stages(spark) as splitting:
-        blocks = splitting.store(split_into_blocks(docs, learn_from))
+        blocks = store_blocks(docs, learn_from, splitting)
         lexicon = Lexicon.build(blocks, _files(spark, folder, "lexicon"), shard_entries)
         encoded = stages.store(lexicon.encode(blocks))
-    tries, counts = _files(spark, folder, "tries"), lexicon.counts
+    tries, words, counts = _files(spark, folder, "tries"), lexicon.files, lexicon.counts
     shards = parcels.shard_count(counts.tokens, shard_entries)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -136,16 +142,14 @@ def _learn(
                 learned = tokens[np.repeat(is_learned > 0, lengths)]
                 trigrams = _trigrams(learned, lengths[is_learned > 0])
                 seen = parcels.combine([*trigrams, np.ones_like(learned)], np.add)
-                reached, sent = parcels.deal(mix(*seen[:2]) % shards, *seen)
-                yield reached, sent, np.full(len(sent), tokens[-1])
+                yield parcels.deal(shards, mix(*seen[:2]) % shards, *seen)
 
     def build(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
-        first = next(rows)
-        *trigrams, seen = parcels.combine_parcels(chain([first], rows), np.add)
-        tries.write(shard, build_trie(trigrams, seen, counts, first["end_id"], smoothing))
+        *trigrams, seen = parcels.combine_parcels(rows, np.add)
+        tries.write(shard, build_trie(trigrams, seen, counts, end_id(words), smoothing))
         yield [[shard]]
 
-    sent = map_blocks(encoded.select("sizes", "tokens"), count, f"{PARCELS}, end_id long")
+    sent = map_blocks(encoded.select("sizes", "tokens"), count, PARCELS)
     built = stages.store(parcels.map_whole_shards(sent, shards, build, "shard int"))
     filled = frozenset(row.shard for row in built.collect())
     return LanguageModel(lexicon, tries, shards, filled, smoothing), encoded
@@ -161,48 +165,43 @@ def _score(model: LanguageModel, encoded: DataFrame) -> DataFrame:
         starts, seen = offsets(lengths)[:-1], counts[tokens]
         known = np.add.reduceat(seen > 0, starts)
         unigram_score = np.add.reduceat(np.log10(counts.probability(seen)), starts)
-        score = sum(unpack(row["parcel"])[0] for row in rows) / steps
+        score = sum(np.bincount(*table, len(lengths)) for table in parcels.bundles(rows)) / steps
         yield own["doc_ids"], is_learned > 0, lengths, known, unigram_score, score
 
-    charged = _charge(model, encoded).withColumn("is_answer", F.lit(True))
-    both = union_all([encoded, charged]).repartition("block")
-    scores = map_groups(both, ["block"], total, _SCORES, ["is_answer"])
+    scores = map_answered_blocks(encoded, _charge(model, encoded), total, _SCORES)
     train_tokens = F.lit(counts.tokens).cast("long")
     return Stages(encoded.sparkSession).store(scores.withColumn("train_tokens", train_tokens))
 
 
 def _charge(model: LanguageModel, encoded: DataFrame) -> DataFrame:
-    """Per block and shard, a parcel with the quantised charge of each of the block's texts."""
+    """Parcels for each block, with quantised charges that add up to the score of each text."""
     tries, shards, filled, smoothing = model.tries, model.shards, model.filled, model.smoothing
-    counts = model.lexicon.counts
+    counts, senders = model.lexicon.counts, block_count(encoded)
 
     def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row in batch.to_pylist():
             lengths = unpack(row["sizes"])[0]
-            columns = [*_trigrams(unpack(row["tokens"])[0], lengths), owners(lengths)]
-            order = sort_order(columns[0])
-            columns = [column[order] for column in columns]
-            asked, questions = parcels.deal(mix(*columns[:2]) % shards, *columns)
-            yield asked, questions, [row["block"]] * len(asked), [len(lengths)] * len(asked)
+            trigrams = _trigrams(unpack(row["tokens"])[0], lengths)
+            texts = row["block"] * BLOCK_ROWS + owners(lengths)
+            yield parcels.deal(shards, mix(*trigrams[:2]) % shards, *trigrams, texts)
 
     def answer(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         trie = Trie(tries.open(shard)) if shard in filled else None
-        for blocks, lengths, (*trigrams, text) in parcels.bundles(rows):
-            bounds = offsets([row["texts"] for row in blocks])
+        for *trigrams, texts in parcels.bundles(rows):
             order = sort_order(*trigrams[:2])
-            text = (text + np.repeat(bounds[:-1], lengths))[order]
             word, previous, _ = trigrams = [column[order] for column in trigrams]
             charges, is_unseen = np.zeros_like(word), np.ones(len(word), bool)
             if trie:
                 found, values = trie.charges(trigrams)
-                charges[found], is_unseen[found] = values, False
-            unseen = np.flatnonzero(is_unseen)
-            charges[unseen] = unseen_charges(word[unseen], previous[unseen], counts, smoothing)
-            sums = np.split(np.bincount(text, charges, bounds[-1]), bounds[1:-1])
-            yield [row["block"] for row in blocks], [pack(part) for part in sums]
-
-    questions = map_blocks(encoded.drop("doc_ids"), ask, f"{PARCELS}, block long, texts int")
-    return parcels.map_shard_slices(questions, answer, "block long, parcel binary")
+                charges[order[found]], is_unseen[found] = values, False
+            rest = np.flatnonzero(is_unseen)
+            charges[order[rest]] = unseen_charges(word[rest], previous[rest], counts, smoothing)
+            starts = run_starts(texts)
+            sender = np.divmod(texts[starts], BLOCK_ROWS)
+            yield parcels.deal(senders, *sender, np.add.reduceat(charges, starts))
+
+    questions = map_blocks(encoded.drop("doc_ids"), ask, PARCELS)
+    return parcels.relayed(parcels.map_shard_slices(questions, shards, answer, PARCELS), senders)
 
 
 def _trigrams(tokens: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:

@@ -53,10 +53,10 @@ class WordCounts:
         return (counts + 1) / (self.tokens + self.words + 1)
 
 
-def split_into_blocks(docs: DataFrame, learn_from: Column) -> DataFrame:
+def store_blocks(docs: DataFrame, learn_from: Column, stages: Stages) -> DataFrame:
     """ENCODED blocks whose tokens point into the block's own `words`: hashes and learned counts.
 
-    Every text gets an end token. The result has to be stored, which fixes the block numbers.
+    Every text gets an end token. Blocks are numbered from 0, with few gaps.
     """
 
     def split(block: pa.RecordBatch) -> Iterator[Columns]:
@@ -73,7 +73,31 @@ def split_into_blocks(docs: DataFrame, learn_from: Column) -> DataFrame:
         F.col("doc_id").cast("long"), "text", learn_from.eqNullSafe(True).alias("learn")
     )
     schema = "doc_ids array<long>, sizes binary, tokens binary, words binary, n_words long"
-    return map_blocks(texts, split, schema).withColumn("block", F.monotonically_increasing_id())
+    numbered = map_blocks(texts, split, schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = stages.store(numbered)
+    # Spark's increasing id has the task in its upper bits, and the position in the lower 33.
+    task, position = F.shiftright("block", 33), F.col("block") % 2**33
+    tasks = blocks.agg(F.max(task) + 1).first()[0] or 1
+    return blocks.withColumn("block", position * tasks + task)
+
+
+def block_count(blocks: DataFrame) -> int:
+    return blocks.agg(F.max("block") + 1).first()[0] or 1
+
+
+def map_answered_blocks(
+    blocks: DataFrame, answers: DataFrame, apply: parcels.ShardFunction, schema: str
+) -> DataFrame:
+    """Call `apply` per block, with its own row and then the parcels that are addressed to it."""
+    answers = answers.selectExpr("bigint(shard) AS block", "parcel", "true AS is_answer")
+    both = union_all([blocks, answers]).repartition("block")
+    return map_groups(both, ["block"], apply, schema, ["is_answer"])
+
+
+def end_id(files: ShardFiles) -> int:
+    """The id of the end token in a lexicon that is not empty. Its hash is always in shard 0."""
+    known = files.open(0)
+    return int(known["ids"][np.searchsorted(known["hashes"], _END_HASH)])
 
 
 @dataclass(frozen=True)
@@ -100,34 +124,34 @@ class Lexicon:
     def encode(self, blocks: DataFrame) -> DataFrame:
         """Stored blocks as ENCODED blocks whose tokens are this lexicon's ids."""
         files, shards, filled, unknown = self.files, self.shards, self.filled, self.counts.words
+        senders = block_count(blocks)
 
         def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
             for row in batch.to_pylist():
                 hashes, _ = unpack(row["words"])
-                asked, questions = parcels.deal(hashes % shards, hashes, np.arange(len(hashes)))
-                yield asked, questions, [row["block"]] * len(asked)
+                sender = np.full(len(hashes), row["block"]), np.arange(len(hashes))
+                yield parcels.deal(shards, hashes % shards, hashes, *sender)
 
         def answer(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
             if shard not in filled:
                 return
             known = files.open(shard)
-            for row in rows:
-                hashes, positions = unpack(row["parcel"])
+            for hashes, block, positions in parcels.bundles(rows):
                 at = np.searchsorted(known["hashes"][:-1], hashes)
                 found = known["hashes"][at] == hashes
-                yield [row["block"]], [pack(positions[found], known["ids"][at[found]])]
+                yield parcels.deal(senders, block[found], positions[found], known["ids"][at[found]])
 
         def renumber(block: int, rows: Iterator[Record]) -> Iterator[Columns]:
             own = next(rows)
             ids = np.full(own["n_words"], unknown)
-            for _, _, (positions, found) in parcels.bundles(rows):
+            for positions, found in parcels.bundles(rows):
                 ids[positions] = found
             yield [block], [own["doc_ids"]], [own["sizes"]], [pack(ids[unpack(own["tokens"])[0]])]
 
-        questions = map_blocks(blocks.select("block", "words"), ask, f"{PARCELS}, block long")
-        answers = parcels.map_shard_slices(questions, answer, "block long, parcel binary")
-        both = union_all([blocks.drop("words"), answers.withColumn("is_answer", F.lit(True))])
-        return map_groups(both.repartition("block"), ["block"], renumber, ENCODED, ["is_answer"])
+        questions = map_blocks(blocks.select("block", "words"), ask, PARCELS)
+        answers = parcels.map_shard_slices(questions, shards, answer, PARCELS)
+        answers = parcels.relayed(answers, senders)
+        return map_answered_blocks(blocks.drop("words"), answers, renumber, ENCODED)
 
 
 def _count_words(blocks: DataFrame, shards: int, counted: ShardFiles) -> DataFrame:
@@ -137,7 +161,7 @@ def _count_words(blocks: DataFrame, shards: int, counted: ShardFiles) -> DataFra
         for words in batch["words"].to_pylist():
             table = unpack(words)
             hashes, counts = table[:, table[1] > 0]
-            yield parcels.deal(hashes % shards, hashes, counts)
+            yield parcels.deal(shards, hashes % shards, hashes, counts)
 
     def count(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         hashes, counts = parcels.combine_parcels(rows, np.add)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.llm.documents import whole_text, words
-from outreach.llm.tasks import Columns, Record, Stages, map_groups
+from outreach.llm.tasks import Columns, Record, Stages, by_number, map_groups
 
 GROUP_PIECES = 50_000
 
@@ -76,7 +76,7 @@ def pack_documents(
     schema = (
         "doc_id long, token_start long, n_tokens long, sequence_id long, offset long, capacity long"
     )
-    dealt = pieces.repartitionById(groups, "group")
+    dealt = by_number(pieces, "group", groups)
     return map_groups(dealt, ["group"], pack_group, schema, ["doc_id", "token_start"])
 
 

@@ -2,6 +2,10 @@
 
 A Spark row costs some forty bytes and a microsecond in a shuffle. A parcel holds all that a block
 of texts has for one shard, at about five bytes an entry, and Spark shuffles the parcels.
+
+Parcels would become tiny if every block wrote to every shard of a huge corpus. So a block makes at
+most FAN_OUT of them, each for a range of shards, and relay steps gather and divide these ranges.
+Two relays are enough for 10^14 entries.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from outreach.llm.arrays import run_starts, sort_order
-from outreach.llm.tasks import Columns, Record, map_groups
+from outreach.llm.tasks import Columns, Record, by_number, map_groups
 
 PARCELS = "shard int, parcel binary"
 SHARD_ENTRIES = 1_000_000
+FAN_OUT = 512
 
 ShardFunction = Callable[[int, Iterator[Record]], Iterable[Columns]]
 
@@ -51,32 +57,34 @@ def unpack(parcel: bytes) -> np.ndarray:
     return table
 
 
-def deal(shards: np.ndarray, *columns: np.ndarray) -> Columns:
-    """Rows in the form of PARCELS that take each entry to its shard, keeping their order."""
-    order = sort_order(shards)
-    starts = run_starts(shards[order])
-    parts = (order[begin:end] for begin, end in pairwise([*starts, len(order)]))
-    return shards[order[starts]], [pack(*(column[part] for column in columns)) for part in parts]
+def deal(shards: int, targets: np.ndarray, *columns: np.ndarray) -> Columns:
+    """Rows in the form of PARCELS that start each entry on its way to one of `shards` targets."""
+    return _deal(_first_span(shards), targets, *columns)
 
 
-def bundles(rows: Iterable[Record]) -> Iterator[tuple[list[Record], np.ndarray, np.ndarray]]:
-    """Open parcels a bounded number at a time: their rows, their lengths and joined columns."""
-    taken, tables, size = [], [], 0
+def relayed(dealt: DataFrame, shards: int) -> DataFrame:
+    """Divide the ranges of `deal` until each parcel is for a single shard."""
 
-    def bundle() -> tuple[list[Record], np.ndarray, np.ndarray]:
-        lengths, joined = np.array([t.shape[1] for t in tables]), np.concatenate(tables, axis=1)
-        tables.clear()
-        return taken, lengths, joined
+    def divide(span: int, _: int, rows: Iterator[Record]) -> Iterator[Columns]:
+        return (_deal(span, *table) for table in bundles(rows))
 
+    span = _first_span(shards)
+    while span := span // FAN_OUT:
+        dealt = _map_slices(dealt, partial(divide, span), PARCELS)
+    return dealt
+
+
+def bundles(rows: Iterable[Record]) -> Iterator[np.ndarray]:
+    """The joined columns of a stream of parcels, a bounded number of entries at a time."""
+    tables, size = [], 0
     for row in rows:
-        taken.append(row)
         tables.append(unpack(row["parcel"]))
         size += tables[-1].shape[1]
         if size >= _BUNDLE_ENTRIES:
-            yield bundle()
-            taken, size = [], 0
-    if taken:
-        yield bundle()
+            joined, tables, size = np.concatenate(tables, axis=1), [], 0
+            yield joined
+    if tables:
+        yield np.concatenate(tables, axis=1)
 
 
 def combine(columns: Sequence[np.ndarray], *reducers: np.ufunc) -> list[np.ndarray]:
@@ -98,7 +106,7 @@ def combine_parcels(rows: Iterable[Record], *reducers: np.ufunc) -> list[np.ndar
         tables.clear()
         return combine(joined, *reducers)
 
-    for _, _, table in bundles(rows):
+    for table in bundles(rows):
         if sum(held.shape[1] for held in tables) >= limit:
             tables.append(np.stack(merge()))
             limit = max(limit, 2 * tables[0].shape[1])
@@ -106,16 +114,36 @@ def combine_parcels(rows: Iterable[Record], *reducers: np.ufunc) -> list[np.ndar
     return merge()
 
 
-def map_whole_shards(
-    parcels: DataFrame, shards: int, function: ShardFunction, schema: str
-) -> DataFrame:
-    """Apply `function` once per shard, to all its parcels. These must be combined per block."""
-    return map_groups(parcels.repartitionById(shards, "shard"), ["shard"], function, schema)
+def map_whole_shards(dealt: DataFrame, shards: int, apply: ShardFunction, schema: str) -> DataFrame:
+    """Call `apply` once per shard, with all its parcels. Combine hot keys before dealing them."""
+    return map_groups(by_number(relayed(dealt, shards), "shard", shards), ["shard"], apply, schema)
+
 
+def map_shard_slices(dealt: DataFrame, shards: int, apply: ShardFunction, schema: str) -> DataFrame:
+    """Call `apply` with the parcels of each shard, in several tasks if a hot key swells it."""
+    return _map_slices(relayed(dealt, shards), apply, schema)
 
-def map_shard_slices(parcels: DataFrame, function: ShardFunction, schema: str) -> DataFrame:
-    """Apply `function` to the parcels of each shard, in several tasks if a hot key swells it."""
-    return map_groups(parcels.hint("rebalance", "shard"), ["shard"], function, schema)
+
+def _map_slices(parcels: DataFrame, apply: ShardFunction, schema: str) -> DataFrame:
+    return map_groups(parcels.hint("rebalance", "shard"), ["shard"], apply, schema)
+
+
+def _first_span(shards: int) -> int:
+    """How many shards a block's parcel is for."""
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
+    return span
+
+
+def _deal(span: int, targets: np.ndarray, *columns: np.ndarray) -> Columns:
+    """Entries keep their order. In a parcel for several shards they also keep their target."""
+    if span > 1:
+        targets, columns = targets // span, (targets, *columns)
+    order = sort_order(targets)
+    starts = run_starts(targets[order])
+    parts = (order[begin:end] for begin, end in pairwise([*starts, len(order)]))
+    return targets[order[starts]], [pack(*(column[part] for column in columns)) for part in parts]
 
 
 def _planes(table: np.ndarray) -> np.ndarray:

@@ -60,24 +60,24 @@ def candidate_cells(
         carried = np.zeros_like(shingles)
         carried[offsets(sizes)[:-1][sizes > 0]] = sizes[sizes > 0]
         nodes = np.repeat(block["node"].to_numpy(), sizes)
-        yield parcels.deal(shingles % shards, shingles >> _KEY_SHIFT, nodes, carried)
+        yield parcels.deal(shards, shingles % shards, shingles >> _KEY_SHIFT, nodes, carried)
 
     def answer(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         repeated = files.open(shard)
-        for _, _, (keys, nodes, sizes) in parcels.bundles(rows):
+        for keys, nodes, sizes in parcels.bundles(rows):
             order = sort_order(keys)
             at = np.empty_like(order)
             at[order] = np.searchsorted(repeated["keys"], keys[order])
             holders = np.where(repeated["keys"][at] == keys, repeated["holders"][at], 1)
             told = np.flatnonzero((holders > 1) | (sizes > 0))
             columns = nodes[told], holders[told], repeated["first"][at[told]], sizes[told]
-            yield parcels.deal(mix(nodes[told]) % shards, *columns)
+            yield parcels.deal(shards, mix(nodes[told]) % shards, *columns)
 
     def choose(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
-        told = np.concatenate([table for _, _, table in parcels.bundles(rows)], axis=1)
+        told = np.concatenate(list(parcels.bundles(rows)), axis=1)
         yield _prefix_cells(*told, percent)
 
-    answers = parcels.map_shard_slices(map_blocks(texts, ask, PARCELS), answer, PARCELS)
+    answers = parcels.map_shard_slices(map_blocks(texts, ask, PARCELS), shards, answer, PARCELS)
     schema = "node long, size long, cells array<long>, rarest long"
     return parcels.map_whole_shards(answers, shards, choose, schema)
 
@@ -90,7 +90,7 @@ def _count_holders(texts: DataFrame, width: int, shards: int, files: ShardFiles)
         places = (shingles % shards) << 32 | shingles >> _KEY_SHIFT
         columns = [places, np.ones_like(places), np.repeat(block["node"].to_numpy(), sizes)]
         places, holders, first = parcels.combine(columns, np.add, np.minimum)
-        yield parcels.deal(places >> 32, places & 0xFFFFFFFF, holders, first)
+        yield parcels.deal(shards, places >> 32, places & 0xFFFFFFFF, holders, first)
 
     def count(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         keys, holders, first = parcels.combine_parcels(rows, np.add, np.minimum)

@@ -21,6 +21,7 @@ BLOCK_ROWS = 4096
 Record = dict[str, Any]
 Columns = Sequence[Any]
 
+_MOST_TASKS = 100_000
 _OUTPUTS_PER_BATCH = 512
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -40,6 +41,11 @@ class Stages(Scratch):
         return broadcast_if_small(self.store(frame))
 
 
+def by_number(frame: DataFrame, column: str, count: int) -> DataFrame:
+    """Partition by a column of `count` equally large groups, more evenly than a hash would."""
+    return frame.repartitionById(min(count, _MOST_TASKS), column)
+
+
 def map_blocks(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:

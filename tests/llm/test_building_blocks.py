@@ -35,6 +35,22 @@ def test_a_long_stream_of_parcels_is_combined_as_it_comes(monkeypatch):
     assert dict(zip(*parcels.combine_parcels(sent, np.add), strict=True)) == Counter(keys.ravel())
 
 
+@pytest.mark.parametrize("shards", [4, 5, 60])
+def test_relays_bound_the_parcels_of_a_block_and_deliver_every_entry(spark, monkeypatch, shards):
+    def send(block):
+        numbers = block["id"].to_numpy()
+        yield parcels.deal(shards, numbers % shards, numbers)
+
+    def receive(shard, arrived):
+        yield [shard], [sum(table.sum() for table in parcels.bundles(arrived))]
+
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    dealt = map_blocks(spark.range(1000, numPartitions=2), send, parcels.PARCELS)
+    assert dealt.count() <= 2 * 4
+    totals = parcels.map_whole_shards(dealt, shards, receive, "shard int, total long")
+    assert rows(totals) == [(shard, sum(range(shard, 1000, shards))) for shard in range(shards)]
+
+
 def test_blocks_are_bounded_but_hold_any_single_row(spark, monkeypatch):
     monkeypatch.setattr(tasks, "BLOCK_BYTES", 1000)
     docs = documents(spark, ["x" * 100] * 100 + ["x" * 5000]).coalesce(1)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from outreach.llm import queries, queries_sql
+from outreach.llm import parcels, queries, queries_sql
 from outreach.llm.elias_fano import EliasFano, PackedIntegers
 from outreach.llm.language_model import LanguageModel, score_corpus
 from outreach.llm.ngram_trie import Smoothing
@@ -73,7 +73,8 @@ def test_elias_fano_needs_two_bits_more_than_the_mean_gap():
 
 
 @pytest.mark.parametrize("shard_entries", [150, 10**6], ids=["many shards", "one"])
-def test_scores_equal_a_plain_model_however_it_is_sharded(spark, shard_entries):
+def test_scores_equal_a_plain_model_however_it_is_sharded(spark, shard_entries, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
     learned = [*ODD_TEXTS, prose(1, 200), prose(1, 200), prose(2), "a b " * 300, "x a b y a b z"]
     unseen = [*ODD_TEXTS, edited(prose(1, 200), 1, 40), prose(3), "b a b a x a b", "a", "x a"]
     docs = with_clashing_columns(documents(spark, learned + unseen))
