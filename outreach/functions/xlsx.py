@@ -57,6 +57,9 @@ _FIXED_PARTS = {
 # How the format spells an underscore or a control character inside a string.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 SHEET_ROWS = 1_048_576
+# What one workbook may take in memory: several times a sheet that is full of ids.
+MAX_HELD_BYTES = 1024**3
+_BYTES_PER_VALUE = 160
 _CHUNK_BYTES = 16 * 1024
 # Sheets are so repetitive that higher compression levels gain next to nothing.
 _FAST = 2
@@ -70,15 +73,25 @@ def read_first_sheet(content: bytes, keep: Callable[[Cell], bool] | None = None)
     """The non-empty cells of the first sheet as (row, column, text), counted from 1.
 
     Numbers keep the spelling they have in the file, so long ids lose no digits. Cells that `keep`
-    turns down are dropped as they are read, and take no memory.
+    turns down are dropped as they are read, and take no memory. A workbook that needs more than
+    MAX_HELD_BYTES counts as unreadable, so that it is reported instead of ending the task.
     """
+    held = 0
+
+    def hold(text: str) -> str:
+        nonlocal held
+        held += _BYTES_PER_VALUE + len(text)
+        if held > MAX_HELD_BYTES:
+            raise OverflowError(f"the workbook needs more than {MAX_HELD_BYTES} bytes of memory")
+        return text
+
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet_part, strings_part = _locate_parts(archive)
             items = _children(archive, strings_part, "{*}sst") if strings_part else ()
-            shared = {index: _string_text(item) for index, item in enumerate(items)}
+            shared = {index: hold(_string_text(item)) for index, item in enumerate(items)}
             rows = _children(archive, sheet_part, "*/{*}sheetData")
-            return list(filter(keep, _cells(rows, shared)))
+            return [cell for cell in filter(keep, _cells(rows, shared)) if hold(cell[2])]
     except (MemoryError, RecursionError):
         raise
     except Exception as error:

@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, Self
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,8 @@ from outreach.sinks.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("table_scope", default=None)
+
 
 def build_session(options: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master, memory and parallelism are the cluster's to set."""
@@ -55,12 +58,15 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 class Scratch:
     """Working tables on shared storage, which survive the loss of executors.
 
-    They are removed on leaving a `with` block or by `close`, or else when the application ends.
+    They are removed on leaving a `with` block or by `close`, or else with the enclosing
+    `table_scope`, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = TemporaryFolder(spark, f"{shared_root(spark).rstrip('/')}/outreach")
+        if scope := _SCOPE.get():
+            scope.callback(self.close)
 
     def __enter__(self) -> Self:
         return self
@@ -82,13 +88,21 @@ class Scratch:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Store a frame until the application ends, for results that the caller may read at any time.
+    """Store a frame that a result depends on, for as long as the caller's `table_scope` lasts.
 
     Tables that only lead up to a result belong in a `Scratch` block.
     """
     return Scratch(frame.sparkSession).store(frame)
 
 
+@contextmanager
+def table_scope() -> Iterator[None]:
+    """Remove, on leaving, all working tables made inside. Results must be used up by then."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open, for the queries that start inside the block."""
@@ -105,5 +119,6 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

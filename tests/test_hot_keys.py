@@ -21,7 +21,7 @@ from outreach.operators.ordered import (
     without_floods,
 )
 from outreach.reports.quality import list_overlap
-from outreach.session import Scratch
+from outreach.session import Scratch, materialize, run_together, table_scope
 from outreach.sources.member_database import MemberTables, member_extract
 from tests.support.compare import rows
 from tests.support.tables import PERIOD, SETTINGS, frame, member
@@ -159,3 +159,12 @@ def test_scratch_tables_last_as_long_as_their_block(spark):
         (file,) = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
         assert Path(urlparse(file).path).exists()
     assert not Path(urlparse(file).path).parents[1].exists()
+
+
+def test_a_scope_removes_the_tables_of_its_own_threads_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with table_scope():
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)))
+        assert inside.count() == 3
+    assert not Path(urlparse(inside.inputFiles()[0]).path).exists()
+    assert outside.count() == 3

@@ -253,3 +253,11 @@ def test_the_run_ledger_counts_the_entries_of_the_workbooks(spark, awkward_dir):
     ids = [key for region, key, _ in entries(awkward_dir) if region == "Brussels"]
     distinct = len(set(ids) - {None})
     assert may[3:] == (len(ids), distinct, ids.count(None), distinct - april[4])
+
+
+def test_an_oversized_workbook_is_reported_before_memory_runs_out(monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_HELD_BYTES", 10_000)
+    content = workbook("EXID", *map(str, range(1000)))
+    assert len(xlsx.read_first_sheet(content, lambda cell: cell[0] <= 10)) == 10
+    with pytest.raises(xlsx.UnreadableWorkbook, match="bytes of memory"):
+        xlsx.read_first_sheet(content)
