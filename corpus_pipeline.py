@@ -16,6 +16,8 @@ from outreach.llm.quality import keep_good_documents
 from outreach.llm.queries import read_table
 from outreach.llm.secret_scan import mask_secrets
 from outreach.llm.tasks import Stages
+from outreach.session import table_scope
+from outreach.sinks.tables import write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,20 +69,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, each reading the Parquet table that the last one wrote.
 
-    With `output`, a new folder, every stage's table is kept there under the stage's name; the
-    packed pieces refer to the texts in `secret_scan`. Otherwise a table is removed as soon as the
-    next one is written.
+    With `output`, every stage's table is kept in that folder under the stage's name; the packed
+    pieces refer to the texts in `secret_scan`. Otherwise a table is removed as soon as the next one
+    is written.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), None
+    docs, previous = read_table(spark, sf_dir, "documents"), Stages(spark)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        if output:
-            result.write.parquet(f"{output}/{name}")
-            docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
-            continue
         current = Stages(spark)
-        docs = current.store(result)
-        if previous:
-            previous.close()
+        with previous, table_scope():
+            result = stage(spark, docs, sf_dir)
+            docs = write_table(result, output, name) if output else current.store(result)
         previous = current
     return docs
