@@ -69,8 +69,8 @@ def recipient_documents(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return distinct_documents(with_id_number(rows, "beneficiary_id"), "member_id", *columns)
 
 
-def active_runs(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
-    """Per recipient, the mask `active_runs` of the run dates on which they were a digital reader.
+def reads_by_run(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
+    """Each read's `raw_id`, and the mask `active_runs` of the run dates for which it counts.
 
     Only what had been read before a run date counts for it. `periods` are consecutive months.
     """
@@ -80,17 +80,19 @@ def active_runs(inbox: DataFrame, settings: Settings, periods: Sequence[Period])
     )
     read_day = F.to_date("read_at")
     runs = reached_mask(read_day, starts) - reached_mask(read_day, ends)
-    return (
-        with_clean_id(reads, "beneficiary_id")
-        .groupBy("member_id")
-        .agg(F.bit_or(runs).alias("active_runs"))
-    )
+    return reads.select(F.col("beneficiary_id").alias("raw_id"), runs.alias("active_runs"))
+
+
+def active_runs(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
+    """Per recipient, the mask `active_runs` of the run dates on which they read digitally."""
+    reads = with_clean_id(reads_by_run(inbox, settings, periods), "raw_id")
+    return reads.groupBy("member_id").agg(F.bit_or("active_runs").alias("active_runs"))
 
 
 def unread_by_run(inbox: DataFrame, settings: Settings, periods: Sequence[Period]) -> DataFrame:
-    """Per run and member_id, the log rows of `unread_reminders` as they were on that run's date.
+    """Each unread reminder's `raw_id`, and the mask `unread_runs` of the run that follows it up.
 
-    A reminder that was read only later counts as unread. `periods` are in order of time.
+    A reminder that was read only after that run counts as unread. `periods` are in order of time.
     """
     received = F.col("received_at")
     reminders = inbox.filter(
@@ -103,5 +105,4 @@ def unread_by_run(inbox: DataFrame, settings: Settings, periods: Sequence[Period
     unread = reminders.withColumn("run", run).filter(
         F.col("run").isNotNull() & (doc.is_unread() | read_later)
     )
-    recipients = with_clean_id(unread, "beneficiary_id").groupBy("member_id", "run")
-    return recipients.agg(F.count("*").alias("unread_reminders"))
+    return unread.selectExpr("beneficiary_id AS raw_id", "shiftleft(1L, run) AS unread_runs")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import mask_chunks, month_of_run
+from outreach.functions.identifiers import with_clean_id
 from outreach.operators import routing
 from outreach.operators.eligibility import eligibility_by_run
-from outreach.operators.engagement import active_runs, unread_by_run
-from outreach.operators.targets import targeted_ids
+from outreach.operators.engagement import reads_by_run, unread_by_run
+from outreach.operators.frames import union_all
+from outreach.operators.targets import entry_counts, targeted_ids, used_entries
 from outreach.periods import Period, months_from
 from outreach.settings import Settings, SettingsError
 from outreach.sinks.tables import publish_months, read_published_lists
@@ -33,13 +35,33 @@ def past_send_lists(
 ) -> DataFrame:
     """The lists of consecutive runs, with the log's reading state wound back to each run date.
 
-    All other values are used as they are now, since the other tables keep no history.
+    All other values are used as they are now, since the other tables keep no history. As in a
+    single run, the lists and the log share one shuffle, and meet the members in one join.
     """
+    log = (by_run(inputs.inbox, settings, periods) for by_run in (reads_by_run, unread_by_run))
+    masks = (F.bit_or(name).alias(name) for name in ("active_runs", "unread_runs"))
+    mentions = (
+        with_clean_id(union_all([used_entries(inputs.population, settings), *log]), "raw_id")
+        .groupBy("member_id")
+        .agg(entry_counts(settings), *masks)
+        .filter("array_max(entries) > 0 OR unread_runs > 0")
+    )
+    tables = inputs.members, inputs.coverage, inputs.signals
+    eligible = eligibility_by_run(*tables, settings, periods, settings.follow_up_scope == "all")
+    values = eligible.drop("member_id", "run").columns
+    by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct(*values)))).alias("by_run")
     members = (
-        targets_by_run(inputs, settings, periods, only_due=settings.follow_up_scope == "all")
-        .join(active_runs(inputs.inbox, settings, periods), "member_id", "left")
-        .withColumn("recent_reads", F.bit_get("active_runs", "run"))
-        .join(unread_by_run(inputs.inbox, settings, periods), ["member_id", "run"], "full")
+        mentions.join(eligible.groupBy("member_id").agg(by_run), "member_id", "left")
+        .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(periods) - 1))))
+        .filter("map_contains_key(by_run, run) OR bit_get(unread_runs, run) = 1")
+        .selectExpr(
+            "member_id",
+            "run",
+            "entries",
+            *(f"by_run[run].{name} AS {name}" for name in values),
+            "bit_get(active_runs, run) AS recent_reads",
+            "bit_get(unread_runs, run) AS unread_reminders",
+        )
     )
     return routing.list_rows(routing.decide(members, settings, month_of_run(periods)))
 

@@ -9,7 +9,7 @@ from outreach.functions import documents as doc
 from outreach.functions.dates import month_start
 from outreach.functions.identifiers import with_id_number, with_id_text
 from outreach.operators.engagement import distinct_documents
-from outreach.operators.frames import broadcast_if_small, grid, lookup_table, mark
+from outreach.operators.frames import broadcast_if_small, lookup_table, mark
 from outreach.periods import Period
 from outreach.session import materialize
 from outreach.settings import Settings
