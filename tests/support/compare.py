@@ -5,12 +5,11 @@ import math
 import re
 import unicodedata
 from fractions import Fraction
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from tests.support.tables import TABLES
-
 _WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
     c for c in map(chr, range(0x3001)) if unicodedata.category(c).startswith("Z")
 )
@@ -30,8 +29,8 @@ def plain_clean_id(text):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables in `data_dir`, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
