@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# What is believed before any row is seen: how a rule votes on good and on bad documents. Most bad
-# documents have only one fault, so a rule often passes them. The belief weighs as much as a fixed
-# number plus a share of the rows, which keeps the classes apart even if no document is bad.
-_BELIEF = {
-    GOOD: {GOOD: 0.85, ABSTAIN: 0.14, BAD: 0.01},
-    BAD: {GOOD: 0.55, ABSTAIN: 0.15, BAD: 0.30},
-}
+# What is believed before any row is seen: how often a vote is right on good and on bad documents.
+# Most bad documents have only one fault, so a rule often passes them. The belief weighs as much as
+# a fixed number plus a share of the rows, which keeps the classes apart even if no document is bad.
+_BELIEF = {GOOD: 0.99, BAD: 0.35}
 _BELIEVED_GOOD = 0.8
 _BELIEF_ROWS = 20
 BELIEF_SHARE = 0.02
@@ -28,14 +25,17 @@ _MAX_STEPS = 10_000
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and per rule and true class the chance of each vote."""
+    """The share of good documents, and how often each rule's vote is right on each class.
+
+    Abstaining is no evidence, so only a vote against a document can lower its probability.
+    """
 
     good_share: float
-    chances: Sequence[Mapping[int, Mapping[int, float]]]
+    accuracies: Sequence[Mapping[int, float]]
 
     @classmethod
     def fit(
-        cls, patterns: Mapping[tuple[int, ...], int], rules: int, belief_share: float = BELIEF_SHARE
+        cls, patterns: Mapping[tuple, float], rules: int, belief_share: float = BELIEF_SHARE
     ) -> LabelModel:
         """Expectation-maximisation on the number of documents with each pattern of votes."""
         patterns = dict(sorted(patterns.items()))
@@ -50,9 +50,8 @@ class LabelModel:
 
     def accuracy(self, rule: int) -> float:
         """The chance that a rule is right when it votes."""
-        shares, chances = {GOOD: self.good_share, BAD: 1 - self.good_share}, self.chances[rule]
-        right = sum(share * chances[truth][truth] for truth, share in shares.items())
-        return right / sum(share * (1 - chances[truth][ABSTAIN]) for truth, share in shares.items())
+        right = self.accuracies[rule]
+        return self.good_share * right[GOOD] + (1 - self.good_share) * right[BAD]
 
     def posterior(self, votes: Sequence[int]) -> float:
         """The probability that a document with these votes is good."""
@@ -62,7 +61,7 @@ class LabelModel:
     def posterior_column(self, votes: Column) -> Column:
         """`posterior` as an expression over an array of votes."""
         log_odds = F.lit(self._prior_log_odds())
-        for rule in range(len(self.chances)):
+        for rule in range(len(self.accuracies)):
             by_vote = F.lit([self._evidence(rule, vote) for vote in (BAD, ABSTAIN, GOOD)])
             log_odds += by_vote[votes[rule] - BAD]
         return 1 / (1 + F.exp(-log_odds))
@@ -71,11 +70,13 @@ class LabelModel:
         return math.log(self.good_share / (1 - self.good_share))
 
     def _evidence(self, rule: int, vote: int) -> float:
-        return math.log(self.chances[rule][GOOD][vote] / self.chances[rule][BAD][vote])
+        """How much a vote adds to the log-odds. A rule no better than chance is ignored."""
+        right = self.accuracies[rule]
+        return vote * max(0.0, math.log(right[vote] / (1 - right[-vote]))) if vote else 0.0
 
     @classmethod
     def _estimate(
-        cls, patterns: Mapping[tuple, int], good: Mapping[tuple, float], rules: int, belief: float
+        cls, patterns: Mapping[tuple, float], good: Mapping[tuple, float], rules: int, belief: float
     ) -> LabelModel:
         rows = sum(patterns.values())
         expected = {
@@ -83,11 +84,12 @@ class LabelModel:
             BAD: {votes: count * (1 - good[votes]) for votes, count in patterns.items()},
         }
 
-        def chances(rule: int, truth: int) -> dict[int, float]:
-            cast = {vote: belief * chance for vote, chance in _BELIEF[truth].items()}
+        def accuracy(rule: int, truth: int) -> float:
+            cast = {truth: belief * _BELIEF[truth], -truth: belief * (1 - _BELIEF[truth])}
             for votes, count in expected[truth].items():
-                cast[votes[rule]] += count
-            return {vote: count / sum(cast.values()) for vote, count in cast.items()}
+                if votes[rule] != ABSTAIN:
+                    cast[votes[rule]] += count
+            return cast[truth] / sum(cast.values())
 
         share = (sum(expected[GOOD].values()) + belief * _BELIEVED_GOOD) / (rows + belief)
-        return cls(share, [{t: chances(rule, t) for t in (GOOD, BAD)} for rule in range(rules)])
+        return cls(share, [{t: accuracy(rule, t) for t in (GOOD, BAD)} for rule in range(rules)])

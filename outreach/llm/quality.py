@@ -19,6 +19,9 @@ from outreach.llm.tasks import Stages
 
 MAX_RULES = 12
 
+# The share of a corpus at which one pattern of objections counts half.
+_HALF_WEIGHT_SHARE = 0.03
+
 
 class Rule(NamedTuple):
     """Two SQL conditions on the columns of `text_signals`. If neither holds, the rule abstains."""
@@ -100,7 +103,7 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
     judged, _ = fit_rules(docs, rules, min_quality)
-    rejected = Stages(docs.sparkSession).lookup(judged.filter("NOT kept").select("key").distinct())
+    rejected = Stages(docs.sparkSession).store(judged.filter("NOT kept").select("key").distinct())
     return keyed(docs).join(rejected, "key", "left_anti").select("row.*")
 
 
@@ -116,7 +119,7 @@ def fit_rules(
     )
     voted = Stages(docs.sparkSession).store(text_signals(docs)).withColumn("votes", F.array(*votes))
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
-    model = LabelModel.fit(patterns, len(rules))
+    model = LabelModel.fit(_damped(patterns), len(rules))
     judged = voted.withColumns(
         {"quality": model.posterior_column(F.col("votes")), "base_failed": F.expr(FLOOR)}
     )
@@ -124,6 +127,12 @@ def fit_rules(
     return judged.withColumn("kept", is_kept), model
 
 
+def _damped(patterns: dict[tuple, int]) -> dict[tuple, float]:
+    """Give a flood of one kind of junk less weight, or the model would know no other kind."""
+    flood = _HALF_WEIGHT_SHARE * sum(patterns.values())
+    return {votes: n / (1 + n / flood) if BAD in votes else n for votes, n in patterns.items()}
+
+
 def _sorted_windows(words: Column) -> Column:
     """The hash and start of every run of three words, sorted so that equal runs are neighbours."""
 

@@ -51,6 +51,14 @@ def test_clean_texts_stay_also_if_a_rule_objects_or_nothing_is_bad(spark):
     assert [row.kept for row in others] == [True] * 200 + [False] * 40
 
 
+def test_a_flood_of_one_kind_of_junk_does_not_hide_another(spark):
+    texts = [prose(seed, 120) for seed in range(600)]
+    # Deliberately corrupted for the test.
+    flood, symbols = ["BUY!! NOW!!\n" * 60] * 330, [t.replace(" ", "### ") for t in texts[:30]]
+    judged = judge_documents(documents(spark, texts + flood + symbols))
+    assert rows(judged.filter("kept").select("doc_id")) == [(i,) for i in range(600)]
+
+
 def test_odd_rows(spark):
     good = [(None, prose(0)), (1, prose(1)), (1, prose(1)), (2, prose(2, 200_000))]
     bad = [(None, None), (1, ""), (3, prose(3, 49)), (4, prose(4, 50_000) * 2)]
