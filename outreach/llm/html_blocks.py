@@ -126,7 +126,10 @@ class _BlockReader(HTMLParser):
                 self._parts.append(" ")
             return
         parent, attributes = self._current, dict(attrs)
-        element = Element(tag, parent, _marking(tag, attributes), attributes.get("class"))
+        # In source code, class names such as "comment" only colour the text.
+        in_code = not is_block and (self._open["pre"] or self._open["code"])
+        zone = PLAIN if in_code else _marking(tag, attributes)
+        element = Element(tag, parent, zone, attributes.get("class"))
         element.number = element.last = len(self._elements) + 1
         element.container = element if is_block else parent.container
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)

@@ -120,9 +120,9 @@ def _place(block: Block) -> Element:
     """The element whose zone counts. A heading in an article's own header is part of it."""
     element = block.element
     if element.zone == LAYOUT and element.tag in HEADINGS:
-        is_header = element.owner.tag == "header" or element.tag == "h1"
-        if is_header and element.owner.parent.zone == ARTICLE:
-            return element.owner.parent
+        owner = element.owner
+        if "header" in f"{owner.tag} {owner.classes}" and owner.parent.zone in (ARTICLE, MAIN):
+            return owner.parent
     return element
 
 
@@ -193,7 +193,7 @@ def _nearest_decided(labels: list[int], order: Iterable[int]) -> dict[int, int |
 
 
 def _belongs_with(block: Block, label: int, good: Block) -> bool:
-    """Whether a block lies in the container of a good one, at most three levels down.
+    """Whether a block lies in the container of a good one, at most four levels down.
 
     Lying directly in the body says little, so there it also has to be the same kind of element.
     """
@@ -203,7 +203,7 @@ def _belongs_with(block: Block, label: int, good: Block) -> bool:
     if container is None or container.tag in _PAGE_TAGS:
         is_alike = own.parent is container and own.tag == good.element.tag
         return is_alike and (own.tag == "p" or label == NEAR_GOOD)
-    for _ in range(3):
+    for _ in range(4):
         own = own and own.parent
         if own is container:
             return True

@@ -57,6 +57,8 @@ def test_a_short_block_takes_its_label_from_its_decided_neighbours():
 def test_references_are_decoded_once_and_inline_tags_part_nothing():
     page = "<article><p> caf&eacute;\n\t&amp;lt; un<b>broken</b>&#x1F600;<br>next</p><p>1 < 2"
     assert main_text(page) == "café &lt; unbroken😀 next 1 < 2"
+    code = "<main><h2 class=section-header>Use</h2><pre>x <span class=comment># why</span></pre>"
+    assert main_text(code) == "Use x # why"
 
 
 @settings(deadline=None, max_examples=500)
