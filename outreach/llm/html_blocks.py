@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 # What an element says of its contents. LAYOUT is furniture too, unless it wraps the article.
@@ -25,6 +26,7 @@ _UNSEEN_TAGS = frozenset(
 )
 _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE_TAGS = ("", "html", "body")
 
 # Tags, ARIA roles and words of class names and ids, by what they usually mark.
 _FURNITURE_WORDS = frozenset(
@@ -78,6 +80,15 @@ class Block:
     link_density: float
     element: Element
 
+    @cached_property
+    def box(self) -> Element:
+        """The block's element with the few wrappers around it that hold nothing else."""
+        box = self.element
+        for _ in range(3):
+            if box.parent and box.parent.tag not in PAGE_TAGS and len(box.parent.children) == 1:
+                box = box.parent
+        return box
+
 
 def page_blocks(html: str) -> list[Block]:
     """The visible text between block-level tags, with references decoded and spaces collapsed."""

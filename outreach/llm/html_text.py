@@ -18,13 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.llm.documents import STOP_WORDS
-from outreach.llm.html_blocks import ARTICLE, HEADINGS, LAYOUT, MAIN, Block, Element, page_blocks
+from outreach.llm.html_blocks import (
+    ARTICLE,
+    HEADINGS,
+    LAYOUT,
+    MAIN,
+    PAGE_TAGS,
+    Block,
+    Element,
+    page_blocks,
+)
 from outreach.llm.tasks import Columns, map_blocks
 
 BAD, SHORT, NEAR_GOOD, GOOD = range(4)
 
-_PAGE_TAGS = ("", "html", "body")
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -76,7 +83,7 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
 
 
 def classify(block: Block, rules: BlockRules) -> int:
-    """The first pass. Text in a marked article is never bad for lacking stop words alone."""
+    """The first pass. Lacking stop words alone is never bad: the language may be unknown."""
     in_article = _place(block).zone == ARTICLE
     is_title = in_article and block.element.tag == "h1"
     if block.link_density > rules.max_link_density and not is_title:
@@ -86,10 +93,10 @@ def classify(block: Block, rules: BlockRules) -> int:
         return BAD if (has_many_links or "©" in block.text) and not in_article else SHORT
     words = block.text.lower().split()
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
-    if stop_density < rules.low_stop_density:
+    is_long = len(block.text) >= rules.long_length and not has_many_links
+    if stop_density < rules.low_stop_density and not is_long:
         return BAD if has_many_links and not in_article else SHORT
-    is_prose = stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length
-    return GOOD if is_prose and not has_many_links else NEAR_GOOD
+    return GOOD if is_long and stop_density >= rules.high_stop_density else NEAR_GOOD
 
 
 def inherit(blocks: list[Block], labels: list[int]) -> list[bool]:
@@ -155,7 +162,8 @@ def _stray_blocks(blocks: list[Block], labels: list[int]) -> list[int]:
     """Where the markup names no article, the blocks outside the part that has most of the prose.
 
     That part is the smallest element around the title, or else around the longest run of sibling
-    paragraphs, that has a third of the prose. Siblings of the same kind continue it.
+    paragraphs, that has a third of the prose. Siblings of its class continue it, and so do
+    paragraphs that resume after an interruption and hold nothing bad.
     """
     prose = [block for block, label in zip(blocks, labels, strict=True) if label >= NEAR_GOOD]
     if not prose:
@@ -165,20 +173,28 @@ def _stray_blocks(blocks: list[Block], labels: list[int]) -> list[int]:
     before = [0, *accumulate(len(block.text) for block in prose)]
     by_parent = Counter()
     for block in prose:
-        by_parent[block.element.parent or block.element] += len(block.text)
+        by_parent[block.box.parent or block.box] += len(block.text)
 
     def prose_in(part: Element) -> int:
         return before[bisect_right(numbers, part.last)] - before[bisect_left(numbers, part.number)]
 
     # A first-level heading without prose nearby is the name of the site.
-    titles = [block.element.parent for block in blocks if block.element.tag == "h1"]
-    around = [*titles, *(t.parent for t in titles if t.parent and t.parent.tag not in _PAGE_TAGS)]
+    titles = [block.box.parent or block.box for block in blocks if block.element.tag == "h1"]
+    around = [*titles, *(t.parent for t in titles if t.parent and t.parent.tag not in PAGE_TAGS)]
     part = next(filter(prose_in, around), max(by_parent, key=by_parent.get))
     while 3 * prose_in(part) < before[-1]:
         part = part.parent
-    parts = [part]
-    if part.parent and (part.classes or part.tag == "section"):
-        parts = [e for e in part.parent.children if (e.tag, e.classes) == (part.tag, part.classes)]
+    bad = sorted(b.element.number for b, label in zip(blocks, labels, strict=True) if label == BAD)
+
+    def continues(other: Element) -> bool:
+        if other.classes == part.classes and (part.classes or part.tag == "section"):
+            return True
+        is_clean = bisect_left(bad, other.number) == bisect_right(bad, other.last)
+        resumes = other.number > part.last + 1 and other in by_parent
+        return resumes and is_clean and part.parent.tag not in PAGE_TAGS
+
+    siblings = part.parent.children if part.parent else []
+    parts = [part, *(other for other in siblings if other.tag == part.tag and continues(other))]
     inside = {number for each in parts for number in range(each.number, each.last + 1)}
     return [i for i, block in enumerate(blocks) if block.element.number not in inside]
 
@@ -197,11 +213,11 @@ def _belongs_with(block: Block, label: int, good: Block) -> bool:
 
     Lying directly in the body says little, so there it also has to be the same kind of element.
     """
-    own, container = block.element, good.element.parent
-    if own is good.element:
+    own, container = block.box, good.box.parent
+    if own is good.box:
         return True
-    if container is None or container.tag in _PAGE_TAGS:
-        is_alike = own.parent is container and own.tag == good.element.tag
+    if container is None or container.tag in PAGE_TAGS:
+        is_alike = own.parent is container and own.tag == good.box.tag
         return is_alike and (own.tag == "p" or label == NEAR_GOOD)
     for _ in range(4):
         own = own and own.parent

@@ -38,8 +38,10 @@ TEXT = f"A title {ONE} Short. {TWO} The end."
         f"<div class=a>{OTHER}</div><div class=b>{STORY}</div><div class=c><p>{OTHER}<p>{OTHER}",
         f"<div class=a>{STORY.replace('<p>Short', '</div><div class=a><p>Short')}</div><p>{OTHER}",
         f"<article>{STORY}</article><section><article><h3>A reader</h3><p>{OTHER}</article>",
+        f"<div><div>{STORY.replace('<p>', '</div><div><p>')}</div></div>{MENU}",
+        f"<div><div>{STORY.replace('<p>Short', f'</div>{MENU}<div><p>Short')}</div></div><p>{ONE}",
     ],
-    ids=range(16),
+    ids=range(18),
 )
 def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == TEXT
@@ -54,6 +56,11 @@ def test_a_short_block_takes_its_label_from_its_decided_neighbours():
     assert between(MENU, MENU) == ""
 
 
+def test_an_article_in_an_unknown_language_is_kept():
+    text = "漢字かな " * 60
+    assert main_text(f"{MENU}<div><p>{text}<p>終</div>") == f"{text}終"
+
+
 def test_references_are_decoded_once_and_inline_tags_part_nothing():
     page = "<article><p> caf&eacute;\n\t&amp;lt; un<b>broken</b>&#x1F600;<br>next</p><p>1 < 2"
     assert main_text(page) == "café &lt; unbroken😀 next 1 < 2"
