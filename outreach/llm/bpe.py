@@ -8,7 +8,8 @@ pieces of a block of texts are merged side by side, one merge of each per step.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_MERGE = (1 << 31) - 1
 _POSITIONS_PER_CHUNK = 1 << 16
+_FEW_PIECES = 12
+
+Numbers = np.ndarray | int
 
 
 class Vocabulary:
@@ -41,14 +45,14 @@ class Vocabulary:
         self._empty = max(by_rank) + 1
         self._tokens = pa.array([by_rank.get(rank) for rank in range(self._empty + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merges = {
+        self._merges = {
             self._pair(ranks[token[:cut]], ranks[token[cut:]]): rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs = pd.Index(merges, dtype=np.int64)
-        self._pair_ranks = np.array([*merges.values(), _NO_MERGE])
+        self._pairs = pd.Index(self._merges, dtype=np.int64)
+        self._pair_ranks = np.array([*self._merges.values(), _NO_MERGE])
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -99,50 +103,65 @@ class Vocabulary:
         """Merge pieces of 2^height positions each in place, emptying the right part of a merge."""
         positions = np.arange(len(ids))
         following, preceding = np.roll(positions, -1), np.roll(positions, 1)
-        trees = MinimumTrees(self._rank(ids, ids[following]), height)
-        pieces = np.arange(len(ids) >> height)
-        while len(pieces):
-            ranks, left = trees.leftmost_minimum(pieces)
-            can_merge = ranks != _NO_MERGE
-            pieces, ranks, left = pieces[can_merge], ranks[can_merge], left[can_merge]
-            right = following[left]
-            after = following[right]
-            ids[left], ids[right] = ranks, self._empty
-            following[left], preceding[after] = after, left
-            changed = np.concatenate([preceding[left], left])
-            new_ranks = self._rank(ids[changed], ids[following[changed]])
-            gone = np.full(len(right), _NO_MERGE)
-            trees.update(np.concatenate([changed, right]), np.concatenate([new_ranks, gone]))
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        levels = [self._ranks(ids, ids[following]) << 32 | positions]
+        for _ in range(height):
+            levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
+        chain, roots, done = (ids, following, preceding), levels[-1], _NO_MERGE << 32
+
+        together = _Merger(*chain, levels, self._empty, self._ranks, np.minimum)
+        pieces = np.arange(len(roots))
+        while len(pieces := pieces[roots[pieces] < done]) > _FEW_PIECES:
+            together.merge(roots[pieces])
+
+        views = list(map(memoryview, levels))
+        singly = _Merger(*map(memoryview, chain), views, self._empty, self._rank, min)
+        for piece in pieces.tolist():
+            while (root := views[-1][piece]) < done:
+                singly.merge(root)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pair_ranks[self._pairs.get_indexer(self._pair(left, right))]
 
-    def _pair(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
+    def _rank(self, left: int, right: int) -> int:
+        return self._merges.get(self._pair(left, right), _NO_MERGE)
+
+    def _pair(self, left: Numbers, right: Numbers) -> Numbers:
         return left * (self._empty + 1) + right
 
 
-class MinimumTrees:
-    """Segment trees over consecutive ranges of 2^height values.
+@dataclass(frozen=True)
+class _Merger:
+    """The live tokens of some pieces as a linked list, and the levels of their segment trees.
 
-    A node holds a value and its position in one number, so the least is also the leftmost.
+    A node holds a rank and its position in one number, so the least is also the leftmost. The same
+    steps serve arrays, for many pieces at once, and plain numbers, which are quicker for a few.
     """
 
-    def __init__(self, values: np.ndarray, height: int) -> None:
-        self._levels = [values << 32 | np.arange(len(values))]
-        for _ in range(height):
-            below = self._levels[-1]
-            self._levels.append(np.minimum(below[0::2], below[1::2]))
-
-    def leftmost_minimum(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        roots = self._levels[-1][trees]
-        return roots >> 32, roots & 0xFFFFFFFF
-
-    def update(self, positions: np.ndarray, values: np.ndarray) -> None:
-        self._levels[0][positions] = values << 32 | positions
-        for below, above in pairwise(self._levels):
-            least = np.minimum(below[positions], below[positions ^ 1])
-            positions = positions >> 1
-            above[positions] = least
+    ids: np.ndarray | memoryview
+    following: np.ndarray | memoryview
+    preceding: np.ndarray | memoryview
+    levels: list[np.ndarray] | list[memoryview]
+    empty: int
+    rank: Callable[[Numbers, Numbers], Numbers]
+    minimum: Callable[[Numbers, Numbers], Numbers]
+
+    def merge(self, root: Numbers) -> None:
+        """Merge the pair that the root of a piece's tree names."""
+        ids, token, left = self.ids, root >> 32, root & 0xFFFFFFFF
+        before, right = self.preceding[left], self.following[left]
+        after = self.following[right]
+        ids[left], ids[right] = token, self.empty
+        self.following[left], self.preceding[after] = after, left
+        self._update(right, _NO_MERGE)
+        self._update(left, self.rank(token, ids[after]))
+        self._update(before, self.rank(ids[before], token))
+
+    def _update(self, position: Numbers, rank: Numbers) -> None:
+        least = self.levels[0][position] = rank << 32 | position
+        for below, above in pairwise(self.levels):
+            least = self.minimum(least, below[position ^ 1])
+            position = position >> 1
+            above[position] = least
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -43,7 +43,7 @@ def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(vocabulary, library,
 
 
 def test_very_long_pieces_with_tied_ranks(vocabulary, library):
-    texts = ["a" * 4097, " " * 3000, "".join(random.Random(1).choices("abé漢", k=5000))]
+    texts = ["a" * 40_001, " " * 3000, "".join(random.Random(1).choices("abé漢", k=5000))]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
