@@ -91,14 +91,15 @@ def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
     def run(size: Column, span: Column, digest: Column) -> Column:
         return F.struct(size.alias("size"), span.alias("span"), digest.alias("hash"))
 
-    def extend(so_far: Column, line: Column) -> Column:
+    def extend(so_far: Column, at: Column) -> Column:
+        line = F.col("lines")[at]
         digest = F.xxhash64(so_far["hash"], line["hash"])
         longer = run(so_far["size"] + line["size"], so_far["span"] + 1, digest)
         return F.when(so_far["size"] >= min_chars, so_far).otherwise(longer)
 
     def anchor(line: Column, at: Column) -> Column:
-        following = F.slice("lines", at + 2, F.greatest(min_chars - line["size"], F.lit(0)))
-        return F.aggregate(following, run(line["size"], F.lit(1), line["hash"]), extend)
+        last = F.least(F.greatest(at, at + min_chars - line["size"]), F.size("lines") - 1)
+        return F.aggregate(F.sequence(at, last), run(F.lit(0), F.lit(0), line["hash"]), extend)
 
     runs = outlines.select("key", F.posexplode(F.transform("lines", anchor)).alias("at", "run"))
     return runs.filter(F.col("run.size") >= min_chars).select("key", "at", "run.span", "run.hash")

@@ -68,7 +68,7 @@ def test_the_query_removes_every_long_repeated_line_and_no_new_one(spark, corpus
 
 
 def test_odd_rows(spark):
-    lines = [f"{number} {A}" for number in range(20_000)]
+    lines = [f"{number} {A}" for number in range(100_000)]
     long, shuffled = "\n".join(lines), "\n".join([D, *random.Random(1).sample(lines, len(lines))])
     texts = [(None, A), (1, None), (2, ""), *[(3, f"{A}\n{B}")] * 2, (4, f"{B}\n\n")]
     docs = documents(spark, [*texts, (5, long), (6, shuffled)]).selectExpr("*", "0L AS n_chars")
