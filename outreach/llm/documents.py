@@ -67,7 +67,7 @@ def hash_words(texts: pa.Array) -> HashedWords:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     is_word = pc.greater(pc.binary_length(pieces.values), 0)
     lengths = np.diff(offsets(is_word.to_numpy(zero_copy_only=False))[pieces.offsets])
-    coded = pieces.values.filter(is_word).view(pa.binary()).dictionary_encode()
+    coded = pieces.values.filter(is_word).cast(pa.binary()).dictionary_encode()
     spellings = coded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     return HashedWords(lengths, coded.indices.to_numpy(), hashes.view(np.int64))

@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from outreach.llm import parcels, queries, queries_sql
 from outreach.llm.elias_fano import EliasFano, PackedIntegers
 from outreach.llm.language_model import LanguageModel, score_corpus
 from outreach.llm.ngram_trie import Smoothing
+from outreach.llm.shard_files import ShardFiles
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -101,6 +103,21 @@ def test_a_stored_model_scores_null_repeated_and_very_long_rows(spark, output):
         assert abs(row.score - plain.score(text)) <= row.n_tokens / Smoothing().steps
 
 
+def test_tasks_that_die_after_writing_their_shard_are_simply_run_again(spark, monkeypatch):
+    write = ShardFiles.write
+
+    def write_and_die(files, shard, arrays):
+        write(files, shard, arrays)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    monkeypatch.setattr(ShardFiles, "write", write_and_die)
+    texts = [prose(seed) for seed in range(4)]
+    scored = score_corpus(documents(spark, texts), F.lit(True), FINE, shard_entries=200)
+    expected = list(map(PlainModel(texts, FINE).score, texts))
+    assert [row.score for row in scored.sort("doc_id").collect()] == pytest.approx(expected)
+
+
 def test_nothing_to_learn_and_nothing_to_score(spark):
     assert score_corpus(documents(spark, []), F.lit(True)).isEmpty()
     unlearned = score_corpus(documents(spark, ["a b"]), F.lit(None).cast("boolean"))
