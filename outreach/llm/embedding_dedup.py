@@ -165,8 +165,8 @@ def _search(tiles: DataFrame, threshold: float, beam: int) -> DataFrame:
         units = unit_vectors(rows)
         rough, graph = units.astype(np.float32), _local_graph(nodes[:hosts], rows[:hosts])
         is_found = np.zeros((len(rows), hosts), bool)
-        least = threshold - _SEARCH_SLACK
-        for query, node in range_search(rough[:hosts], graph, rough[first_query:], least, beam):
+        guests, least = rough[hosts:] if first_query else None, threshold - _SEARCH_SLACK
+        for query, node in range_search(rough[:hosts], graph, guests, least, beam):
             query = query + first_query
             is_found[np.maximum(query, node), np.minimum(query, node)] = query != node
         for together in _earlier_cells(rows, cell):

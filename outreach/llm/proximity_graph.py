@@ -53,13 +53,15 @@ def as_graph(size: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def range_search(
-    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray | None, least: float, beam: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, node) that are at least `least` similar, a chunk of queries at a time.
 
     A greedy beam search from the medoid finds each query's neighbourhood. The search then expands
-    every node in range, however many there are, along its edges in both directions.
+    every node in range, however many there are, along its edges in both directions. Without
+    `queries` the nodes themselves are searched for, and each is known to be in its own range.
     """
+    are_nodes, queries = queries is None, vectors if queries is None else queries
     medoid = (vectors @ vectors.mean(axis=0)).argmax()
     ends = np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()
     degrees, neighbours = _adjacency(len(graph), np.concatenate(ends), np.concatenate(ends[::-1]))
@@ -69,9 +71,9 @@ def range_search(
         chunk = queries[first : first + step]
         nodes, similarity = _greedy_search(vectors, graph, chunk, medoid, beam)
         query, slot = np.nonzero(similarity >= least)
-        node = nodes[query, slot]
-        seen = np.zeros((len(chunk), len(vectors)), bool)
-        seen[query, node] = True
+        seen = np.eye(len(chunk), len(vectors), first, bool) & are_nodes
+        seen[query, nodes[query, slot]] = True
+        query, node = np.nonzero(seen)
         while len(query):
             yield first + query, node
             reached = np.zeros_like(seen)

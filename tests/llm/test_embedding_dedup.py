@@ -77,7 +77,7 @@ def test_a_deep_tree_of_small_cells_keeps_its_recall(spark, monkeypatch):
 def test_a_search_that_fails_its_audit_raises(spark):
     table = literal_rows(spark, enumerate(planted(400, 0).tolist()), SCHEMA)
     with pytest.raises(RecallError):
-        embedding_groups(table, index=Index(overlap=1, degree=1, beam=1, widenings=0))
+        embedding_groups(table, index=Index(cell_rows=16, overlap=1, min_recall=1, widenings=0))
 
 
 def test_odd_vectors_link_with_nothing_and_repeated_rows_are_copies(spark):
