@@ -65,7 +65,7 @@ def _with_remaining_text(docs: DataFrame, min_chars: int) -> DataFrame:
     with Stages(spark) as stages:
         outlines = stages.store(_outlines(docs))
         deleted = _align_pairs(_pairs(outlines, min_chars, stages), min_chars)
-        edits = Stages(spark).lookup(_edits(outlines, deleted))
+        edits = Stages(spark).store(_edits(outlines, deleted))
     goes, text = F.col("goes"), F.col("row.text")
     remaining = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~goes[at]), "\n")
     rows = keyed(docs).join(edits, "key", "left")
@@ -126,7 +126,7 @@ def _pairs(outlines: DataFrame, min_chars: int, stages: Stages) -> DataFrame:
     holders = anchors.groupBy("hash").agg(
         F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("count")
     )
-    shared = stages.lookup(holders.filter("count > 1").drop("count"))
+    shared = stages.store(holders.filter("count > 1").drop("count"))
     later = anchors.join(shared, "hash").filter("key != first.key")
     seeds = F.sort_array(F.collect_list(F.struct("at", "span", F.col("first.at").alias("there"))))
     pairs = later.groupBy("key", F.col("first.key").alias("partner")).agg(seeds.alias("seeds"))
