@@ -95,7 +95,7 @@ class LanguageModel:
         with Stages(docs.sparkSession) as stages:
             with Stages(docs.sparkSession) as splitting:
                 blocks = store_blocks(docs, F.lit(False), splitting)
-                encoded = stages.store(self.lexicon.encode(blocks))
+                encoded = stages.store(self.lexicon.encode(blocks, splitting))
             return _score(self, encoded).drop("learned")
 
 
@@ -131,7 +131,7 @@ def _learn(
     with Stages(spark) as splitting:
         blocks = store_blocks(docs, learn_from, splitting)
         lexicon = Lexicon.build(blocks, _files(spark, folder, "lexicon"), shard_entries)
-        encoded = stages.store(lexicon.encode(blocks))
+        encoded = stages.store(lexicon.encode(blocks, splitting))
     tries, words, counts = _files(spark, folder, "tries"), lexicon.files, lexicon.counts
     shards = parcels.shard_count(counts.tokens, shard_entries)
 
@@ -159,16 +159,23 @@ def _score(model: LanguageModel, encoded: DataFrame) -> DataFrame:
     """Send each block's trigrams to their shards, and add up per text what those charge."""
     counts, steps = model.lexicon.counts, model.smoothing.steps
 
+    def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for row in batch.to_pylist():
+            (lengths, is_learned), (tokens,) = unpack(row["sizes"]), unpack(row["tokens"])
+            starts, seen = offsets(lengths)[:-1], counts[tokens]
+            sizes = pack(lengths, is_learned, np.add.reduceat(seen > 0, starts))
+            unigram_scores = np.add.reduceat(np.log10(counts.probability(seen)), starts)
+            yield [row["block"]], [row["doc_ids"]], [sizes], [unigram_scores]
+
     def total(block: int, rows: Iterator[Record]) -> Iterator[Columns]:
         own = next(rows)
-        (lengths, is_learned), (tokens,) = unpack(own["sizes"]), unpack(own["tokens"])
-        starts, seen = offsets(lengths)[:-1], counts[tokens]
-        known = np.add.reduceat(seen > 0, starts)
-        unigram_score = np.add.reduceat(np.log10(counts.probability(seen)), starts)
+        lengths, is_learned, known = unpack(own["sizes"])
         score = sum(np.bincount(*table, len(lengths)) for table in parcels.bundles(rows)) / steps
-        yield own["doc_ids"], is_learned > 0, lengths, known, unigram_score, score
+        yield own["doc_ids"], is_learned > 0, lengths, known, own["unigram_scores"], score
 
-    scores = map_answered_blocks(encoded, _charge(model, encoded), total, _SCORES)
+    schema = "block long, doc_ids array<long>, sizes binary, unigram_scores array<double>"
+    described = map_blocks(encoded, describe, schema)
+    scores = map_answered_blocks(described, _charge(model, encoded), total, _SCORES)
     train_tokens = F.lit(counts.tokens).cast("long")
     return Stages(encoded.sparkSession).store(scores.withColumn("train_tokens", train_tokens))
 

@@ -121,7 +121,7 @@ class Lexicon:
             filled = _number_words(classes, counts, counted, files).collect()
         return cls(files, shards, frozenset(row.shard for row in filled), counts)
 
-    def encode(self, blocks: DataFrame) -> DataFrame:
+    def encode(self, blocks: DataFrame, stages: Stages) -> DataFrame:
         """Stored blocks as ENCODED blocks whose tokens are this lexicon's ids."""
         files, shards, filled, unknown = self.files, self.shards, self.filled, self.counts.words
         senders = block_count(blocks)
@@ -150,7 +150,7 @@ class Lexicon:
 
         questions = map_blocks(blocks.select("block", "words"), ask, PARCELS)
         answers = parcels.map_shard_slices(questions, shards, answer, PARCELS)
-        answers = parcels.relayed(answers, senders)
+        answers = stages.store(parcels.relayed(answers, senders))
         return map_answered_blocks(blocks.drop("words"), answers, renumber, ENCODED)
 
 
