@@ -68,7 +68,8 @@ def _with_remaining_text(docs: DataFrame, min_chars: int) -> DataFrame:
         edits = Stages(spark).store(_edits(outlines, deleted))
     goes, text = F.col("goes"), F.col("row.text")
     remaining = F.array_join(F.filter(F.split(text, "\n"), lambda _, at: ~goes[at]), "\n")
-    rows = keyed(docs).join(edits, "key", "left")
+    # The edits grow with the corpus, so they are never broadcast.
+    rows = keyed(docs).join(edits.hint("merge"), "key", "left")
     return rows.withColumn("text", F.when(goes.isNull(), text).otherwise(remaining))
 
 

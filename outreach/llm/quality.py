@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outreach.llm.documents import STOP_WORDS, WORD, keyed, row_key, whole_text, words
+from outreach.llm.documents import STOP_WORDS, WORD, whole_text, words
 from outreach.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel
 from outreach.llm.tasks import Stages
 
@@ -51,8 +51,8 @@ RULES = (
 FLOOR = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 
-def text_signals(docs: DataFrame) -> DataFrame:
-    """The counts that rules look at, for the whole text of each row, with the row's `key`.
+def text_signals(docs: DataFrame, *carried: Column) -> DataFrame:
+    """The counts that rules look at, for the whole text of each row, after the `carried` columns.
 
     n_dup_lines counts lines with a word that equal an earlier line, and n_repeat_words the words
     in any run of three words that occurs twice or more. n_distinct counts different words.
@@ -62,7 +62,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
     def chars_but(pattern: str) -> Column:
         return F.length(F.regexp_replace(text, f"{pattern}+", ""))
 
-    split = docs.select(row_key().alias("key"), whole_text().alias("text")).withColumns(
+    given = docs.select(*carried, whole_text().alias("text"))
+    split = given.withColumns(
         {"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))}
     )
     split = split.withColumn("windows", _sorted_windows(F.col("words")))
@@ -81,7 +82,8 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_capitals": chars_but(r"\P{Lu}"),
         "n_non_letters": chars_but(r"[\p{L}\s\p{M}]"),
     }
-    return split.select("key", *(count.cast("long").alias(name) for name, count in counts.items()))
+    signals = (count.cast("long").alias(name) for name, count in counts.items())
+    return split.select(*given.columns[:-1], *signals)
 
 
 def judge_documents(
@@ -94,30 +96,29 @@ def judge_documents(
     its own, also if its id is null or repeated. A quality of exactly `min_quality` passes. Other
     columns are ignored.
     """
-    judged, _ = fit_rules(docs, rules, min_quality)
-    return judged.select("key.doc_id", *judged.drop("key").columns)
+    judged, _ = fit_rules(text_signals(docs, F.col("doc_id").cast("long")), rules, min_quality)
+    return judged
 
 
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
 ) -> DataFrame:
-    """The rows that `judge_documents` keeps, with all their columns."""
-    judged, _ = fit_rules(docs, rules, min_quality)
-    rejected = Stages(docs.sparkSession).store(judged.filter("NOT kept").select("key").distinct())
-    return keyed(docs).join(rejected, "key", "left_anti").select("row.*")
+    """The rows that `judge_documents` keeps, with all their columns. No text is shuffled."""
+    judged, _ = fit_rules(text_signals(docs, F.struct("*").alias("row")), rules, min_quality)
+    return judged.filter("kept").select("row.*")
 
 
 def fit_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
+    signals: DataFrame, rules: Sequence[Rule] = RULES, min_quality: float = 0.5
 ) -> tuple[DataFrame, LabelModel]:
-    """The verdicts by row key, and the model behind them, which has each rule's accuracy."""
+    """The `text_signals` with their verdicts, and the model, which has each rule's accuracy."""
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"between 1 and {MAX_RULES} rules are needed")
     votes = (
         F.when(F.expr(rule.bad), BAD).when(F.expr(rule.good), GOOD).otherwise(ABSTAIN)
         for rule in rules
     )
-    voted = Stages(docs.sparkSession).store(text_signals(docs)).withColumn("votes", F.array(*votes))
+    voted = Stages(signals.sparkSession).store(signals).withColumn("votes", F.array(*votes))
     patterns = {tuple(votes): count for votes, count in voted.groupBy("votes").count().collect()}
     model = LabelModel.fit(_damped(patterns), len(rules))
     judged = voted.withColumns(
