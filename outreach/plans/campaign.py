@@ -63,7 +63,8 @@ class Campaign:
     @cached_property
     def validation(self) -> DataFrame:
         """The six closing counts per region."""
-        return routing.validation_counts(self.decisions, self.settings).drop("rejected_targets")
+        decisions = self.decisions.select(*routing.RELEASE_COLUMNS)
+        return routing.validation_counts(decisions, self.settings).drop("rejected_targets")
 
     @cached_property
     def cohort(self) -> DataFrame:
