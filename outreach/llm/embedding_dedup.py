@@ -21,8 +21,8 @@ from outreach.llm.arrays import offsets, owners
 from outreach.llm.components import LINK_SUMMARY, duplicate_groups, summarize_links
 from outreach.llm.proximity_graph import as_graph, build_graph, range_search, similarities
 from outreach.llm.tasks import Columns, Record, Stages, map_blocks, map_groups
-from outreach.llm.tiles import TILE, as_tiles, with_lanes
-from outreach.llm.vector_cells import place_in_cells, unit_vectors
+from outreach.llm.tiles import TILE, as_tiles, divided_cells, with_lanes
+from outreach.llm.vector_cells import as_bytes, place_in_cells, unit_vectors
 
 # The search passes through vectors a little out of range, as they may lead to more that are in it.
 _SEARCH_SLACK = 0.03
@@ -102,13 +102,12 @@ def _digest() -> Column:
 
 
 def _distinct_points(rows: DataFrame) -> DataFrame:
-    """One row per distinct usable vector, scaled to length 1 as the bytes of `unit`."""
+    """One row per distinct usable vector, with its number of `copies` and its `values`."""
 
-    def normalize(block: pa.RecordBatch) -> Iterator[Columns]:
+    def compact(block: pa.RecordBatch) -> Iterator[Columns]:
         vectors = block["vector"].to_numpy(zero_copy_only=False)
-        scaled = (vector / np.abs(vector).max() for vector in vectors)
-        units = [(vector / np.linalg.norm(vector)).tobytes() for vector in scaled]
-        yield block["digest"], block["first_id"], block["copies"], list(map(len, vectors)), units
+        dims, values = list(map(len, vectors)), list(map(as_bytes, vectors))
+        yield block["digest"], block["first_id"], block["copies"], dims, values
 
     distinct = (
         rows.select("*", _digest())
@@ -116,20 +115,22 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
         .groupBy("digest", "vector")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    schema = "digest array<long>, first_id long, copies long, dims int, unit binary"
-    points = map_blocks(distinct, normalize, schema)
+    schema = "digest array<long>, first_id long, copies long, dims int, values binary"
+    points = map_blocks(distinct, compact, schema)
     return points.withColumn("node", F.monotonically_increasing_id())
 
 
 def _link(points: DataFrame, threshold: float, index: Index) -> DataFrame:
     """The stored n_links and component_id of each point."""
+
+    def per_cell(rows: DataFrame) -> DataFrame:
+        return rows.drop("digest", "first_id", "dims").withColumn("cell", F.explode("cells"))
+
     with Stages(points.sparkSession) as stages:
         placed = place_in_cells(points, threshold, index.overlap, index.cell_rows, stages)
-        members = placed.select(
-            "node", "copies", "unit", "cells", "clique", F.explode("cells").alias("cell")
-        )
-        members = with_lanes(members, F.lit(1), 2 * index.cell_rows, stages)
-        tiles = as_tiles(members.join(_united_graph(members, index.degree), "node"))
+        layouts = divided_cells(per_cell(placed), F.lit(1), 2 * index.cell_rows, stages)
+        graph = _united_graph(with_lanes(per_cell(placed), layouts), index.degree)
+        tiles = as_tiles(with_lanes(per_cell(placed.join(graph, "node")), layouts))
         nodes = points.select("node", "digest", "first_id", "copies")
         groups = duplicate_groups(nodes, placed, _search(tiles, threshold, index.beam), stages)
         return Stages(points.sparkSession).store(groups)
@@ -146,7 +147,7 @@ def _united_graph(members: DataFrame, degree: int) -> DataFrame:
         yield nodes, pa.ListArray.from_arrays(offsets(is_edge.sum(axis=1)), graph[is_edge])
 
     key = ["cell", "lane"]
-    lanes = members.select(*key, "node", "unit").repartition(*key)
+    lanes = members.select(*key, "node", "values").repartition(*key)
     lists = map_groups(lanes, key, build, "node long, neighbours array<long>", ["node"])
     united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
     return lists.groupBy("node").agg(united.alias("neighbours"))
@@ -198,7 +199,7 @@ def _earlier_cells(rows: list[Record], cell: int) -> list[np.ndarray]:
 
 def _exact_links(points: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
     """Those of a sample of nodes that are linked, with the number of rows, by brute force."""
-    sample = points.select("node", "dims", "unit").orderBy(F.xxhash64("unit")).limit(audit_rows)
+    sample = points.select("node", "dims", "values").orderBy(F.xxhash64("values")).limit(audit_rows)
     by_length = defaultdict(list)
     for row in sample.collect():
         by_length[row.dims].append(row)
@@ -210,12 +211,12 @@ def _exact_links(points: DataFrame, threshold: float, audit_rows: int) -> dict[i
     def compare(block: pa.RecordBatch) -> Iterator[Columns]:
         for dims in audited.keys() & block["dims"].unique().to_pylist():
             (nodes, queries), part = audited[dims], block.filter(block["dims"].to_numpy() == dims)
-            is_link = queries @ unit_vectors(part.select(["unit"]).to_pylist()).T >= threshold
+            is_link = queries @ unit_vectors(part.select(["values"]).to_pylist()).T >= threshold
             query, other = np.nonzero(is_link & (nodes[:, None] != part["node"].to_numpy()))
             links = np.bincount(query, part["copies"].to_numpy()[other], len(nodes))
             yield nodes[links > 0], links[links > 0].astype(np.int64)
 
-    compared = points.select("node", "copies", "dims", "unit")
+    compared = points.select("node", "copies", "dims", "values")
     links = map_blocks(compared, compare, "node long, links long")
     return dict(links.groupBy("node").sum("links").collect())
 

@@ -21,7 +21,7 @@ from outreach.llm.documents import WORD, keyed
 from outreach.llm.parcels import SHARD_ENTRIES, shard_count
 from outreach.llm.shingles import candidate_cells, shingle_sets
 from outreach.llm.tasks import Columns, Record, Stages, map_blocks, map_groups
-from outreach.llm.tiles import NO_CLIQUE, TILE, as_tiles, with_lanes
+from outreach.llm.tiles import NO_CLIQUE, TILE, as_tiles, divided_cells, with_lanes
 from outreach.operators.frames import broadcast_if_small
 
 LANE_TEXTS = 1024
@@ -116,7 +116,8 @@ def _groups_by_digest(
             F.coalesce("clique", F.lit(NO_CLIQUE)).alias("clique"),
         )
         room = F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1))
-        tiles = as_tiles(with_lanes(members, room, lane_texts, stages).join(sets, "node"))
+        members = with_lanes(members, divided_cells(members, room, lane_texts, stages))
+        tiles = as_tiles(members.join(sets, "node"))
         groups = duplicate_groups(nodes, cliques, _join_tiles(tiles, percent), stages)
         return Stages(spark).store(groups.join(placed.select("node", "size"), "node"))
 

@@ -16,12 +16,16 @@ NO_CLIQUE = -1
 TILE = ("cell", "host_lane", "guest_lane")
 
 
-def with_lanes(members: DataFrame, weight: Column, capacity: int, stages: Stages) -> DataFrame:
-    """Add each (cell, node, clique) row's `lane`, and the cell's `layout`: lanes per clique."""
+def divided_cells(members: DataFrame, weight: Column, capacity: int, stages: Stages) -> DataFrame:
+    """The `layout`, which is the number of lanes per clique, of each cell that needs several."""
     lanes = members.groupBy("cell", "clique").agg(F.ceil(F.sum(weight) / capacity).alias("lanes"))
     layout = F.map_from_entries(F.collect_list(F.struct("clique", "lanes")))
     cells = lanes.groupBy("cell").agg(layout.alias("layout"), F.sum("lanes").alias("lanes"))
-    divided = stages.lookup(cells.filter("lanes > 1").drop("lanes"))
+    return stages.lookup(cells.filter("lanes > 1").drop("lanes"))
+
+
+def with_lanes(members: DataFrame, divided: DataFrame) -> DataFrame:
+    """Add each (cell, node, clique) row's `lane`, and its cell's `layout`."""
     part = F.pmod(F.xxhash64("node"), F.col("layout")[F.col("clique")])
     return (
         members.join(divided, "cell", "left")

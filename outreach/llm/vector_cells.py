@@ -26,14 +26,26 @@ _ITERATIONS = 8
 _ROWS_PER_SLICE = 8192
 
 
+def as_bytes(vector: np.ndarray) -> bytes:
+    """A type code and the components, in single precision if that loses nothing."""
+    with np.errstate(over="ignore"):
+        single = vector.astype(np.float32)
+    exact = single if (single == vector).all() else vector
+    return exact.dtype.char.encode() + exact.tobytes()
+
+
 def unit_vectors(rows: Iterable[Record]) -> np.ndarray:
-    return np.stack([np.frombuffer(row["unit"]) for row in rows])
+    """The `values` of some rows in double precision, scaled to length 1."""
+    stored = (row["values"] for row in rows)
+    vectors = np.stack([np.frombuffer(v, chr(v[0]), offset=1) for v in stored], dtype=np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def place_in_cells(
     points: DataFrame, threshold: float, overlap: int, cell_rows: int, stages: Stages
 ) -> DataFrame:
-    """Add to stored (node, dims, unit) rows their `overlap` nearest `cells`, and their `clique`.
+    """Add to stored (node, dims, values) rows their `overlap` nearest `cells`, and their `clique`.
 
     Vectors of different lengths start in different cells. Where many vectors lie within half the
     angle of `threshold` of one centre, all of them are linked, and they form a clique.
@@ -42,7 +54,7 @@ def place_in_cells(
     depth = math.ceil(math.log(cells, FAN_OUT))
     placed = points.withColumn("cells", F.array(F.col("dims").cast("long")))
     for level in range(depth):
-        members = placed.select("node", "unit", F.explode("cells").alias("cell"))
+        members = placed.select("node", "values", F.explode("cells").alias("cell"))
         members = members.join(stages.lookup(members.groupBy("cell").count()), "cell")
         # Below the root, a vector is counted in several cells already.
         rows_per_leaf = cell_rows if level else cell_rows / overlap

@@ -12,7 +12,7 @@ from outreach.llm import parcels, tasks
 from outreach.llm.arrays import sort_order
 from outreach.llm.components import connected_components
 from outreach.llm.tasks import Stages, map_blocks
-from outreach.llm.tiles import TILE, as_tiles, with_lanes
+from outreach.llm.tiles import TILE, as_tiles, divided_cells, with_lanes
 from outreach.operators.frames import literal_rows
 from tests.llm.support import documents
 from tests.support.compare import rows
@@ -74,7 +74,8 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 def test_tiles_are_bounded_and_meet_every_pair_outside_a_clique_once(spark, crowd):
     members = spark.range(crowd + 40).selectExpr("1L cell", "id node", "if(id < 40, -1L, 5) clique")
     with Stages(spark) as stages:
-        tiles = as_tiles(with_lanes(members, F.lit(1), 20, stages)).groupBy(*TILE)
+        layouts = divided_cells(members, F.lit(1), 20, stages)
+        tiles = as_tiles(with_lanes(members, layouts)).groupBy(*TILE)
         tiles = tiles.agg(F.count_if(~F.col("is_guest")), F.count_if("is_guest")).collect()
     pairs = (n * guests if a != b else n * (n - 1) / 2 for _, a, b, n, guests in tiles)
     assert sum(pairs) == 40 * 39 / 2 + 40 * crowd
