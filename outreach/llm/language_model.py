@@ -157,7 +157,7 @@ def _learn(
 
 def _score(model: LanguageModel, encoded: DataFrame) -> DataFrame:
     """Send each block's trigrams to their shards, and add up per text what those charge."""
-    counts, steps = model.lexicon.counts, model.smoothing.steps
+    counts, steps, senders = model.lexicon.counts, model.smoothing.steps, block_count(encoded)
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row in batch.to_pylist():
@@ -174,16 +174,16 @@ def _score(model: LanguageModel, encoded: DataFrame) -> DataFrame:
         yield own["doc_ids"], is_learned > 0, lengths, known, own["unigram_scores"], score
 
     schema = "block long, doc_ids array<long>, sizes binary, unigram_scores array<double>"
-    described = map_blocks(encoded, describe, schema)
-    scores = map_answered_blocks(described, _charge(model, encoded), total, _SCORES)
+    described, charges = map_blocks(encoded, describe, schema), _charge(model, encoded, senders)
+    scores = map_answered_blocks(described, senders, charges, total, _SCORES)
     train_tokens = F.lit(counts.tokens).cast("long")
     return Stages(encoded.sparkSession).store(scores.withColumn("train_tokens", train_tokens))
 
 
-def _charge(model: LanguageModel, encoded: DataFrame) -> DataFrame:
+def _charge(model: LanguageModel, encoded: DataFrame, senders: int) -> DataFrame:
     """Parcels for each block, with quantised charges that add up to the score of each text."""
     tries, shards, filled, smoothing = model.tries, model.shards, model.filled, model.smoothing
-    counts, senders = model.lexicon.counts, block_count(encoded)
+    counts = model.lexicon.counts
 
     def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
         for row in batch.to_pylist():

@@ -19,7 +19,7 @@ from outreach.llm.arrays import offsets, ranges, sort_order
 from outreach.llm.documents import hash_words
 from outreach.llm.parcels import PARCELS, pack, unpack
 from outreach.llm.shard_files import ShardFiles
-from outreach.llm.tasks import Columns, Record, Stages, map_blocks, map_groups
+from outreach.llm.tasks import Columns, Record, Stages, by_number, map_blocks, map_groups
 from outreach.operators.frames import union_all
 from outreach.sinks.folder import Folder
 
@@ -27,6 +27,7 @@ from outreach.sinks.folder import Folder
 ENCODED = "block long, doc_ids array<long>, sizes binary, tokens binary"
 
 _END_HASH = 0
+_BLOCKS_PER_TASK = 4
 
 
 class WordCounts:
@@ -86,12 +87,16 @@ def block_count(blocks: DataFrame) -> int:
 
 
 def map_answered_blocks(
-    blocks: DataFrame, answers: DataFrame, apply: parcels.ShardFunction, schema: str
+    blocks: DataFrame, count: int, answers: DataFrame, apply: parcels.ShardFunction, schema: str
 ) -> DataFrame:
-    """Call `apply` per block, with its own row and then the parcels that are addressed to it."""
+    """Call `apply` per block, with its own row and then the parcels that are addressed to it.
+
+    The `count` blocks are dealt in turn, a few to each task however large the corpus is.
+    """
     answers = answers.selectExpr("bigint(shard) AS block", "parcel", "true AS is_answer")
-    both = union_all([blocks, answers]).repartition("block")
-    return map_groups(both, ["block"], apply, schema, ["is_answer"])
+    both = union_all([blocks, answers]).withColumn("block", F.col("block").cast("int"))
+    dealt = by_number(both, "block", parcels.shard_count(count, _BLOCKS_PER_TASK))
+    return map_groups(dealt, ["block"], apply, schema, ["is_answer"])
 
 
 def end_id(files: ShardFiles) -> int:
@@ -151,7 +156,7 @@ class Lexicon:
         questions = map_blocks(blocks.select("block", "words"), ask, PARCELS)
         answers = parcels.map_shard_slices(questions, shards, answer, PARCELS)
         answers = stages.store(parcels.relayed(answers, senders))
-        return map_answered_blocks(blocks.drop("words"), answers, renumber, ENCODED)
+        return map_answered_blocks(blocks.drop("words"), senders, answers, renumber, ENCODED)
 
 
 def _count_words(blocks: DataFrame, shards: int, counted: ShardFiles) -> DataFrame:
