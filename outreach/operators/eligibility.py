@@ -121,20 +121,20 @@ def eligibility_by_run(
 
     Which record comes first is decided anew for each run. With `only_due`, that is done just for
     the runs in which one of the member's birth dates is due, so a year of runs costs about as much
-    as one.
+    as one. `member_runs` is the mask of all the runs for which the member has a row.
     """
     records = _with_current_runs(members, settings, periods)
     stored_ids = _stored_ids(records, coverage, signals, settings, "current_runs")
-    wanted_runs = F.col("current_runs")
+    member = Window.partitionBy("member_id")
+    runs = F.bit_or("current_runs").over(member)
     if only_due:
-        due_runs = F.bit_or(_due_runs(settings, periods)).over(Window.partitionBy("member_id"))
-        wanted_runs = wanted_runs.bitwiseAND(due_runs)
+        runs = runs.bitwiseAND(F.bit_or(_due_runs(settings, periods)).over(member))
     per_run = (
-        stored_ids.withColumn("wanted_runs", wanted_runs)
+        stored_ids.withColumn("member_runs", runs)
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(periods) - 1))))
-        .filter(in_mask("wanted_runs", "run"))
+        .filter(in_mask("member_runs", "run") & in_mask("current_runs", "run"))
     )
-    return _merge_stored_ids(per_run, settings, "run")
+    return _merge_stored_ids(per_run, settings, "run", "member_runs")
 
 
 def eligible_runs(

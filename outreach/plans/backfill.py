@@ -48,21 +48,7 @@ def past_send_lists(
     )
     tables = inputs.members, inputs.coverage, inputs.signals
     eligible = eligibility_by_run(*tables, settings, periods, settings.follow_up_scope == "all")
-    values = eligible.drop("member_id", "run").columns
-    by_run = F.map_from_entries(F.collect_list(F.struct("run", F.struct(*values)))).alias("by_run")
-    members = (
-        mentions.join(eligible.groupBy("member_id").agg(by_run), "member_id", "left")
-        .withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(periods) - 1))))
-        .filter("map_contains_key(by_run, run) OR bit_get(unread_runs, run) = 1")
-        .selectExpr(
-            "member_id",
-            "run",
-            "entries",
-            *(f"by_run[run].{name} AS {name}" for name in values),
-            "bit_get(active_runs, run) AS recent_reads",
-            "bit_get(unread_runs, run) AS unread_reminders",
-        )
-    )
+    members = _members_by_run(mentions, eligible, len(periods))
     return routing.list_rows(routing.decide(members, settings, month_of_run(periods)))
 
 
@@ -82,3 +68,28 @@ def run_backfill(
         publish_months(past_send_lists(inputs, settings, some), output, months)
     rebuilt = F.col("campaign_month").between(periods[0].campaign_month, periods[-1].campaign_month)
     return read_published_lists(inputs.spark, output).filter(rebuilt)
+
+
+def _members_by_run(mentions: DataFrame, eligible: DataFrame, runs: int) -> DataFrame:
+    """A row per mentioned id and run in which it is eligible or has a reminder to be followed up.
+
+    An id's first joined row also stands in for the follow-up runs that have no row of their own.
+    """
+    own_run = "zeroifnull(shiftleft(1L, run))"
+    is_first = f"zeroifnull(member_runs) & ({own_run} - 1) = 0"
+    follow_ups = f"if({is_first}, zeroifnull(unread_runs) & ~zeroifnull(member_runs), 0)"
+    values = eligible.drop("member_id", "run", "member_runs").columns
+    return (
+        mentions.join(eligible, "member_id", "left")
+        .selectExpr("*", f"{own_run} | {follow_ups} AS wanted_runs")
+        .selectExpr("*", f"explode(sequence(0, {runs - 1})) AS wanted")
+        .filter("bit_get(wanted_runs, wanted) = 1")
+        .selectExpr(
+            "member_id",
+            "wanted AS run",
+            "entries",
+            *(f"if(wanted = run, {name}, NULL) AS {name}" for name in values),
+            "bit_get(active_runs, wanted) AS recent_reads",
+            "bit_get(unread_runs, wanted) AS unread_reminders",
+        )
+    )
