@@ -16,7 +16,7 @@ from outreach.operators.frames import union_all
 from outreach.operators.ordered import sorted_distinct, without_floods
 from outreach.session import Scratch, run_together
 from outreach.settings import SettingsError
-from outreach.sinks.batches import KeyedTable
+from outreach.sinks.batches import RangedTable
 from outreach.sinks.folder import Folder
 from outreach.sources.tables import INBOX
 
@@ -82,18 +82,18 @@ class StoredLog:
 
     A merge writes only the documents that changed, as one batch that appears whole or not at all.
     Deleted documents are remembered, so that an older change arriving later cannot revive them.
+    Ranges of document ids without a change are never shuffled or written again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
         schema = f"{INBOX.schema}, change_seq bigint, deleted boolean"
-        self._table = KeyedTable(spark, path, schema, key=["document_id"])
+        self._table = RangedTable(spark, path, schema, key="document_id", order="received_at")
 
     def fill(self, inbox: DataFrame) -> None:
         """Store the log, unless that was done before, in an order that lets scans skip months."""
         if not self._table.exists():
-            rows = without_never(without_floods(inbox, "document_id"))
-            self._table.fill(sorted_distinct(rows, *_TIME_ORDER))
+            self._table.fill(without_never(without_floods(inbox, "document_id")))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes. Changes that are repeated or outdated are ignored."""

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outreach.operators.frames import literal_rows, union_all
+from outreach.operators.ordered import sorted_distinct
 from outreach.sinks.folder import Folder
 
 REMOVED = "removed"
 BATCHES_PER_SNAPSHOT = 32
+RANGE_BITS = 28
+
+_RANGE = "key_range"
+_MOST_RANGES = 4096
 
 
 class Batch(NamedTuple):
@@ -75,23 +80,31 @@ class BatchTable:
 
     def _compact(self, batches: list[Batch], fewest_deltas: int) -> None:
         if len(_current(batches)[1]) >= fewest_deltas:
-            self._commit(self._read(batches), "snapshot", f"through-{batches[-1].number}", batches)
+            self._fold(batches, f"through-{batches[-1].number}")
+
+    def _fold(self, batches: list[Batch], label: str) -> None:
+        self._commit(self._read(batches), "snapshot", label, batches)
 
-    def _commit(self, rows: DataFrame, kind: str, label: str, batches: list[Batch]) -> list[Batch]:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, batches: list[Batch], by: str | None = None
+    ) -> list[Batch]:
         """Append a batch to those given, unless its label is among them, and return them all."""
         batch = Batch(batches[-1].number + 1 if batches else 0, kind, label)
         # Even a repeated batch is computed, as that is what advances the state of a stream.
         with self._folder.staging() as stage:
-            rows.write.parquet(f"{stage}/rows")
+            rows.write.parquet(f"{stage}/rows", partitionBy=by)
             if any(each.label == label for each in batches):
                 return batches
             self._folder.put(f"{stage}/rows", batch.name)
         return [*batches, batch]
 
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        if not batches:
+        return self._scan_folders(batch.name for batch in batches)
+
+    def _scan_folders(self, names: Iterable[str]) -> DataFrame:
+        paths = [self._folder / name for name in names]
+        if not paths:
             return literal_rows(self._spark, [], self._schema)
-        paths = [self._folder / batch.name for batch in batches]
         return self._spark.read.schema(self._schema).parquet(*paths)
 
 
@@ -136,6 +149,50 @@ class KeyedTable(BatchTable):
         )
 
 
+class RangedTable(KeyedTable):
+    """A keyed table that is too large to join or rewrite whole, stored by ranges of an integer key.
+
+    Only the ranges that the deltas touch are joined on reading, and a snapshot holds only those, so
+    each range is read from the last snapshot that has it. A range is 2^RANGE_BITS keys wide and
+    sorted by `order`. Range numbers wrap around, which bounds the folders whatever the keys are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: str) -> None:
+        super().__init__(spark, path, schema, [key])
+        self._range = F.pmod(F.shiftright(F.zeroifnull(key), RANGE_BITS), F.lit(_MOST_RANGES))
+        self._order = _RANGE, order, key
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make `rows` the whole of the ranges that they fall in. Copies of a row count once."""
+        ranged = sorted_distinct(rows.withColumn(_RANGE, self._range), *self._order)
+        self._commit(ranged, "snapshot", label, self._batches(), by=_RANGE)
+
+    def _fold(self, batches: list[Batch], label: str) -> None:
+        self.replace(self._untouched_and_changed(batches)[1], label)
+
+    def _read(self, batches: list[Batch]) -> DataFrame:
+        rows = union_all(self._untouched_and_changed(batches))
+        return rows.filter(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+
+    def _untouched_and_changed(self, batches: list[Batch]) -> list[DataFrame]:
+        """The rows of both kinds of range. Removed keys stay, so that no range becomes empty."""
+        stored = {
+            int(name.removeprefix(f"{_RANGE}=")): f"{batch.name}/{name}"
+            for batch in batches
+            if batch.kind == "snapshot"
+            for name in Folder(self._spark, self._folder / batch.name).names()
+        }
+        _, deltas = _current(batches)
+        if not deltas:
+            return [self._scan_folders(stored.values())]
+        keys = self._scan(deltas).select(*self._key)
+        touched = set(keys.agg(F.collect_set(self._range)).first()[0])
+        untouched = self._scan_folders(stored[number] for number in stored.keys() - touched)
+        older = self._scan_folders(stored[number] for number in stored.keys() & touched)
+        unchanged = older.join(keys, self._key, "left_anti")
+        return [untouched, unchanged.unionByName(self._latest(deltas))]
+
+
 def _current(batches: list[Batch]) -> tuple[list[Batch], list[Batch]]:
     """The last snapshot, if there is one, and the deltas after it."""
     snapshot = [batch for batch in batches if batch.kind == "snapshot"][-1:]

@@ -12,7 +12,7 @@ from outreach.plans.delivery_log import StoredLog, load_archive
 from outreach.plans.target_lists import StoredTargets
 from outreach.reports.quality import validate_member_records
 from outreach.sinks import batches
-from outreach.sinks.batches import KeyedTable
+from outreach.sinks.batches import KeyedTable, RangedTable
 from outreach.sinks.tables import publish_lists, read_published_lists, write_table
 from outreach.sources.tables import INBOX, SENT_LISTS
 from tests.support.compare import rows
@@ -75,6 +75,33 @@ def test_a_keyed_table_applies_each_batch_once_and_compacts(spark, output, monke
     assert all("snapshot-through" in file for file in table.read().inputFiles())
 
 
+def test_a_ranged_table_rewrites_only_the_ranges_that_changed(spark, output, monkeypatch):
+    def batch(*values):
+        return literal_rows(spark, values, "key bigint, value string, removed boolean")
+
+    def snapshot_of_each_range():
+        folders = (Path(file).parent for file in table.read().inputFiles())
+        return {int(f.name.partition("=")[2]): int(f.parent.name[:9]) for f in folders}
+
+    monkeypatch.setattr(batches, "RANGE_BITS", 2)
+    table = RangedTable(spark, output, "key bigint, value string", key="key", order="value")
+    assert rows(table.read()) == []
+    table.fill(batch(*((key, "old", None) for key in (0, 0, 1, 4, 5, 8))))
+    table.add(batch((4, "new", None), (8, None, True), (-1, "below", None)), "first")
+    table.add(batch((4, "newer", False), (2**62 + 4, "far", None)), "second")
+    expected = [(-1, "below"), (0, "old"), (1, "old"), (4, "newer"), (5, "old"), (2**62 + 4, "far")]
+    assert rows(table.read()) == expected
+
+    table.compact()
+    assert rows(table.read()) == expected
+    assert snapshot_of_each_range() == {0: 0, 1: 3, 2: 3, 4095: 3}
+
+    table.add(batch((8, "back", None)), "third")
+    table.compact()
+    assert rows(table.read()) == sorted([*expected, (8, "back")])
+    assert snapshot_of_each_range() == {0: 0, 1: 3, 2: 5, 4095: 3}
+
+
 def test_loading_the_archive_again_adds_only_new_documents(spark, output):
     log = [document(1, "7"), document(1, "7"), document(2, "junk")]
     more = [document(3, "8", received="2026-05-02"), document(4, "8", read="2026-04-09")]
