@@ -6,7 +6,8 @@ fit it. A rule without mandatory trigrams is run on every text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ from outreach.llm.tasks import Stages
 
 MASK = "[SECRET]"
 
+Measure = Callable[[Column], Column]
+
 
 class SecretRule(NamedTuple):
     """A Java pattern that cannot match nothing, and whose `group` is the secret and ends it.
@@ -71,8 +74,8 @@ def find_secrets(
     otherwise the trigrams that the rules need are indexed first.
     """
     span = F.struct("start", "rule", "kind", "end", "secret_start")
-    found = _spans(docs, rules, index).groupBy("key").agg(F.collect_list(span).alias("spans"))
-    found = Stages(docs.sparkSession).lookup(found)
+    by_text = _spans(docs, rules, index, F.length).groupBy("key")
+    found = Stages(docs.sparkSession).lookup(by_text.agg(F.collect_list(span).alias("spans")))
     spans = F.transform(F.sort_array("spans"), lambda span: span.dropFields("rule"))
     rows = docs.select(row_key().alias("key")).join(found, "key", "left")
     return rows.select("key.doc_id", F.coalesce(spans, F.array()).alias("spans"))
@@ -83,29 +86,37 @@ def mask_secrets(
 ) -> DataFrame:
     """Every row with all its columns, and each secret of `find_secrets` replaced by `mask`.
 
-    Secrets that overlap or touch get one mask. A null text stays null, and n_chars is renewed.
+    Secrets that overlap or touch get one mask. A null text stays null, and n_chars is renewed. In a
+    text with a secret, bytes that are not UTF-8 become replacement characters.
     """
     in_order = Window.partitionBy("key").orderBy("secret_start", "rule")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("secret_start"))
     opens_mask = F.isnull("covered") | (F.col("covered") < F.col("secret_start"))
     gaps = F.sort_array(F.collect_list(F.when(opens_mask, gap)))
-    spans = _spans(docs, rules, None).withColumn("covered", covered)
+    spans = _spans(docs, rules, None, F.octet_length).withColumn("covered", covered)
     cuts = spans.groupBy("key").agg(gaps.alias("gaps"), F.max("end").alias("last"))
 
+    def join_gaps(data: Column) -> Column:
+        kept = F.transform("gaps", lambda g: F.substr(data, g.start + 1, g.secret_start - g.start))
+        pieces = F.array_append(kept, F.substr(data, F.col("last") + 1))
+        return F.array_join(pieces.cast("array<string>"), mask)
+
+    # Bytes can be cut without reading up to the cut, and as a lambda's argument are copied once.
     text = F.col("row.text")
-    kept = F.transform("gaps", lambda g: F.substring(text, g.start + 1, g.secret_start - g.start))
-    masked = F.array_join(F.array_append(kept, F.substr(text, F.col("last") + 1)), mask)
+    masked = F.transform(F.array(F.make_valid_utf8(text).cast("binary")), join_gaps)[0]
     rows = keyed(docs).join(Stages(docs.sparkSession).lookup(cuts), "key", "left")
-    return with_new_text(rows, F.coalesce(masked, text))
+    return with_new_text(rows, F.when(F.isnull("gaps"), text).otherwise(masked))
 
 
-def _spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
+def _spans(
+    docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None, measure: Measure
+) -> DataFrame:
     """A row per match. Its place is the running total of the matches and the gaps before them."""
     if not rules:
         raise ValueError("at least one rule is needed")
     texts, is_candidate = _candidates(docs, rules, index)
-    by_rule = F.array(*map(_matches, rules, is_candidate))
+    by_rule = F.array(*map(partial(_matches, measure), rules, is_candidate))
     matches = (
         texts.select("key", F.posexplode(by_rule).alias("rule", "matches"))
         .select("key", "rule", F.posexplode("matches").alias("number", "match"))
@@ -116,7 +127,7 @@ def _spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None
     end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int")
     return (
         matches.withColumn("end", end)
-        .filter(F.col("secret") >= F.lit([rule.min_length for rule in rules])[F.col("rule")])
+        .filter("secret IS NOT NULL")
         .select(
             "key",
             "rule",
@@ -150,13 +161,16 @@ def _candidates(
     return texts, [fits(query) for query in queries]
 
 
-def _matches(rule: SecretRule, is_candidate: Column) -> Column:
-    """The lengths of each match, of its secret and of the gap before it; null without a match."""
-    text, pattern = F.col("text"), F.lit(rule.pattern)
-    parts = {
-        "gap": F.split(text, pattern),
-        "length": F.regexp_extract_all(text, pattern, 0),
-        "secret": F.regexp_extract_all(text, pattern, rule.group),
-    }
-    lengths = (F.transform(part, lambda x: F.length(x)).alias(name) for name, part in parts.items())
-    return F.when(is_candidate, F.when(text.rlike(rule.pattern), F.arrays_zip(*lengths)))
+def _matches(measure: Measure, rule: SecretRule, is_candidate: Column) -> Column:
+    """The sizes of each match, the gap before it and, if long enough, its secret; else null."""
+
+    def sizes(parts: Column, least: int = 0) -> Column:
+        return F.transform(parts, lambda part: F.when(F.length(part) >= least, measure(part)))
+
+    text, pattern = F.make_valid_utf8("text"), F.lit(rule.pattern)
+    measured = F.arrays_zip(
+        sizes(F.split(text, pattern)).alias("gap"),
+        sizes(F.regexp_extract_all(text, pattern, 0)).alias("length"),
+        sizes(F.regexp_extract_all(text, pattern, rule.group), rule.min_length).alias("secret"),
+    )
+    return F.when(is_candidate, F.when(F.col("text").rlike(rule.pattern), measured))

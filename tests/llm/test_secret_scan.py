@@ -106,6 +106,19 @@ def test_known_formats_are_masked_and_nothing_else(spark):
     assert rows(masked) == [(i, text, len(text)) for i, text in enumerate(texts.values())]
 
 
+def test_a_very_long_text_full_of_secrets_is_masked(spark):
+    text = "\n".join(f"é token=made-up-{number}" for number in range(100_000))
+    assert rows(mask_secrets(documents(spark, [text]))) == [
+        (0, "\n".join(["é token=[SECRET]"] * 100_000))
+    ]
+
+
+def test_broken_bytes_do_not_shift_a_mask(spark):
+    text = f"concat(string(unhex('FFE282')), ' {HEX} end') AS text"
+    masked = mask_secrets(spark.range(1).selectExpr("id AS doc_id", text))
+    assert rows(masked) == [(0, "\ufffd\ufffd [SECRET] end")]
+
+
 @pytest.mark.parametrize("odd", [[], [(None, None), (None, HEX), (1, ""), (1, HEX), (1, HEX)]])
 def test_odd_rows(spark, odd):
     docs = with_clashing_columns(documents(spark, odd))
