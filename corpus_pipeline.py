@@ -52,7 +52,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of a document its sequence and offset.
 
-    A null or empty text takes the one place of its end token. Repeated rows are packed once.
+    A null or empty text takes the one place of its end token. Repeated rows are each packed.
     """
     return pack_documents(docs)
 

@@ -45,9 +45,9 @@ def pack_documents(
     `group_pieces`, which are packed independently; the result does not depend on row order.
 
     By default a document's tokens are its words and an end token, so a null or empty text takes
-    one place. A document whose given `n_tokens` is null or not positive has no piece. Rows equal in
-    doc_id, null included, and length are one document. Among pieces of one length the smaller id
-    goes first. Other columns are ignored.
+    one place. A document whose given `n_tokens` is null or not positive has no piece. Every row is
+    packed, also if its id is null or repeated. Among pieces of one length the smaller id goes
+    first. Other columns are ignored.
     """
     costs = dict(costs)
     if not costs or min(costs) < 1 or min(costs.values()) <= 0:
@@ -55,20 +55,26 @@ def pack_documents(
     longest = max(costs)
     total = F.size(words(whole_text())) + 1 if n_tokens is None else n_tokens
     lengths = docs.select(F.col("doc_id").cast("long"), total.cast("long").alias("total"))
-    lengths = Stages(docs.sparkSession).store(lengths.distinct()).filter("total > 0")
+    lengths = lengths.groupBy("doc_id", "total").agg(F.count("*").alias("copies"))
+    lengths = Stages(docs.sparkSession).store(lengths).filter("total > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("total") - 1, F.lit(longest).cast("long"))
     pieces = lengths.withColumn("token_start", F.explode(starts))
-    groups = max(1, math.ceil(pieces.count() / group_pieces))
-    pieces = pieces.select(
+    groups = math.ceil((pieces.agg(F.sum("copies")).first()[0] or 1) / group_pieces)
+    # Copies of a piece are dealt to the groups in turn, so a flood of one row overfills none.
+    turns = F.sequence(F.lit(0), F.least("copies", F.lit(groups)) - 1)
+    first_group = F.pmod(F.xxhash64("doc_id", "total", "token_start"), F.lit(groups))
+    pieces = pieces.withColumn("turn", F.explode(turns)).select(
         "doc_id",
         "token_start",
         F.least(F.col("total") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
-        F.pmod(F.xxhash64("doc_id", "token_start"), F.lit(groups)).cast("int").alias("group"),
+        F.ceil((F.col("copies") - F.col("turn")) / groups).alias("copies"),
+        ((first_group + F.col("turn")) % groups).cast("int").alias("group"),
     )
 
     def pack_group(group: int, members: Iterator[Record]) -> Iterator[Columns]:
         rows = sorted(members, key=lambda row: -row["n_tokens"])
-        doc_ids, token_starts, sizes, _ = zip(*(row.values() for row in rows), strict=True)
+        copies = (row.values() for row in rows for _ in range(row["copies"]))
+        doc_ids, token_starts, sizes, *_ = zip(*copies, strict=True)
         sequences, offsets, capacities = cheapest_packing(sizes, costs)
         numbers = [sequence * groups + group for sequence in sequences]
         yield doc_ids, token_starts, sizes, numbers, offsets, [capacities[s] for s in sequences]

@@ -50,15 +50,22 @@ def test_odd_rows_and_cut_documents_in_any_order(spark):
     docs = with_clashing_columns(documents(spark, texts + [(i, "a b c") for i in range(4, 40)]))
     packed = rows(pack_documents(docs, costs=COSTS, group_pieces=10))
     assert packed == rows(pack_documents(docs.repartition(5), costs=COSTS, group_pieces=10))
-    assert [row[:3] for row in packed[:6]] == [
+    assert [row[:3] for row in packed[:9]] == [
         *[(None, 0, 3), (1, 0, 1), (2, 0, 1)],
-        *[(3, 0, 16), (3, 16, 16), (3, 32, 8)],
+        *sorted([(3, 0, 16), (3, 16, 16), (3, 32, 8)] * 2),
     ]
     for _, sequence in groupby(sorted(packed, key=lambda row: row[3]), lambda row: row[3]):
         _, _, sizes, _, _, capacities = zip(*sequence, strict=True)
         assert set(capacities) == {min(length for length in COSTS if length >= sum(sizes))}
 
 
+def test_rows_equal_in_id_and_length_are_all_packed_in_even_groups(spark):
+    docs = documents(spark, [(None, f"text number {number}") for number in range(997)])
+    packed = pack_documents(docs, costs=COSTS, group_pieces=100)
+    groups = rows(packed.groupBy(F.col("sequence_id") % 10).count())
+    assert sorted(size for _, size in groups) == [99] * 3 + [100] * 7
+
+
 def test_nothing_to_pack(spark):
     assert pack_documents(documents(spark, [])).isEmpty()
     assert pack_documents(documents(spark, [None, ""]), F.length("text")).isEmpty()
