@@ -28,12 +28,14 @@ _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PAGE_TAGS = ("", "html", "body")
 
-# Tags, ARIA roles and words of class names and ids, by what they usually mark.
+# Tags, ARIA roles and words of class names and ids, by what they usually mark. The last lines are
+# German, French and Spanish.
 _FURNITURE_WORDS = frozenset(
     """
-    aside breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
-    cookie cookies copyright dialog disqus footer gdpr newsletter pagination popup recommended
-    related replies reply respond subscribe
+    aside breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus footer gdpr newsletter pagination popup recommended related replies
+    reply respond subscribe
+    kommentar kommentare commentaire commentaires comentario comentarios
     """.split()
 )
 _LAYOUT_WORDS = frozenset(
@@ -41,13 +43,17 @@ _LAYOUT_WORDS = frozenset(
     ad ads adsbygoogle advert advertisement advertising adverts alert banner discussion foot form
     header login masthead menu modal nav navbar navigation notice promo search share sharing side
     sidebar signup social sponsor sponsored toolbar topbar widget
+    anzeige werbung publicite anuncio publicidad
     """.split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
+_MASTHEAD_WORDS = frozenset("banner header masthead".split())
 # Class names such as "has-sidebar" or "tag-social" describe a page, not a part of it.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What is commonly run together with such a word, as in "mainmenu" or "cookiebar".
+_AFFIX = re.compile(r"^(?:main|page|reader|site|top|user)|(?:area|bar|box|links|list|slot|wrap)$")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read very long numbers. Eight digits are already beyond all characters.
 _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]+)")
@@ -64,6 +70,7 @@ class Element:
     parent: Element | None
     zone: int = PLAIN
     classes: str | None = None
+    names: frozenset[str] = frozenset()
     number: int = 0
     last: int = 0
     owner: Element | None = None
@@ -73,6 +80,10 @@ class Element:
     wraps_article: bool = False
     children: list[Element] = field(default_factory=list)
 
+    @property
+    def is_furniture(self) -> bool:
+        return self.zone == FURNITURE or (self.zone == LAYOUT and not self.wraps_article)
+
 
 @dataclass
 class Block:
@@ -115,6 +126,7 @@ class _BlockReader(HTMLParser):
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()
         self._end_block()
+        self._clear_misnamed_wrappers()
         for element in reversed(self._elements):
             element.parent.last = max(element.parent.last, element.last)
         for element in self._elements:
@@ -139,8 +151,8 @@ class _BlockReader(HTMLParser):
         parent, attributes = self._current, dict(attrs)
         # In source code, class names such as "comment" only colour the text.
         in_code = not is_block and (self._open["pre"] or self._open["code"])
-        zone = PLAIN if in_code else _marking(tag, attributes)
-        element = Element(tag, parent, zone, attributes.get("class"))
+        names = frozenset() if in_code else _names(tag, attributes)
+        element = Element(tag, parent, _marking(names), attributes.get("class"), names)
         element.number = element.last = len(self._elements) + 1
         element.container = element if is_block else parent.container
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -186,6 +198,24 @@ class _BlockReader(HTMLParser):
                 self._blocks.append(Block(text, density, self._current.container))
             self._parts, self._link_chars = [], 0
 
+    def _clear_misnamed_wrappers(self) -> None:
+        """What has the title and nearly all the text is no furniture, even as "sticky-footer"."""
+        around: dict[Element, Element | None] = {}
+        for element in self._elements:
+            around[element] = element if element.is_furniture else around.get(element.parent)
+        titled = [around[e] for e in self._elements if e.tag == "h1" and not e.is_unseen]
+        articles = [around[e] for e in self._elements if e.tag == "article"]
+        if not titled or None in titled + articles:
+            return
+        chars = Counter()
+        for block in self._blocks:
+            chars[around.get(block.element)] += len(block.text) * (1 - block.link_density)
+        wrapper = max(titled, key=chars.__getitem__)
+        if chars[wrapper] > 4 * chars[None] and not wrapper.names & _MASTHEAD_WORDS:
+            while wrapper:
+                wrapper.zone = _marking(wrapper.names & (_ARTICLE_WORDS | _MAIN_WORDS))
+                wrapper = wrapper.parent
+
     @staticmethod
     def _mark_wrappers(element: Element) -> None:
         """What encloses the main part or a titled article, and a form around a title, is layout."""
@@ -196,18 +226,28 @@ class _BlockReader(HTMLParser):
             element = element.parent
 
 
-def _marking(tag: str, attributes: dict[str, str | None]) -> int:
-    found = {tag}
-    if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        found.update(word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names)))
-    if found & _FURNITURE_WORDS:
+def _names(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The words that name an element. A heading's id and a long label only echo its text."""
+    if not attributes or tag in ("html", "body", "main"):
+        return frozenset([tag])
+    given = [attributes.get(name) for name in ("class", "role", "itemprop")]
+    if tag not in HEADINGS:
+        given.append(attributes.get("id"))
+    if (label := attributes.get("aria-label")) and label.isalpha():
+        given.append(label)
+    spelled = _STATE_CLASS.sub("", " ".join(filter(None, given)))
+    words = [word.lower() for word in _NAME_WORD.findall(spelled)]
+    return frozenset([tag, *words, *(_AFFIX.sub("", word) for word in words)])
+
+
+def _marking(names: frozenset[str]) -> int:
+    if names & _FURNITURE_WORDS:
         return FURNITURE
-    if found & _LAYOUT_WORDS:
+    if names & _LAYOUT_WORDS:
         return LAYOUT
-    if found & _ARTICLE_WORDS:
+    if names & _ARTICLE_WORDS:
         return ARTICLE
-    return MAIN if found & _MAIN_WORDS else PLAIN
+    return MAIN if names & _MAIN_WORDS else PLAIN
 
 
 def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:

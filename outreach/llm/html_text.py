@@ -7,11 +7,12 @@ block a label from its nearest decided neighbours.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,17 @@ from outreach.llm.tasks import Columns, map_blocks
 
 BAD, SHORT, NEAR_GOOD, GOOD = range(4)
 
+# How English, German, French and Spanish pages head comments and teasers, and label adverts.
+_FURNITURE_HEADING = re.compile(
+    r"[\d\W]*(?:(?:readers?'?|user|recent) )?"
+    r"(?:comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|you m(?:ay|ight) also like|kommentare?|commentaires?|comentarios?)[\d\W]*",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|publicité|publicidad", re.IGNORECASE)
+# A paragraph beside the title is the article's lead if it is longer than a byline.
+_BYLINE_LENGTH = 120
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -68,7 +80,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
 def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     # Furniture is left out altogether, so that an advert does not part two paragraphs.
-    blocks = [block for block in page_blocks(html) if _place(block).zone < LAYOUT]
+    page = page_blocks(html)
+    blocks = list(_without_furniture(page))
     labels = [classify(block, rules) for block in blocks]
     marked = _marked_zone(blocks, labels)
     if marked:
@@ -78,8 +91,9 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
         labels[position] = BAD
     if GOOD not in labels:
         labels = _promote_best(blocks, labels, SHORT if marked else NEAR_GOOD)
-    is_good = inherit(blocks, labels)
-    return " ".join(block.text for block, good in zip(blocks, is_good, strict=True) if good)
+    kept = list(compress(blocks, inherit(blocks, labels)))
+    opening = _opening(page, kept, rules) if marked and kept else []
+    return " ".join(block.text for block in opening + kept)
 
 
 def classify(block: Block, rules: BlockRules) -> int:
@@ -123,12 +137,53 @@ def inherit(blocks: list[Block], labels: list[int]) -> list[bool]:
     return [is_good(i) for i in range(len(blocks))]
 
 
+def _without_furniture(page: list[Block]) -> Iterator[Block]:
+    """The blocks that neither the markup nor their wording gives away as furniture.
+
+    A heading such as "3 comments" governs the rest of its container, up to the next of its rank.
+    """
+    rank, last = "", -1
+    for block in page:
+        element = block.element
+        if _place(block).zone >= LAYOUT or _ADVERT_LABEL.fullmatch(block.text):
+            continue
+        if element.number > last or (element.tag in HEADINGS and element.tag <= rank):
+            last = -1
+        if last >= 0:
+            continue
+        if element.tag in HEADINGS - {"h1"} and _FURNITURE_HEADING.fullmatch(block.text):
+            rank, last = element.tag, block.box.parent.last
+        elif not (block is page[-1] and block.text.startswith("©") and element.zone != ARTICLE):
+            yield block
+
+
+def _opening(page: list[Block], kept: list[Block], rules: BlockRules) -> list[Block]:
+    """The title and lead that stand just before a marked article without a title of its own."""
+    if kept[0].element.tag in HEADINGS or any(block.element.tag == "h1" for block in kept):
+        return []
+    lead = []
+    for block in reversed(list(takewhile(lambda block: block is not kept[0], page))):
+        label = classify(block, rules)
+        if label == BAD or _place(block).zone >= LAYOUT:
+            break
+        if block.element.tag == "h1":
+            return [block, *reversed(lead)]
+        if label >= NEAR_GOOD and _is_lead(block):
+            lead.append(block)
+    return []
+
+
+def _is_lead(block: Block) -> bool:
+    return block.element.tag == "p" and len(block.text) > _BYLINE_LENGTH
+
+
 def _place(block: Block) -> Element:
-    """The element whose zone counts. A heading in an article's own header is part of it."""
+    """The element whose zone counts. A heading or lead in an article's header is part of it."""
     element = block.element
-    if element.zone == LAYOUT and element.tag in HEADINGS:
+    if element.zone == LAYOUT and (element.tag in HEADINGS or _is_lead(block)):
         owner = element.owner
-        if "header" in f"{owner.tag} {owner.classes}" and owner.parent.zone in (ARTICLE, MAIN):
+        zones = (ARTICLE, MAIN) if element.tag in HEADINGS else (ARTICLE,)
+        if "header" in f"{owner.tag} {owner.classes}" and owner.parent.zone in zones:
             return owner.parent
     return element
 
@@ -150,12 +205,20 @@ def _promote_best(blocks: list[Block], labels: list[int], least: int) -> list[in
 
 
 def _other_articles(blocks: list[Block]) -> list[int]:
-    """The blocks of teasers and comments: `article` elements beside the one that has the title."""
+    """The blocks of teasers and comments that are marked as articles too.
+
+    Those are the `article` elements beside one that has the title, and the parts that open with a
+    linked heading where another part has a title or a plain heading.
+    """
     owners = [_place(block).owner for block in blocks]
     titled = {owner for owner, b in zip(owners, blocks, strict=True) if b.element.tag == "h1"}
-    if not any(owner.tag == "article" for owner in titled):
-        return []
-    return [i for i, owner in enumerate(owners) if owner.tag == "article" and owner not in titled]
+    firsts = dict(zip(reversed(owners), reversed(blocks), strict=True))
+    headed = {owner for owner, block in firsts.items() if block.element.tag in HEADINGS}
+    teasers = {owner for owner in headed - titled if firsts[owner].link_density > 0.5}
+    others = teasers if titled or headed - teasers else set()
+    if any(owner.tag == "article" for owner in titled):
+        others |= {owner for owner in firsts if owner.tag == "article"} - titled
+    return [i for i, owner in enumerate(owners) if owner in others]
 
 
 def _stray_blocks(blocks: list[Block], labels: list[int]) -> list[int]:

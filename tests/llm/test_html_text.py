@@ -47,6 +47,57 @@ def test_the_article_is_found_in_many_layouts(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<article class='post comments-open'>{STORY}</article><footer>{OTHER}",
+        f"<div class=sticky-footer>{MENU}<main>{STORY}</main><footer>{OTHER}</footer></div>",
+        f"<div class=layout-sidebar-right><div>{STORY}</div><div class=sidebar>{OTHER}</div></div>",
+        f"<div class=menu>{MENU}<div>{STORY}</div><div class=footer>{OTHER}</div>",
+        f"<article>{STORY.replace('<p>Short.', '<h2 id=related-work>Short.</h2>')}",
+    ],
+    ids=range(5),
+)
+def test_a_misleading_name_does_not_hide_the_article(page):
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize("part", ["header", "aside"])
+def test_long_furniture_with_a_title_does_not_displace_a_short_article(part):
+    assert main_text(f"<{part}><h1>Site</h1><p>{OTHER}</{part}><article><p>Brief.") == "Brief."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<main>{STORY.replace('</h1>', '</h1><div>By me</div><div class=article-body>')}",
+        f"{MENU}<div>{STORY.replace('<p>Short', '</div><div class=story><p>Short')}</div>{MENU}",
+        f"{MENU}<article><header>{STORY.replace('<p>Short', '<p>By me</header><p>Short')}",
+        f"<h1>Site</h1><article>{STORY.replace('h1', 'h2')}</article>",
+    ],
+    ids=range(4),
+)
+def test_the_title_and_lead_may_stand_outside_the_marked_body(page):
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{MENU}<div>{STORY}<h3>3 Comments</h3><div><h4>A reader</h4><p>{OTHER}</div></div>",
+        f"<article>{STORY}<section><h2>Kommentare (1)</h2><div><p>{OTHER}</div></section>",
+        f"<h3>Recent comments</h3><p>{OTHER}{STORY}<hr><p>© Site. {OTHER}",
+        f"<article>{STORY.replace('<p>Short', '<div>Advertisement</div><p>Short')}",
+        f"<article>{STORY}<div class=adbox>{OTHER}</div><div class=werbung>{OTHER}</div>",
+        f"<article>{STORY}<div aria-label=Advertisement>{OTHER}</div>",
+        f"<div class=post>{STORY}</div><div class=post><h3><a href=/x>Next</a></h3><p>{OTHER}",
+    ],
+    ids=range(7),
+)
+def test_furniture_is_known_by_its_wording(page):
+    assert main_text(page) == TEXT
+
+
 def test_a_short_block_takes_its_label_from_its_decided_neighbours():
     def between(before, after):
         return main_text(f"<div>{before}</div><div><div><b>Maybe</b></div></div><div>{after}</div>")
