@@ -27,6 +27,18 @@ from outreach.llm.tasks import Columns, map_blocks
 # How GPT-2 style vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, then the numbers, that Unicode added in versions 17 and 18. The `regex` package knows
+# them, but tiktoken follows version 16 and splits them as it does symbols.
+_RECENT_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_RECENT = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_RECENT_CODE_POINTS}]")
+
 _NO_MERGE = (1 << 31) - 1
 _POSITIONS_PER_CHUNK = 1 << 16
 _FEW_PIECES = 12
@@ -62,7 +74,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without special tokens. A null text is an empty one."""
-        split = [pa.array(self._pattern.findall(t or ""), pa.binary()) for t in texts.to_pylist()]
+        texts = texts.fill_null("")
+        marked = zip(texts.to_pylist(), pc.match_substring_regex(texts, _RECENT), strict=True)
+        split = [pa.array(self._split(text, mark.as_py()), pa.binary()) for text, mark in marked]
         pieces = pa.concat_arrays(split).dictionary_encode()
         encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         bounds = encoded.offsets.take(offsets([len(part) for part in split]))
@@ -75,6 +89,12 @@ class Vocabulary:
         bounds = offsets(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=ids.is_null()), b"")
 
+    def _split(self, text: str, has_recent_characters: bool) -> list[str]:
+        if not has_recent_characters:
+            return self._pattern.findall(text)
+        with_symbols = regex.sub(_RECENT, "\ufffd", text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(with_symbols)]
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """A piece that is a token stays whole. The others are merged, in chunks of like length."""
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()

@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import random
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,6 +43,12 @@ def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(vocabulary, library,
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_split_as_by_tiktoken(vocabulary, library):
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = ["".join(f"{chr(code)}'s" for code in some) for some in batched(codes, 1000)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
+
+
 def test_very_long_pieces_with_tied_ranks(vocabulary, library):
     texts = ["a" * 40_001, " " * 3000, "".join(random.Random(1).choices("abé漢", k=5000))]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
