@@ -68,9 +68,12 @@ def export_lists(
         longest = ids.groupBy("list").count().agg(F.max("count")).first()[0] or 0
     parts = _with_parts(ids, longest, ids_per_file)
     first_parts = numbers.select("list", F.lit(1).alias("part"))
+    # Workbooks are slow to build for their size, so adaptive execution would use too few tasks.
+    tasks = min(len(lists), spark.sparkContext.defaultParallelism) * (longest // ids_per_file + 1)
+    by_file = union_all([parts, first_parts]).repartition(tasks, "list", "part")
     folder = Folder(spark, path)
     with folder.staging() as stage:
-        staged = _stage_workbooks(union_all([parts, first_parts]), stage)
+        staged = _stage_workbooks(by_file, stage)
         older = _files_by_list(folder)
 
         def swap_in(number: int, each: SendList) -> None:
