@@ -27,6 +27,8 @@ def build_session(options: dict[str, str] | None = None) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Ids compress so well that a megabyte of them is worth several tasks.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=options or {})
         .getOrCreate()
