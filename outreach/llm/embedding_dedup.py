@@ -2,15 +2,17 @@
 
 Equal vectors are merged, and the rest go into overlapping clusters. A graph is built on each
 cluster, and each vector's neighbour lists are united. Every vector is then searched for in its
-clusters, from their medoids, and what is found is verified in double precision. Last, a sample of
-the vectors is compared with all others, to measure how many links the search has found.
+clusters, from their medoids, and what is found is verified in double precision. Last, one in twenty
+vectors is compared with all others, to measure how many links the search has found.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,11 @@ from outreach.llm.vector_cells import as_bytes, place_in_cells, unit_vectors
 
 # The search passes through vectors a little out of range, as they may lead to more that are in it.
 _SEARCH_SLACK = 0.03
+_LEAST_OVERLAP = 3
+_AUDIT_EVERY = 20
+_QUERIES_PER_CHUNK = 256
+# Recall is judged apart for vectors with up to so many partners, or crowds would hide lost pairs.
+_GROUP_SIZES = (4, 64)
 
 
 class RecallError(RuntimeError):
@@ -36,19 +43,26 @@ class RecallError(RuntimeError):
 class Index:
     """The shape of the index and of its audit.
 
-    A vector is in `overlap` clusters of about `cell_rows` vectors, with at most `degree` edges in
-    each, and a search keeps the `beam` best nodes. If fewer than `min_recall` of the links of
-    `audit_rows` vectors are found, overlap and beam are doubled, at most `widenings` times.
+    A vector is in `overlap` clusters of about `cell_rows` vectors: by default three, and one more
+    for each doubling of a table beyond eight times `cell_rows`. It has at most `degree` edges in
+    each, and a search keeps the `beam` best nodes. One in twenty vectors is audited, and about
+    `audit_rows` at least. If fewer than `min_recall` of their links are found, overlap and beam are
+    doubled, at most `widenings` times.
     """
 
     cell_rows: int = 1024
-    overlap: int = 3
+    overlap: int | None = None
     degree: int = 32
     beam: int = 12
     audit_rows: int = 1024
     min_recall: float = 0.9
     widenings: int = 2
 
+    def overlap_for(self, size: int) -> int:
+        """The clusters per vector among `size` vectors. More clusters part more close pairs."""
+        doublings = math.ceil(math.log2(max(1, size / self.cell_rows)))
+        return self.overlap or max(_LEAST_OVERLAP, doublings)
+
 
 DEFAULT_INDEX = Index()
 
@@ -63,6 +77,9 @@ def embedding_groups(
     that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Repeated rows are copies like any others, and a null
     id never names a component. Other columns are ignored.
+
+    The search is approximate. `recall` is the lowest of those audited for small, middling and large
+    groups, and null if no audited vector links with an unequal one, as nothing is known then.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -70,11 +87,12 @@ def embedding_groups(
     rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     with Stages(spark) as stages:
         points = stages.store(_distinct_points(rows))
-        exact = _exact_links(points, threshold, index.audit_rows)
+        exact = _exact_links(_audit_sample(points, index.audit_rows), points, threshold, stages)
+        index = replace(index, overlap=index.overlap_for(points.count()))
         for _ in range(index.widenings + 1):
-            groups = _link(points, threshold, index)
+            groups = _link(points.drop("audited"), threshold, index)
             recall = _recall(groups, exact)
-            if recall >= index.min_recall:
+            if recall is None or recall >= index.min_recall:
                 break
             index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
         else:
@@ -88,7 +106,7 @@ def embedding_groups(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("recall"),
+            F.lit(recall).cast("double").alias("recall"),
         )
     )
 
@@ -107,15 +125,22 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     def compact(block: pa.RecordBatch) -> Iterator[Columns]:
         vectors = block["vector"].to_numpy(zero_copy_only=False)
         dims, values = list(map(len, vectors)), list(map(as_bytes, vectors))
-        yield block["digest"], block["first_id"], block["copies"], dims, values
+        yield block["digest"], block["first_id"], block["copies"], block["audited"], dims, values
 
+    is_audited = (F.col("vec_id") % _AUDIT_EVERY).eqNullSafe(0)
     distinct = (
         rows.select("*", _digest())
         .dropna(subset="digest")
         .groupBy("digest", "vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(
+            F.min("vec_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            F.bool_or(is_audited).alias("audited"),
+        )
+    )
+    schema = (
+        "digest array<long>, first_id long, copies long, audited boolean, dims int, values binary"
     )
-    schema = "digest array<long>, first_id long, copies long, dims int, values binary"
     points = map_blocks(distinct, compact, schema)
     return points.withColumn("node", F.monotonically_increasing_id())
 
@@ -197,33 +222,54 @@ def _earlier_cells(rows: list[Record], cell: int) -> list[np.ndarray]:
     return [np.array(met) for other, met in members.items() if other < cell and len(met) > 1]
 
 
-def _exact_links(points: DataFrame, threshold: float, audit_rows: int) -> dict[int, int]:
-    """Those of a sample of nodes that are linked, with the number of rows, by brute force."""
-    sample = points.select("node", "dims", "values").orderBy(F.xxhash64("values")).limit(audit_rows)
-    by_length = defaultdict(list)
-    for row in sample.collect():
-        by_length[row.dims].append(row)
-    audited = {
-        dims: (np.array([row.node for row in rows]), unit_vectors(rows))
-        for dims, rows in by_length.items()
-    }
+def _audit_sample(points: DataFrame, least: int) -> DataFrame:
+    """The points of every twentieth id, and others drawn by hash where those are too few."""
+    size, chosen = points.agg(F.count("*"), F.count_if("audited")).first()
+    missing = max(least, size // _AUDIT_EVERY) - chosen
+    is_drawn = F.pmod(F.xxhash64("values"), F.lit(max(1, size - chosen))) < missing
+    return points.filter(F.col("audited") | is_drawn)
+
+
+def _exact_links(
+    sample: DataFrame, points: DataFrame, threshold: float, stages: Stages
+) -> DataFrame:
+    """Per linked node of the sample, its `partners` and the `links` to their rows, by brute force.
+
+    Each block of the sample meets each block of the points, straight from their stored tables.
+    """
+
+    def pack(block: pa.RecordBatch) -> Iterator[Columns]:
+        for dims in block["dims"].unique().to_pylist():
+            part = block.filter(block["dims"].to_numpy() == dims).drop_columns(["dims"])
+            yield [dims], pa.ListArray.from_arrays([0, len(part)], part.to_struct_array())
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        schema = f"dims int, {name} array<struct<node: long, copies: long, values: binary>>"
+        given = rows.select("dims", "node", "copies", "values")
+        return stages.store(map_blocks(given, pack, schema))
 
     def compare(block: pa.RecordBatch) -> Iterator[Columns]:
-        for dims in audited.keys() & block["dims"].unique().to_pylist():
-            (nodes, queries), part = audited[dims], block.filter(block["dims"].to_numpy() == dims)
-            is_link = queries @ unit_vectors(part.select(["values"]).to_pylist()).T >= threshold
-            query, other = np.nonzero(is_link & (nodes[:, None] != part["node"].to_numpy()))
-            links = np.bincount(query, part["copies"].to_numpy()[other], len(nodes))
-            yield nodes[links > 0], links[links > 0].astype(np.int64)
-
-    compared = points.select("node", "copies", "dims", "values")
-    links = map_blocks(compared, compare, "node long, links long")
-    return dict(links.groupBy("node").sum("links").collect())
-
-
-def _recall(groups: DataFrame, exact: dict[int, int]) -> float:
-    """The share of its links to unequal vectors that the average audited vector was given."""
-    if not exact:
-        return 1.0
-    audited = groups.filter(f"node IN ({', '.join(map(str, exact))})").collect()
-    return sum((row.n_links - row.copies + 1) / exact[row.node] for row in audited) / len(exact)
+        for pair in block.to_pylist():
+            nodes, copies = np.array([(row["node"], row["copies"]) for row in pair["others"]]).T
+            others = unit_vectors(pair["others"])
+            for queries in batched(pair["queries"], _QUERIES_PER_CHUNK):
+                own = np.array([row["node"] for row in queries])
+                is_link = (unit_vectors(queries) @ others.T >= threshold) & (own[:, None] != nodes)
+                linked = is_link.any(axis=1)
+                yield own[linked], is_link[linked].sum(axis=1), is_link[linked] @ copies
+
+    queries = blocks(sample.hint("rebalance"), "queries").hint("shuffle_replicate_nl")
+    pairs = blocks(points, "others").join(queries, "dims")
+    found = map_blocks(pairs, compare, "node long, partners long, links long")
+    totals = (F.sum(name).alias(name) for name in ("partners", "links"))
+    return stages.store(found.groupBy("node").agg(*totals))
+
+
+def _recall(groups: DataFrame, exact: DataFrame) -> float | None:
+    """The share of its links to unequal vectors that the average audited vector was given.
+
+    It is that of the size of group that fared worst, or None if the audit saw no link.
+    """
+    share = (F.col("n_links") - F.col("copies") + 1) / F.col("links")
+    sizes = groups.join(exact, "node").groupBy(*(F.col("partners") > n for n in _GROUP_SIZES))
+    return sizes.agg(F.avg(share).alias("recall")).agg(F.min("recall")).first()[0]

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from outreach.llm import queries, vector_cells
+from outreach.llm import embedding_dedup, queries, vector_cells
 from outreach.llm.embedding_dedup import Index, RecallError, embedding_groups
 from outreach.llm.proximity_graph import build_graph, range_search, robust_prune
 from outreach.operators.frames import literal_rows
@@ -80,6 +80,38 @@ def test_a_search_that_fails_its_audit_raises(spark):
         embedding_groups(table, index=Index(cell_rows=16, overlap=1, min_recall=1, widenings=0))
 
 
+def test_pairs_at_the_threshold_are_found_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_cells, "FAN_OUT", 8)
+    rng = np.random.default_rng(2)
+    base = unit(rng.normal(size=(2000, 64)))
+    vectors = np.vstack([base, near(rng, base[:500], 0.9505)])
+    table = literal_rows(spark, enumerate(vectors.tolist()), SCHEMA)
+    index = Index(cell_rows=48, min_recall=0, widenings=0)
+    assert embedding_groups(table, index=index).filter("n_links = 1").count() >= 990
+
+
+def test_the_overlap_grows_with_the_table_unless_it_is_given():
+    assert [Index().overlap_for(size) for size in (0, 8192, 10**5, 10**6)] == [3, 3, 7, 10]
+    assert Index(overlap=2).overlap_for(10**6) == 2
+
+
+def test_a_crowd_does_not_hide_a_lost_pair_from_the_audit(spark, monkeypatch):
+    search = embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "_search", lambda *given: search(*given).limit(0))
+    rng = np.random.default_rng(3)
+    base = unit(rng.normal(size=(100, 64)))
+    crowd = near(rng, np.repeat(base[1:2], 1500, axis=0), 0.999)
+    vectors = np.vstack([base, near(rng, base[:1], 0.96), crowd])
+    table = literal_rows(spark, enumerate(vectors.tolist()), SCHEMA)
+    with pytest.raises(RecallError, match="only 0.0%"):
+        embedding_groups(table, index=Index(audit_rows=16, widenings=0))
+
+
+def test_an_audit_that_saw_no_link_reports_no_recall(spark):
+    table = literal_rows(spark, enumerate(np.eye(4).tolist()), SCHEMA)
+    assert [row[4] for row in rows(embedding_groups(table))] == [None] * 4
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_are_copies(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
