@@ -1,10 +1,10 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
 An anchor is a line hash that is too rare to recur by chance: that of a long line, or of a short
-line together with those that follow it. Each anchor pairs its document with the first one that has
-it, so a passage in a million documents makes a million pairs, and none has to be left out. The
-surroundings of a pair's anchors are aligned by patience diff, and the common blocks are deleted
-from the later document.
+line together with those that follow it, or with those before it. Each anchor pairs its document
+with the first one that has it, so a passage in a million documents makes a million pairs, and none
+has to be left out. The surroundings of a pair's anchors are aligned by patience diff, and the
+common blocks are deleted from the later document.
 """
 
 from __future__ import annotations
@@ -87,7 +87,11 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
-    """From each position `at`, the `hash` and `span` of the fewest lines that are long enough."""
+    """The start `at`, `span` and `hash` of the fewest long enough lines from and up to each line.
+
+    These cover every repeated block: a line lies in the anchor from the block's start, or else the
+    anchor up to it lies in the block. So it is found whichever earlier document has the block.
+    """
 
     def run(size: Column, span: Column, digest: Column) -> Column:
         return F.struct(size.alias("size"), span.alias("span"), digest.alias("hash"))
@@ -98,12 +102,25 @@ def _anchors(outlines: DataFrame, min_chars: int) -> DataFrame:
         longer = run(so_far["size"] + line["size"], so_far["span"] + 1, digest)
         return F.when(so_far["size"] >= min_chars, so_far).otherwise(longer)
 
-    def anchor(line: Column, at: Column) -> Column:
+    def forward(line: Column, at: Column) -> Column:
         last = F.least(F.greatest(at, at + min_chars - line["size"]), F.size("lines") - 1)
-        return F.aggregate(F.sequence(at, last), run(F.lit(0), F.lit(0), line["hash"]), extend)
-
-    runs = outlines.select("key", F.posexplode(F.transform("lines", anchor)).alias("at", "run"))
-    return runs.filter(F.col("run.size") >= min_chars).select("key", "at", "run.span", "run.hash")
+        found = F.aggregate(F.sequence(at, last), run(F.lit(0), F.lit(0), line["hash"]), extend)
+        return found.withField("at", at)
+
+    def backward(line: Column, at: Column) -> Column:
+        def placed(found: Column) -> Column:
+            # A run that needs its last line to be long enough is a forward anchor already.
+            is_new = found["size"] - line["size"] >= min_chars
+            return F.when(is_new, found.withField("at", at - found["span"] + 1))
+
+        # Another seed, or the run would match a forward one with its lines in the opposite order.
+        empty = run(F.lit(0), F.lit(0), F.bitwise_not(line["hash"]))
+        places = F.sequence(at, F.greatest(at - min_chars + line["size"], F.lit(0)))
+        return F.when(line["size"] < min_chars, F.aggregate(places, empty, extend, placed))
+
+    both = F.concat(F.transform("lines", forward), F.transform("lines", backward))
+    runs = outlines.select("key", F.inline(both))
+    return runs.filter(F.col("size") >= min_chars).select("key", "at", "span", "hash")
 
 
 def _pairs(outlines: DataFrame, min_chars: int, stages: Stages) -> DataFrame:

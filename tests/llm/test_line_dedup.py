@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,16 @@ def remaining(spark, *texts):
     return [row[1].split("\n") for row in rows(dedup_lines(docs))]
 
 
+def remaining_by_brute_force(*texts):
+    seen, result = set(), []
+    for lines in texts:
+        blocks = {(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        gone = {at for ends, block in blocks.items() if block in seen for at in range(*ends)}
+        result.append([line for at, line in enumerate(lines) if at not in gone] or [""])
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= MIN_BLOCK_CHARS)
+    return result
+
+
 @settings(deadline=None)
 @given(st.text("abcdef"), st.text("abcdef"))
 def test_an_alignment_pairs_equal_items_in_order(ours, theirs):
@@ -54,6 +65,19 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert remaining(spark, *texts) == [texts[0], *(lines[:1] for lines in texts[1:])]
 
 
+def test_a_block_goes_whole_if_the_first_holder_of_its_long_line_goes_on_differently(spark):
+    texts = [[A, B], [C, A, "The end"], [D, A, "The end"], ["Yes.", E], [E, "Yes."]]
+    assert remaining(spark, *texts) == [[A, B], [C, "The end"], [D], ["Yes.", E], ["Yes."]]
+
+
+def test_frequent_lines_and_repetitive_copies_match_a_search_of_all_blocks(spark):
+    rng = random.Random(1)
+    pool = [A, A, B, "-", "Yes.", "The end", "roses are red", "All rights reserved."]
+    repetitive = [*[C] * 9, "Yes.", *[C] * 9, "The end"]
+    texts = [repetitive, repetitive, *(rng.choices(pool, k=rng.randint(1, 16)) for _ in range(400))]
+    assert remaining(spark, *texts) == remaining_by_brute_force(*texts)
+
+
 def test_the_query_removes_every_long_repeated_line_and_no_new_one(spark, corpus, corpus_dir):
     seen, result = set(), rows(queries.deduplicated_lines(spark, corpus_dir))
     texts = corpus["text"].to_pylist()
