@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, compress, takewhile
@@ -194,9 +194,30 @@ def _marked_zone(blocks: list[Block], labels: list[int]) -> int | None:
     for block, label in zip(blocks, labels, strict=True):
         usable[_place(block).zone] += len(block.text) * (label != BAD)
         prose[_place(block).zone] += len(block.text) * (label == GOOD)
+    if _are_teasers(blocks, prose.total() - prose[ARTICLE]):
+        usable[ARTICLE] = prose[ARTICLE] = 0
     return next((z for z in (ARTICLE, MAIN) if 4 * usable[z] > prose.total() - prose[z]), None)
 
 
+def _are_teasers(blocks: list[Block], other_prose: int) -> bool:
+    """Whether the marked articles are several separate ones, each shorter than the other prose.
+
+    One that alone has a title is the story, however short it is.
+    """
+    parts = defaultdict(list)
+    for block in blocks:
+        if _place(block).zone == ARTICLE:
+            parts[_place(block).owner].append(block)
+
+    def is_teaser(owner: Element, part: list[Block]) -> bool:
+        is_linked = part[0].element.tag in HEADINGS and part[0].link_density > 0.5
+        is_short = sum(len(block.text) for block in part) < other_prose
+        return is_short and (owner.tag == "article" or is_linked)
+
+    titles = sum(any(block.element.tag == "h1" for block in part) for part in parts.values())
+    return len(parts) > 1 and titles != 1 and all(is_teaser(*entry) for entry in parts.items())
+
+
 def _promote_best(blocks: list[Block], labels: list[int], least: int) -> list[int]:
     """On a page without long prose, take the likeliest block as the start of the text."""
     ranked = [(label, len(blocks[i].text), i) for i, label in enumerate(labels) if label >= least]

@@ -98,6 +98,19 @@ def test_furniture_is_known_by_its_wording(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize(
+    "teaser",
+    [
+        f"<article><p>{OTHER}</article>",
+        f"<div class=post><h3><a href=/x>Next</a></h3>{OTHER}</div>",
+    ],
+    ids=range(2),
+)
+def test_teasers_marked_as_articles_do_not_displace_a_longer_story(tag, teaser):
+    assert main_text(f"{MENU}<{tag}>{STORY}</{tag}><section>{teaser * 3}</section>") == TEXT
+
+
 def test_a_short_block_takes_its_label_from_its_decided_neighbours():
     def between(before, after):
         return main_text(f"<div>{before}</div><div><div><b>Maybe</b></div></div><div>{after}</div>")
