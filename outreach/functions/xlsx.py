@@ -9,11 +9,14 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from functools import reduce
 from string import digits
+from tempfile import TemporaryFile
 from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from xml.sax.saxutils import escape
 
@@ -57,9 +60,10 @@ _FIXED_PARTS = {
 # How the format spells an underscore or a control character inside a string.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 SHEET_ROWS = 1_048_576
-# What one workbook may take in memory: several times a sheet that is full of ids.
+# What one workbook may take in memory. A larger one is streamed.
 MAX_HELD_BYTES = 1024**3
 _BYTES_PER_VALUE = 160
+_BOUNDS = "<QQ"
 _CHUNK_BYTES = 16 * 1024
 # Sheets are so repetitive that higher compression levels gain next to nothing.
 _FAST = 2
@@ -69,12 +73,29 @@ class UnreadableWorkbook(ValueError):
     """The bytes are not a complete .xlsx workbook."""
 
 
+class OversizedWorkbook(UnreadableWorkbook):
+    """The workbook is too large to be held in memory, and has to be streamed."""
+
+
+def first_sheet_cells(content: bytes, keep: Callable[[Cell], bool] | None = None) -> Iterable[Cell]:
+    """The cells of `read_first_sheet`, for a workbook of any size.
+
+    When this returns, `keep` has seen every cell and any damage has been raised. So a workbook that
+    is too large to hold is read through first, and then again as its cells are asked for.
+    """
+    with suppress(OversizedWorkbook):
+        return read_first_sheet(content, keep)
+    for _ in _stream_first_sheet(content, keep):
+        pass
+    return _stream_first_sheet(content, keep)
+
+
 def read_first_sheet(content: bytes, keep: Callable[[Cell], bool] | None = None) -> list[Cell]:
     """The non-empty cells of the first sheet as (row, column, text), counted from 1.
 
     Numbers keep the spelling they have in the file, so long ids lose no digits. Cells that `keep`
     turns down are dropped as they are read, and take no memory. A workbook that needs more than
-    MAX_HELD_BYTES counts as unreadable, so that it is reported instead of ending the task.
+    MAX_HELD_BYTES raises OversizedWorkbook; `first_sheet_cells` reads those too.
     """
     held = 0
 
@@ -82,21 +103,12 @@ def read_first_sheet(content: bytes, keep: Callable[[Cell], bool] | None = None)
         nonlocal held
         held += _BYTES_PER_VALUE + len(text)
         if held > MAX_HELD_BYTES:
-            raise OverflowError(f"the workbook needs more than {MAX_HELD_BYTES} bytes of memory")
+            raise OversizedWorkbook(f"the workbook needs more than {MAX_HELD_BYTES} bytes of memory")
         return text
 
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            sheet_part, strings_part = _locate_parts(archive)
-            items = _children(archive, strings_part, "{*}sst") if strings_part else ()
-            shared = {index: hold(_string_text(item)) for index, item in enumerate(items)}
-            rows = _children(archive, sheet_part, "*/{*}sheetData")
-            return [cell for cell in filter(keep, _cells(rows, shared)) if hold(cell[2])]
-    except (MemoryError, RecursionError):
-        raise
-    except Exception as error:
-        # Damage shows as an error of the zip reader, any decompressor or the XML parser.
-        raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
+    with _opened(content) as (strings, rows):
+        shared = dict(enumerate(map(hold, strings)))
+        return [cell for cell in filter(keep, _cells(rows, shared.__getitem__)) if hold(cell[2])]
 
 
 def write_column(header: str, values: Iterable[str], comment: bytes = b"") -> bytes:
@@ -114,6 +126,45 @@ def write_column(header: str, values: Iterable[str], comment: bytes = b"") -> by
     return buffer.getvalue()
 
 
+@contextmanager
+def _opened(content: bytes) -> Iterator[tuple[Iterator[str], Iterator[Element]]]:
+    """Streams of the shared strings and of the first sheet's rows."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            sheet_part, strings_part = _locate_parts(archive)
+            items = _children(archive, strings_part, "{*}sst") if strings_part else ()
+            yield map(_string_text, items), _children(archive, sheet_part, "*/{*}sheetData")
+    except (MemoryError, RecursionError, OversizedWorkbook):
+        raise
+    except Exception as error:
+        # An error of the system, such as a full disk, says nothing about the workbook.
+        if isinstance(error, OSError) and error.errno:
+            raise
+        # Damage shows as an error of the zip reader, any decompressor or the XML parser.
+        raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
+
+
+def _stream_first_sheet(content: bytes, keep: Callable[[Cell], bool] | None) -> Iterator[Cell]:
+    """The cells one by one, with the shared strings and their bounds in temporary files."""
+    with TemporaryFile() as texts, TemporaryFile() as bounds, _opened(content) as (strings, rows):
+        count = end = 0
+        for text in strings:
+            size = texts.write(text.encode())
+            bounds.write(struct.pack(_BOUNDS, end, size))
+            count, end = count + 1, end + size
+        width = struct.calcsize(_BOUNDS)
+
+        def shared(index: int) -> str:
+            if not 0 <= index < count:
+                raise KeyError(index)
+            bounds.seek(index * width)
+            start, size = struct.unpack(_BOUNDS, bounds.read(width))
+            texts.seek(start)
+            return texts.read(size).decode()
+
+        yield from filter(keep, _cells(rows, shared))
+
+
 def _locate_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
     """Where the first sheet, by the workbook's own order, and the shared strings are stored."""
     book_part = dict(_relations(archive, "").values())["officeDocument"]
@@ -151,7 +202,7 @@ def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
     yield from document.findall(f"{parent}/*")
 
 
-def _cells(rows: Iterable[Element], shared: dict[int, str]) -> Iterator[Cell]:
+def _cells(rows: Iterable[Element], shared: Callable[[int], str]) -> Iterator[Cell]:
     """A row or cell that does not state its position follows the one before it."""
     row_number, columns = 0, {}
     for row in rows:
@@ -175,14 +226,14 @@ def _column_number(letters: str) -> int:
     return reduce(lambda number, letter: number * 26 + ord(letter) - ord("A") + 1, letters, 0)
 
 
-def _cell_text(cell: Element, shared: dict[int, str]) -> str | None:
+def _cell_text(cell: Element, shared: Callable[[int], str]) -> str | None:
     kind = cell.get("t")
     for content in cell:
         if kind == "inlineStr":
             if content.tag.endswith("}is"):
                 return _string_text(content)
         elif content.tag.endswith("}v") and content.text:
-            return shared[int(content.text)] if kind == "s" else content.text
+            return shared(int(content.text)) if kind == "s" else content.text
     return None
 
 

@@ -64,7 +64,7 @@ def scan_workbooks(workbooks: DataFrame, only_column: str | None = None) -> Data
 
         names: dict[int, str] = {}
         try:
-            cells = xlsx.read_first_sheet(content, may_be_wanted)
+            cells = xlsx.first_sheet_cells(content, may_be_wanted)
         except xlsx.UnreadableWorkbook as error:
             yield verdict(UNREADABLE, str(error))
             return

@@ -20,7 +20,7 @@ from outreach.queries.transfers import target_list_refresh, workbook_multi_scan,
 from outreach.sinks.folder import Folder
 from outreach.sinks.workbooks import export_lists, read_exported_lists
 from outreach.sources.tables import SENT_LISTS
-from outreach.sources.workbooks import read_workbook_files
+from outreach.sources.workbooks import read_workbook_files, scan_workbooks
 from tests.support.compare import assert_same_table, plain_clean_id, rows, run_sql
 from tests.support.tables import stored_rows, write_tables
 from tests.support.workbooks import first_sheet, id_column, workbook, workbook_of
@@ -261,3 +261,21 @@ def test_an_oversized_workbook_is_reported_before_memory_runs_out(monkeypatch):
     assert len(xlsx.read_first_sheet(content, lambda cell: cell[0] <= 10)) == 10
     with pytest.raises(xlsx.UnreadableWorkbook, match="bytes of memory"):
         xlsx.read_first_sheet(content)
+
+
+@pytest.mark.parametrize("only_column", [None, "EXID"])
+def test_a_scan_reads_an_oversized_workbook_whole(spark, monkeypatch, only_column):
+    monkeypatch.setattr(xlsx, "MAX_HELD_BYTES", 10_000)
+    texts = ["EXID", *(f"é{number}" for number in range(1000))]
+    items = "".join(f"<si><t>{text}</t></si>" for text in reversed(texts))
+    data = "".join(f'<row><c t="s"><v>{index}</v></c></row>' for index in range(1000, -1, -1))
+    # Deliberately corrupted for the test: the last row names a string that does not exist.
+    damaged = workbook_of(f'{data}<row><c t="s"><v>1001</v></c></row>', items)
+    given = [("whole", "Brussels", workbook_of(data, items)), ("damaged", "Brussels", damaged)]
+    files = spark.createDataFrame(given, "file_path string, region string, content binary")
+    scanned = scan_workbooks(files, only_column)
+    assert Counter(rows(scanned.select("file_path", "outcome", "sheet_row", "cell_text"))) == {
+        ("damaged", "unreadable", None, None): 1,
+        ("whole", "loaded", None, None): 1,
+        **{("whole", None, row, text): 1 for row, text in enumerate(texts[1:], start=2)},
+    }
