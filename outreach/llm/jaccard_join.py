@@ -1,8 +1,8 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
-Equal texts are merged first, and rare shingles sort the rest into cells. Within a cell, an R-tree
-of count vectors proposes the pairs whose overlap bound allows a link, and those are verified on
-the sets themselves.
+Equal texts are merged by digest, and rare shingles sort the rest into cells. Within a cell, an
+R-tree of count vectors proposes the pairs whose overlap bound allows a link, and those are verified
+on the sets themselves.
 """
 
 from __future__ import annotations
@@ -99,18 +99,19 @@ def _groups_by_digest(
     spark = docs.sparkSession
     with Stages(spark) as stages:
         with Stages(spark) as reading:
-            texts = reading.store(_distinct_texts(docs))
+            texts = reading.store(_numbered_texts(docs))
             words = (texts.agg(F.sum("bytes")).first()[0] or 0) // _BYTES_PER_WORD
             plain, shards = texts.select("node", "text"), shard_count(words, shard_entries)
-            placed = stages.store(candidate_cells(plain, width, percent, shards, reading))
+            cells = candidate_cells(plain, width, percent, shards, reading)
+            placed = stages.store(cells.join(_distinct_texts(texts), "node"))
             candidates = stages.store(_candidates(placed, lane_texts // 8, stages))
             wanted = broadcast_if_small(candidates.select("node"))
             sets = stages.store(_sets(texts.join(wanted, "node", "left_semi"), width))
-            nodes = stages.store(texts.select("node", "digest", "first_id", "copies"))
         cliques = stages.store(_cliques(candidates, sets, clique_percent, stages))
         members = candidates.join(cliques, "node", "left").select(
             "node",
             "size",
+            "copies",
             "cells",
             F.explode("cells").alias("cell"),
             F.coalesce("clique", F.lit(NO_CLIQUE)).alias("clique"),
@@ -118,17 +119,26 @@ def _groups_by_digest(
         room = F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1))
         members = with_lanes(members, divided_cells(members, room, lane_texts, stages))
         tiles = as_tiles(members.join(sets, "node"))
+        nodes = placed.select("node", "digest", "first_id", "copies", "size")
         groups = duplicate_groups(nodes, cliques, _join_tiles(tiles, percent), stages)
-        return Stages(spark).store(groups.join(placed.select("node", "size"), "node"))
+        return Stages(spark).store(groups)
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return (
-        docs.filter(F.col("text").rlike(WORD))
-        .groupBy("text")
-        .agg(F.min(F.col("doc_id").cast("long")).alias("first_id"), F.count("*").alias("copies"))
-        .select("*", _digest(F.col("text")), F.octet_length("text").alias("bytes"))
-        .withColumn("node", F.monotonically_increasing_id())
+def _numbered_texts(docs: DataFrame) -> DataFrame:
+    """The rows that have words, each with a `node` number that is fixed once they are stored."""
+    return docs.filter(F.col("text").rlike(WORD)).select(
+        F.monotonically_increasing_id().alias("node"),
+        F.col("doc_id").cast("long"),
+        "text",
+        _digest(F.col("text")),
+        F.octet_length("text").alias("bytes"),
+    )
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Per digest, the smallest `node`, which stands for all `copies`, and their `first_id`."""
+    return texts.groupBy("digest").agg(
+        F.min("node").alias("node"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     )
 
 
@@ -140,7 +150,7 @@ def _candidates(placed: DataFrame, crowd: int, stages: Stages) -> DataFrame:
     centre = F.when(F.max("texts") > crowd, F.max_by("centre", F.struct("texts", "cell")))
     return (
         members.join(stages.lookup(cells.filter("texts > 1")), "cell")
-        .groupBy("node", "size")
+        .groupBy("node", "size", "copies")
         .agg(F.collect_list("cell").alias("cells"), centre.alias("centre"))
     )
 
@@ -149,10 +159,9 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     def convert(block: pa.RecordBatch) -> Iterator[Columns]:
         sizes, shingles = shingle_sets(block["text"], width)
         parts = np.split(shingles, offsets(sizes)[1:-1])
-        yield block["node"], block["copies"], [part.tobytes() for part in parts]
+        yield block["node"], [part.tobytes() for part in parts]
 
-    given = texts.select("node", "copies", "text")
-    return map_blocks(given, convert, "node long, copies long, shingles binary")
+    return map_blocks(texts.select("node", "text"), convert, "node long, shingles binary")
 
 
 def _cliques(candidates: DataFrame, sets: DataFrame, percent: float, stages: Stages) -> DataFrame:
@@ -166,7 +175,7 @@ def _cliques(candidates: DataFrame, sets: DataFrame, percent: float, stages: Sta
             close.append(is_similar(shared, len(own) + len(central), percent))
         yield block["node"].filter(close), block["centre"].filter(close)
 
-    crowded, sets = candidates.select("node", "centre").dropna(), sets.drop("copies")
+    crowded = candidates.select("node", "centre").dropna()
     centres = sets.toDF("centre", "central").join(crowded.select("centre").distinct(), "centre")
     pairs = sets.join(crowded, "node").join(stages.lookup(centres), "centre")
     return map_blocks(pairs, compare, "node long, clique long")

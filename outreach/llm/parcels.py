@@ -97,8 +97,13 @@ def combine(columns: Sequence[np.ndarray], *reducers: np.ufunc) -> list[np.ndarr
     return [key[starts] for key in keys] + merged
 
 
-def combine_parcels(rows: Iterable[Record], *reducers: np.ufunc) -> list[np.ndarray]:
-    """`combine` over a stream of parcels, in memory that follows the number of distinct keys."""
+def combine_parcels(
+    rows: Iterable[Record], *reducers: np.ufunc, width: int | None = None
+) -> list[np.ndarray]:
+    """`combine` over a stream of parcels, in memory that follows the number of distinct keys.
+
+    With a `width`, only so many leading columns take part.
+    """
     tables, limit = [], 3 * _BUNDLE_ENTRIES
 
     def merge() -> list[np.ndarray]:
@@ -110,7 +115,7 @@ def combine_parcels(rows: Iterable[Record], *reducers: np.ufunc) -> list[np.ndar
         if sum(held.shape[1] for held in tables) >= limit:
             tables.append(np.stack(merge()))
             limit = max(limit, 2 * tables[0].shape[1])
-        tables.append(table)
+        tables.append(table[:width])
     return merge()
 
 

@@ -8,7 +8,7 @@ so the copies of one text meet in a few cells, and common passages make no cell
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -49,57 +49,95 @@ def candidate_cells(
 ) -> DataFrame:
     """For stored (node, text) rows: (node, size, cells, rarest) of each text that has words.
 
-    `size` is its number of shingles, and `rarest` the number of texts with its rarest one.
+    `size` is its number of shingles, and `rarest` the number of texts with its rarest one. Of equal
+    texts, only the smallest node is sure to be counted and to have a row.
     """
     files = ShardFiles(Folder(texts.sparkSession, stages.new_path()).uri)
-    stages.store(_count_holders(texts, width, shards, files))
-
-    def ask(block: pa.RecordBatch) -> Iterator[Columns]:
-        sizes, shingles = shingle_sets(block["text"], width)
-        # Only the first shingle of a text carries the size of its set.
-        carried = np.zeros_like(shingles)
-        carried[offsets(sizes)[:-1][sizes > 0]] = sizes[sizes > 0]
-        nodes = np.repeat(block["node"].to_numpy(), sizes)
-        yield parcels.deal(shards, shingles % shards, shingles >> _KEY_SHIFT, nodes, carried)
+    counted = stages.store(_count_holders(texts, width, shards, files))
 
     def answer(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         repeated = files.open(shard)
-        for keys, nodes, sizes in parcels.bundles(rows):
-            order = sort_order(keys)
-            at = np.empty_like(order)
-            at[order] = np.searchsorted(repeated["keys"], keys[order])
-            holders = np.where(repeated["keys"][at] == keys, repeated["holders"][at], 1)
-            told = np.flatnonzero((holders > 1) | (sizes > 0))
-            columns = nodes[told], holders[told], repeated["first"][at[told]], sizes[told]
-            yield parcels.deal(shards, mix(nodes[told]) % shards, *columns)
+        return (_answers(repeated, shards, *asked) for asked in parcels.bundles(rows))
 
     def choose(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
         told = np.concatenate(list(parcels.bundles(rows)), axis=1)
         yield _prefix_cells(*told, percent)
 
-    answers = parcels.map_shard_slices(map_blocks(texts, ask, PARCELS), shards, answer, PARCELS)
+    answered = counted.filter("answered").drop("answered")
+    waiting = counted.filter("NOT answered").drop("answered")
+    answers = answered.union(parcels.map_shard_slices(waiting, shards, answer, PARCELS))
     schema = "node long, size long, cells array<long>, rarest long"
     return parcels.map_whole_shards(answers, shards, choose, schema)
 
 
 def _count_holders(texts: DataFrame, width: int, shards: int, files: ShardFiles) -> DataFrame:
-    """Write the shingles that several texts have, with their number and the first of them."""
+    """Write the shingles that several texts have, with their number and the first of them.
+
+    A shingle's first holder in each block takes the block's count to the shingle's shard, and is
+    `answered` there. Its other holders would swell that shard if the shingle is frequent. They are
+    spread by node instead, and come back as parcels that still have to be looked up in `files`.
+    """
 
     def send(block: pa.RecordBatch) -> Iterator[Columns]:
-        sizes, shingles = shingle_sets(block["text"], width)
+        distinct = pa.table(block).group_by("text", use_threads=False).aggregate([("node", "min")])
+        sizes, shingles = shingle_sets(distinct["text"].combine_chunks(), width)
+        nodes = np.repeat(distinct["node_min"].to_numpy(), sizes)
         places = (shingles % shards) << 32 | shingles >> _KEY_SHIFT
-        columns = [places, np.ones_like(places), np.repeat(block["node"].to_numpy(), sizes)]
-        places, holders, first = parcels.combine(columns, np.add, np.minimum)
-        yield parcels.deal(shards, places >> 32, places & 0xFFFFFFFF, holders, first)
+        holders = _counts_at_first(places)
+        # Only the first shingle of a text carries the size of its set.
+        carried = np.zeros(len(places), np.int32)
+        carried[offsets(sizes)[:-1][sizes > 0]] = sizes[sizes > 0]
+        targets = np.where(holders > 0, shingles, mix(nodes)) % shards
+        yield parcels.deal(shards, targets, places, holders, nodes, carried)
 
     def count(shard: int, rows: Iterator[Record]) -> Iterator[Columns]:
-        keys, holders, first = parcels.combine_parcels(rows, np.add, np.minimum)
-        arrays = {"keys": keys, "holders": holders, "first": first}
-        # A last entry beyond all keys gives every search a place to end.
-        files.write(shard, {name: np.append(a[holders > 1], 1 << 32) for name, a in arrays.items()})
-        yield [[shard]]
-
-    return parcels.map_whole_shards(map_blocks(texts, send, PARCELS), shards, count, "shard int")
+        packed = list(rows)
+        repeated = _repeated_places(packed)
+        files.write(shard, repeated)
+        for places, holders, nodes, carried in parcels.bundles(packed):
+            here, away = holders > 0, holders == 0
+            told = _answers(repeated, shards, places[here], nodes[here], carried[here])
+            yield *told, np.full(len(told[0]), True)
+            waiting = places[away], nodes[away], carried[away]
+            asked = parcels.deal(shards, places[away] >> 32, *waiting)
+            yield *asked, np.full(len(asked[0]), False)
+
+    sent = map_blocks(texts, send, PARCELS)
+    return parcels.map_whole_shards(sent, shards, count, f"{PARCELS}, answered boolean")
+
+
+def _counts_at_first(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs, at its first position, and zero at its others."""
+    order = sort_order(values)
+    starts = run_starts(values[order])
+    counts = np.zeros(len(values), np.int32)
+    counts[order[starts]] = np.diff(starts, append=len(values))
+    return counts
+
+
+def _repeated_places(rows: list[Record]) -> dict[str, np.ndarray]:
+    """The sorted `places` that several texts have, with their `holders` and the `first` of them."""
+    places, holders, first = parcels.combine_parcels(rows, np.add, np.minimum, width=3)
+    arrays = {"places": places, "holders": holders, "first": first}
+    # A last entry beyond all places gives every search a position to end.
+    return {name: np.append(a[holders > 1], 1 << 62) for name, a in arrays.items()}
+
+
+def _answers(
+    repeated: Mapping[str, np.ndarray],
+    shards: int,
+    places: np.ndarray,
+    nodes: np.ndarray,
+    carried: np.ndarray,
+) -> Columns:
+    """Parcels that tell each text its size, and the holders of the shingles that it shares."""
+    order = sort_order(places)
+    at = np.empty_like(order)
+    at[order] = np.searchsorted(repeated["places"], places[order])
+    holders = np.where(repeated["places"][at] == places, repeated["holders"][at], 1)
+    told = np.flatnonzero((holders > 1) | (carried > 0))
+    columns = nodes[told], holders[told], repeated["first"][at[told]], carried[told]
+    return parcels.deal(shards, mix(nodes[told]) % shards, *columns)
 
 
 def _prefix_cells(

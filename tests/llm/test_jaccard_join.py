@@ -1,4 +1,6 @@
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from outreach.llm import queries, queries_sql
 from outreach.llm.count_tree import CountTree, count_vectors
 from outreach.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from outreach.llm.tasks import Stages
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -91,6 +94,32 @@ def test_the_threshold_itself_links_and_odd_ids_are_harmless(spark):
     ]
 
 
+def test_no_text_is_shuffled_and_the_corpus_is_shingled_once(spark, monkeypatch):
+    plans, store = [], Stages.store
+
+    def watched(stages, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(stages, frame)
+
+    monkeypatch.setattr(Stages, "store", watched)
+    jaccard_groups(documents(spark, [prose(1), prose(1), prose(2)]))
+    assert not re.search(r"Exchange \w+\(text#", "".join(plans))
+    # The second pass is over the candidates only.
+    assert len(re.findall(r"MapInArrow \w+\([^)]*text#", "".join(plans))) == 2
+
+
+def test_copies_in_different_blocks_are_one_text_whatever_their_ids(spark):
+    base = prose("base", 150)
+    texts = [base, edited(base, 1, 1), prose("other"), None, " "]
+    pairs = [(key, text) for key in (None, 9, 9, 4) for text in texts]
+    found = jaccard_groups(documents(spark, pairs).repartition(3), 3, 90, shard_entries=300)
+    assert Counter(rows(found)) == Counter(
+        (key, *row)
+        for key in (None, 9, 9, 4)
+        for row in [(148, 7, 4), (148, 7, 4), (78, 3, 4), (0, 0, key), (0, 0, key)]
+    )
+
+
 def test_no_documents(spark):
     assert jaccard_groups(documents(spark, [])).isEmpty()
 
