@@ -6,17 +6,21 @@ A run replaces only the outputs of its own month, so a stopped run is simply sta
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outreach.functions import documents as doc
 from outreach.functions.dates import month_index
+from outreach.functions.logic import any_of
 from outreach.operators.frames import union_all
 from outreach.operators.routing import RELEASE_COLUMNS, list_rows, validation_counts
 from outreach.operators.send_lists import expected_lists
+from outreach.periods import Period
 from outreach.plans.campaign import Campaign
 from outreach.reports import funnel
 from outreach.session import materialize, run_together
@@ -63,31 +67,84 @@ class BatchResult:
         return union_all(result.send_lists for result in self.regions)
 
 
+@dataclass(frozen=True)
+class _PreparedCampaign(Campaign):
+    """A campaign that is given its month's eligibility."""
+
+    eligibility: DataFrame
+
+
+class SharedSteps:
+    """What the batches of some run dates have in common, while their inputs do not change.
+
+    The delivery log is scanned once, the member tables are judged once per campaign month, and each
+    run date is decided once. The tables behind this last as long as the caller's `table_scope`.
+    """
+
+    def __init__(self, inputs: CampaignInputs, settings: Settings, days: Iterable[date]) -> None:
+        self._inputs, self._settings = inputs, settings
+        self._periods = {day: Period(day, settings.lookback_months) for day in days}
+        self._months: dict[date, tuple[DataFrame, ...]] = {}
+        self._decided: dict[date, dict[str, RegionResult]] = {}
+
+    def decide(self, campaign: Campaign) -> dict[str, RegionResult]:
+        """Each region's lists and counts. Other inputs, settings or run dates share nothing."""
+        inputs, settings, day = campaign.inputs, campaign.settings, campaign.run_date
+        if inputs is not self._inputs or settings != self._settings or day not in self._periods:
+            return _decide(campaign)
+        if day not in self._decided:
+            eligibility, extract = self._member_steps(campaign)
+            narrowed = replace(inputs, inbox=self._relevant_log)
+            prepared = _PreparedCampaign(narrowed, settings, day, eligibility)
+            self._decided[day] = _decide(prepared, extract)
+        return self._decided[day]
+
+    @cached_property
+    def _relevant_log(self) -> DataFrame:
+        """The stored log rows that are a recent read or an unread reminder on some run date."""
+        rules = doc.is_recent_read, doc.is_unread_reminder
+        counted = (rule(self._settings, each) for rule in rules for each in self._periods.values())
+        return materialize(self._inputs.inbox.filter(any_of(counted)).drop("document_id"))
+
+    def _member_steps(self, campaign: Campaign) -> tuple[DataFrame, ...]:
+        """The month's eligibility and extract counts, stored if it has several run dates."""
+        month = campaign.period.campaign_month
+        if month not in self._months:
+            # No decision looks at the code, and picking it would cost a sort.
+            steps = campaign.eligibility.drop("coverage_code"), funnel.extract_counts(campaign)
+            uses = sum(period.campaign_month == month for period in self._periods.values())
+            self._months[month] = tuple(map(materialize, steps)) if uses > 1 else steps
+        return self._months[month]
+
+
 def run_monthly_batch(
     inputs: CampaignInputs,
     settings: Settings,
     output: str,
     run_date: date | None = None,
     history: str | None = None,
+    shared: SharedSteps | None = None,
 ) -> BatchResult:
     """Release the lists of every region into `output`, for today unless a run date is given.
 
     They are also published in the table of sent lists at `history`, if that is given. A region
-    that fails is reported in the result and does not stop the others.
+    that fails is reported in the result and does not stop the others. Batches that are given the
+    same `shared` steps compute them once, and each still writes all its own outputs.
     """
     campaign = Campaign(inputs, settings, run_date or date.today())
-    regions = list(release_regions(campaign, output, history))
+    regions = list(release_regions(campaign, output, history, shared))
     return BatchResult(regions, _check_files(campaign, regions, output))
 
 
 def release_regions(
-    campaign: Campaign, output: str, history: str | None = None
+    campaign: Campaign, output: str, history: str | None = None, shared: SharedSteps | None = None
 ) -> Iterator[RegionResult]:
     """Release one region after the other. A caller that stops iterating stops the batch there."""
-    together = _decide_together(campaign)
+    decide = shared.decide if shared else _decide
+    together = _decide_together(campaign, decide)
     for name in campaign.settings.region_names:
         try:
-            decided = together or _decide(replace(campaign, settings=campaign.settings.only(name)))
+            decided = together or decide(replace(campaign, settings=campaign.settings.only(name)))
             result = decided[name]
             _release(campaign, result, output, history)
         except Exception as error:
@@ -106,26 +163,30 @@ def read_run_ledger(spark: SparkSession, output: str) -> DataFrame:
     return counts.withColumn("id_change", F.col("id_count") - before)
 
 
-def _decide_together(campaign: Campaign) -> dict[str, RegionResult]:
+def _decide_together(
+    campaign: Campaign, decide: Callable[[Campaign], dict[str, RegionResult]]
+) -> dict[str, RegionResult]:
     """All regions from one pass over the inputs, or none if each has to be decided on its own."""
     if len(campaign.settings.regions) == 1:
         return {}
     try:
-        return _decide(campaign)
+        return decide(campaign)
     except Exception:
         log.exception("the joint pass failed; trying each region on its own")
         return {}
 
 
-def _decide(campaign: Campaign) -> dict[str, RegionResult]:
+def _decide(campaign: Campaign, extract_counts: DataFrame | None = None) -> dict[str, RegionResult]:
     """Compute and store the decisions once, and read each region's lists and counts from them."""
+    if extract_counts is None:
+        extract_counts = funnel.extract_counts(campaign)
     columns = *RELEASE_COLUMNS, *funnel.COUNTED_COLUMNS
     # A flag and a month need only a byte each.
     narrow = {name: F.col(name).cast("tinyint") for name in ("opt_out", "birth_month")}
     decisions, extract = run_together(
         campaign.inputs.spark,
         lambda: materialize(campaign.all_decisions.select(*columns).withColumns(narrow)),
-        lambda: funnel.extract_counts(campaign).collect(),
+        lambda: extract_counts.collect(),
     )
     lists, results = list_rows(decisions), {}
     for row in validation_counts(decisions, campaign.settings, funnel.stage_counts()).collect():

campaign_restart: compute what its batches share only once

Symptom: Rehearsing a restart read 53.8 million rows from tables that hold 5.4 million.
Evidence: Each of its four batches scanned the delivery log, members and coverage twice and repeated every join, although three share a campaign month and two a run date: 44 scans and 49 exchanges.
Fix: Batches over unchanged inputs can be given SharedSteps, which filters the log once, judges members once per month and decides each run date once. Every batch still writes all its own lists and counts.
Effect: at 1 GB of input CPU 1268 -> 1218 s, shuffle 3.31 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 2.60 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 394 -> 394 MB; at 6 GB of input CPU 4518 -> 3580 s, shuffle 20.00 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 32.82 -> 15.55 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 773 -> 773 MB; with hot keys, at 1 GB of input CPU 1168 -> 1002 s, shuffle 3.28 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 2.56 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from outreach.operators import eligibility, engagement, opt_outs, routing, targe
 from outreach.operators.targets import MEMBER_KEY
 from outreach.plans import target_lists
 from outreach.plans.backfill import run_backfill
-from outreach.plans.monthly import read_run_ledger, release_regions, run_monthly_batch
+from outreach.plans.monthly import SharedSteps, read_run_ledger, release_regions, run_monthly_batch
 from outreach.queries.run import SAMPLE_RUN, Run
 from outreach.reports import funnel
 from outreach.settings import BRUSSELS, WALLONIE, Settings
@@ -125,13 +126,16 @@ def campaign_restart(spark: SparkSession, data_dir: str, run: Run = SAMPLE_RUN)
 
     The folder first gets last month's lists and an early run of this month. The real run is then
     stopped after its first region and started again. Last month must be untouched, and nothing of
-    the early run left.
+    the early run left. Every run writes its own outputs, but what they share is computed once.
     """
     campaign, output = run.campaign(spark, data_dir), run.folder(spark, "campaign")
-    for earlier in (run.period.shifted(-1).run_date, run.period.campaign_month):
-        run_monthly_batch(campaign.inputs, run.settings, output, earlier).raise_errors()
-    next(release_regions(campaign, output))
-    run_monthly_batch(campaign.inputs, run.settings, output, run.run_date).raise_errors()
+    earlier = run.period.shifted(-1).run_date, run.period.campaign_month
+    shared = SharedSteps(campaign.inputs, run.settings, [*earlier, run.run_date])
+    batch = partial(run_monthly_batch, campaign.inputs, run.settings, output, shared=shared)
+    for run_date in earlier:
+        batch(run_date).raise_errors()
+    next(release_regions(campaign, output, shared=shared))
+    batch(run.run_date).raise_errors()
     return read_exported_lists(spark, output).drop("file_name")
 
 

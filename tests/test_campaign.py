@@ -13,6 +13,7 @@ from outreach.plans import monthly
 from outreach.plans.backfill import past_send_lists, run_backfill
 from outreach.plans.campaign import Campaign
 from outreach.plans.monthly import run_monthly_batch
+from outreach.queries.campaign import campaign_restart
 from outreach.reports.audits import review_sample
 from outreach.reports.funnel import stage_funnel
 from outreach.sinks.tables import read_published_lists
@@ -151,6 +152,54 @@ def test_each_run_records_its_stage_counts_from_one_pass_over_the_log(spark, inp
     ]
 
 
+def test_a_restart_reads_the_log_once_and_the_member_tables_once_a_month(
+    spark, inputs, cases_dir, monkeypatch
+):
+    scanned = {name: spark.sparkContext.accumulator(0) for name in ("inbox", "members", "signals")}
+
+    def watched(name):
+        table, total = getattr(inputs, name), scanned[name]
+
+        def count(batches):
+            for batch in batches:
+                total.add(batch.num_rows)
+                yield batch
+
+        return table.mapInArrow(count, table.schema)
+
+    def release(campaign, result, *targets, write=monthly._release):
+        released.append(f"{campaign.run_date:%m-%d} {result.region}")
+        write(campaign, result, *targets)
+
+    given, released = replace(inputs, **{name: watched(name) for name in scanned}), []
+    monkeypatch.setattr(CampaignInputs, "read", lambda *_: given)
+    monkeypatch.setattr(monthly, "_release", release)
+    held = rows(campaign_restart(spark, cases_dir))
+
+    assert [row[1:] for row in held if row[0] == MAY] == EXPECTED_LISTS
+    assert released == [
+        *("04-15 Brussels", "04-15 Wallonie", "05-01 Brussels", "05-01 Wallonie"),
+        *("05-15 Brussels", "05-15 Brussels", "05-15 Wallonie"),
+    ]
+    # The records are read for a month's eligibility and for its extract counts.
+    passes = {name: total.value / getattr(inputs, name).count() for name, total in scanned.items()}
+    assert passes == {"inbox": 1, "members": 4, "signals": 2}
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_shared_steps_change_no_list_or_count_on_odd_and_repeated_rows(spark, request, tables):
+    def outcome(decided):
+        return [(rows(each.send_lists), each.counts, each.stages) for each in decided.values()]
+
+    stored = CampaignInputs.read(spark, request.getfixturevalue(tables))
+    doubled = CampaignInputs(*(table.union(table) for table in vars(stored).values()))
+    days = date(2026, 4, 15), MAY, RUN_DATE
+    shared = monthly.SharedSteps(doubled, SETTINGS, days)
+    for day in (*days, date(2026, 2, 1)):
+        campaign = Campaign(doubled, SETTINGS, day)
+        assert outcome(shared.decide(campaign)) == outcome(monthly._decide(campaign))
+
+
 def test_the_run_date_defaults_to_today(inputs, output):
     result = run_monthly_batch(inputs, SETTINGS.only("Brussels"), output)
     assert result.files[f"Brussels_eBox_Send_{date.today():%m_%Y}.xlsx"]
