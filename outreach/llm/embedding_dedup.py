op2_embedding_near_dedup: send a cell only the edges that stay in it

Symptom: Five times the vectors shuffled 9.4 times as much (66 -> 622 MB) and took 6 times the CPU.
Evidence: The shuffle into the search was the largest, 285 MB. Each vector took the neighbours from all its cells to every one of them, which grows with the square of the overlap, and the search threw away those outside the cell.
Fix: Sort edges by the cells that hold both ends when the graph is built, and unite them per cell. The search walks the same graph as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 791 -> 676 s, shuffle 1.21 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 102 -> 68 MB; at 6 GB of input CPU 6651 -> 4455 s, shuffle 21.01 -> 13.23 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 4.81 GB, longest task 36 -> 41 s, peak JVM execution memory of a task 170 -> 169 MB; with hot keys, at 0.6 GB of input CPU 844 -> 765 s, shuffle 1.03 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.27 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 103 -> 69 MB.

@@ -12,7 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import batched
+from itertools import batched, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -155,27 +155,45 @@ def _link(points: DataFrame, threshold: float, index: Index) -> DataFrame:
         placed = place_in_cells(points, threshold, index.overlap, index.cell_rows, stages)
         layouts = divided_cells(per_cell(placed), F.lit(1), 2 * index.cell_rows, stages)
         graph = _united_graph(with_lanes(per_cell(placed), layouts), index.degree)
-        tiles = as_tiles(with_lanes(per_cell(placed.join(graph, "node")), layouts))
+        members = _with_neighbours(per_cell(placed.join(graph, "node")))
+        tiles = as_tiles(with_lanes(members, layouts))
         nodes = points.select("node", "digest", "first_id", "copies")
         groups = duplicate_groups(nodes, placed, _search(tiles, threshold, index.beam), stages)
         return Stages(points.sparkSession).store(groups)
 
 
 def _united_graph(members: DataFrame, degree: int) -> DataFrame:
-    """Each node's `neighbours` in the graphs of all the lanes that it is in."""
+    """Each node's `edges` in the graphs of all the lanes that it is in, as `_edges_by_cell`."""
 
     def build(lane: tuple, members: Iterator[Record]) -> Iterator[Columns]:
         rows = list(members)
         nodes = np.array([row["node"] for row in rows])
-        graph = nodes[build_graph(unit_vectors(rows).astype(np.float32), degree)]
-        is_edge = graph != nodes[:, None]
-        yield nodes, pa.ListArray.from_arrays(offsets(is_edge.sum(axis=1)), graph[is_edge])
+        graph = build_graph(unit_vectors(rows).astype(np.float32), degree)
+        yield nodes, _edges_by_cell(nodes, [row["cells"] for row in rows], graph)
 
     key = ["cell", "lane"]
-    lanes = members.select(*key, "node", "values").repartition(*key)
-    lists = map_groups(lanes, key, build, "node long, neighbours array<long>", ["node"])
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours")))
-    return lists.groupBy("node").agg(united.alias("neighbours"))
+    lanes = members.select(*key, "node", "values", "cells").repartition(*key)
+    lists = map_groups(lanes, key, build, "node long, edges map<long, array<long>>", ["node"])
+    return lists.groupBy("node").agg(F.collect_list("edges").alias("edges"))
+
+
+def _edges_by_cell(nodes: np.ndarray, cells: list[list[int]], graph: np.ndarray) -> pa.MapArray:
+    """For each node, a map from each of its cells to those of its neighbours that are in it too."""
+    counts = [len(own) for own in cells]
+    sources, wanted = owners(counts), np.concatenate(cells)
+    targets = graph[sources]
+    stays = np.zeros(targets.shape, bool)
+    for nth_cell in zip_longest(*cells, fillvalue=-1):
+        stays |= np.array(nth_cell)[targets] == wanted[:, None]
+    stays &= targets != sources[:, None]
+    lists = pa.ListArray.from_arrays(offsets(stays.sum(axis=1)), nodes[targets[stays]])
+    return pa.MapArray.from_arrays(offsets(counts), wanted, lists)
+
+
+def _with_neighbours(members: DataFrame) -> DataFrame:
+    """Unite a row's `edges` into its `neighbours` in its `cell`. A search follows no others."""
+    in_cell = F.transform("edges", lambda by_cell: by_cell[F.col("cell")])
+    return members.withColumn("neighbours", F.array_distinct(F.flatten(in_cell))).drop("edges")
 
 
 def _search(tiles: DataFrame, threshold: float, beam: int) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -74,6 +76,31 @@ def test_a_deep_tree_of_small_cells_keeps_its_recall(spark, monkeypatch):
     assert compare(embedding_groups(table, index=Index(cell_rows=64, widenings=0)), vectors) >= 0.9
 
 
+def test_a_cell_is_sent_just_the_united_edges_that_stay_in_it(spark, monkeypatch):
+    search, sent = embedding_dedup._search, defaultdict(list)
+
+    def watched_search(tiles, *given):
+        for row in sorted(tiles.collect(), key=lambda row: row.node):
+            sent[row.cell].append(row)
+        return search(tiles, *given)
+
+    monkeypatch.setattr(embedding_dedup, "_search", watched_search)
+    vectors = np.random.default_rng(4).normal(size=(400, 64))
+    table = literal_rows(spark, enumerate(vectors.tolist()), SCHEMA)
+    embedding_groups(table, index=Index(cell_rows=64, overlap=4))
+
+    united = defaultdict(set)
+    for members in sent.values():
+        graph = build_graph(vector_cells.unit_vectors(members).astype(np.float32), Index.degree)
+        for row, targets in zip(members, graph, strict=True):
+            united[row.node] |= {members[target].node for target in targets} - {row.node}
+    assert len(united) == len(vectors)
+    for members in sent.values():
+        nodes = {row.node for row in members}
+        for row in members:
+            assert sorted(row.neighbours) == sorted(united[row.node] & nodes)
+
+
 def test_a_search_that_fails_its_audit_raises(spark):
     table = literal_rows(spark, enumerate(planted(400, 0).tolist()), SCHEMA)
     with pytest.raises(RecallError):
